@@ -38,6 +38,11 @@ def epoch_micros(moment: Column | str) -> Column:
     return micros_between(instant(EPOCH), moment)
 
 
+def without_zone(zoned: Column | str, origin: str | datetime = EPOCH) -> Column:
+    """A timestamp with a zone as the zoneless one that lies as far after `origin` as it does after the epoch."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(zoned), instant(origin))
+
+
 def floor_millis(micros: Column) -> Column:
     """Whole milliseconds, rounded down also below zero."""
     return F.call_function("div", micros - F.pmod(micros, F.lit(1000)), F.lit(1000))

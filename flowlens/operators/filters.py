@@ -98,6 +98,12 @@ def filter_rows(rows: DataFrame, spec: Spec | None) -> DataFrame:
     return rows.where(Request.parse(spec).predicate(rows.schema))
 
 
+def filter_and_sort(rows: DataFrame, spec: Spec | None) -> DataFrame:
+    """All rows that meet a request, sorted if it names a column to sort by."""
+    parsed, found = Request.parse(spec), filter_rows(rows, spec)
+    return found if parsed.order_by is None else found.orderBy(parsed.order(rows.schema))
+
+
 def filtered_query(
     rows: DataFrame,
     spec: Spec | None,

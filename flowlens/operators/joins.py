@@ -48,6 +48,8 @@ def fan_out(
     sizes = members.groupBy(group).agg(F.count("*").alias(size))
     salts = F.least(F.ceil(F.col(size) / MEMBERS_PER_SALT), F.lit(partitions))
     sized = skew_join(rows, sizes, group).where(F.lit(True) if only_if is None else only_if)
-    salted = sized.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts)).repartition(partitions, group, "_salt")
+    salted = sized.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
     copies = skew_join(members, sizes, group).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies.drop(size), [group, "_salt"]).drop("_salt")
+    cell = F.struct(group, "_salt")
+    spread = salted.withColumn("_cell", cell).repartition(partitions, "_cell")
+    return spread.join(copies.withColumn("_cell", cell).drop(group, size), "_cell").drop("_cell", "_salt")

@@ -7,9 +7,10 @@ residual is applied at once (restarted GMRES; Saad and Schultz, 1986).
 """
 
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from flowlens.operators.joins import skew_join
@@ -24,8 +25,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     It stops once no node's residual exceeds `tolerance`, which bounds the relative error of every score by
     about twice that.
     """
-    if not 0 <= damping < 1 or tolerance <= 0:
-        raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
+    if not 0 <= damping < 1 or not 0 < tolerance < 1:
+        raise ValueError("damping must lie in [0, 1) and tolerance in (0, 1)")
     edges = materialize(edges)
     ends = edges.selectExpr("stack(2, source, weight, weight * 0, target, weight * 0, weight) AS (node, sent, got)")
     nodes = materialize(ends.groupBy("node").agg(F.sum("sent").alias("weight_out"), F.sum("got").alias("weight_in")))
@@ -39,10 +40,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     )
 
     state = nodes.select("node", F.lit(0.0).alias("rank"), F.lit(1.0).alias("residual"))
-    worst = 1.0
+    worst, rank_sum = (0.0 if nodes.isEmpty() else 1.0), 1.0
     while worst > tolerance:
         state, worst, rank_sum = _improve(state, links)
-    return nodes.join(state, "node").select(*nodes.columns, F.try_divide("rank", F.lit(rank_sum)).alias("score"))
+    return nodes.join(state, "node").select(*nodes.columns, (F.col("rank") / rank_sum).alias("score"))
 
 
 def _improve(state: DataFrame, links: DataFrame) -> tuple[DataFrame, float, float]:
@@ -51,15 +52,18 @@ def _improve(state: DataFrame, links: DataFrame) -> tuple[DataFrame, float, floa
     pushed = state.withColumnRenamed("residual", terms[0])
     for term in terms[1:]:
         pushed = _push(pushed, links, term)
-    pushed = materialize(pushed)
+    dot_products = Observation()
+    products = ", ".join(f"coalesce(sum({one} * {other}), 0)" for one, other in combinations_with_replacement(terms, 2))
+    pushed = materialize(pushed.observe(dot_products, F.expr(f"array({products}) AS upper_half")))
 
     # Plain iteration, with all weights 1, always shrinks the summed residual. It stands in if the fit does worse.
-    options = [_corrected(terms, weights) for weights in (_best_weights(pushed, terms), np.ones(STEPS_PER_CYCLE))]
-    figures = pushed.agg(
-        *(F.array(F.sum(F.abs(residual)), F.max(F.abs(residual)), F.sum(rank)) for rank, residual in options)
+    fitted, plain = _best_weights(dot_products.get["upper_half"]), np.ones(STEPS_PER_CYCLE)
+    options = [_corrected(terms, weights) for weights in (fitted, plain)]
+    figures = pushed.selectExpr(
+        [f"array(sum(abs({residual})), max(abs({residual})), sum({rank}))" for rank, residual in options]
     ).first()
-    (_, worst, rank_sum), (rank, residual) = min(zip(figures, options), key=lambda option: option[0][0] or 0.0)
-    return pushed.select("node", rank.alias("rank"), residual.alias("residual")), worst or 0.0, rank_sum or 0.0
+    (_, worst, rank_sum), (rank, residual) = min(zip(figures, options))
+    return pushed.selectExpr("node", f"{rank} AS rank", f"{residual} AS residual"), worst, rank_sum
 
 
 def _push(state: DataFrame, links: DataFrame, name: str) -> DataFrame:
@@ -69,21 +73,20 @@ def _push(state: DataFrame, links: DataFrame, name: str) -> DataFrame:
     return skew_join(links, state, "node").groupBy(F.col("target").alias("node")).agg(*kept, received)
 
 
-def _best_weights(pushed: DataFrame, terms: Sequence[str]) -> np.ndarray:
-    """The weights of the terms that leave the least squared residual. Only their dot products are fetched."""
-    rows, columns = np.triu_indices(len(terms))
-    products = pushed.selectExpr([f"coalesce(sum({terms[i]} * {terms[j]}), 0)" for i, j in zip(rows, columns)])
-    gram = np.zeros((len(terms), len(terms)))
-    gram[rows, columns] = gram[columns, rows] = list(products.first())
+def _best_weights(dot_products: Sequence[float]) -> np.ndarray:
+    """The weights of the terms that leave the least squared residual, from the terms' dot products."""
+    size = STEPS_PER_CYCLE + 1
+    rows, columns = np.triu_indices(size)
+    gram = np.zeros((size, size))
+    gram[rows, columns] = gram[columns, rows] = dot_products
     # Adding a term to the rank takes that term off the residual and puts the next one on.
-    effect = np.eye(len(terms), len(terms) - 1) - np.eye(len(terms), len(terms) - 1, -1)
+    effect = np.eye(size, size - 1) - np.eye(size, size - 1, -1)
     return np.linalg.lstsq(effect.T @ gram @ effect, effect.T @ gram[0], rcond=None)[0]
 
 
-def _corrected(terms: Sequence[str], weights: np.ndarray) -> tuple[Column, Column]:
-    """The rank and the residual after adding the weighted terms to the rank."""
-    rank, residual = F.col("rank"), F.col(terms[0])
-    for weight, term, next_term in zip(weights.tolist(), terms, terms[1:]):
-        rank += weight * F.col(term)
-        residual -= weight * (F.col(term) - F.col(next_term))
-    return rank, residual
+def _corrected(terms: Sequence[str], weights: np.ndarray) -> tuple[str, str]:
+    """SQL for the rank and the residual after adding the weighted terms to the rank."""
+    steps = list(zip(weights.tolist(), terms, terms[1:]))
+    added = " + ".join(f"{weight!r}D * {term}" for weight, term, _ in steps)
+    removed = " + ".join(f"{weight!r}D * ({term} - {next_term})" for weight, term, next_term in steps)
+    return f"rank + {added}", f"{terms[0]} - ({removed})"

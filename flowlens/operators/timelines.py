@@ -22,7 +22,7 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 SAMPLES_PER_HOT_KEY = 200
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 20
-MAX_SLICES = 8192
+MAX_SLICES = 65_536
 
 SLICE = "_slice"
 
@@ -201,9 +201,12 @@ def _plan_slices(rows: DataFrame, keys: list[str], order: list[str]) -> Column |
 
 
 def _cut_points(places: DataFrame, step: int) -> list[str]:
-    """Every `step`-th of the sampled places in order, as JSON."""
-    ordered = places.orderBy(places.columns).limit(2 * MAX_SLICES * SAMPLES_PER_SLICE)
-    return [row[0] for row in ordered.select(F.to_json(F.struct(places.columns))).collect()[step::step]]
+    """Every `step`-th of the sampled places in order, as JSON. The sample has `SAMPLES_PER_SLICE` rows per slice."""
+    ranked = places.distinct().select(
+        F.to_json(F.struct(places.columns)).alias("place"),
+        F.row_number().over(Window.orderBy(places.columns)).alias("rank"),
+    )
+    return [row.place for row in ranked.where(F.pmod("rank", F.lit(step)) == 0).collect()]
 
 
 def _cuts_passed(places: DataFrame, cuts: list[str]) -> Column:

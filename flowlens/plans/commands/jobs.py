@@ -1,4 +1,4 @@
-"""Task commands"""
+"""Task commands: answer whole tables of get, start, complete and skip requests."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -47,8 +47,8 @@ class CommandLedger:
         return tasks.withColumn("status", F.coalesce("new_status", "status")).select(self._task.columns)
 
     def store_tasks(self) -> DataFrame:
-        """Store `current_tasks` as the table `task`."""
-        return self._store.save("task", self.current_tasks())
+        """Store the task table with its new statuses as the table `current_tasks`."""
+        return self._store.save("current_tasks", self.current_tasks())
 
     def task_summary(self) -> DataFrame:
         """Every task's status before and after, and how many commands with its id were accepted and rejected."""

@@ -8,10 +8,10 @@ from flowlens.storage.tables import Store
 
 
 class EventArchive:
-    """The table `task_event`, in one folder per month, with the rows of a day side by side."""
+    """The table `merged_events`, in one folder per month, with the rows of a day side by side."""
 
     def __init__(self, store: Store):
-        self.table = store.table("task_event", partition_by=["log_month"])
+        self.table = store.table("merged_events", partition_by=["log_month"])
 
     def merge(self, delivery: DataFrame) -> None:
         """Append the delivery's events that are not stored yet.

@@ -1,4 +1,4 @@
-"""Task events"""
+"""Task events: events with their business keys, lifecycles and handovers."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,4 +1,4 @@
-"""Deployment inventory"""
+"""Deployment inventory: containers, drift and rollout plans."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""Item payloads"""
+"""Item payloads: load, unpack and enrich fetched JSON lists."""
 
 from collections.abc import Callable, Mapping, Sequence
 

@@ -1,4 +1,4 @@
-"""Server logs"""
+"""Server logs: records, searches, request timings and failures."""
 
 from collections.abc import Mapping
 

@@ -1,4 +1,4 @@
-"""Predictions"""
+"""Predictions: train a model, store it, score newer tasks with it and report its quality."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

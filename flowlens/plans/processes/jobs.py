@@ -1,4 +1,4 @@
-"""Process instances"""
+"""Process instances: listings, process mining, families and cases."""
 
 from collections.abc import Sequence
 

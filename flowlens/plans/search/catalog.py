@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlens.operators.filters import Spec, filter_rows
+from flowlens.operators.filters import Spec, filter_and_sort
 from flowlens.operators.projection import check_types, typed_projection
 from flowlens.storage.files import VersionedDocument
 
@@ -57,8 +57,8 @@ class QueryCatalog:
         return typed_projection(self._bind(definition["sql"]), definition["columns"])
 
     def run(self, name: str, spec: Spec | None = None) -> DataFrame:
-        """The rows of a saved query that meet a request's conditions, unpaged. They see the query's result."""
-        return filter_rows(self.dataset(name), spec)
+        """The rows of a saved query that meet a request, unpaged. Its conditions see the query's result."""
+        return filter_and_sort(self.dataset(name), spec)
 
     def _bind(self, sql: str) -> DataFrame:
         """Run the text as a subquery, which rules out commands, with the datasets that it names in scope."""

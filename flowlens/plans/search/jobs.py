@@ -1,4 +1,4 @@
-"""Search and export"""
+"""Search and export: answer JSON requests over saved queries and tables, and write results for clients."""
 
 from collections.abc import Mapping, Sequence
 
@@ -84,17 +84,25 @@ def named_query(
     output: str | None = None,
     definitions: Sequence[Mapping] = saved.CLOSINGS_REVISIONS,
     name: str = "closings",
-    spec: Spec = requests.RECENT_CLOSINGS,
+    spec: Spec | None = None,
+    page: int | None = None,
+    page_size: int = DEFAULT_PAGE_SIZE,
+    mapper: str = mappers.POSITIONAL,
 ) -> DataFrame:
-    """Save query definitions in the catalog, and run one query by its name with a JSON request, unpaged.
+    """Save query definitions in the catalog, and run one query by its name with a JSON request.
 
-    A definition has `name`, `sql` and optionally `columns`, and replaces any earlier one of its name. By default
-    the job lists how much work each recently active user has completed in each container.
+    A definition has `name`, `sql` and optionally `columns`, and replaces any earlier one of its name. Given a
+    `page`, the job writes that page for the client; otherwise it returns all rows. By default it lists how much
+    work each recently active user has completed in each container.
     """
-    catalog = saved.open_catalog(Store(spark, output), source)
+    store = Store(spark, output)
+    catalog = saved.open_catalog(store, source)
     for definition in definitions:
         catalog.register(**definition, replace=True)
-    return catalog.run(name, spec)
+    spec = requests.FOR_SAVED_QUERIES.get(name) if spec is None else spec
+    if page is None:
+        return catalog.run(name, spec)
+    return _answer(store, "named_query", filters.filtered_query(catalog.dataset(name), spec, page, page_size), mapper)
 
 
 def filtered_query(
@@ -110,7 +118,7 @@ def filtered_query(
 
 
 def sort_rows(
-    spark: SparkSession, source: Source, table: str = "audit_task", order_by: str = "due_date", ascending: bool = False
+    spark: SparkSession, source: Source, table: str = "task", order_by: str = "actualOwnerId", ascending: bool = False
 ) -> DataFrame:
     """Sort a whole input table on one column, nulls last, and give each row its `row_no`."""
     rows = read_table(spark, source, table)

@@ -1,3 +1 @@
-SELECT row_number() OVER (ORDER BY due_date DESC NULLS LAST, task_id, last_modification_date NULLS LAST) - 1 AS row_no,
-       *
-FROM audit_task
+SELECT row_number() OVER (ORDER BY actual_owner_id DESC NULLS LAST, id) - 1 AS row_no, * FROM task

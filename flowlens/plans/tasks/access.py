@@ -28,18 +28,19 @@ def with_offer(requests: DataFrame, potential_owner: DataFrame, membership: Data
     groups it goes the other way, so that neither such a user nor a task with very many owners multiplies rows.
     """
     asked = requests.select("task_id", "user_id").dropna().distinct()
-    owners = potential_owner.distinct()
+    owners = skew_join(potential_owner, asked.select("task_id").distinct(), "task_id", "left_semi").distinct()
     groups = membership.select("user_id", F.col("group_id").alias("entity_id"))
     wide_users = groups.groupBy("user_id").count().where(F.col("count") > MANY_GROUPS)
 
-    few_groups = skew_join(groups, wide_users, "user_id", "left_anti")
-    user_names = asked.withColumn("entity_id", F.col("user_id")).unionByName(asked.join(few_groups, "user_id"))
-    from_user = skew_join(user_names, owners, ["task_id", "entity_id"], "left_semi")
-
-    task_names = skew_join(asked, wide_users, "user_id", "left_semi").join(owners, "task_id")
-    from_task = skew_join(task_names, groups.distinct(), ["user_id", "entity_id"], "left_semi")
-
-    offers = from_user.unionByName(from_task).select("task_id", "user_id").distinct()
+    if wide_users.isEmpty():
+        through_groups = asked.join(groups, "user_id")
+    else:
+        task_names = skew_join(skew_join(asked, wide_users, "user_id", "left_semi"), owners, "task_id")
+        through_groups = asked.join(skew_join(groups, wide_users, "user_id", "left_anti"), "user_id").unionByName(
+            skew_join(task_names, groups.distinct(), ["user_id", "entity_id"], "left_semi")
+        )
+    names = asked.withColumn("entity_id", F.col("user_id")).unionByName(through_groups)
+    offers = skew_join(names, owners, ["task_id", "entity_id"], "left_semi").select("task_id", "user_id").distinct()
     return flag_matches(requests, offers, ["task_id", "user_id"], "offered")
 
 

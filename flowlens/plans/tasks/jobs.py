@@ -1,4 +1,4 @@
-"""Tasks"""
+"""Tasks: the task report, inboxes, backlogs and service levels."""
 
 from collections.abc import Mapping
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType
 
 # A frequent-items sketch of k keys miscounts by less than this number times the rows, divided by k.
 SKETCH_ERROR = 3.5
+MERGERS = 512
 
 
 def stacked(parts: Iterable[DataFrame]) -> DataFrame:
@@ -42,13 +43,23 @@ def hot_keys(table: str, rows: DataFrame, key: str, share: float) -> DataFrame:
     if not 0.001 <= share <= 1:
         raise ValueError(f"the share must lie between 0.001 and 1, not {share}")
     slack = share / 4
-    sketch = F.call_function("approx_top_k", F.col(key), F.lit(int(2 / share)), F.lit(int(SKETCH_ERROR / slack) + 1))
-    frequent = rows.where(F.col(key).isNotNull()).agg(sketch.alias("frequent"), F.count("*").alias("source_rows"))
+    tracked, reported = F.lit(int(SKETCH_ERROR / slack) + 1), F.lit(int(2 / share))
+    # Every input partition makes a sketch. They are merged in two levels, so that no task has to read them all.
+    merged = (
+        rows.where(F.col(key).isNotNull())
+        .withColumn("merger", F.pmod(F.spark_partition_id(), F.lit(MERGERS)))
+        .groupBy(F.lit(table).alias("source"), "merger")
+        .agg(F.call_function("approx_top_k_accumulate", key, tracked).alias("sketch"), F.count("*").alias("rows"))
+    )
+    sketch = F.call_function("approx_top_k_combine", "sketch", tracked)
+    frequent = merged.groupBy("source").agg(
+        F.call_function("approx_top_k_estimate", sketch, reported).alias("frequent"), F.sum("rows").alias("source_rows")
+    )
     return (
-        frequent.select("source_rows", F.inline("frequent"))
+        frequent.select("source", "source_rows", F.inline("frequent"))
         .where(F.col("count") >= (share - slack) * F.col("source_rows"))
         .select(
-            F.lit(table).alias("source"),
+            "source",
             F.col("item").cast("string").alias("hot_key"),
             F.col("count").alias("estimated_rows"),
             "source_rows",

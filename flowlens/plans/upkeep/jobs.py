@@ -1,4 +1,4 @@
-"""History upkeep"""
+"""History upkeep: import, audit, archive and watch for hot keys."""
 
 from collections.abc import Mapping, Sequence
 
@@ -57,15 +57,15 @@ def archive_finished_instances(
 ) -> DataFrame:
     """Split the history into an archive of long-finished process instances and the rest, and count both sides.
 
-    Each table is read once and stored in the partitions `archived=true` and `archived=false`. A run that is
-    restarted under the same `run_id` skips the tables that it had finished.
+    Each table is read once and stored below `split`, in the partitions `archived=true` and `archived=false`. A run
+    that is restarted under the same `run_id` skips the tables that it had finished.
     """
     store = Store(spark, output)
     marked = links.mark_archived({name: read_table(spark, source, name) for name in links.LINKED_TABLES}, ended_before)
     tag = run_id and f"{run_id} {ended_before}"
 
     def split(name: str) -> DataFrame:
-        stored = store.table(name, partition_by=["archived"]).replace(marked[name], tag).read()
+        stored = store.table(f"split/{name}", partition_by=["archived"]).replace(marked[name], tag).read()
         return stored.agg(
             F.lit(name).alias("table_name"),
             F.count_if("archived").alias("archived_rows"),

@@ -1,4 +1,4 @@
-"""Variables"""
+"""Variables: latest values, variables as columns, and their history."""
 
 from collections.abc import Mapping
 from functools import partial

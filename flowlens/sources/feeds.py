@@ -4,6 +4,7 @@ A feed is the folder `<feeds>/<table>`, in which every delivery appears as one f
 files. A job that is given no feeds backfills instead: it replays the source's table, unchanged, as a feed.
 """
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from flowlens.session import apply_defaults
 from flowlens.sources.history import Source, read_table
 from flowlens.sources.schemas import schema_of
-from flowlens.storage.files import Folder, VersionedDocument
-from flowlens.storage.tables import Store, StoredTable
+from flowlens.storage.files import Folder
+from flowlens.storage.tables import Store, StoredTable, VersionedTable
 
 REPLAY_DELIVERIES = 3
 FILES_PER_BATCH = 10_000
@@ -37,20 +38,19 @@ class Feed:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.folder)
 
-    def unread(self, target: StoredTable) -> Iterator[DataFrame]:
+    def unread(self, target: VersionedTable) -> Iterator[DataFrame]:
         """The deliveries that have not yet been loaded into `target`.
 
         A delivery is ticked off when the caller asks for the next one. After a stop the last one may come again,
         so loading it must be idempotent.
         """
-        receipts = VersionedDocument(self.spark, f"{target.path}/receipts")
-        loaded = set(receipts.read().get("deliveries", ()))
+        receipts = Folder(self.spark, f"{target.path}/receipts")
         for name in Folder(self.spark, self.folder).subfolders():
             delivery = f"{self.folder}/{name}"
-            if delivery not in loaded:
+            receipt = hashlib.sha256(delivery.encode()).hexdigest()
+            if not receipts.has(receipt):
                 yield self.spark.read.schema(schema_of(self.table)).parquet(delivery)
-                loaded.add(delivery)
-                receipts.write(receipts.latest_version() + 1, {"deliveries": sorted(loaded)})
+                receipts.write_new_text(receipt, delivery)
 
 
 def open_feed(store: Store, source: Source, table: str, feeds: str | None = None) -> Feed:

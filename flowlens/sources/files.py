@@ -1,5 +1,6 @@
 """Reading folders of raw files: the servers' daily logs and saved JSON payloads."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,10 +9,9 @@ from flowlens.session import apply_defaults
 from flowlens.storage.scratch import materialize
 
 
-def _path_tail(names: int) -> Column:
-    """The last `names` parts of the path of the file that a row came from."""
-    encoded = F.substring_index("_metadata.file_path", "/", -names)
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+def _path_tail(uri: str, names: int) -> Column:
+    """The last `names` parts of the file path in the column `uri`."""
+    return F.url_decode(F.replace(F.substring_index(uri, "/", -names), F.lit("+"), F.lit("%2B")))
 
 
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,7 +23,7 @@ def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
     apply_defaults(spark)
     lines = materialize(
         spark.read.text(folder, recursiveFileLookup=True).select(
-            _path_tail(2).alias("file"),
+            _path_tail("_metadata.file_path", 2).alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line"),
@@ -40,4 +40,8 @@ def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_payload_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files in `folder` as `(name, body)`, one row per file."""
     apply_defaults(spark)
-    return spark.read.text(folder, wholetext=True).select(_path_tail(1).alias("name"), F.col("value").alias("body"))
+    texts = spark.read.text(folder, wholetext=True)
+    bodies = texts.select(_path_tail("_metadata.file_path", 1).alias("name"), F.col("value").alias("body"))
+    # A scan skips empty files, so the names come from Spark's listing.
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(texts.inputFiles(), pa.string())}))
+    return listed.select(_path_tail("uri", 1).alias("name")).join(bodies, "name", "left").fillna({"body": ""})

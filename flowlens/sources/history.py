@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flowlens.functions.times import without_zone
 from flowlens.session import apply_defaults
 from flowlens.sources.schemas import schema_of
 from flowlens.storage.tables import StoredTable
@@ -76,6 +77,7 @@ def read_table(spark: SparkSession, source: Source, table: str, verify: bool = F
         source = Database(source)
     if isinstance(source, Database):
         rows = source.scan(spark, table)
+        rows = rows.withColumns({name: without_zone(name) for name, kind in rows.dtypes if kind == "timestamp"})
         return rows.select([F.col(column.name).cast(column.dataType).alias(column.name) for column in schema])
     imported = StoredTable(spark, f"{source}/{table}")
     if imported.exists():

@@ -29,6 +29,9 @@ class Folder:
         self._fs.deleteOnExit(child)
         return f"{self.path}/{name}"
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
     def count(self, pattern: str) -> int:
         """The number of files that match a glob pattern."""
         return len(self._fs.globStatus(self._child(pattern)) or ())

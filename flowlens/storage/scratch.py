@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.storage.files import Folder
 
-SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
+SINGLE_MACHINE = re.compile(r"local(-cluster)?(\[.*\])?")
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -31,8 +31,8 @@ class Manifest:
     notes: dict = field(default_factory=dict)
 
 
-class StoredTable:
-    """A table that is replaced or appended to atomically.
+class VersionedTable:
+    """What both kinds of table share: versions, each a list of folders.
 
     A write whose `tag` equals that of the latest version is skipped, which makes it safe to retry.
     """
@@ -54,6 +54,11 @@ class StoredTable:
         """The folders that hold the current version, for readers other than Spark."""
         return [self._part_path(part) for part in self.manifest().parts]
 
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier versions and unfinished writes. They can go once no job is using the table."""
+        stored = Folder(self.spark, f"{self.path}/data").subfolders()
+        return [self._part_path(part) for part in sorted(set(stored) - set(self.manifest().parts))]
+
     def read(self, version: int | None = None) -> DataFrame:
         """The given or else the latest version. Later writes do not affect the returned DataFrame."""
         manifest = self.manifest(version)
@@ -61,18 +66,6 @@ class StoredTable:
             raise FileNotFoundError(f"no table is stored at {self.path}")
         return self._rows(manifest)
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> "StoredTable":
-        latest = self.manifest()
-        if tag is None or tag != latest.tag:
-            self._commit(rows, latest, [], tag, {})
-        return self
-
-    def append(self, rows: DataFrame, tag: str | None = None) -> "StoredTable":
-        latest = self.manifest()
-        if tag is None or tag != latest.tag:
-            self._commit(rows, latest, latest.parts, tag, {})
-        return self
-
     def _rows(self, manifest: Manifest) -> DataFrame:
         return self._scan(manifest, manifest.parts)
 
@@ -85,15 +78,33 @@ class StoredTable:
         return reader.load([self._part_path(part) for part in parts]).select([f"`{name}`" for name in schema.names])
 
     def _commit(self, rows: DataFrame, latest: Manifest, kept: Sequence[str], tag: str | None, notes: dict) -> Manifest:
+        if kept and _columns(rows.schema) != _columns(StructType.fromJson(latest.schema)):
+            raise ValueError(f"rows of {rows.schema.simpleString()} do not fit the table at {self.path}")
         version = latest.version + 1
-        part = f"_part=v{version}-{uuid.uuid4().hex[:12]}"
+        part = f"table_part=v{version}-{uuid.uuid4().hex[:12]}"
         rows.write.format(self._file_format).partitionBy(self._partition_by).save(self._part_path(part))
         manifest = Manifest(version, rows.schema.jsonValue(), [*kept, part], tag, notes)
         self._manifests.write(version, asdict(manifest))
         return manifest
 
 
-class UpsertTable(StoredTable):
+class StoredTable(VersionedTable):
+    """A table that is replaced or appended to atomically."""
+
+    def replace(self, rows: DataFrame, tag: str | None = None) -> "StoredTable":
+        latest = self.manifest()
+        if tag is None or tag != latest.tag:
+            self._commit(rows, latest, [], tag, {})
+        return self
+
+    def append(self, rows: DataFrame, tag: str | None = None) -> "StoredTable":
+        latest = self.manifest()
+        if tag is None or tag != latest.tag:
+            self._commit(rows, latest, latest.parts, tag, {})
+        return self
+
+
+class UpsertTable(VersionedTable):
     """A table that takes changes at the cost of the change, not of the table.
 
     Changes are stored beside the existing rows and settled on reading by `merge`, which gets all versions of
@@ -143,6 +154,10 @@ class UpsertTable(StoredTable):
         return self._settled(manifest).drop(WRITTEN_IN, REMOVED)
 
 
+def _columns(schema: StructType) -> set[str]:
+    return {column.simpleString() for column in schema}
+
+
 class Store:
     """A job's output folder, with its tables by name. Without a folder, output lasts until the application ends."""
 

@@ -25,7 +25,7 @@ class VariableEvents:
         self, events: DataFrame, task_variable: DataFrame, delay: str, interval: str | None = None
     ) -> StreamingQuery:
         """An event's id is remembered for `delay`. An event that is further behind the newest one is dropped."""
-        writes = variable_writes(task_variable, REQUEST_ID)
+        writes = materialize(variable_writes(task_variable, REQUEST_ID))
         fresh = (
             events.where(F.col("type").isin(TRACKED_EVENTS))
             .withColumn("event_time", runner.event_time("log_time"))
@@ -34,10 +34,7 @@ class VariableEvents:
         )
 
         def append(batch: DataFrame, tag: str) -> None:
-            if self._table.manifest().tag == tag:
-                # The rows are stored already, but Spark commits a batch's state only if the batch is read.
-                batch.write.format("noop").mode("append").save()
-            else:
+            with runner.computed(batch):
                 self._table.append(pair_with_writes(batch, writes), tag)
 
         return runner.start(fresh, self._store, "variable_events", append, interval, output_mode="append")

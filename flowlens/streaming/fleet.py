@@ -69,12 +69,9 @@ class Inventory:
 
     def _upsert(self, listings: DataFrame, tag: str) -> None:
         releases = F.transform("entries", lambda entry: F.struct(*(entry[name].alias(name) for name in RELEASE_FIELDS)))
-        listings.persist()
-        try:
+        with runner.computed(listings):
             servers = readable(listings).select(
                 *SERVER_KEY, "response_id", "fetched_at", F.array_distinct(releases).alias("releases")
             )
             self._table.upsert(newest_listings(servers), tag)
             self.unreadable.append(unreadable(listings), tag)
-        finally:
-            listings.unpersist()

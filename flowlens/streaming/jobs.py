@@ -1,4 +1,4 @@
-"""Streams"""
+"""Streams: run a query over a folder of feeds, or over a replay of the source, and return its table."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,12 +1,13 @@
 """What all the streams share: checkpoints, triggers and event time."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowlens.functions.times import instant, micros_between
+from flowlens.functions.times import instant, micros_between, without_zone
 from flowlens.session import apply_defaults
 from flowlens.storage.tables import Store
 
@@ -45,6 +46,21 @@ def start(
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
+@contextmanager
+def computed(batch: DataFrame) -> Iterator[None]:
+    """Compute a batch once and in full, and keep it cached meanwhile.
+
+    Spark commits a batch's state only as the batch is read, and a skipped write or a join with an empty table
+    would not read it.
+    """
+    batch.persist()
+    try:
+        batch.count()
+        yield
+    finally:
+        batch.unpersist()
+
+
 def event_time(moment: Column | str) -> Column:
     """A zoneless timestamp as a column that can carry a watermark."""
     return F.timestamp_micros(micros_between(instant(CLOCK_ORIGIN), moment))
@@ -52,4 +68,4 @@ def event_time(moment: Column | str) -> Column:
 
 def from_event_time(time: Column | str) -> Column:
     """The inverse of `event_time`."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(time), instant(CLOCK_ORIGIN))
+    return without_zone(time, CLOCK_ORIGIN)

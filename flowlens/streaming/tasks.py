@@ -84,8 +84,7 @@ class OverdueAlerts:
         """Take in the tasks that a batch changed. The clock is stored with the alerts, so a retry sees the old one."""
         due_date, closed_at = F.col("due_date"), F.col("closed_at")
         in_time = closed_at <= due_date
-        changed.persist()
-        try:
+        with runner.computed(changed):
             before = F.lit(self._alerts.manifest().notes.get("clock")).cast("timestamp_ntz")
             clock = changed.agg(F.greatest(F.max("last_seen"), before).cast("string")).first()[0]
             news = due_dates.join(changed.drop("last_seen"), "task_id")
@@ -97,5 +96,3 @@ class OverdueAlerts:
             alerts = overdue.withColumn("state", F.when(closed_at.isNull(), "open").otherwise("closed_late"))
             self._watch.upsert(news.sortWithinPartitions("due_date"), tag, remove_if=in_time)
             self._alerts.upsert(alerts, tag, remove_if=in_time, notes={"clock": clock})
-        finally:
-            changed.unpersist()
