@@ -12,11 +12,13 @@ import typing
 from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
+from flowlens.plans.search.saved import open_catalog
 from flowlens.registry import JOBS, SUBJECTS, Job, jobs_in
 from flowlens.session import build_session
 from flowlens.sources.history import Database, Source
 from flowlens.storage.tables import Store
 
+LIST_QUERIES = "saved_queries"
 SHARED_OPTIONS = {
     "source": "a folder of extracts, the output of an import, a JDBC URL, or @file with a database as JSON",
     "output": "the folder for the job's tables; without it, they are discarded when the job ends",
@@ -27,8 +29,11 @@ SHARED_OPTIONS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    name, master, show = options.pop("job"), options.pop("master"), options.pop("show")
-    job, spark = JOBS[name], build_session(master)
+    name, spark = options.pop("job"), build_session(options.pop("master", None))
+    if name == LIST_QUERIES:
+        print("\n".join(open_catalog(Store(spark, options["output"]), source="").names()))
+        return
+    job, show = JOBS[name], options.pop("show")
     stores_itself = "output" in inspect.signature(job).parameters
     output = None if stores_itself else options.pop("output", None)
     result = job(spark, **options)
@@ -55,6 +60,8 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name not in ("spark", "source", "output"):
                 _add_option(command, parameter)
+    listing = commands.add_parser(LIST_QUERIES, help="list the names of the saved queries")
+    listing.add_argument("--output", required=True, help="the output folder in which the queries were saved")
     return parser
 
 

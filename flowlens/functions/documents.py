@@ -36,12 +36,3 @@ def json_string(value: Column) -> Column:
 def json_integer(value: Column) -> Column:
     """The value if it is a JSON integer within 64 bits, else null."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("long"))
-
-
-def once(costly: Column) -> Column:
-    """Select a value so that it is computed once per row.
-
-    The optimizer copies an ordinary column's expression into every filter that uses it, but it does not look
-    through a generator. Only one such column fits in a `select`.
-    """
-    return F.explode(F.array(costly))

@@ -82,6 +82,17 @@ class Request:
             raise ValueError(f"order-asc is true or false, not {given['order-asc']!r}")
         return cls(_as_list(given.get("query-params")), given.get("order-by"), given.get("order-asc", True))
 
+    def columns(self, available: Sequence[str]) -> set[str]:
+        """Those of the `available` columns that the request filters or sorts by."""
+        pending, names = list(self.conditions), [self.order_by]
+        while pending:
+            node = _as_condition(pending.pop())
+            if node.get("cond-operator") in GROUPS:
+                pending += _as_list(node.get("cond-values"))
+            else:
+                names.append(node.get("cond-column"))
+        return {resolve_column(available, name) for name in names if name is not None}
+
     def predicate(self, schema: T.StructType) -> Column:
         return _predicate(group("AND", *self.conditions), schema)
 
@@ -127,8 +138,7 @@ def match_requests(rows: DataFrame, specs: Mapping[object, Spec], label: str) ->
 
 
 def _predicate(node: object, schema: T.StructType) -> Column:
-    if not isinstance(node, Mapping):
-        raise ValueError(f"a condition is a JSON object, not {node!r}")
+    node = _as_condition(node)
     name, values = node.get("cond-operator"), _as_list(node.get("cond-values"))
     if name in GROUPS:
         return _connect(name, [_predicate(child, schema) for child in values])
@@ -158,6 +168,12 @@ def _fold(connect: Callable[[Column, Column], Column], parts: list[Column]) -> C
     return connect(_fold(connect, parts[:half]), _fold(connect, parts[half:])) if half else parts[0]
 
 
+def _as_condition(node: object) -> Mapping:
+    if not isinstance(node, Mapping):
+        raise ValueError(f"a condition is a JSON object, not {node!r}")
+    return node
+
+
 def _as_list(values: object) -> list:
     if values is not None and not isinstance(values, (list, tuple)):
         raise ValueError(f"expected a list, not {values!r}")

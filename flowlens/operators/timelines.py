@@ -20,7 +20,7 @@ from flowlens.storage.scratch import materialize
 HOT_KEY_ROWS_SETTING = "spark.flowlens.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 SAMPLES_PER_HOT_KEY = 200
-SLICES_PER_TASK = 4
+SLICES_PER_SHARE = 4
 SAMPLES_PER_SLICE = 20
 MAX_SLICES = 65_536
 
@@ -172,29 +172,29 @@ class Timeline:
 def _plan_slices(rows: DataFrame, keys: list[str], order: list[str]) -> Column | None:
     """A row's slice: 0 for an ordinary key, and from 1 upwards along `order` for a hot one. None if no key is hot.
 
-    A key is hot if it exceeds both the configured number of rows and one task's fair share. So there are fewer
-    hot keys than tasks, and what is fetched here does not grow with the data.
+    A key is hot if it exceeds both the configured number of rows and half of what a task should get. So there are
+    at most two hot keys per task, and what is fetched here does not grow with the data.
     """
     spark = rows.sparkSession
-    tasks = min(shuffle_partitions(spark), MAX_SLICES // SLICES_PER_TASK)
+    shares = min(2 * shuffle_partitions(spark), MAX_SLICES // SLICES_PER_SHARE)
     hot_key_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     rate = min(1.0, SAMPLES_PER_HOT_KEY / hot_key_rows)
     key_hash = F.xxhash64(*keys)
     has_key = F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
 
-    def sample(share: float) -> DataFrame:
+    def sample(fraction: float) -> DataFrame:
         # Unlike `DataFrame.sample`, a condition on a hash is pushed below aggregates and into unions.
-        return rows.where(has_key & (F.shiftrightunsigned(F.xxhash64(*keys, *order), 32) < share * 2**32))
+        return rows.where(has_key & (F.shiftrightunsigned(F.xxhash64(*keys, *order), 32) < fraction * 2**32))
 
     counts = sample(rate).select(key_hash.alias("key")).rollup("key").count()
-    sampled = dict(counts.orderBy(F.desc("count")).take(tasks + 1))
-    fair_share = max(hot_key_rows * rate, sampled.pop(None, 0) / tasks)
+    sampled = dict(counts.orderBy(F.desc("count")).take(shares + 1))
+    fair_share = max(hot_key_rows * rate, sampled.pop(None, 0) / shares)
     hot = {key: count for key, count in sampled.items() if count > fair_share}
     if not hot:
         return None
 
     is_hot = has_key & key_hash.isin(list(hot))
-    slice_rows = fair_share / rate / SLICES_PER_TASK
+    slice_rows = fair_share / rate / SLICES_PER_SHARE
     rate = min(1.0, SAMPLES_PER_SLICE / slice_rows)
     cuts = _cut_points(sample(rate).where(is_hot).select(order), max(1, int(slice_rows * rate)))
     return F.when(is_hot, 1 + _cuts_passed(rows.select(order), cuts)).otherwise(0)

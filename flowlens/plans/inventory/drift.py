@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from flowlens.operators.joins import fan_out, skew_join
 from flowlens.operators.timelines import Timeline, previous
 from flowlens.plans.inventory.listings import (
+    CONTROLLER,
     INSTANCES,
     SERVER,
     SERVER_KEY,
@@ -42,18 +43,35 @@ def release_gaps(listings: DataFrame, replicas: DataFrame, kind: str) -> DataFra
     return replica_drift(current(listings, kind).select(*SERVER_KEY, releases), replicas, "release_id")
 
 
+def controller_gaps(listings: DataFrame) -> DataFrame:
+    """The releases on which a server and its controller disagree, where both have a current list.
+
+    A release is `not_running` if only the controller lists it, and `not_managed` if only the server does.
+    """
+    releases = F.transform("entries", release_id)
+    lists = listings.groupBy(SERVER_KEY).agg(
+        *(
+            F.max_by(releases, F.when(F.col("kind") == kind, F.col("response_id"))).alias(kind)
+            for kind in (SERVER, CONTROLLER)
+        )
+    )
+    gaps = _differences(lists, "difference", not_running=CONTROLLER, not_managed=SERVER)
+    return gaps.select(*SERVER_KEY, "release_id", "difference")
+
+
 def deployment_history(http_response: DataFrame) -> DataFrame:
     """Each release that came or went between two consecutive readable listings of a server."""
     polls = readable(parse_listings(http_response, SERVER)).withColumn("releases", F.transform("entries", release_id))
     timeline = Timeline(http_response.where(F.col("kind") == SERVER), SERVER_KEY, ["response_id"])
     compared = timeline.annotate(polls.drop("entries"), before=previous("releases"))
-    changes = F.stack(
-        F.lit(2),
-        F.lit("deployed"),
-        F.array_except("releases", "before.releases"),
-        F.lit("undeployed"),
-        F.array_except("before.releases", "releases"),
-    )
-    return compared.select("*", changes.alias("change", "changed")).select(
-        "response_id", F.explode("changed").alias("release_id"), *SERVER_KEY, "fetched_at", "change"
+    changes = _differences(compared, "change", deployed="releases", undeployed="before.releases")
+    return changes.select("response_id", "release_id", *SERVER_KEY, "fetched_at", "change")
+
+
+def _differences(rows: DataFrame, label: str, **lists: str) -> DataFrame:
+    """A row for each `release_id` that only one of two array columns holds, labelled with that one's keyword."""
+    (one_name, one), (other_name, other) = lists.items()
+    sides = F.stack(
+        F.lit(2), F.lit(one_name), F.array_except(one, other), F.lit(other_name), F.array_except(other, one)
     )
+    return rows.select("*", sides.alias(label, "only_here")).withColumn("release_id", F.explode("only_here"))

@@ -69,6 +69,12 @@ def replica_drift_instances(spark: SparkSession, source: Source, output: str | N
     )
 
 
+def controller_drift(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the releases that a controller has assigned to a server but the server does not run, and the reverse."""
+    parsed = parse_listings(read_table(spark, source, "http_response"), SERVER, CONTROLLER)
+    return drift.controller_gaps(listings.readable(parsed))
+
+
 def inventory_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Reconstruct each server's deployment history from its successive container lists."""
     return drift.deployment_history(read_table(spark, source, "http_response"))

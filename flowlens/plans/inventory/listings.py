@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.functions.documents import array_at, json_integer, json_string, once, parse_document
+from flowlens.functions.documents import array_at, json_integer, json_string, parse_document
+from flowlens.functions.evaluation import once
 from flowlens.operators.latest import latest_rows
 from flowlens.storage.tables import Store
 

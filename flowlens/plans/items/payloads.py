@@ -8,7 +8,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.functions.documents import array_at, json_integer, json_string, once, parse_document
+from flowlens.functions.documents import array_at, json_integer, json_string, parse_document
+from flowlens.functions.evaluation import once
 
 # Executors get `fingerprint` with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlens.plans.logs import failures, records, requests, templates
+from flowlens.plans.logs import failures, outages, records, requests, templates
 from flowlens.sources.files import read_log_files
 from flowlens.sources.history import Source, read_table, read_tables
 from flowlens.storage.scratch import materialize
@@ -45,6 +45,16 @@ def request_latency(spark: SparkSession, source: Source) -> DataFrame:
     return requests.latencies(read_table(spark, source, "log_line"))
 
 
+def endpoint_health(spark: SparkSession, source: Source) -> DataFrame:
+    """Compare the servers by how many task calls they fail or leave unanswered, and how fast they serve the rest."""
+    return requests.health(request_latency(spark, source))
+
+
+def server_outages(spark: SparkSession, source: Source) -> DataFrame:
+    """List each time that a server was down, and how long it took to come back."""
+    return outages.outages(read_table(spark, source, "log_line"))
+
+
 def load_balance_shares(spark: SparkSession, source: Source) -> DataFrame:
     """Check, day by day, that the load balancer uses every server of a pool."""
     return requests.load_shares(*read_tables(spark, source, "log_line", "http_response"))
@@ -86,7 +96,8 @@ def log_templates(
     """Learn and store the recurring message templates, assign each record to one, and flag new and rare ones."""
     store = Store(spark, output)
     shaped = templates.shaped_records(read_table(spark, source, "log_line"))
-    learned = store.save("log_shapes", templates.learn(materialize(templates.count_shapes(shaped)), min_variants))
+    shapes = materialize(templates.count_shapes(shaped))
+    learned = store.save("log_shapes", templates.learn(shapes, min_variants, rare_share))
     summary = store.save("log_templates", templates.summarize(learned, rare_share, new_hours))
     return templates.assign(shaped, learned, summary)
 

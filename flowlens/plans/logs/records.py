@@ -4,11 +4,14 @@ A header is a line such as `2023-06-30 12:05:50,089 INFO  [category] (thread) me
 and the lines that follow it in its file, such as stack frames. A file's name begins with its server.
 """
 
+import operator
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowlens.functions.evaluation import once
 from flowlens.functions.text import after_first, extract
 from flowlens.operators.joins import skew_join
 from flowlens.operators.timelines import Timeline, running_max
@@ -91,11 +94,14 @@ def scan_records(lines: DataFrame, first: Mapping[str, Column], last: Mapping[st
     """One row per record, with its header fields and values picked from its lines.
 
     Each value is an expression over one line's `line`, `text` and `is_header`. The record gets the `first` or the
-    `last` one that is not null. Only these values are shuffled, and a record's text is never put together.
+    `last` one that is not null. Only these values are shuffled: further lines without any, such as stack frames,
+    are dropped in the scan, and a record's text is never put together.
     """
     picks = [(name, value, F.min_by) for name, value in first.items()]
     picks += [(name, value, F.max_by) for name, value in (last or {}).items()]
-    picked = _classified(lines).withColumns({name: value for name, value, _ in picks})
+    found = once(F.struct([value.alias(name) for name, value, _ in picks]))
+    is_telling = reduce(operator.or_, [F.col(name).isNotNull() for name, _, _ in picks], F.col("is_header"))
+    picked = _classified(lines).withColumn("found", found).select("*", "found.*").where(is_telling)
     aggregates = [pick(name, F.when(F.col(name).isNotNull(), F.col("line_no"))).alias(name) for name, _, pick in picks]
     records = _by_record(lines, picked, *aggregates).where(F.col("record_no").isNotNull())
     return records.withColumnRenamed("record_no", "line_no").withColumn("server_id", server_of_file())

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.times import floor_millis, micros_between
 from flowlens.operators.joins import fan_out
+from flowlens.operators.sequences import exact_median
 from flowlens.operators.timelines import Timeline, following
 from flowlens.plans.inventory.listings import pool_servers
 from flowlens.plans.logs.records import headers
+from flowlens.storage.scratch import materialize
 
 ENDPOINT_CATEGORY = "app.api.TaskResource"
 # How the endpoint's messages begin: each operation's request and its good reply, and the reply to any failure.
@@ -52,6 +54,23 @@ def latencies(lines: DataFrame) -> DataFrame:
     )
 
 
+def health(calls: DataFrame) -> DataFrame:
+    """Per server and operation of `latencies`: the calls by outcome, and the median and worst time of the good ones."""
+    keys, outcome, count = ["server_id", "operation"], F.col("outcome"), F.col("count")
+    timings = materialize(
+        calls.groupBy(*keys, outcome, F.when(outcome == "ok", F.col("latency_ms")).alias("ms")).count()
+    )
+    summary = timings.groupBy(keys).agg(
+        F.sum(count).alias("requests"),
+        *(F.sum(F.when(outcome == name, count).otherwise(0)).alias(name) for name in ("failed", "unanswered")),
+        F.max("ms").alias("max_ms"),
+    )
+    medians = exact_median(timings.dropna(subset="ms"), keys, "ms", "count")
+    return summary.join(medians, keys, "left").select(
+        *keys, "requests", "failed", "unanswered", F.col("median").alias("median_ms"), "max_ms"
+    )
+
+
 def load_shares(lines: DataFrame, http_response: DataFrame) -> DataFrame:
     """Each server's share of its pool's requests per day, idle servers included, beside an even share."""
     servers = pool_servers(http_response)

@@ -3,7 +3,8 @@
 A message's shape is its words with the obvious values masked: quoted text and words with digits. Masking
 shrinks billions of messages to few shapes. Then a word is found to be a value if, with the rest of the shape
 and the category the same, several different words occur in its place. That is a grouping by a hash of "the
-shape without this word", so shapes are never compared in pairs.
+shape without this word", so shapes are never compared in pairs. Last, free text after a common template
+becomes `<...>`.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 
 from flowlens.operators.joins import skew_join
 from flowlens.plans.logs.records import headers
+from flowlens.storage.scratch import materialize
 
-WILDCARD = "<*>"
+WILDCARD, TAIL = "<*>", "<...>"
 QUOTED = r"(?<![\w'])'[^']*(?:'|\z)"
 # A word with a digit. The name in `name=value` and a closing punctuation mark are not part of it.
 WORD_WITH_DIGIT = r"(?<![^\s=])(?=[^\s=]*[0-9])[^\s=]*[^\s=:,;]"
@@ -31,16 +33,24 @@ def count_shapes(records: DataFrame) -> DataFrame:
     )
 
 
-def learn(shapes: DataFrame, min_variants: int) -> DataFrame:
-    """Add `template` and `template_id` to the rows of `count_shapes`.
+def learn(shapes: DataFrame, min_variants: int, rare_share: float) -> DataFrame:
+    """Add `template` and `template_id` to the rows of `count_shapes`."""
+    if not 0 < rare_share < 1:
+        raise ValueError(f"the share of a rare template must lie between 0 and 1, not {rare_share}")
+    worded = _fold_tails(materialize(_mask_varying_words(shapes, min_variants)), rare_share)
+    templated = worded.select(*shapes.columns, F.array_join("words", " ").alias("template"))
+    return templated.withColumn("template_id", F.xxhash64("category", "template"))
+
 
-    A place is a value if `min_variants` words occur in it, or a word and a masked value do. It must have at
+def _mask_varying_words(shapes: DataFrame, min_variants: int) -> DataFrame:
+    """Add each shape's `words`, with a wildcard in every place that holds a value.
+
+    A place holds a value if `min_variants` words occur in it, or a word and a masked value do. It must have at
     least two fixed words around it, or unrelated short messages would merge.
     """
     worded = shapes.withColumns({"shape_id": F.xxhash64(*SHAPE), "words": F.split("shape", r"\s+")})
-    whole = F.aggregate(
-        F.transform("words", _placed_hash), F.xxhash64("category"), lambda so_far, word: so_far.bitwiseXOR(word)
-    )
+    word_hashes = F.transform("words", _placed_hash)
+    whole = F.aggregate(word_hashes, F.xxhash64("category"), lambda so_far, word: so_far.bitwiseXOR(word))
     fixed_words = F.size(F.array_remove("words", WILDCARD))
     is_masked = F.col("word") == WILDCARD
     places = (
@@ -51,15 +61,38 @@ def learn(shapes: DataFrame, min_variants: int) -> DataFrame:
     )
     needed = F.when(F.bool_or(is_masked), 2).otherwise(min_variants)
     slots = places.groupBy("rest", "place").agg((F.count_distinct("word") >= needed).alias("varies")).where("varies")
-    values = skew_join(places, slots, ["rest", "place"], "left_semi").groupBy("shape_id").agg(
-        F.collect_list("place").alias("slots")
-    )
+    varying = skew_join(places, slots, ["rest", "place"], "left_semi")
+    by_shape = varying.groupBy("shape_id").agg(F.collect_list("place").alias("slots"))
 
     words = F.transform("words", lambda word, place: F.when(F.array_contains("slots", place), WILDCARD).otherwise(word))
-    templated = worded.join(values, "shape_id", "left").select(
-        *shapes.columns, F.array_join(words, " ").alias("template")
+    return worded.join(by_shape, "shape_id", "left").select(*shapes.columns, words.alias("words"))
+
+
+def _fold_tails(worded: DataFrame, rare_share: float) -> DataFrame:
+    """Turn a one-off message that is a common one with free text after it into the common one plus `TAIL`.
+
+    There are at most `1 / rare_share` common templates, which bounds the list that a message is checked against.
+    """
+    all_records = worded.agg(F.sum("records")).first()[0] or 0
+    uses = worded.groupBy("category", "words").agg(F.sum("records").alias("uses"))
+    first_word = F.col("words")[0]
+    stems = (
+        uses.where(F.col("uses") >= max(2, rare_share * all_records))
+        .groupBy("category", first_word.alias("first_word"))
+        .agg(F.collect_list(F.struct(F.size("words").alias("length"), "words")).alias("stems"))
+    )
+
+    def begins_message(stem: Column) -> Column:
+        head = F.slice("words", 1, stem["length"])
+        fits = F.zip_with(stem["words"], head, lambda fixed, word: (fixed == WILDCARD) | (fixed == word))
+        return (stem["length"] < F.size("words")) & F.array_min(fits)
+
+    longest = F.array_max(F.filter("stems", begins_message))["words"]
+    counted = skew_join(worded, uses, ["category", "words"]).withColumn("first_word", first_word)
+    folded = F.when(F.col("uses") == 1, F.array_append(longest, TAIL))
+    return skew_join(counted, stems, ["category", "first_word"], "left").withColumn(
+        "words", F.coalesce(folded, "words")
     )
-    return templated.withColumn("template_id", F.xxhash64("category", "template"))
 
 
 def summarize(learned: DataFrame, rare_share: float, new_hours: int) -> DataFrame:

@@ -11,7 +11,8 @@ from flowlens.operators.paging import DEFAULT_PAGE_SIZE
 from flowlens.operators.projection import resolve_column, typed_projection
 from flowlens.plans.events.tracking import variable_events
 from flowlens.plans.search import requests, saved
-from flowlens.plans.tasks.report import by_task_id
+from flowlens.plans.search.shortlist import REPORT_TIEBREAK, shortlisted_report
+from flowlens.plans.tasks.report import REPORT_INPUTS, by_task_id
 from flowlens.plans.variables.values import add_task_variables, process_columns
 from flowlens.plans.vocabulary import BUSINESS_KEYS
 from flowlens.sources.history import Source, read_table, read_tables
@@ -28,12 +29,19 @@ def task_search(
     page_size: int = DEFAULT_PAGE_SIZE,
     mapper: str = mappers.POSITIONAL,
 ) -> DataFrame:
-    """Search the task report with a JSON request, and write one page of it for the client."""
+    """Search the task report with a JSON request, and write one page of it for the client.
+
+    It reads the report that `task_view` stored in the same output folder, or else computes it from the source.
+    """
+
+    def report_up_to_page() -> DataFrame:
+        tables = dict(zip(REPORT_INPUTS, read_tables(spark, source, *REPORT_INPUTS)))
+        return shortlisted_report(tables, spec, depth=(page + 1) * page_size)
+
     store = Store(spark, output)
-    catalog = saved.open_catalog(store, source)
+    catalog = saved.open_catalog(store, source, task_report=report_up_to_page)
     catalog.register(**saved.TASKS, replace=True)
-    tiebreak = ["task_id", "sla_due_date", "due_date", "last_modification_date"]
-    found = filters.filtered_query(catalog.dataset(saved.TASKS["name"]), spec, page, page_size, tiebreak)
+    found = filters.filtered_query(catalog.dataset(saved.TASKS["name"]), spec, page, page_size, REPORT_TIEBREAK)
     return _answer(store, "task_search", found, mapper)
 
 

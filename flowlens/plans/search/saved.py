@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 
 from flowlens.plans.events.tracking import variable_events
 from flowlens.plans.search.catalog import QueryCatalog
-from flowlens.plans.tasks.jobs import REPORT_INPUTS, TASK_REPORT
-from flowlens.plans.tasks.report import task_report
-from flowlens.plans.variables.values import latest_process_writes, latest_task_values
+from flowlens.plans.tasks.report import REPORT_INPUTS, task_report
+from flowlens.plans.variables.values import latest_process_values, latest_process_writes, latest_task_values
 from flowlens.sources.history import Source, read_table
 from flowlens.sources.schemas import SCHEMAS
 from flowlens.storage.tables import Store
 
+PUBLISHED_VIEWS = ("task_report", "latest_process_variables")
+
 TASKS = {
     "name": "tasks",
     "sql": "SELECT * FROM task_report",
@@ -37,7 +38,7 @@ TASKS = {
 
 PROCESS_VARIABLES = {
     "name": "process_variables",
-    "sql": "SELECT process_instance_id, process_id, id, variable_id, value FROM latest_process_variables",
+    "sql": "SELECT process_instance_id, process_id, id, variable_id, value FROM latest_variable_rows",
     "columns": {"processInstanceId": "NUMBER", "processId": "LABEL", "id": "NUMBER", "variableId": "LABEL"},
 }
 
@@ -66,19 +67,18 @@ CLOSINGS_REVISIONS = (
 def open_catalog(store: Store, source: Source, **overrides: Callable[[], DataFrame]) -> QueryCatalog:
     """The store's catalog over the source's tables and the standard views.
 
-    `task_report` is the stored report if the store has one, and is computed from the source otherwise.
+    A view that a job has published in the store is read from there. Any other is computed from the source, or by
+    the function that `overrides` gives for it.
     """
     table = partial(read_table, store.spark, source)
-
-    def report() -> DataFrame:
-        stored = store.table(TASK_REPORT)
-        return stored.read() if stored.exists() else task_report(*map(table, REPORT_INPUTS))
-
-    datasets = {
-        **{name: partial(table, name) for name in SCHEMAS},
-        TASK_REPORT: report,
+    views = {
+        "task_report": lambda: task_report(*map(table, REPORT_INPUTS)),
         "latest_task_variables": lambda: latest_task_values(table("task_variable")),
-        "latest_process_variables": lambda: latest_process_writes(table("variable_log")),
+        "latest_variable_rows": lambda: latest_process_writes(table("variable_log")),
+        "latest_process_variables": lambda: latest_process_values(table("variable_log")),
         "variable_events": lambda: variable_events(table("task_event"), table("task_variable")),
+        **overrides,
     }
-    return QueryCatalog(store.spark, store.path("saved_queries"), {**datasets, **overrides})
+    published = {name: store.table(name).read for name in PUBLISHED_VIEWS if store.table(name).exists()}
+    tables = {name: partial(table, name) for name in SCHEMAS}
+    return QueryCatalog(store.spark, store.path("saved_queries"), {**tables, **views, **published})

@@ -12,9 +12,6 @@ from flowlens.plans.vocabulary import REPORT_PROCESS_VARIABLES, REPORT_TASK_VARI
 from flowlens.sources.history import Source, read_table, read_tables
 from flowlens.storage.tables import Store
 
-TASK_REPORT = "task_report"
-REPORT_INPUTS = ("task", "audit_task", "node_instance_log", "task_variable", "variable_log", "potential_owner")
-
 
 def task_view(
     spark: SparkSession,
@@ -25,9 +22,9 @@ def task_view(
     one_row_per_task: bool = False,
 ) -> DataFrame:
     """Build the task report and store it as `task_report`, where searches with the same output folder find it."""
-    tables = read_tables(spark, source, *REPORT_INPUTS)
+    tables = read_tables(spark, source, *report.REPORT_INPUTS)
     rows = report.task_report(*tables, task_variables, process_variables, one_row_per_task)
-    return Store(spark, output).publish(TASK_REPORT, rows)
+    return Store(spark, output).publish("task_report", rows)
 
 
 def task_deadlines(spark: SparkSession, source: Source) -> DataFrame:

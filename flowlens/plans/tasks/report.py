@@ -9,6 +9,7 @@ from flowlens.operators.joins import skew_join
 from flowlens.plans.variables.values import add_process_variables, add_task_variables
 from flowlens.plans.vocabulary import ACTIVE_STATUSES, REPORT_PROCESS_VARIABLES, REPORT_TASK_VARIABLES, REQUEST_ID
 
+REPORT_INPUTS = ("task", "audit_task", "node_instance_log", "task_variable", "variable_log", "potential_owner")
 # Clients read the report by position, so its standard variables keep this order. Further ones follow them.
 STANDARD_VARIABLE_ORDER = ("task_type", "request_id", "facility_id", "party_id", "stage", "overview", "counter")
 
@@ -45,6 +46,25 @@ def joined_owners(potential_owner: DataFrame) -> DataFrame:
     return owner_lists(potential_owner).withColumn("potential_owners", F.array_join("potential_owners", ", "))
 
 
+def report_columns(
+    task_variables: Mapping[str, str] = REPORT_TASK_VARIABLES,
+    process_variables: Mapping[str, str] = REPORT_PROCESS_VARIABLES,
+) -> list[str]:
+    variables = [*task_variables.values(), *process_variables.values()]
+    return [
+        "task_id",
+        "description",
+        *(column for column in STANDARD_VARIABLE_ORDER if column in variables),
+        *(column for column in variables if column not in STANDARD_VARIABLE_ORDER),
+        "sla_due_date",
+        "due_date",
+        "last_modification_date",
+        "status",
+        "actual_owner",
+        "potential_owners",
+    ]
+
+
 def task_report(
     task: DataFrame,
     audit_task: DataFrame,
@@ -67,20 +87,8 @@ def task_report(
     audits = audit_dates(audit_task) if one_row_per_task else audit_task
     nodes = sla_dates(node_instance_log) if one_row_per_task else node_instance_log
     dated = skew_join(tasks.join(audits, "task_id"), nodes.select("work_item_id", "sla_due_date"), "work_item_id")
-
-    variables = [*task_variables.values(), *process_variables.values()]
-    return dated.select(
-        "task_id",
-        "description",
-        *(column for column in STANDARD_VARIABLE_ORDER if column in variables),
-        *(column for column in variables if column not in STANDARD_VARIABLE_ORDER),
-        "sla_due_date",
-        "due_date",
-        "last_modification_date",
-        "status",
-        F.col("actual_owner_id").alias("actual_owner"),
-        "potential_owners",
-    )
+    named = dated.withColumnRenamed("actual_owner_id", "actual_owner")
+    return named.select(report_columns(task_variables, process_variables))
 
 
 def deadlines(task: DataFrame, audit_task: DataFrame, node_instance_log: DataFrame) -> DataFrame:

@@ -44,10 +44,8 @@ def latest_task_variables(
 
 def latest_process_variables(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store the latest value of every process variable, and publish it as `latest_process_variables`."""
-    latest = values.latest_process_writes(read_table(spark, source, "variable_log"))
-    return Store(spark, output).publish(
-        "latest_process_variables", latest.select(*values.PROCESS_VARIABLE_KEY, "value")
-    )
+    latest = values.latest_process_values(read_table(spark, source, "variable_log"))
+    return Store(spark, output).publish("latest_process_variables", latest)
 
 
 def latest_variable_rows(spark: SparkSession, source: Source) -> DataFrame:

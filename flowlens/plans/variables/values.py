@@ -26,6 +26,11 @@ def latest_process_writes(variable_log: DataFrame) -> DataFrame:
     return latest_rows(variable_log, PROCESS_VARIABLE_KEY)
 
 
+def latest_process_values(variable_log: DataFrame) -> DataFrame:
+    """`(process_instance_id, variable_id, value)` of the latest write of every process variable."""
+    return latest_process_writes(variable_log).select(*PROCESS_VARIABLE_KEY, "value")
+
+
 def task_columns(task_variable: DataFrame, columns: Mapping[str, str], id_suffix: str | None = None) -> DataFrame:
     """One row per `task_id`, with a column for each variable in `columns`."""
     return variables_to_columns(task_variable, "task_id", "name", columns, id_suffix)

@@ -1,11 +1,12 @@
 """Spark sessions and the settings that the jobs depend on."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -32,7 +33,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("flowlens").config(map={**STARTUP_DEFAULTS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return apply_defaults(builder.getOrCreate())
+    spark = apply_defaults(builder.getOrCreate())
+    if is_single_machine(spark):
+        apply_defaults(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(-cluster)?(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DEFAULTS) -> SparkSession:
@@ -48,6 +56,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a DataFrame's size, which starts no job. It is huge where Spark cannot tell."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one Spark action per item side by side, so that small tables do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

@@ -33,7 +33,9 @@ class Feed:
 
         A batch holds at most `files_per_batch` files, unless `whole_deliveries` forbids splitting a delivery.
         """
-        reader = self.spark.readStream.schema(schema_of(self.table)).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(schema_of(self.table))
+        # By default, Spark ignores a file that is dated a week before the newest one.
+        reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
         if not whole_deliveries:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.folder)

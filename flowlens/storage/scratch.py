@@ -1,21 +1,19 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
-import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowlens.session import is_single_machine
 from flowlens.storage.files import Folder
 
-SINGLE_MACHINE = re.compile(r"local(-cluster)?(\[.*\])?")
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a single-machine session may go without one."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not SINGLE_MACHINE.fullmatch(spark.sparkContext.master):
+    if not is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return tempfile.gettempdir()
 

@@ -2,12 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlens.plans.commands.jobs import LEDGER_INPUTS
-from flowlens.plans.commands.ledger import CommandLedger
 from flowlens.sources.feeds import open_feed, replay_in_order
 from flowlens.sources.history import Source, read_table, read_tables
 from flowlens.storage.tables import Store
-from flowlens.streaming import runner
+from flowlens.streaming.commands import CommandAnswers
 from flowlens.streaming.events import NewestUserEvents, VariableEvents
 from flowlens.streaming.fleet import Inventory, LogLevels
 from flowlens.streaming.tasks import OpenTasks, OverdueAlerts
@@ -103,17 +101,14 @@ def stream_task_commands(
 ) -> DataFrame:
     """Answer start, complete and skip commands as they arrive. Deliveries must follow the order of `seq`."""
     store = Store(spark, output)
-    ledger = CommandLedger(store, *read_tables(spark, source, *LEDGER_INPUTS))
+    answers = CommandAnswers(store, *read_tables(spark, source, "task", "potential_owner", "membership"))
     if feeds is None:
-        arrivals = replay_in_order(store, source, "task_command", "seq")
+        for feed in replay_in_order(store, source, "task_command", "seq"):
+            answers.start(feed.stream(whole_deliveries=True)).awaitTermination()
     else:
-        arrivals = [open_feed(store, source, "task_command", feeds)]
-    for feed in arrivals:
-        commands = feed.stream(whole_deliveries=True)
-        runner.start(
-            commands, store, "task_commands", lambda batch, tag: ledger.apply(batch), feeds and interval
-        ).awaitTermination()
-    return ledger.outcomes().select("seq", "task_id", "action", "outcome", "new_status")
+        commands = open_feed(store, source, "task_command", feeds).stream(whole_deliveries=True)
+        answers.start(commands, interval).awaitTermination()
+    return answers.read()
 
 
 def stream_log_levels(

@@ -21,6 +21,16 @@ def test_a_job_without_tables_of_its_own_stores_its_result(spark, store, tmp_pat
     assert "Sign" in capsys.readouterr().out
 
 
+def test_a_query_is_saved_listed_and_paged_by_name(spark, store, tmp_path, capsys):
+    source = write_source(tmp_path / "source", task=records("id name", (1, "Check"), (2, "Sign")))
+    run = ["named_query", "--source", source, "--output", store.folder, "--name", "names", "--show", "0"]
+    main([*run, "--definitions", json.dumps([{"name": "names", "sql": "SELECT name FROM task"}])])
+    main(["saved_queries", "--output", store.folder])
+    assert capsys.readouterr().out.split() == ["names"]
+    main([*run, "--page", "1", "--page-size", "1", "--mapper", "Records"])
+    assert tuples(store.table("named_query", file_format="text").read()) == [('{"name":"Sign"}',)]
+
+
 def test_options_are_parsed_by_their_declared_types(tmp_path):
     def parse(*arguments: str) -> dict:
         return vars(build_parser().parse_args(arguments))

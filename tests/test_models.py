@@ -153,6 +153,9 @@ def test_templates_are_recovered_from_their_messages(spark, tmp_path):
     }
     logged = [(template, "28", planted[template]()) for template in planted for _ in range(60)]
     logged += [("Disk is full", "30", "Disk is full"), ("", "28", "")]
+    logged += [
+        ("Token for <*> was renewed <...>", "28", f"Token for zed was renewed {tail}") for tail in ("again", "by hand")
+    ]
     lines = [f"2023-06-{day} 10:00:00,000 INFO  [app] (main) {message}" for _, day, message in logged] + ["\tat frame"]
     source = write_source(
         tmp_path, log_line=[{"file": "a/log", "line_no": n, "line": line} for n, line in enumerate(lines)]
@@ -161,7 +164,11 @@ def test_templates_are_recovered_from_their_messages(spark, tmp_path):
     assigned = log_templates(spark, source, rare_share=0.01)
     assert tuples(assigned, "line_no", "template") == [(n, template) for n, (template, _, _) in enumerate(logged)]
     flagged = tuples(assigned.where("is_new OR is_rare"), "template", "template_records", "is_new", "is_rare")
-    assert flagged == [("", 1, False, True), ("Disk is full", 1, True, True)]
+    assert flagged == [
+        ("", 1, False, True),
+        ("Disk is full", 1, True, True),
+        ("Token for <*> was renewed <...>", 2, False, True),
+    ]
 
 
 def test_planted_instances_are_the_unusual_ones(spark, tmp_path):

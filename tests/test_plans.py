@@ -6,8 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowlens.operators.joins import fan_out, skew_join
-from flowlens.plans.tasks.jobs import REPORT_INPUTS
-from flowlens.plans.tasks.report import task_report
+from flowlens.plans.tasks.report import REPORT_INPUTS, task_report
 from flowlens.registry import JOBS
 from flowlens.sources.history import read_tables
 from tests.support import final_plan, sample_folder, tuples

@@ -7,8 +7,8 @@ from pathlib import Path
 import pytest
 
 from flowlens.operators import mappers
-from flowlens.operators.filters import condition, request
-from flowlens.plans.search import jobs, saved
+from flowlens.operators.filters import condition, group, request
+from flowlens.plans.search import jobs, saved, shortlist
 from flowlens.plans.statements import statement_for
 from flowlens.plans.tasks.jobs import task_view
 from tests.support import assert_same_table, records, run_sql, tuples, write_source
@@ -21,7 +21,7 @@ def source(tmp_path_factory) -> str:
         tmp_path_factory.mktemp("source"),
         task=records(
             "id description work_item_id process_instance_id",
-            (27, "Check the papers", 127, 10),
+            (27, "Another human description", 127, 10),
             (28, "Sign", 128, 11),
             (29, "Never entered", None, 11),
         ),
@@ -61,6 +61,15 @@ def source(tmp_path_factory) -> str:
     )
 
 
+@pytest.fixture(scope="module")
+def unruly_report(spark, tmp_path_factory) -> tuple[str, str]:
+    """An unruly source, and an output folder with its stored report."""
+    source = write_source(tmp_path_factory.mktemp("unruly"), **unruly_tables(seed=8))
+    folder = str(tmp_path_factory.mktemp("report"))
+    task_view(spark, source, folder)
+    return source, folder
+
+
 def exported(store, name: str) -> list[str]:
     """The lines of an export, read without Spark."""
     (folder,) = store.table(name).folders()
@@ -70,8 +79,8 @@ def exported(store, name: str) -> list[str]:
 def test_task_search_writes_its_page_by_position(spark, source, store):
     jobs.task_search(spark, source, store.folder)
     assert exported(store, "task_search") == [
-        '[27.0,"Check the papers",null,"2","2","2","2","2",null,null,1632837600000,1632147003000,"Ready",null,'
-        '"group1_2, group1_3, userAdmin"]'
+        '[27.0,"Another human description",null,"2","2","2","2","2",null,null,1632837600000,1632147003000,'
+        '"Ready",null,"group1_2, group1_3, userAdmin"]'
     ]
 
 
@@ -83,6 +92,23 @@ def test_a_search_reads_the_stored_report_and_compares_counters_as_numbers(spark
     assert tuples(found, "position", "task_id", "counter") == [(0, 28, 10.0), (1, 28, 10.0)]
 
 
+@pytest.mark.parametrize(
+    "spec",
+    [
+        request(order_by="description"),
+        request(condition("potentialOwners", "LIKE", "%desk%"), order_by="counter", ascending=False),
+        request(group("NOT", group("OR", condition("stage", "EQUALS", "new"), condition("overview", "IS_NOT_NULL")))),
+        request(condition("taskType", "IN")),
+    ],
+    ids=["no variables", "owners", "nested", "nothing"],
+)
+def test_a_shortlisted_search_equals_one_in_the_stored_report(spark, monkeypatch, unruly_report, spec):
+    monkeypatch.setattr(shortlist, "SMALL_HISTORY_BYTES", 0)
+    source, folder = unruly_report
+    direct, stored = (jobs.task_search(spark, source, output, spec, page=1, page_size=7) for output in (None, folder))
+    assert tuples(direct) == tuples(stored)
+
+
 def test_the_report_takes_other_variables_and_a_rerun_replaces_it(spark, source, store):
     task_view(spark, source, store.folder)
     task_view(spark, source, store.folder, {"decision": "verdict"}, {}, one_row_per_task=True)

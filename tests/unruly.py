@@ -221,7 +221,10 @@ class _History:
         category = self.skewed(["app.api.TaskResource", "app.api.TaskResource", "app.api.TaskResource2", "a [b", ""])
         thread = self.skewed(["task-1", "Timer-2 (background)", "", "x] (y"])
         values = {"task": self.task_id(), "container": self.pick(CONTAINERS), "user": self.pick(USERS)}
-        return f"{day} {clock} {level} [{category}] ({thread}) {self.pick(MESSAGES).format(**values)}"
+        message = self.pick(MESSAGES).format(**values)
+        if self.random.random() < 0.1:
+            category, message = "app.boot.Main", self.pick(["Server stopping", "Server up after 9 ms", "Server busy"])
+        return f"{day} {clock} {level} [{category}] ({thread}) {message}"
 
     def response(self, response_id: int) -> dict:
         kind = self.skewed(["server", "controller", "manifest", "instances", "items", "items", "Server"])
