@@ -71,6 +71,11 @@ def record_lines(rows: DataFrame, schema: T.StructType | None = None) -> DataFra
     return to_records(rows, schema).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias(LINE))
 
 
+def as_lines(mapped: DataFrame) -> DataFrame:
+    """A mapper's result as text: its own `line` column if that is all it has, and JSON records otherwise."""
+    return mapped if mapped.columns == [LINE] else record_lines(mapped)
+
+
 def parse_records(lines: DataFrame, schema: T.StructType) -> DataFrame:
     return lines.select(F.inline(F.array(F.from_json(LINE, schema, {"mode": "FAILFAST"}))))
 
@@ -86,7 +91,7 @@ class Mappers:
         }
 
     def register(self, name: str, mapper: Mapper) -> "Mappers":
-        if name in self._mappers:
+        if self._mappers.get(name, mapper) is not mapper:
             raise ValueError(f"a mapper named {name!r} is already registered")
         self._mappers[name] = mapper
         return self
@@ -105,6 +110,10 @@ class Mappers:
         return rows.transform(self.get(name))
 
 
+# The mappers that the jobs look up. Register your own here before running a job with its name.
+MAPPERS = Mappers()
+
+
 def _camel_case(name: str) -> str:
     first, *rest = name.split("_")
     return first + "".join(word[:1].upper() + word[1:] for word in rest)

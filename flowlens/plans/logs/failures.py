@@ -94,8 +94,10 @@ def denials(lines: DataFrame, task: DataFrame, potential_owner: DataFrame, membe
         .agg(F.count("*").alias("denials"), F.max("ts").alias("last_ts"))
     )
     tasks = by_task_id(task).select("task_id", "actual_owner_id", F.lit(True).alias("known"))
-    verdict = F.when(F.col("known").isNull(), "unknown_task").when(is_permitted(), "permitted_now").otherwise(
-        "still_denied"
+    verdict = (
+        F.when(F.col("known").isNull(), "unknown_task")
+        .when(is_permitted(), "permitted_now")
+        .otherwise("still_denied")
     )
     reviewed = skew_join(with_offer(denied, potential_owner, membership), tasks, "task_id", "left")
     return reviewed.select(*denied.columns, verdict.alias("verdict"))
@@ -114,8 +116,10 @@ def missing_containers(lines: DataFrame, http_response: DataFrame) -> DataFrame:
     )
     dated = greatest_as_of(errors.dropna(subset="container_id"), polls, ["server_id"], "ts", "response_id")
     listed = polls.select("response_id", F.explode("containers").alias("container_id"))
-    verdict = F.when(F.col("response_id").isNull(), "no_listing").when(F.col("listed"), "listed").otherwise(
-        "not_listed"
+    verdict = (
+        F.when(F.col("response_id").isNull(), "no_listing")
+        .when(F.col("listed"), "listed")
+        .otherwise("not_listed")
     )
     return flag_matches(dated, listed, ["response_id", "container_id"], "listed").select(
         *dated.columns, verdict.alias("verdict")

@@ -80,8 +80,10 @@ def load_shares(lines: DataFrame, http_response: DataFrame) -> DataFrame:
         .groupBy("server_id", F.to_date("ts").alias("log_day"))
         .agg(F.count("*").alias("requests"))
     )
-    pool_days = served.join(servers, "server_id").groupBy("pool_id", "log_day").agg(
-        F.sum("requests").alias("pool_requests")
+    pool_days = (
+        served.join(servers, "server_id")
+        .groupBy("pool_id", "log_day")
+        .agg(F.sum("requests").alias("pool_requests"))
     )
     grid = fan_out(pool_days, servers, "pool_id", size="pool_size")
     return (

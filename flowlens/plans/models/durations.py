@@ -12,8 +12,10 @@ from flowlens.plans.tasks.report import by_task_id
 
 def examples(task: DataFrame, task_event: DataFrame) -> DataFrame:
     """Each task with its features, and with `completed_at` and `actual_hours` if it was completed."""
-    completions = task_event.where(F.col("type") == "COMPLETED").groupBy("task_id").agg(
-        F.min("log_time").alias("completed_at")
+    completions = (
+        task_event.where(F.col("type") == "COMPLETED")
+        .groupBy("task_id")
+        .agg(F.min("log_time").alias("completed_at"))
     )
     hours = elapsed_micros("created_on", "completed_at") / MICROS_PER_HOUR
     features = [feature.alias(name) for name, feature in creation_features().items()]

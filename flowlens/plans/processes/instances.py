@@ -96,6 +96,7 @@ def compare_releases(process_instance: DataFrame, task: DataFrame) -> DataFrame:
     """Each container's abort rate and run time, beside those of the artifact's container that started before it."""
     aborts = task.where(F.col("status") == ABORTED).groupBy(INSTANCE).agg(F.count("*").alias("aborts"))
     run_micros = micros_between("start_date", "end_date")
+    run_seconds = F.when(~F.col("active") & (run_micros >= 0), run_micros / MICROS_PER_SECOND)
     releases = (
         by_instance_id(process_instance)
         .join(aborts, INSTANCE, "left")
@@ -103,9 +104,7 @@ def compare_releases(process_instance: DataFrame, task: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("instances"),
             (F.count("aborts") / F.count("*")).alias("abort_rate"),
-            F.avg(F.when(~F.col("active") & (run_micros >= 0), run_micros / MICROS_PER_SECOND)).alias(
-                "mean_run_seconds"
-            ),
+            F.avg(run_seconds).alias("mean_run_seconds"),
             F.min("start_date").alias("first_start"),
         )
         .withColumn("artifact_id", artifact_of("container_id"))

@@ -90,7 +90,7 @@ def named_query(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    definitions: Sequence[Mapping] = saved.CLOSINGS_REVISIONS,
+    definitions: Sequence[Mapping] = (),
     name: str = "closings",
     spec: Spec | None = None,
     page: int | None = None,
@@ -105,6 +105,8 @@ def named_query(
     """
     store = Store(spark, output)
     catalog = saved.open_catalog(store, source)
+    if not definitions and name not in catalog.names():
+        definitions = [revision for revision in saved.CLOSINGS_REVISIONS if revision["name"] == name]
     for definition in definitions:
         catalog.register(**definition, replace=True)
     spec = requests.FOR_SAVED_QUERIES.get(name) if spec is None else spec
@@ -212,7 +214,7 @@ def _dated_tasks(spark: SparkSession, source: Source) -> DataFrame:
 
 def _answer(store: Store, name: str, page: DataFrame, mapper: str) -> DataFrame:
     """Write a page, in order and as one file, in the mapper's format. The search runs only once."""
-    shape = mappers.Mappers().get(mapper)
+    shape = mappers.MAPPERS.get(mapper)
     ordered = materialize(page).coalesce(1).sortWithinPartitions("position")
-    store.export(name, shape(ordered.drop("position")))
+    store.export(name, mappers.as_lines(shape(ordered.drop("position"))))
     return ordered

@@ -15,8 +15,9 @@ from flowlens.storage.tables import Store
 
 PUBLISHED_VIEWS = ("task_report", "latest_process_variables")
 
+# Each of these three belongs to the job of the same name, which keeps it up to date.
 TASKS = {
-    "name": "tasks",
+    "name": "task_search",
     "sql": "SELECT * FROM task_report",
     "columns": {
         "taskId": "NUMBER",
@@ -37,13 +38,13 @@ TASKS = {
 }
 
 PROCESS_VARIABLES = {
-    "name": "process_variables",
+    "name": "process_variable_search",
     "sql": "SELECT process_instance_id, process_id, id, variable_id, value FROM latest_variable_rows",
     "columns": {"processInstanceId": "NUMBER", "processId": "LABEL", "id": "NUMBER", "variableId": "LABEL"},
 }
 
 REQUEST_EVENTS = {
-    "name": "request_events",
+    "name": "user_event_search",
     "sql": "SELECT task_id, id, log_time, type, value, user_id FROM variable_events",
     "columns": {"taskId": "NUMBER", "id": "NUMBER", "logTime": "DATE", "type": "LABEL", "userId": "LABEL"},
 }

@@ -60,7 +60,9 @@ def _leading_tasks(tables: Mapping[str, DataFrame], request: Request, depth: int
         process_variables=needed(REPORT_PROCESS_VARIABLES),
     )
     rows = typed_projection(lean, TASKS["columns"])
-    leading = rows.where(request.predicate(rows.schema)).orderBy(request.order(rows.schema, REPORT_TIEBREAK)).limit(
-        depth
+    leading = (
+        rows.where(request.predicate(rows.schema))
+        .orderBy(request.order(rows.schema, REPORT_TIEBREAK))
+        .limit(depth)
     )
     return sorted({row.task_id for row in leading.select("task_id").collect()})

@@ -21,15 +21,14 @@ def column_counts(table: str, rows: DataFrame) -> DataFrame:
     counts = []
     for column in rows.schema:
         is_text = isinstance(column.dataType, StringType)
+        characters = F.zeroifnull(F.sum(F.length(column.name))) if is_text else F.lit(None).cast("long")
         counts.append(
             F.struct(
                 F.lit(table).alias("table_name"),
                 F.lit(column.name).alias("column_name"),
                 F.count("*").alias("row_count"),
                 F.count_if(F.isnull(column.name)).alias("null_count"),
-                (F.zeroifnull(F.sum(F.length(column.name))) if is_text else F.lit(None).cast("long")).alias(
-                    "char_count"
-                ),
+                characters.alias("char_count"),
             )
         )
     return rows.agg(F.array(counts).alias("counts")).select(F.inline("counts"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flowlens.operators import projection
 from flowlens.operators.latest import latest_rows
-from flowlens.operators.mappers import Mappers
+from flowlens.operators.mappers import MAPPERS
 from flowlens.plans import periods
 from flowlens.plans.variables import history, values
 from flowlens.plans.variables.refresh import VariableColumns
@@ -27,6 +27,8 @@ APPLICATION_TYPES = {
     "channel": "LABEL",
 }
 
+MAPPERS.register("InstanceVariables", values.instance_variables)
+
 
 def latest_task_variables(
     spark: SparkSession, source: Source, output: str | None = None, feeds: str | None = None
@@ -92,8 +94,7 @@ def typed_projection(
 
 def map_result(spark: SparkSession, source: Source, mapper: str = "InstanceVariables") -> DataFrame:
     """The latest process variables, shaped by a mapper that is looked up by name."""
-    mappers = Mappers().register("InstanceVariables", values.instance_variables)
-    return mappers.apply(mapper, latest_variable_rows(spark, source))
+    return MAPPERS.apply(mapper, latest_variable_rows(spark, source))
 
 
 def task_view_refresh(

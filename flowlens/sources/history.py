@@ -50,10 +50,12 @@ class Database:
         }
         whole = spark.read.format("jdbc").options(**options).load()
         check_schema(whole.schema, table)
-        key = next((column.name for column in schema_of(table) if column.dataType == T.LongType()), None)
-        if key is None:
+        declared = next((column.name for column in schema_of(table) if column.dataType == T.LongType()), None)
+        if declared is None:
             return whole
-        ends = f"(SELECT MIN({key}) AS low_key, MAX({key}) AS high_key FROM {options['dbtable']}) key_range"
+        key = next(name for name in whole.columns if name.lower() == declared)
+        quoted = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(key)
+        ends = f"(SELECT MIN({quoted}) AS low_key, MAX({quoted}) AS high_key FROM {options['dbtable']}) key_range"
         low, high = spark.read.format("jdbc").options(**{**options, "dbtable": ends}).load().first()
         if low is None:
             return whole

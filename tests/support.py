@@ -66,11 +66,12 @@ def write_source(folder: Path, **tables: list[dict]) -> str:
 
 
 def deliver(feeds: Path, table: str, rows: list[dict]) -> None:
-    """Add a delivery to a table's feed."""
+    """Add a delivery to a table's feed. It appears whole, as a running stream expects."""
     (feeds / table).mkdir(parents=True, exist_ok=True)
-    delivery = feeds / table / f"{len(list((feeds / table).iterdir())):04d}"
-    delivery.mkdir()
-    pq.write_table(arrow_table(table, rows), delivery / "rows.parquet")
+    draft = feeds / "draft"
+    draft.mkdir()
+    pq.write_table(arrow_table(table, rows), draft / "rows.parquet")
+    draft.rename(feeds / table / f"{len(list((feeds / table).iterdir())):04d}")
 
 
 def run_sql(source: str, sql: str) -> pa.Table:

@@ -11,6 +11,7 @@ from flowlens.operators.filters import condition, group, request
 from flowlens.plans.search import jobs, saved, shortlist
 from flowlens.plans.statements import statement_for
 from flowlens.plans.tasks.jobs import task_view
+from flowlens.plans.variables.values import instance_variables
 from tests.support import assert_same_table, records, run_sql, tuples, write_source
 from tests.unruly import unruly_tables
 
@@ -151,6 +152,21 @@ def test_mappers_handle_nested_columns_and_write_nulls(spark):
     assert record == {"isOpen": True, "theSteps": steps, "counts": {"a": 1}, "note": None}
 
 
+def test_a_search_writes_its_page_with_a_mapper_that_was_registered(spark, source, store):
+    mappers.MAPPERS.register("InstanceVariables", instance_variables)
+    jobs.process_variable_search(spark, source, store.folder, page_size=1, mapper="InstanceVariables")
+    assert exported(store, "process_variable_search") == [
+        '{"processInstanceId":11,"processId":"lending","lastId":3,"variables":[{"name":"count","value":"10"}]}'
+    ]
+
+
+def test_a_built_in_query_does_not_displace_the_users_own(spark, source, store):
+    saved.open_catalog(store, source).register("closings", "SELECT max(id) AS newest FROM task")
+    assert tuples(jobs.named_query(spark, source, store.folder, spec={})) == [(29,)]
+    with pytest.raises(ValueError, match="unknown query"):
+        jobs.named_query(spark, source, store.folder, name="openings")
+
+
 def test_mappers_are_looked_up_by_name(spark):
     known = mappers.Mappers().register("Doubled", lambda rows: rows.selectExpr("id * 2"))
     assert known.names() == ["Doubled", "RawList", "Records", "TaskEvents"]

@@ -30,6 +30,15 @@ def test_a_restarted_import_skips_finished_tables(spark, store):
     assert [store.table(name).manifest().version for name in ("task", "audit_task")] == [1, 1]
 
 
+def test_extracts_may_have_narrower_integers_and_zoned_times(spark, configure, tmp_path):
+    configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
+    times = pa.array([at(microseconds=7)], pa.timestamp("us", "UTC"))
+    columns = {"task_id": pa.array([1], pa.int32()), "due_date": times, "last_modification_date": times, "more": [0]}
+    pq.write_table(pa.table(columns), tmp_path / "audit_task.parquet")
+    rows = read_table(spark, str(tmp_path), "audit_task", verify=True)
+    assert tuples(rows) == [(1, at(microseconds=7), at(microseconds=7))]
+
+
 def test_nothing_is_imported_if_a_table_does_not_fit(spark, store, tmp_path):
     source = write_source(tmp_path / "source")
     unfit = arrow_table("audit_task", []).drop(["due_date"]).set_column(0, "task_id", pa.array([], pa.string()))
@@ -39,13 +48,25 @@ def test_nothing_is_imported_if_a_table_does_not_fit(spark, store, tmp_path):
     assert not store.table("task").exists()
 
 
-def test_a_database_is_read_in_parallel_ranges(spark, tmp_path):
-    # An embedded database that lives in the memory of Spark's own process.
-    url = "jdbc:derby:memory:history"
+@pytest.fixture
+def url(spark, tmp_path) -> str:
+    """An embedded database that lives in the memory of Spark's own process."""
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return f"jdbc:derby:memory:{tmp_path.name};create=true"
+
+
+def test_a_database_is_imported_from_its_url(spark, store, url):
+    owners = frame(spark, "potential_owner", records("task_id entity_id", (1, " éva "), (1, " éva "), (2**62, "")))
+    owners.coalesce(1).write.jdbc(url, "potential_owner")
+    report = history_import(spark, url, store.folder, ["potential_owner"])
+    assert tuples(report, "column_name", "row_count", "char_count") == [("entity_id", 3, 10), ("task_id", 3, None)]
+    assert tuples(store.table("potential_owner").read()) == tuples(owners)
+
+
+def test_a_database_is_read_in_parallel_ranges(spark, url):
     dates = [(task_id, at(microseconds=task_id), None) for task_id in range(-5, 95)]
     rows = frame(spark, "audit_task", records("task_id due_date last_modification_date", *dates))
-    rows.toDF("TASKID", "DUEDATE", "MODIFIED").coalesce(1).write.jdbc(f"{url};create=true", "AUDIT")
+    rows.toDF("TASKID", "DUEDATE", "MODIFIED").coalesce(1).write.jdbc(url, "AUDIT")
 
     renamed = "(SELECT taskid AS task_id, duedate AS due_date, modified AS last_modification_date FROM audit) renamed"
     scanned = read_table(spark, Database(url, {"audit_task": renamed}, connections=4), "audit_task")

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 
 from flowlens.plans.statements import statement_for
 from flowlens.registry import jobs_in
+from flowlens.sources.feeds import open_feed
 from flowlens.streaming import jobs, runner
+from flowlens.streaming.variables import LatestVariables
 from tests.support import assert_same_table, at, deliver, records, run_sql, sample_folder, tuples, write_source
 
 
@@ -49,6 +51,25 @@ def test_a_stop_between_the_write_and_the_checkpoint_loses_and_doubles_nothing(s
     assert_same_table(job(spark, source, store.folder).toArrow(), run_sql(source, statement_for(job)))
 
 
+def test_a_running_query_keeps_its_table_readable_between_batches(store, tmp_path):
+    deliver(tmp_path, "task_variable", records("id task_id name value", (5, 1, "partyId", "P1")))
+    deliver(tmp_path, "variable_log", [])
+    streams = [open_feed(store, "", table, str(tmp_path)).stream() for table in ("task_variable", "variable_log")]
+    latest = LatestVariables(store)
+    query = latest.start(*streams, interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert tuples(latest.read()) == [("task", 1, "partyId", 5, "P1")]
+        deliver(tmp_path, "task_variable", records("id task_id name value", (4, 1, "partyId", "late")))
+        deliver(tmp_path, "variable_log", records("id process_instance_id variable_id value", (9, 1, "partyId", None)))
+        # The first wait may end with a trigger that had listed the feeds before the deliveries.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert tuples(latest.read()) == [("process", 1, "partyId", 9, None), ("task", 1, "partyId", 5, "P1")]
+    finally:
+        query.stop()
+
+
 def test_open_tasks_come_and_go(feed):
     def writes(*rows: tuple) -> list[dict]:
         return records("id task_id name value", *rows)
