@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
 EPOCH = datetime(1970, 1, 1)
+# Options for Spark's JSON functions, which otherwise cut times down to milliseconds.
+EXACT_JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def as_utc(moment: str | datetime) -> datetime:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from flowlens.operators.joins import skew_join
 from flowlens.storage.scratch import materialize
 
-STEPS_PER_CYCLE = 8
+STEPS_PER_CYCLE = 10
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:

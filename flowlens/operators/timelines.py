@@ -12,18 +12,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from flowlens.session import shuffle_partitions
+from flowlens.operators.slicing import slice_numbers
 from flowlens.storage.scratch import materialize
 
-HOT_KEY_ROWS_SETTING = "spark.flowlens.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
-SAMPLES_PER_HOT_KEY = 200
-SLICES_PER_SHARE = 4
-SAMPLES_PER_SLICE = 20
-MAX_SLICES = 65_536
-
 SLICE = "_slice"
 
 
@@ -115,7 +107,7 @@ class Timeline:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys = list(keys)
         self.order = list(order)
-        self._slice_number = _plan_slices(rows, self.keys, self.order)
+        self._slice_number = slice_numbers(rows, self.keys, self.order)
 
     @property
     def is_sliced(self) -> bool:
@@ -167,55 +159,3 @@ class Timeline:
         slices = Window.partitionBy(*keys).orderBy(SLICE)
         carried = [measure.carried(F.col(name), slices).alias(name) for name, measure in measures.items()]
         return summaries.select(*keys, SLICE, F.struct(*carried).alias("_carried"))
-
-
-def _plan_slices(rows: DataFrame, keys: list[str], order: list[str]) -> Column | None:
-    """A row's slice: 0 for an ordinary key, and from 1 upwards along `order` for a hot one. None if no key is hot.
-
-    A key is hot if it exceeds both the configured number of rows and half of what a task should get. So there are
-    at most two hot keys per task, and what is fetched here does not grow with the data.
-    """
-    spark = rows.sparkSession
-    shares = min(2 * shuffle_partitions(spark), MAX_SLICES // SLICES_PER_SHARE)
-    hot_key_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    rate = min(1.0, SAMPLES_PER_HOT_KEY / hot_key_rows)
-    key_hash = F.xxhash64(*keys)
-    has_key = F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
-
-    def sample(fraction: float) -> DataFrame:
-        # Unlike `DataFrame.sample`, a condition on a hash is pushed below aggregates and into unions.
-        return rows.where(has_key & (F.shiftrightunsigned(F.xxhash64(*keys, *order), 32) < fraction * 2**32))
-
-    counts = sample(rate).select(key_hash.alias("key")).rollup("key").count()
-    sampled = dict(counts.orderBy(F.desc("count")).take(shares + 1))
-    fair_share = max(hot_key_rows * rate, sampled.pop(None, 0) / shares)
-    hot = {key: count for key, count in sampled.items() if count > fair_share}
-    if not hot:
-        return None
-
-    is_hot = has_key & key_hash.isin(list(hot))
-    slice_rows = fair_share / rate / SLICES_PER_SHARE
-    rate = min(1.0, SAMPLES_PER_SLICE / slice_rows)
-    cuts = _cut_points(sample(rate).where(is_hot).select(order), max(1, int(slice_rows * rate)))
-    return F.when(is_hot, 1 + _cuts_passed(rows.select(order), cuts)).otherwise(0)
-
-
-def _cut_points(places: DataFrame, step: int) -> list[str]:
-    """Every `step`-th of the sampled places in order, as JSON. The sample has `SAMPLES_PER_SLICE` rows per slice."""
-    ranked = places.distinct().select(
-        F.to_json(F.struct(places.columns)).alias("place"),
-        F.row_number().over(Window.orderBy(places.columns)).alias("rank"),
-    )
-    return [row.place for row in ranked.where(F.pmod("rank", F.lit(step)) == 0).collect()]
-
-
-def _cuts_passed(places: DataFrame, cuts: list[str]) -> Column:
-    """How many cut points lie at or before a row's place, by binary search in a constant array."""
-    points = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(places.schema)))
-    place = F.struct(places.columns)
-    strides = F.array([F.lit(2**power) for power in range(len(cuts).bit_length(), -1, -1)])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(points, passed + stride - 1) <= place, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)

@@ -8,13 +8,13 @@ import operator
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.evaluation import once
 from flowlens.functions.text import after_first, extract
 from flowlens.operators.joins import skew_join
-from flowlens.operators.timelines import Timeline, running_max
+from flowlens.operators.slicing import slice_numbers
 from flowlens.storage.tables import WRITTEN_IN
 
 # With (?d), a dot matches every character but the line feed.
@@ -65,10 +65,16 @@ def _classified(lines: DataFrame) -> DataFrame:
 
 
 def _by_record(lines: DataFrame, classified: DataFrame, *aggregates: Column) -> DataFrame:
-    """Aggregate lines per record. `record_no` is the header's line number, and null before a file's first header."""
-    timeline = Timeline(lines, ["file"], ["line_no"])
-    numbered = timeline.annotate(classified, record_no=running_max(F.when(F.col("is_header"), F.col("line_no"))))
-    return numbered.groupBy("file", "record_no").agg(*(F.max(name).alias(name) for name in HEADER_FIELDS), *aggregates)
+    """Aggregate lines per record. `record_no` is the header's line number, and null before a file's first header.
+
+    A flooded file is cut into slices at headers. No record crosses a slice, so one shuffle serves both steps.
+    """
+    slices = slice_numbers(lines, ["file"], ["line_no"], cut_before=F.col("line").rlike(HEADER))
+    piece = ["file"] if slices is None else ["file", "_slice"]
+    sliced = classified if slices is None else classified.withColumn("_slice", slices)
+    so_far = Window.partitionBy(piece).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = sliced.withColumn("record_no", F.max(F.when(F.col("is_header"), F.col("line_no"))).over(so_far))
+    return numbered.groupBy(*piece, "record_no").agg(*(F.max(name).alias(name) for name in HEADER_FIELDS), *aggregates)
 
 
 def assemble(lines: DataFrame) -> DataFrame:

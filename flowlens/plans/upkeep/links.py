@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.functions.times import instant
+from flowlens.functions.times import EXACT_JSON_TIMES, instant
 from flowlens.operators.joins import flag_matches, skew_join
 from flowlens.plans.upkeep.census import stacked
 from flowlens.storage.scratch import materialize
@@ -21,7 +21,7 @@ LINKS = [
     ("process_instance", "parent_id", "process_instance"),
 ]
 RULES = [*(f"{table}.{column}" for table, column, _ in LINKS), "task.no_audit", "task.many_audits", "task.no_node"]
-RECORD_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+RECORD_OPTIONS = {"ignoreNullFields": "false", **EXACT_JSON_TIMES}
 
 
 def offending_rows(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -3,7 +3,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from flowlens.operators.timelines import HOT_KEY_ROWS_SETTING
+from flowlens.operators.slicing import HOT_KEY_ROWS_SETTING
 from flowlens.session import build_session
 from flowlens.storage.tables import Store
 

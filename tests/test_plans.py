@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowlens.operators.joins import fan_out, skew_join
+from flowlens.plans.logs.records import assemble
 from flowlens.plans.tasks.report import REPORT_INPUTS, task_report
 from flowlens.registry import JOBS
 from flowlens.sources.history import read_tables
@@ -52,6 +53,13 @@ def test_the_report_reads_each_table_once_and_only_what_it_needs(spark, configur
     assert not re.search("NestedLoop|Cartesian|Python", plan)
 
 
+def test_log_text_is_shuffled_once_even_with_a_flooded_file(spark, sliced):
+    plan = final_plan(assemble(*read_tables(spark, sample_folder("sf0.001"), "log_line")))
+    assert plan.count("Exchange") == 1
+    assert ("_slice" in plan) == sliced
+    assert "from_json" not in plan
+
+
 def test_requests_and_log_searches_filter_in_the_scan(spark, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     page = final_plan(JOBS["filtered_query"](spark, sample_folder("sf0.001")))

@@ -5,7 +5,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from flowlens.operators.timelines import HOT_KEY_ROWS_SETTING
+from flowlens.operators.slicing import HOT_KEY_ROWS_SETTING
 from flowlens.plans.statements import statement_for
 from flowlens.registry import JOBS
 from tests.support import assert_same_table, run_sql, sample_folder, write_source

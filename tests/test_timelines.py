@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from flowlens.operators import timelines
 from flowlens.operators.sequences import collapse_runs, exact_median, greatest_as_of, mark_bursts
-from flowlens.operators.timelines import HOT_KEY_ROWS_SETTING, SLICE, Timeline
+from flowlens.operators.slicing import HOT_KEY_ROWS_SETTING, slice_numbers
+from flowlens.operators.timelines import SLICE, Timeline
 from tests.support import at, tuples
 
 
@@ -70,6 +71,15 @@ def test_a_hot_key_is_cut_evenly_however_its_ids_are_spread(spark, configure):
     assert annotated.where(f"key <> -1 AND {SLICE} <> 0").isEmpty()
 
 
+def test_slices_start_only_where_they_may(spark, configure):
+    configure({HOT_KEY_ROWS_SETTING: "100"})
+    rows = spark.range(3000).selectExpr("explode(array(7, 11)) AS key", "id")
+    slices = slice_numbers(rows, ["key"], ["id"], cut_before=F.col("id") % F.col("key") == 0)
+    starts = tuples(rows.groupBy("key", slices).agg(F.min("id").alias("start")), "key", "start")
+    assert len(starts) > 10
+    assert all(start % key == 0 for key, start in starts)
+
+
 def test_texts_are_joined_in_order(spark, writes, sliced):
     rows = spark.createDataFrame(writes, "key string, id long, value long").withColumn("text", F.hex("id"))
     joined = dict(tuples(Timeline(rows, ["key"], ["id"]).join_text(rows, "text", "+")))
