@@ -1,8 +1,9 @@
 """Spark sessions and the settings that the jobs depend on."""
 
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,9 +35,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     spark = apply_defaults(builder.getOrCreate())
-    if is_single_machine(spark):
-        apply_defaults(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
-    return spark
+    return apply_defaults(spark, machine_defaults(spark))
+
+
+def machine_defaults(spark: SparkSession) -> dict[str, str]:
+    """On a single machine, one shuffle partition per core instead of Spark's 200."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {"spark.sql.shuffle.partitions": cores} if is_single_machine(spark) else {}
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -51,6 +56,18 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DE
     return spark
 
 
+@contextmanager
+def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Like `apply_defaults`, but only for the length of a block."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    apply_defaults(spark, defaults)
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

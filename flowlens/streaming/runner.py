@@ -1,5 +1,6 @@
 """What all the streams share: checkpoints, triggers and event time."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowlens.functions.times import instant, micros_between, without_zone
-from flowlens.session import apply_defaults
+from flowlens.session import machine_defaults, temporary_defaults
 from flowlens.storage.tables import Store
 
 STATE_DEFAULTS = {
@@ -23,6 +24,8 @@ STATE_DEFAULTS = {
 # Event time is therefore counted from this origin instead.
 CLOCK_ORIGIN = "0001-01-01"
 
+_STARTING = threading.Lock()
+
 
 def start(
     stream: DataFrame,
@@ -37,13 +40,15 @@ def start(
     With an `interval` such as "1 minute" the query runs until it is stopped. Without one it ends when it has
     processed all that has arrived.
     """
-    apply_defaults(store.spark, STATE_DEFAULTS)
     writer = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(lambda batch, batch_id: handle_batch(batch, f"batch {batch_id}"))
         .option("checkpointLocation", store.path(f"checkpoints/{name}"))
     )
-    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+    triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    # A query copies the session's settings as it starts. It opens one state store per shuffle partition.
+    with _STARTING, temporary_defaults(store.spark, {**STATE_DEFAULTS, **machine_defaults(store.spark)}):
+        return triggered.start()
 
 
 @contextmanager

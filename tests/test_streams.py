@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +12,7 @@ from flowlens.plans.statements import statement_for
 from flowlens.registry import jobs_in
 from flowlens.sources.feeds import open_feed
 from flowlens.streaming import jobs, runner
+from flowlens.streaming.fleet import LogLevels
 from flowlens.streaming.variables import LatestVariables
 from tests.support import assert_same_table, at, deliver, records, run_sql, sample_folder, tuples, write_source
 
@@ -70,6 +72,16 @@ def test_a_running_query_keeps_its_table_readable_between_batches(store, tmp_pat
         query.stop()
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, store, tmp_path):
+    deliver(tmp_path, "log_line", records("file line_no line", ("a/log", 1, "2023-06-30 10:04:59,999 WARN  [a] (b) c")))
+    levels = LogLevels(store)
+    query = levels.start(open_feed(store, "", "log_line", str(tmp_path)).stream(), "5 minutes", delay="1 hour")
+    query.awaitTermination()
+    assert tuples(levels.read()) == [("a", datetime(2023, 6, 30, 10), 1, 1, 0, 0)]
+    assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
+    assert all(spark.conf.get(key, None) is None for key in runner.STATE_DEFAULTS)
+
+
 def test_open_tasks_come_and_go(feed):
     def writes(*rows: tuple) -> list[dict]:
         return records("id task_id name value", *rows)
