@@ -99,8 +99,8 @@ def denials(lines: DataFrame, task: DataFrame, potential_owner: DataFrame, membe
         .when(is_permitted(), "permitted_now")
         .otherwise("still_denied")
     )
-    reviewed = skew_join(with_offer(denied, potential_owner, membership), tasks, "task_id", "left")
-    return reviewed.select(*denied.columns, verdict.alias("verdict"))
+    checked = skew_join(with_offer(denied, potential_owner, membership), tasks, "task_id", "left")
+    return checked.select(*denied.columns, verdict.alias("verdict"))
 
 
 def missing_containers(lines: DataFrame, http_response: DataFrame) -> DataFrame:

@@ -63,7 +63,9 @@ def transition_map(process_instance: DataFrame, node_instance_log: DataFrame) ->
 def variants(process_instance: DataFrame, node_instance_log: DataFrame) -> DataFrame:
     """The distinct whole paths that finished instances took through each process, and their shares."""
     finished = by_instance_id(process_instance).where(~F.col("active"))
-    paths = _step_timeline(node_instance_log).join_text(steps(node_instance_log), "node_name", " > ")
+    # An instance that loops without end is never finished, so its path must not be put together.
+    finished_steps = steps(skew_join(node_instance_log, finished, INSTANCE, "left_semi"))
+    paths = _step_timeline(node_instance_log).join_text(finished_steps, "node_name", " > ")
     counts = (
         finished.join(paths, INSTANCE, "left")
         .groupBy("process_id", F.coalesce("node_name", F.lit("")).alias("path"))

@@ -40,7 +40,7 @@ def active_pages(process_instance: DataFrame, container_ids: Sequence[str] | Non
 def with_active_tasks(process_instance: DataFrame, task: DataFrame) -> DataFrame:
     """Every instance with the list of its active tasks in id order, empty if it has none."""
     summary = F.struct("task_id", "name", "status", "actual_owner_id")
-    of_instances = active_tasks(task).where(F.col(INSTANCE).isNotNull())
+    of_instances = skew_join(active_tasks(task), by_instance_id(process_instance), INSTANCE, "left_semi")
     lists = of_instances.groupBy(INSTANCE).agg(F.sort_array(F.collect_list(summary)).alias("active_tasks"))
     instances = by_instance_id(process_instance).select(INSTANCE, "process_id", "container_id", "active")
     return instances.join(lists, INSTANCE, "left").withColumn("active_tasks", F.coalesce("active_tasks", F.array()))
