@@ -21,13 +21,9 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._root)
 
-    def create_temporary_child(self, prefix: str) -> str:
-        """Make a new, uniquely named subfolder that goes away when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        child = self._child(name)
-        self._fs.mkdirs(child)
-        self._fs.deleteOnExit(child)
-        return f"{self.path}/{name}"
+    def uri(self) -> str:
+        """The folder's address with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._root).toUri().toString()
 
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
@@ -69,6 +65,19 @@ class Folder:
             raise FileExistsError(f"another job has written {self.path}/{name}")
 
 
+class TemporaryFolder(Folder):
+    """A new, uniquely named subfolder of `parent`. It goes away when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/flowlens-{uuid.uuid4().hex}")
+        self.create()
+        self._fs.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        self._fs.delete(self._root, True)
+        self._fs.cancelDeleteOnExit(self._root)
+
+
 class VersionedDocument:
     """A JSON document whose versions are numbered files, counted from 1. It expects one writer at a time."""
 

@@ -4,8 +4,11 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlens.session import is_single_machine
-from flowlens.storage.files import Folder
+from flowlens.session import is_single_machine, temporary_defaults
+from flowlens.storage.files import TemporaryFolder
+
+# Once a table is written, nothing reads the shuffles that led to it.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder in the shared folder. It lasts until the application ends."""
-    return Folder(spark, shared_folder(spark)).create_temporary_child("flowlens")
+    return TemporaryFolder(spark, shared_folder(spark)).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -29,7 +32,41 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and it tells the optimizer the true size of
     the rows.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession))
+
+
+class Workspace:
+    """The intermediate tables of a job with many passes. Leaving the `with` block removes them."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Materialize `rows` until they are released, and free the shuffle files that made them."""
+        spark = rows.sparkSession
+        folder = TemporaryFolder(spark, shared_folder(spark))
+        with temporary_defaults(spark, FREE_SHUFFLE_FILES):
+            table = _write_and_read(rows, folder.path)
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove stored tables that no later pass reads."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a stored table outlive the block, until the application ends."""
+        del self._folders[table]
+        return table
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows", compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
