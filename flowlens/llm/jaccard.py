@@ -111,10 +111,11 @@ def _prepare(docs: DataFrame, similarity: Similarity, work: Workspace) -> tuple[
     corpus = corpus_of(docs)
     summaries = work.store(summarize_sets(corpus, similarity.shingle_words))
     members = work.store(_name_sets(summaries))
-    shared = shared_shingles(corpus, similarity.shingle_words, summaries.agg(F.sum("size")).first()[0] or 0)
+    total = summaries.agg(F.sum("size")).first()[0] or 0
+    shared = work.store(shared_shingles(corpus, similarity.shingle_words, total))
     linkable = work.store(_linkable_sets(shared, members, similarity))
     sets = work.store(_rarest_first(linkable, similarity))
-    work.release(linkable)
+    work.release(summaries, shared, linkable)
     boundary = cheapest_boundary(sets) if similarity.boundary is None else similarity.boundary
     return members, sets, work.store(_list_entries(sets, boundary, similarity))
 
@@ -128,9 +129,7 @@ def _name_sets(summaries: DataFrame) -> DataFrame:
 
 def _linkable_sets(shared: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """`(set_id, size, shingles)` of the distinct sets that share enough shingles with the rest of the corpus."""
-    named = members.where(F.col("doc_id") == F.col("set_id")).select("doc_id", "size").hint("shuffle_hash")
-    shingles = F.array_distinct(F.flatten(F.collect_list("shingles"))).alias("shingles")
-    sets = shared.join(named, "doc_id").groupBy("doc_id", "size").agg(shingles).withColumnRenamed("doc_id", "set_id")
+    sets = attach(shared, members.where(F.col("doc_id") == F.col("set_id")), "inner").drop("doc_id")
     return sets.where(F.size("shingles") >= similarity.least_overlap(F.col("size")))
 
 

@@ -1,7 +1,7 @@
 """The shingle sets of a corpus, reduced to what a similarity join needs.
 
 A shingle that only one document holds counts towards its set's size but can match nothing, and most shingles are
-of that kind. They are sifted out in one shuffle of packed hashes, so neither texts nor whole sets are ever joined.
+of that kind. They are sifted out in packets of bare hashes, so neither texts nor whole sets are ever joined.
 """
 
 from functools import partial
@@ -9,7 +9,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from flowlens.llm.arrays import (
     from_binaries,
@@ -23,8 +23,10 @@ from flowlens.llm.arrays import (
 )
 from flowlens.llm.blocks import Columns, map_blocks
 from flowlens.llm.words import Words, rolling_hashes
+from flowlens.session import shuffle_partitions
 
 BUCKET_SHINGLES = 1_000_000
+PACKETS = "bucket int, shingles binary, doc_ids binary"
 
 
 def summarize_sets(corpus: DataFrame, width: int) -> DataFrame:
@@ -33,13 +35,20 @@ def summarize_sets(corpus: DataFrame, width: int) -> DataFrame:
 
 
 def shared_shingles(corpus: DataFrame, width: int, total: int) -> DataFrame:
-    """`(doc_id, shingles)`: the shingles that another document holds too, in any number of rows per document.
+    """`(doc_id, shingles)` for each document with shingles that another one holds too.
 
-    `total` is the summed size of all sets, from which the number of buckets follows.
+    `total` is the summed size of all sets, from which the number of buckets follows. Postings go to a bucket by
+    their shingle, and the shared ones go on to a bucket by their document.
     """
-    deal = partial(_deal, width, total // BUCKET_SHINGLES + 1)
-    packets = map_blocks(corpus, deal, "bucket long, known boolean, shingles binary, doc_ids binary")
-    return packets.groupBy("bucket").applyInArrow(_sift, "doc_id long, shingles array<long>")
+    buckets = total // BUCKET_SHINGLES + 1
+
+    def by_bucket(packets: DataFrame) -> GroupedData:
+        tasks = min(buckets, shuffle_partitions(corpus.sparkSession))
+        return packets.repartitionById(tasks, "bucket").groupBy("bucket")
+
+    dealt = map_blocks(corpus, partial(_deal, width, buckets), f"{PACKETS}, known boolean")
+    sifted = by_bucket(dealt).applyInArrow(lambda packets: _sift(packets, buckets), PACKETS)
+    return by_bucket(sifted).applyInArrow(_gather, "doc_id long, shingles array<long>")
 
 
 def _postings(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,13 +96,28 @@ def _deal(width: int, buckets: int, block: pa.RecordBatch) -> Columns:
     }
 
 
-def _sift(packets: pa.Table) -> pa.Table:
+def _unpack(packets: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The packets' shingles and document ids, and the number of them in each packet."""
     shingles, bounds = from_binaries(packets["shingles"].combine_chunks(), np.int64)
     doc_ids, _ = from_binaries(packets["doc_ids"].combine_chunks(), np.int64)
-    shared = np.repeat(packets["known"].to_numpy(), np.diff(bounds))
-    order = np.argsort(shingles)
-    shared[order[in_long_run(opens_run(shingles[order]))]] = True
-    kept = np.flatnonzero(shared)
-    kept = kept[np.argsort(doc_ids[kept])]
-    runs = run_bounds(doc_ids[kept])
-    return pa.table({"doc_id": doc_ids[kept[runs[:-1]]], "shingles": to_lists(shingles[kept], runs)})
+    return shingles, doc_ids, np.diff(bounds)
+
+
+def _sift(packets: pa.Table, buckets: int) -> pa.Table:
+    shingles, doc_ids, sizes = _unpack(packets)
+    shared, by_shingle = np.repeat(packets["known"].to_numpy(), sizes), np.argsort(shingles)
+    shared[by_shingle[in_long_run(opens_run(shingles[by_shingle]))]] = True
+    shingles, doc_ids = shingles[shared], doc_ids[shared]
+    bucket = (mix(doc_ids) % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    bounds = run_bounds(bucket[order])
+    packed = {"shingles": to_binaries(shingles[order], bounds), "doc_ids": to_binaries(doc_ids[order], bounds)}
+    return pa.table({"bucket": bucket[order[bounds[:-1]]], **packed})
+
+
+def _gather(packets: pa.Table) -> pa.Table:
+    shingles, doc_ids, _ = _unpack(packets)
+    order = np.lexsort((shingles, doc_ids))
+    distinct = order[opens_run(doc_ids[order], shingles[order])]
+    bounds = run_bounds(doc_ids[distinct])
+    return pa.table({"doc_id": doc_ids[distinct[bounds[:-1]]], "shingles": to_lists(shingles[distinct], bounds)})
