@@ -123,8 +123,9 @@ def _prepare(docs: DataFrame, similarity: Similarity, work: Workspace) -> tuple[
 def _name_sets(summaries: DataFrame) -> DataFrame:
     content = F.struct("size", "digest_a", "digest_b")
     documents = summaries.groupBy("doc_id").agg(F.max(content).alias("content"))
-    names = documents.groupBy("content").agg(F.min("doc_id").alias("set_id"))
-    return skew_join(documents, names, "content").select("doc_id", "content.size", "set_id")
+    names = documents.where(F.col("content.size") > 0).groupBy("content").agg(F.min("doc_id").alias("set_id"))
+    named = skew_join(documents, names, "content", "left")
+    return named.select("doc_id", "content.size", F.coalesce("set_id", "doc_id").alias("set_id"))
 
 
 def _linkable_sets(shared: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
