@@ -50,13 +50,13 @@ class AdditiveModel:
     terms: tuple[Term, ...]
     examples: int
 
-    def log_odds(self, rows: np.ndarray) -> np.ndarray:
-        start = np.full(len(rows), self.intercept)
-        return sum((term.table.ravel()[term.cells(rows)] for term in self.terms), start)
+    def contributions(self, rows: np.ndarray) -> list[np.ndarray]:
+        """What each term adds to each row's log-odds, which is the whole explanation of its score."""
+        return [term.table.ravel()[term.cells(rows)] for term in self.terms]
 
     def probability(self, rows: np.ndarray) -> np.ndarray:
         """How likely label 1 is for each row of features."""
-        return _logistic(self.log_odds(rows))
+        return _logistic(sum(self.contributions(rows), np.full(len(rows), self.intercept)))
 
 
 def fit_additive_model(rows: np.ndarray, labels: np.ndarray, settings: Boosting = Boosting()) -> AdditiveModel:
@@ -116,32 +116,38 @@ def _boost(
 
 def _tree(slope: np.ndarray, curvature: np.ndarray, depth: int, penalty: float) -> np.ndarray:
     """Grow a tree over a table of bins, and return the Newton step of each bin's leaf."""
-    whole_slope, whole_curvature = slope.sum(), curvature.sum()
-    best_gain, best_cut = whole_slope**2 / (whole_curvature + penalty), None
+    best_gain, best_cut = slope.sum() ** 2 / (curvature.sum() + penalty), None
     for axis in range(slope.ndim if depth else 0):
         others = tuple(other for other in range(slope.ndim) if other != axis)
-        left_slope, left_curvature = (np.cumsum(values.sum(axis=others))[:-1] for values in (slope, curvature))
-        gains = left_slope**2 / (left_curvature + penalty)
-        gains += (whole_slope - left_slope) ** 2 / (whole_curvature - left_curvature + penalty)
+        if others and depth > 1:
+            # A pure interaction shows no gain until its second cut, so the first one looks ahead.
+            gains = _cut_gains(slope, curvature, penalty).max(axis=others)[:-1]
+        else:
+            gains = _cut_gains(slope.sum(axis=others), curvature.sum(axis=others), penalty)[:-1]
         if gains.max(initial=0) > best_gain:
             # Cuts through an empty stretch tie, and the middle one leaves the widest margin.
             tied = np.flatnonzero(gains == gains.max())
             best_gain, best_cut = gains.max(), (axis, tied[len(tied) // 2] + 1)
     if best_cut is None:
-        return np.full(slope.shape, whole_slope / (whole_curvature + penalty))
+        return np.full(slope.shape, slope.sum() / (curvature.sum() + penalty))
     axis, cut = best_cut
     halves = zip(np.split(slope, [cut], axis), np.split(curvature, [cut], axis))
     return np.concatenate([_tree(*half, depth - 1, penalty) for half in halves], axis)
 
 
+def _cut_gains(slope: np.ndarray, curvature: np.ndarray, penalty: float) -> np.ndarray:
+    """For each cell, the gain of cutting the table just after it on every axis: into halves, or into quadrants."""
+
+    def parts(table: np.ndarray) -> np.ndarray:
+        sums = table[None]
+        for axis in range(1, sums.ndim):
+            sums = np.concatenate([sums.cumsum(axis), sums.sum(axis, keepdims=True) - sums.cumsum(axis)])
+        return sums
+
+    return (parts(slope) ** 2 / (parts(curvature) + penalty)).sum(axis=0)
+
+
 def _interaction(pair: Term, rows: np.ndarray, errors: tuple[np.ndarray, np.ndarray], penalty: float) -> float:
     """The gain of the best division of a pair's table into four quadrants."""
     cells = pair.cells(rows)
-
-    def quadrants(values: np.ndarray) -> np.ndarray:
-        corner = pair.totals(cells, values).cumsum(axis=0).cumsum(axis=1)
-        top, left, whole = corner[:, -1:], corner[-1:, :], corner[-1, -1]
-        return np.stack([corner, top - corner, left - corner, whole - top - left + corner])
-
-    slope, curvature = map(quadrants, errors)
-    return float((slope**2 / (curvature + penalty)).sum(axis=0).max())
+    return float(_cut_gains(*(pair.totals(cells, values) for values in errors), penalty).max())
