@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -60,7 +60,8 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DE
 def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Like `apply_defaults`, but only for the length of a block."""
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    apply_defaults(spark, defaults)
+    for key in unset:
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
@@ -73,11 +74,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of a DataFrame's size, which starts no job. It is huge where Spark cannot tell."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one Spark action per item side by side, so that small tables do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

@@ -5,6 +5,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+NOT_HIDDEN = "[^._]*"
+VERSIONS_PER_FOLDER = 1000
+
 
 class Folder:
     """A folder reached through the session's Hadoop configuration, so with the same credentials as Spark."""
@@ -34,12 +37,17 @@ class Folder:
 
     def subfolders(self) -> list[str]:
         """The sorted names of the folders in this one, hidden ones aside."""
-        found = self._fs.globStatus(self._child("[^._]*")) or ()
+        found = self._fs.globStatus(self._child(NOT_HIDDEN)) or ()
         return sorted(status.getPath().getName() for status in found if status.isDirectory())
 
-    def hand_over(self, name: str, receiver: "Folder") -> None:
+    def last(self, pattern: str = NOT_HIDDEN) -> str | None:
+        """The last in order of the names that match a glob pattern."""
+        found = self._fs.globStatus(self._child(pattern)) or ()
+        return found[len(found) - 1].getPath().getName() if len(found) else None
+
+    def hand_over(self, name: str, receiver: "Folder", new_name: str) -> None:
         """Move a finished subfolder into another folder, where readers then see it whole."""
-        if not self._fs.rename(self._child(name), receiver._child(name)):
+        if not self._fs.rename(self._child(name), receiver._child(new_name)):
             raise OSError(f"could not move {self.path}/{name} to {receiver.path}")
 
     def size(self) -> int:
@@ -55,7 +63,8 @@ class Folder:
 
     def write_new_text(self, name: str, text: str) -> None:
         """Write a file that appears whole or not at all. An existing file is never replaced."""
-        draft, target = self._child(f".{uuid.uuid4().hex}.draft"), self._child(name)
+        target = self._child(name)
+        draft = self._hadoop_path(target.getParent(), f".{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
@@ -79,20 +88,32 @@ class TemporaryFolder(Folder):
 
 
 class VersionedDocument:
-    """A JSON document whose versions are numbered files, counted from 1. It expects one writer at a time."""
+    """A JSON document whose versions are numbered files, counted from 1. It expects one writer at a time.
+
+    Later versions lie in a subfolder for each thousand, so finding the newest lists few files however long a stream
+    has run. Older versions may be removed.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
 
     def latest_version(self) -> int:
         """The number of the newest version, or 0 if the document was never written."""
-        return self._folder.count("[0-9]*.json")
+        for pattern in (*(f"{name}/" for name in reversed(self._folder.subfolders())), ""):
+            if newest := self._folder.last(f"{pattern}[0-9]*.json"):
+                return int(newest.removesuffix(".json"))
+        return 0
 
     def read(self, version: int | None = None) -> dict:
         """The given or else the newest version; empty if there is none."""
         version = self.latest_version() if version is None else version
-        return json.loads(self._folder.read_text(f"{version:010d}.json")) if version else {}
+        return json.loads(self._folder.read_text(_version_file(version))) if version else {}
 
     def write(self, version: int, content: dict) -> None:
         """Store a new version. Raises `FileExistsError` if another writer took that number first."""
-        self._folder.write_new_text(f"{version:010d}.json", json.dumps(content, indent=1))
+        self._folder.write_new_text(_version_file(version), json.dumps(content, indent=1))
+
+
+def _version_file(version: int) -> str:
+    block = version // VERSIONS_PER_FOLDER
+    return f"{block:07d}/{version:010d}.json" if block else f"{version:010d}.json"

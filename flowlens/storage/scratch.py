@@ -35,6 +35,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, scratch_folder(rows.sparkSession))
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but the partitions and the order within them stay as they are."""
+    spark = rows.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(scratch_folder(spark))
+    return rows.checkpoint()
+
+
 class Workspace:
     """The intermediate tables of a job with many passes. Leaving the `with` block removes them."""
 

@@ -18,6 +18,7 @@ from flowlens.storage.scratch import scratch_folder
 
 WRITTEN_IN = "_written_in"
 REMOVED = "_removed"
+MAX_PARTS = 16
 
 
 @dataclass(frozen=True)
@@ -34,14 +35,23 @@ class Manifest:
 class VersionedTable:
     """What both kinds of table share: versions, each a list of folders.
 
-    A write whose `tag` equals that of the latest version is skipped, which makes it safe to retry.
+    A write whose `tag` equals the last one given is skipped, which makes it safe to retry. Once more than
+    `max_parts` folders have piled up, the newest are folded into one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
+        max_parts: int = MAX_PARTS,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self._partition_by = list(partition_by)
         self._file_format = file_format
+        self._max_parts = max_parts
         self._manifests = VersionedDocument(spark, f"{self.path}/manifests")
 
     def manifest(self, version: int | None = None) -> Manifest:
@@ -59,15 +69,21 @@ class VersionedTable:
         stored = Folder(self.spark, f"{self.path}/data").subfolders()
         return [self._part_path(part) for part in sorted(set(stored) - set(self.manifest().parts))]
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The given or else the latest version. Later writes do not affect the returned DataFrame."""
+    def read(self, version: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The given or else the latest version. Later writes do not affect the returned DataFrame.
+
+        `among` holds values of key columns. Only their rows are read, and no others are settled.
+        """
         manifest = self.manifest(version)
         if not manifest.version:
             raise FileNotFoundError(f"no table is stored at {self.path}")
-        return self._rows(manifest)
+        stored = self._scan(manifest, manifest.parts)
+        if among is not None:
+            stored = stored.join(among, among.columns, "left_semi").select(stored.columns)
+        return self._rows(manifest, stored)
 
-    def _rows(self, manifest: Manifest) -> DataFrame:
-        return self._scan(manifest, manifest.parts)
+    def _rows(self, manifest: Manifest, stored: DataFrame) -> DataFrame:
+        return stored
 
     def _part_path(self, part: str) -> str:
         return f"{self.path}/data/{part}"
@@ -87,20 +103,31 @@ class VersionedTable:
         self._manifests.write(version, asdict(manifest))
         return manifest
 
+    def _parts_to_keep(self, latest: Manifest) -> list[str]:
+        """The oldest folders, each far larger than all after it. Sparing them, a fold seldom rewrites a row."""
+        sizes = [Folder(self.spark, self._part_path(part)).size() for part in latest.parts]
+        kept = 0
+        while kept < self._max_parts - 1 and sizes[kept] > 2 * sum(sizes[kept + 1 :]):
+            kept += 1
+        return latest.parts[:kept]
+
 
 class StoredTable(VersionedTable):
     """A table that is replaced or appended to atomically."""
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> "StoredTable":
+    def replace(self, rows: DataFrame, tag: str | None = None, notes: dict | None = None) -> "StoredTable":
         latest = self.manifest()
         if tag is None or tag != latest.tag:
-            self._commit(rows, latest, [], tag, {})
+            self._commit(rows, latest, [], tag, notes or {})
         return self
 
     def append(self, rows: DataFrame, tag: str | None = None) -> "StoredTable":
         latest = self.manifest()
         if tag is None or tag != latest.tag:
-            self._commit(rows, latest, latest.parts, tag, {})
+            latest = self._commit(rows, latest, latest.parts, tag or latest.tag, latest.notes)
+        if len(latest.parts) > self._max_parts:
+            kept = self._parts_to_keep(latest)
+            self._commit(self._scan(latest, latest.parts[len(kept) :]), latest, kept, latest.tag, latest.notes)
         return self
 
 
@@ -109,23 +136,33 @@ class UpsertTable(VersionedTable):
 
     Changes are stored beside the existing rows and settled on reading by `merge`, which gets all versions of
     all rows and returns the ones that count. It may use the column `WRITTEN_IN`, which grows with every
-    upsert, and must pass on all columns. Once `max_parts` folders have piled up they are merged into one.
+    upsert, and must pass on all columns.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], max_parts: int = 16):
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], max_parts: int = MAX_PARTS
+    ):
+        super().__init__(spark, path, max_parts=max_parts)
         self._merge = merge
-        self._max_parts = max_parts
 
     def upsert(
-        self, changes: DataFrame, tag: str | None = None, remove_if: Column | None = None, notes: dict | None = None
+        self,
+        changes: DataFrame,
+        tag: str | None = None,
+        remove_if: Column | None = None,
+        helpers: Sequence[str] = (),
+        notes: dict | None = None,
     ) -> "UpsertTable":
-        """Store `changes`, which must not supersede one another. Rows that meet `remove_if` delete their key."""
+        """Store `changes`, which must not supersede one another.
+
+        Rows that meet `remove_if` delete their key. The columns in `helpers` serve that test and are not stored.
+        """
         latest = self.manifest()
         if tag is None or tag != latest.tag:
             removed = F.lit(False) if remove_if is None else F.coalesce(remove_if, F.lit(False))
             marked = changes.withColumns({WRITTEN_IN: F.lit(latest.version + 1).cast("long"), REMOVED: removed})
-            latest = self._commit(marked, latest, latest.parts, tag, {**latest.notes, **(notes or {})})
+            notes = {**latest.notes, **(notes or {})}
+            latest = self._commit(marked.drop(*helpers), latest, latest.parts, tag or latest.tag, notes)
         if len(latest.parts) > self._max_parts:
             self._fold(latest)
         return self
@@ -134,24 +171,22 @@ class UpsertTable(VersionedTable):
         """Rewrite the table as one folder without superseded rows, which reads without a shuffle."""
         latest = self.manifest()
         if len(latest.parts) > 1:
-            self._commit(self._settled(latest), latest, [], latest.tag, latest.notes)
+            self._commit(self._settled(latest, self._scan(latest, latest.parts)), latest, [], latest.tag, latest.notes)
         return self
 
     def _fold(self, latest: Manifest) -> None:
-        """Merge the changes with each other, and into the first folder only once they rival it in size."""
-        base, *changes = latest.parts
-        base_size, *change_sizes = (Folder(self.spark, self._part_path(part)).size() for part in latest.parts)
-        if 2 * sum(change_sizes) >= base_size:
-            self.compact()
+        """Merge the newest folders. Removals must stay on record while an older folder remains."""
+        if kept := self._parts_to_keep(latest):
+            changes = self._merge(self._scan(latest, latest.parts[len(kept) :]))
+            self._commit(changes, latest, kept, latest.tag, latest.notes)
         else:
-            self._commit(self._merge(self._scan(latest, changes)), latest, [base], latest.tag, latest.notes)
+            self.compact()
 
-    def _settled(self, manifest: Manifest) -> DataFrame:
-        rows = self._scan(manifest, manifest.parts)
-        return (self._merge(rows) if len(manifest.parts) > 1 else rows).where(~F.col(REMOVED))
+    def _settled(self, manifest: Manifest, stored: DataFrame) -> DataFrame:
+        return (self._merge(stored) if len(manifest.parts) > 1 else stored).where(~F.col(REMOVED))
 
-    def _rows(self, manifest: Manifest) -> DataFrame:
-        return self._settled(manifest).drop(WRITTEN_IN, REMOVED)
+    def _rows(self, manifest: Manifest, stored: DataFrame) -> DataFrame:
+        return self._settled(manifest, stored).drop(WRITTEN_IN, REMOVED)
 
 
 def _columns(schema: StructType) -> set[str]:
@@ -178,12 +213,17 @@ class Store:
         """Replace the table `name` and return what was stored."""
         return self.table(name, partition_by).replace(rows).read()
 
-    def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """Like `save`, and let the session's SQL read the table by its name."""
-        stored = self.save(name, rows)
+    def publish(self, name: str, rows: DataFrame, options: dict | None = None) -> DataFrame:
+        """Like `save`, and let the session's SQL read the table by its name. `options` say how it was built."""
+        stored = self.table(name).replace(rows, notes=options).read()
         stored.createOrReplaceTempView(name)
         return stored
 
+    def has_published(self, name: str, options: dict | None = None) -> bool:
+        """Whether the table `name` is stored and was built with these options."""
+        manifest = self.table(name).manifest()
+        return manifest.version > 0 and manifest.notes == (options or {})
+
     def export(self, name: str, lines: DataFrame) -> DataFrame:
         """Replace the folder of text files `name` by the rows of a one-column DataFrame, and return them as stored."""
         return self.table(name, file_format="text").replace(lines).read()

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from flowlens.operators.latest import latest_rows
 from flowlens.storage.files import VersionedDocument
-from flowlens.storage.scratch import materialize, shared_folder
-from flowlens.storage.tables import WRITTEN_IN, UpsertTable
+from flowlens.storage.scratch import Workspace, materialize, shared_folder
+from flowlens.storage.tables import WRITTEN_IN, StoredTable, UpsertTable
 from tests.support import tuples
 
 newest_by_id = partial(latest_rows, keys=["id"], order=WRITTEN_IN)
@@ -72,6 +72,34 @@ def test_upserts_and_removals_survive_folding(spark, tmp_path, base_rows):
     assert tuples(spark.read.parquet(folder).where("id < 3"), "id", "state") == expected
 
 
+def test_appended_folders_are_folded_and_a_retry_is_still_recognised(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), partition_by=["odd"], max_parts=3)
+    for batch in range(10):
+        for _ in range(2):
+            table.append(spark.range(batch, batch + 1).withColumn("odd", F.col("id") % 2), f"batch {batch}")
+        assert len(table.folders()) <= 3
+    assert tuples(table.read()) == [(batch, batch % 2) for batch in range(10)]
+
+
+def test_the_newest_version_is_found_without_the_older_ones(spark, tmp_path):
+    document = VersionedDocument(spark, str(tmp_path))
+    for version in (7, 999, 1000, 12_345):
+        document.write(version, {"version": version})
+        assert (document.latest_version(), document.read()) == (version, {"version": version})
+
+
+def test_a_workspace_removes_all_but_the_tables_that_are_kept(spark):
+    def is_stored(files: list[str]) -> bool:
+        return all(Path(file.removeprefix("file:")).exists() for file in files)
+
+    with Workspace() as work:
+        early, late, result = (work.store(spark.range(3)) for _ in range(3))
+        files = [table.inputFiles() for table in (early, late, work.keep(result))]
+        work.release(early)
+        assert list(map(is_stored, files)) == [False, True, True]
+    assert list(map(is_stored, files)) == [False, False, True]
+
+
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     document = VersionedDocument(spark, str(tmp_path))
     document.write(1, {"owner": "éva"})
