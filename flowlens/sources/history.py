@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from flowlens.functions.times import without_zone
 from flowlens.session import apply_defaults
+from flowlens.sources.footers import file_schemas
 from flowlens.sources.schemas import schema_of
 from flowlens.storage.tables import StoredTable
 
@@ -70,7 +71,7 @@ def read_table(spark: SparkSession, source: Source, table: str, verify: bool = F
     """One input table with its declared schema.
 
     `source` is a folder that holds `<table>.parquet`, the output folder of an import, a JDBC URL or a
-    `Database`. Parquet reads a missing column as nulls; `verify` spends a look at the file footers to raise
+    `Database`. Parquet reads a missing column as nulls; `verify` spends a look at every file's footer to raise
     `SchemaError` instead. Database tables are always verified.
     """
     apply_defaults(spark)
@@ -86,7 +87,8 @@ def read_table(spark: SparkSession, source: Source, table: str, verify: bool = F
         return imported.read().select(schema.names)
     path = f"{source}/{table}.parquet"
     if verify:
-        check_schema(spark.read.parquet(path).schema, table)
+        for file, found in file_schemas(spark, path, schema.names).items():
+            check_schema(found, table, file)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -94,7 +96,7 @@ def read_tables(spark: SparkSession, source: Source, *tables: str) -> list[DataF
     return [read_table(spark, source, table) for table in tables]
 
 
-def check_schema(found: T.StructType, table: str) -> None:
+def check_schema(found: T.StructType, table: str, file: str | None = None) -> None:
     """Raise `SchemaError` unless `found` has every declared column of `table`. Extra columns are ignored."""
     found_types = {column.name.lower(): column.dataType for column in found}
     problems = []
@@ -105,7 +107,7 @@ def check_schema(found: T.StructType, table: str) -> None:
         elif not _fits(actual, column.dataType):
             problems.append(f"{column.name} is {actual.simpleString()}, not {column.dataType.simpleString()}")
     if problems:
-        raise SchemaError(f"table {table}: {'; '.join(problems)}")
+        raise SchemaError(f"table {table}{f' in {file}' if file else ''}: {'; '.join(problems)}")
 
 
 def _fits(actual: T.DataType, declared: T.DataType) -> bool:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from flowlens.plans.upkeep.jobs import history_import
+from flowlens.plans.upkeep.jobs import history_import, read_history
 from flowlens.sources.feeds import open_feed, replay_in_order
 from flowlens.sources.files import read_log_files
 from flowlens.sources.history import Database, SchemaError, read_table
@@ -48,6 +48,21 @@ def test_nothing_is_imported_if_a_table_does_not_fit(spark, store, tmp_path):
     assert not store.table("task").exists()
 
 
+@pytest.mark.parametrize(
+    ("column", "problem"), [({"userid": ["bob"]}, "user_id is missing"), ({"user_id": [7]}, "user_id is bigint")]
+)
+def test_one_unfit_file_among_many_is_refused(spark, store, tmp_path, column, problem):
+    folder = tmp_path / "a source" / "membership.parquet" / "group_id=desk"
+    folder.mkdir(parents=True)
+    for number in (1, 2, 4):
+        pq.write_table(pa.table({"user_id": ["ann"]}), folder / f"{number}.parquet")
+    assert read_history(spark, str(tmp_path / "a source"), "membership").collect() == [("ann", "desk")] * 3
+    pq.write_table(pa.table(column), folder / "3.parquet")
+    with pytest.raises(SchemaError, match=f"3.parquet: {problem}"):
+        history_import(spark, str(tmp_path / "a source"), store.folder, ["membership"])
+    assert not store.table("membership").exists()
+
+
 @pytest.fixture
 def url(spark, tmp_path) -> str:
     """An embedded database that lives in the memory of Spark's own process."""
