@@ -29,22 +29,23 @@ def skip_tasks(
     spark: SparkSession, source: Source, output: str | None = None, commands: str | None = None
 ) -> DataFrame:
     """Decide all skip requests in order, and store their outcomes and the task table with the accepted skips."""
-    is_skip = F.col("action") == SKIP
-    ledger = CommandLedger(Store(spark, output), *read_tables(spark, source, *LEDGER_INPUTS))
-    ledger.apply(_read_commands(spark, source, commands).where(is_skip))
-    ledger.store_tasks()
-    answers = ledger.outcomes().where(is_skip)
-    return answers.select("seq", "task_id", "outcome", "new_status", http_status(F.col("outcome")).alias("http_status"))
+    store, (task, *access) = Store(spark, output), read_tables(spark, source, *LEDGER_INPUTS)
+    ledger = CommandLedger(store, "skip_outcomes")
+    ledger.apply(_read_commands(spark, source, commands).where(F.col("action") == SKIP), task, *access)
+    store.save("tasks_after_skips", ledger.current_tasks(task))
+    status = http_status(F.col("outcome")).alias("http_status")
+    return ledger.outcomes().select("seq", "task_id", "outcome", "new_status", status)
 
 
 def apply_task_commands(
     spark: SparkSession, source: Source, output: str | None = None, commands: str | None = None
 ) -> DataFrame:
     """Apply start, complete and skip commands in order, and store their outcomes and the new task table."""
-    ledger = CommandLedger(Store(spark, output), *read_tables(spark, source, *LEDGER_INPUTS))
-    ledger.apply(_read_commands(spark, source, commands))
-    ledger.store_tasks()
-    return ledger.task_summary()
+    store, (task, *access) = Store(spark, output), read_tables(spark, source, *LEDGER_INPUTS)
+    ledger = CommandLedger(store, "command_outcomes")
+    ledger.apply(_read_commands(spark, source, commands), task, *access)
+    store.save("current_tasks", ledger.current_tasks(task))
+    return ledger.task_summary(task)
 
 
 def _read_commands(spark: SparkSession, source: Source, path: str | None) -> DataFrame:

@@ -7,27 +7,40 @@ either been applied or not, and a command whose `seq` is already in the ledger i
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.plans.commands.decisions import OK, decide
+from flowlens.operators.joins import skew_join
+from flowlens.plans.commands.decisions import ACTIONS, OK, decide
+from flowlens.storage.scratch import Workspace
 from flowlens.storage.tables import Store
 
 
 class CommandLedger:
-    """The table `command_outcomes`, with one folder per outcome, over a fixed set of tasks, owners and members."""
-
-    def __init__(self, store: Store, task: DataFrame, potential_owner: DataFrame, membership: DataFrame):
-        self._store = store
-        self._table = store.table("command_outcomes", partition_by=["outcome"])
-        self._task = task
-        self._potential_owner = potential_owner
-        self._membership = membership
-
-    def apply(self, commands: DataFrame) -> None:
-        """Decide the commands that are not yet in the ledger, starting from the statuses that it has reached."""
-        if self._table.exists():
-            # The lower bound lets the scan skip the files of earlier deliveries by their statistics.
-            lowest = commands.agg(F.min("seq")).first()[0]
-            commands = commands.join(self.outcomes().where(F.col("seq") >= F.lit(lowest)), "seq", "left_anti")
-        self._table.append(decide(commands, self.current_tasks(), self._potential_owner, self._membership))
+    """The table `name`, with one folder per outcome.
+
+    A ledger is one history of the tasks, which begins at their stored statuses. So each job has its own.
+    """
+
+    def __init__(self, store: Store, name: str):
+        self._table = store.table(name, partition_by=["outcome"])
+
+    def apply(self, commands: DataFrame, task: DataFrame, potential_owner: DataFrame, membership: DataFrame) -> None:
+        """Decide the commands that are not yet in the ledger, starting from the statuses that it has reached.
+
+        Raises `ValueError`, and stores nothing, if one of them should have come before a decided command of its task.
+        """
+        if not self._table.exists():
+            self._table.append(decide(commands, task, potential_owner, membership))
+            return
+        with Workspace() as work:
+            # Once Spark knows how few the new commands are, it picks their tasks and users out in the scans.
+            new = work.store(self._undecided(commands.where(F.col("action").isin(ACTIONS))))
+            if new.isEmpty():
+                return
+            task_ids, users = new.select("task_id").distinct(), new.select("user_id").distinct()
+            progress = work.store(_progress(skew_join(self.outcomes(), task_ids, "task_id", "left_semi")))
+            _check_order(new, progress)
+            tasks = _with_statuses(task.join(task_ids.toDF("id"), "id", "left_semi"), progress)
+            members = skew_join(membership, users, "user_id", "left_semi")
+            self._table.append(decide(new, tasks, potential_owner, members))
 
     def outcomes(self) -> DataFrame:
         """All decided commands, with `outcome` and `new_status`."""
@@ -37,30 +50,42 @@ class CommandLedger:
         """The refused commands, with the first check that each failed as its `outcome`."""
         return self.outcomes().where(F.col("outcome") != OK)
 
-    def current_tasks(self) -> DataFrame:
+    def current_tasks(self, task: DataFrame) -> DataFrame:
         """The task table with all accepted commands applied."""
-        if not self._table.exists():
-            return self._task
-        accepted = self.outcomes().where(F.col("outcome") == OK)
-        moved = accepted.groupBy(F.col("task_id").alias("id")).agg(F.max_by("new_status", "seq").alias("new_status"))
-        tasks = self._task.join(moved, "id", "left")
-        return tasks.withColumn("status", F.coalesce("new_status", "status")).select(self._task.columns)
-
-    def store_tasks(self) -> DataFrame:
-        """Store the task table with its new statuses as the table `current_tasks`."""
-        return self._store.save("current_tasks", self.current_tasks())
+        return _with_statuses(task, _progress(self.outcomes().where(F.col("outcome") == OK)))
 
-    def task_summary(self) -> DataFrame:
+    def task_summary(self, task: DataFrame) -> DataFrame:
         """Every task's status before and after, and how many commands with its id were accepted and rejected."""
-        accepted = F.col("outcome") == OK
-        counts = (
-            self.outcomes()
-            .groupBy("task_id")
-            .agg(
-                F.max_by("new_status", F.when(accepted, F.col("seq"))).alias("status"),
-                F.count_if(accepted).alias("accepted"),
-                F.count_if(~accepted).alias("rejected"),
-            )
+        tasks = task.selectExpr("id AS task_id", "status AS old_status")
+        counted = tasks.join(_progress(self.outcomes()), "task_id", "left").fillna({"accepted": 0, "rejected": 0})
+        status = F.coalesce("new_status", "old_status").alias("status")
+        return counted.select("task_id", "old_status", status, "accepted", "rejected")
+
+    def _undecided(self, commands: DataFrame) -> DataFrame:
+        # The lower bound lets the scan skip the files of earlier deliveries by their statistics.
+        lowest = commands.agg(F.min("seq")).first()[0]
+        return commands.join(self.outcomes().where(F.col("seq") >= F.lit(lowest)), "seq", "left_anti")
+
+
+def _progress(outcomes: DataFrame) -> DataFrame:
+    """Per task: its `new_status` if a command moved it, its counts of commands, and the last one that reached it."""
+    accepted, seq = F.col("outcome") == OK, F.col("seq")
+    return outcomes.groupBy("task_id").agg(
+        F.max_by("new_status", F.when(accepted, seq)).alias("new_status"),
+        F.count_if(accepted).alias("accepted"),
+        F.count_if(~accepted).alias("rejected"),
+        F.max(seq).alias("last_seq"),
+    )
+
+
+def _with_statuses(task: DataFrame, progress: DataFrame) -> DataFrame:
+    moved = task.join(progress.select(F.col("task_id").alias("id"), "new_status"), "id", "left")
+    return moved.withColumn("status", F.coalesce("new_status", "status")).select(task.columns)
+
+
+def _check_order(commands: DataFrame, progress: DataFrame) -> None:
+    if late := skew_join(commands, progress, "task_id").where(F.col("seq") < F.col("last_seq")).first():
+        raise ValueError(
+            f"command {late.seq} arrived after command {late.last_seq} of task {late.task_id} was decided; "
+            "use a new output folder to decide all commands again"
         )
-        tasks = self._task.selectExpr("id AS task_id", "status AS old_status").join(counts, "task_id", "left")
-        return tasks.withColumn("status", F.coalesce("status", "old_status")).fillna({"accepted": 0, "rejected": 0})

@@ -6,20 +6,25 @@ from pyspark.sql.streaming import StreamingQuery
 from flowlens.plans.commands.ledger import CommandLedger
 from flowlens.storage.tables import Store
 from flowlens.streaming import runner
+from flowlens.streaming.runner import Lookup
+
+LEDGER = "streamed_command_outcomes"
 
 
 class CommandAnswers:
-    """Appends each batch's outcomes to the command ledger, which carries the statuses from batch to batch."""
+    """Appends each batch's outcomes to a command ledger, which carries the statuses from batch to batch."""
 
-    def __init__(self, store: Store, task: DataFrame, potential_owner: DataFrame, membership: DataFrame):
+    def __init__(self, store: Store, task: Lookup, potential_owner: Lookup, membership: Lookup):
         self._store = store
-        self._ledger = CommandLedger(store, task, potential_owner, membership)
+        self._ledger = CommandLedger(store, LEDGER)
+        self._lookups = task, potential_owner, membership
 
     def start(self, commands: DataFrame, interval: str | None = None) -> StreamingQuery:
         """The batches of `commands` must follow the order of `seq`."""
-        return runner.start(
-            commands, self._store, "command_outcomes", lambda batch, tag: self._ledger.apply(batch), interval
-        )
+        return runner.start(commands, self._store, LEDGER, self._answer, interval)
 
     def read(self) -> DataFrame:
         return self._ledger.outcomes().select("seq", "task_id", "action", "outcome", "new_status")
+
+    def _answer(self, commands: DataFrame, tag: str) -> None:
+        self._ledger.apply(commands, *(lookup() for lookup in self._lookups))

@@ -2,10 +2,12 @@
 
 from itertools import product
 
+import pytest
+
 from flowlens.plans.commands import jobs
 from flowlens.plans.commands.decisions import decide
 from flowlens.plans.commands.ledger import CommandLedger
-from flowlens.sources.history import read_tables
+from flowlens.streaming.jobs import stream_task_commands
 from tests.support import deliver, frame, records, tuples, write_source
 
 MOVES = {
@@ -59,7 +61,7 @@ def test_the_first_failed_check_is_the_outcome(spark, store, tmp_path):
         (6, "ok", "Skipped", 201),
         (7, "bad_status", "Skipped", 500),
     ]
-    assert tuples(store.table("current_tasks").read(), "id", "status") == [(1, "Skipped"), (2, "Ready")]
+    assert tuples(store.table("tasks_after_skips").read(), "id", "status") == [(1, "Skipped"), (2, "Ready")]
 
 
 def test_no_command_is_applied_twice(spark, store, tmp_path):
@@ -75,5 +77,28 @@ def test_no_command_is_applied_twice(spark, store, tmp_path):
     deliver(tmp_path, "task_command", early + commands((3, "complete")))
     later = jobs.apply_task_commands(spark, source, store.folder, commands=str(tmp_path / "task_command" / "0000"))
     assert tuples(later) == [(1, "Ready", "Completed", 2, 1)]
-    ledger = CommandLedger(store, *read_tables(spark, source, *jobs.LEDGER_INPUTS))
+    ledger = CommandLedger(store, "command_outcomes")
     assert tuples(ledger.rejected(), "seq", "outcome") == [(1, "bad_status")]
+
+    deliver(tmp_path, "task_command", commands((0, "skip"), (4, "skip")))
+    with pytest.raises(ValueError, match="command 0 arrived after command 3"):
+        jobs.apply_task_commands(spark, source, store.folder, commands=str(tmp_path / "task_command" / "0001"))
+    assert ledger.outcomes().count() == 3
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_the_command_jobs_share_a_folder_in_any_order(spark, store, tmp_path, step):
+    commands = records("seq action", (1, "start"), (2, "complete"), (3, "skip"))
+    source = write_source(
+        tmp_path / "source",
+        task=[{"id": 1, "actual_owner_id": "ann"}],
+        task_command=[{"task_id": 1, "user_id": "ann", **row} for row in commands],
+    )
+    streamed = [("start", "ok", "Started"), ("complete", "ok", "Completed"), ("skip", "bad_status", "Completed")]
+    runs = [
+        (jobs.skip_tasks, [(3, 1, "ok", "Skipped", 201)]),
+        (jobs.apply_task_commands, [(1, "Ready", "Completed", 2, 1)]),
+        (stream_task_commands, [(seq, 1, *rest) for seq, rest in enumerate(streamed, start=1)]),
+    ]
+    for job, expected in runs[::step]:
+        assert tuples(job(spark, source, store.folder)) == expected
