@@ -79,6 +79,19 @@ HISTORY_TABLES = (
     "task_event",
 )
 
+# The columns that tell a row of a growing table from all others but its own copies.
+ROW_KEYS = {
+    "process_instance": ["id"],
+    "task": ["id"],
+    "node_instance_log": ["id"],
+    "task_variable": ["id"],
+    "variable_log": ["id"],
+    "task_event": ["id"],
+    "task_command": ["seq"],
+    "log_line": ["file", "line_no"],
+    "http_response": ["response_id"],
+}
+
 
 def schema_of(table: str) -> StructType:
     if table not in SCHEMAS:

@@ -1,31 +1,40 @@
-"""Task events with their request ids, as they arrive. The variables are read once, when a query starts."""
+"""Task events with their request ids, as they arrive.
+
+A request id may be written after its task's events. So both tables also keep the events that have none yet.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowlens.operators.joins import skew_join
+from flowlens.operators.joins import flag_matches, skew_join
 from flowlens.operators.paging import top_per_key
-from flowlens.plans.events.tracking import newest_first, pair_with_writes, variable_writes
+from flowlens.plans.events.tracking import newest_first
 from flowlens.plans.variables.values import task_columns
 from flowlens.plans.vocabulary import REQUEST_ID, TRACKED_EVENTS
-from flowlens.storage.scratch import materialize
 from flowlens.storage.tables import Store
 from flowlens.streaming import runner
+from flowlens.streaming.runner import Lookup
+
+EVENT = ["task_id", "id", "log_time", "type", "user_id"]
 
 
 class VariableEvents:
     """The table `variable_events`: each tracked event once, paired with every write of its task's request id."""
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, task_variable: Lookup):
         self._store = store
-        self._table = store.table("variable_events")
+        self._task_variable = task_variable
+        self._table = store.table("variable_events", partition_by=["paired"])
 
-    def start(
-        self, events: DataFrame, task_variable: DataFrame, delay: str, interval: str | None = None
-    ) -> StreamingQuery:
-        """An event's id is remembered for `delay`. An event that is further behind the newest one is dropped."""
-        writes = materialize(variable_writes(task_variable, REQUEST_ID))
+    def start(self, events: DataFrame, delay: str, interval: str | None = None) -> StreamingQuery:
+        """An event's id is remembered for `delay`. An event that is further behind the newest one is dropped.
+
+        A batch pairs its events with the writes known by then. Each start adds the pairs that later writes make.
+        """
+        writes = runner.static_side(self._writes, interval)
+        if self._table.exists():
+            self._pair_later_writes(writes())
         fresh = (
             events.where(F.col("type").isin(TRACKED_EVENTS))
             .withColumn("event_time", runner.event_time("log_time"))
@@ -35,33 +44,61 @@ class VariableEvents:
 
         def append(batch: DataFrame, tag: str) -> None:
             with runner.computed(batch):
-                self._table.append(pair_with_writes(batch, writes), tag)
+                known, arrived = writes(), batch.select(EVENT)
+                waiting = skew_join(arrived, known.select("task_id").distinct(), "task_id", "left_anti")
+                self._append(skew_join(known, arrived, "task_id").unionByName(waiting, allowMissingColumns=True), tag)
 
         return runner.start(fresh, self._store, "variable_events", append, interval, output_mode="append")
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().where("paired").select("task_id", "id", "log_time", "type", "value", "user_id")
+
+    def _writes(self) -> DataFrame:
+        return self._task_variable().where(F.col("name") == REQUEST_ID).selectExpr("task_id", "id AS write_id", "value")
+
+    def _append(self, rows: DataFrame, tag: str | None = None) -> None:
+        self._table.append(rows.withColumn("paired", F.col("write_id").isNotNull()), tag)
+
+    def _pair_later_writes(self, writes: DataFrame) -> None:
+        stored = self._table.read()
+        pairs = skew_join(writes, stored.select(EVENT).distinct(), "task_id")
+        missing = pairs.join(stored.select("id", "write_id"), ["id", "write_id"], "left_anti")
+        if not missing.isEmpty():
+            self._append(missing)
 
 
 class NewestUserEvents:
-    """The table `newest_user_events`: each user's newest tracked events, with their task's current request id."""
+    """The table `newest_user_events`: each user's newest tracked events, read with their task's current request id."""
 
-    def __init__(self, store: Store, limit: int):
+    def __init__(self, store: Store, task_variable: Lookup, limit: int):
         self._store = store
+        self._task_variable = task_variable
         self._limit = limit
-        self._table = store.upsert_table("newest_user_events", self._newest)
+        self._table = store.upsert_table("newest_user_events", self._contenders)
 
-    def start(self, events: DataFrame, task_variable: DataFrame, interval: str | None = None) -> StreamingQuery:
-        request_ids = materialize(task_columns(task_variable, {REQUEST_ID: "request_id"}))
+    def start(self, events: DataFrame, interval: str | None = None) -> StreamingQuery:
+        requests = runner.static_side(lambda: self._request_ids().select("task_id"), interval)
 
         def upsert(batch: DataFrame, tag: str) -> None:
-            self._table.upsert(self._newest(skew_join(request_ids, batch, "task_id")), tag)
+            self._table.upsert(self._contenders(flag_matches(batch, requests(), "task_id", "has_request")), tag)
 
         tracked = events.where(F.col("type").isin(TRACKED_EVENTS) & F.col("user_id").isNotNull())
         return runner.start(tracked, self._store, "newest_user_events", upsert, interval)
 
     def read(self) -> DataFrame:
-        return self._table.read().select("user_id", "position", "id", "task_id", "log_time", "type", "request_id")
+        newest = self._newest(skew_join(self._table.read(), self._request_ids(), "task_id"))
+        return newest.select("user_id", "position", "id", "task_id", "log_time", "type", "request_id")
+
+    def _request_ids(self) -> DataFrame:
+        return task_columns(self._task_variable(), {REQUEST_ID: "request_id"})
 
     def _newest(self, events: DataFrame) -> DataFrame:
         return top_per_key(events.dropDuplicates(["id"]), ["user_id"], newest_first(), self._limit)
+
+    def _contenders(self, events: DataFrame) -> DataFrame:
+        """The newest events with a request id, and those without one that would displace them if they got one."""
+        newest, age = self._newest(events.where("has_request")), F.struct("log_time", "id")
+        last = newest.where(F.col("position") == self._limit - 1).select("user_id", age.alias("last"))
+        waiting = skew_join(events.where(~F.col("has_request")).dropDuplicates(["id"]), last, "user_id", "left")
+        rivals = waiting.where(F.col("last").isNull() | (age > F.col("last")))
+        return newest.select(events.columns).union(rivals.select(events.columns))

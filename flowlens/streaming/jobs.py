@@ -1,9 +1,11 @@
 """Streams: run a query over a folder of feeds, or over a replay of the source, and return its table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.sources.feeds import open_feed, replay_in_order
-from flowlens.sources.history import Source, read_table, read_tables
+from flowlens.sources.history import Source, read_table
 from flowlens.storage.tables import Store
 from flowlens.streaming.commands import CommandAnswers
 from flowlens.streaming.events import NewestUserEvents, VariableEvents
@@ -11,7 +13,7 @@ from flowlens.streaming.fleet import Inventory, LogLevels
 from flowlens.streaming.tasks import OpenTasks, OverdueAlerts
 from flowlens.streaming.variables import LatestVariables
 
-# A delay that no row can exceed. A live query should set a real one, which bounds its state.
+# A delay that no row can exceed.
 NEVER_LATE = "10000 years"
 
 
@@ -36,13 +38,12 @@ def stream_variable_events(
     output: str | None = None,
     feeds: str | None = None,
     interval: str | None = None,
-    delay: str = NEVER_LATE,
+    delay: str | None = None,
 ) -> DataFrame:
     """Emit task lifecycle events with their request ids as they arrive, dropping redelivered events."""
-    store = Store(spark, output)
-    events = open_feed(store, source, "task_event", feeds).stream()
-    paired = VariableEvents(store)
-    paired.start(events, read_table(spark, source, "task_variable"), delay, interval).awaitTermination()
+    delay, store = _allowed_delay(delay, interval), Store(spark, output)
+    paired = VariableEvents(store, partial(read_table, spark, source, "task_variable"))
+    paired.start(open_feed(store, source, "task_event", feeds).stream(), delay, interval).awaitTermination()
     return paired.read()
 
 
@@ -56,9 +57,8 @@ def stream_latest_events_per_user(
 ) -> DataFrame:
     """Keep every user's newest task events, with their current request ids, up to date as events arrive."""
     store = Store(spark, output)
-    events = open_feed(store, source, "task_event", feeds).stream()
-    newest = NewestUserEvents(store, limit)
-    newest.start(events, read_table(spark, source, "task_variable"), interval).awaitTermination()
+    newest = NewestUserEvents(store, partial(read_table, spark, source, "task_variable"), limit)
+    newest.start(open_feed(store, source, "task_event", feeds).stream(), interval).awaitTermination()
     return newest.read()
 
 
@@ -88,7 +88,7 @@ def stream_overdue_alerts(
     store = Store(spark, output)
     events = open_feed(store, source, "task_event", feeds).stream()
     alerts = OverdueAlerts(store)
-    alerts.start(events, read_table(spark, source, "audit_task"), interval).awaitTermination()
+    alerts.start(events, partial(read_table, spark, source, "audit_task"), interval).awaitTermination()
     return alerts.read()
 
 
@@ -101,7 +101,8 @@ def stream_task_commands(
 ) -> DataFrame:
     """Answer start, complete and skip commands as they arrive. Deliveries must follow the order of `seq`."""
     store = Store(spark, output)
-    answers = CommandAnswers(store, *read_tables(spark, source, "task", "potential_owner", "membership"))
+    lookups = (partial(read_table, spark, source, table) for table in ("task", "potential_owner", "membership"))
+    answers = CommandAnswers(store, *lookups)
     if feeds is None:
         for feed in replay_in_order(store, source, "task_command", "seq"):
             answers.start(feed.stream(whole_deliveries=True)).awaitTermination()
@@ -118,10 +119,10 @@ def stream_log_levels(
     feeds: str | None = None,
     interval: str | None = None,
     window: str = "5 minutes",
-    delay: str = NEVER_LATE,
+    delay: str | None = None,
 ) -> DataFrame:
     """Monitor the logs live: records, warnings, errors and failed commits per server and time window."""
-    store = Store(spark, output)
+    delay, store = _allowed_delay(delay, interval), Store(spark, output)
     levels = LogLevels(store)
     levels.start(open_feed(store, source, "log_line", feeds).stream(), window, delay, interval).awaitTermination()
     return levels.read()
@@ -139,3 +140,9 @@ def stream_inventory(
     inventory = Inventory(store)
     inventory.start(open_feed(store, source, "http_response", feeds).stream(), interval).awaitTermination()
     return inventory.read()
+
+
+def _allowed_delay(delay: str | None, interval: str | None) -> str:
+    if interval and not delay:
+        raise ValueError('a live query needs a delay, such as "30 days", after which it may forget its state')
+    return delay or NEVER_LATE

@@ -10,8 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowlens.functions.times import instant, micros_between, without_zone
 from flowlens.session import machine_defaults, temporary_defaults
+from flowlens.storage.scratch import materialize
 from flowlens.storage.tables import Store
 
+# Reads a table as it is at the time of the call.
+Lookup = Callable[[], DataFrame]
+
 STATE_DEFAULTS = {
     # State grows with the number of tasks, so it is kept on disk and not on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -51,6 +55,14 @@ def start(
         return triggered.start()
 
 
+def static_side(lookup: Lookup, interval: str | None) -> Lookup:
+    """What batches are joined to. A live query reads it anew for each batch; one that catches up, only once."""
+    if interval:
+        return lookup
+    snapshot = materialize(lookup())
+    return lambda: snapshot
+
+
 @contextmanager
 def computed(batch: DataFrame) -> Iterator[None]:
     """Compute a batch once and in full, and keep it cached meanwhile.

@@ -5,16 +5,17 @@ Both queries keep one small row of state per task and have no watermark, so no e
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowlens.operators.latest import latest_rows
 from flowlens.plans.tasks.report import audit_dates
 from flowlens.plans.vocabulary import BUSINESS_KEYS, CLOSING_EVENTS, READY, STARTED
-from flowlens.storage.scratch import materialize
+from flowlens.storage.scratch import Workspace
 from flowlens.storage.tables import WRITTEN_IN, Store
 from flowlens.streaming import runner
+from flowlens.streaming.runner import Lookup
 
 READYING_EVENTS = ["ACTIVATED", "RELEASED"]
 
@@ -57,9 +58,9 @@ class OpenTasks:
 class OverdueAlerts:
     """The table `overdue_alerts`: the tasks that were not closed by their due date.
 
-    The clock is the newest event time seen. A second table, `overdue_watch`, lists the tasks that are not known to
-    have closed in time. When the clock moves on, only the due dates that it passed are read from there, so a task
-    gets its alert without any further event of its own.
+    The clock is the newest event time seen. A second table, `overdue_watch`, lists all tasks seen by their due date.
+    When the clock moves on, only the due dates that it passed are read from there, so a task gets its alert without
+    any further event of its own.
     """
 
     def __init__(self, store: Store):
@@ -69,8 +70,11 @@ class OverdueAlerts:
         self._watch = store.upsert_table("overdue_watch", merge)
         self._alerts = store.upsert_table("overdue_alerts", merge)
 
-    def start(self, events: DataFrame, audit_task: DataFrame, interval: str | None = None) -> StreamingQuery:
-        due_dates = materialize(audit_dates(audit_task).select("task_id", "due_date").dropna())
+    def start(self, events: DataFrame, audit_task: Lookup, interval: str | None = None) -> StreamingQuery:
+        """A task's due date is looked up with each of its events, and those of all tasks at each start."""
+        due_dates = runner.static_side(lambda: audit_dates(audit_task()).select("task_id", "due_date"), interval)
+        if self._watch.exists():
+            self._follow_due_dates(due_dates())
         tasks = events.groupBy("task_id").agg(
             F.min(F.when(F.col("type").isin(CLOSING_EVENTS), F.col("log_time"))).alias("closed_at"),
             F.max("log_time").alias("last_seen"),
@@ -80,19 +84,43 @@ class OverdueAlerts:
     def read(self) -> DataFrame:
         return self._alerts.read()
 
-    def _advance(self, due_dates: DataFrame, changed: DataFrame, tag: str) -> None:
-        """Take in the tasks that a batch changed. The clock is stored with the alerts, so a retry sees the old one."""
-        due_date, closed_at = F.col("due_date"), F.col("closed_at")
-        in_time = closed_at <= due_date
+    def _advance(self, due_dates: Lookup, changed: DataFrame, tag: str) -> None:
         with runner.computed(changed):
-            before = F.lit(self._alerts.manifest().notes.get("clock")).cast("timestamp_ntz")
-            clock = changed.agg(F.greatest(F.max("last_seen"), before).cast("string")).first()[0]
-            news = due_dates.join(changed.drop("last_seen"), "task_id")
-            candidates = news
+            clock = changed.agg(F.greatest(F.max("last_seen"), _time(self._clock())).cast("string")).first()[0]
+            self._take_in(changed.drop("last_seen").join(due_dates(), "task_id", "left"), clock)
+
+    def _follow_due_dates(self, due_dates: DataFrame) -> None:
+        watched = self._watch.read().withColumnRenamed("due_date", "was_due").join(due_dates, "task_id", "left")
+        moved = watched.where(~F.col("due_date").eqNullSafe(F.col("was_due")))
+        if not moved.isEmpty():
+            self._take_in(moved, self._clock())
+
+    def _clock(self) -> str | None:
+        return self._watch.manifest().notes.get("clock")
+
+    def _take_in(self, news: DataFrame, clock: str | None) -> None:
+        """Store what is now known of some tasks. The clock is stored last, so a retry does the same again."""
+        due_date, closed_at, outdated = F.col("due_date"), F.col("closed_at"), F.col("outdated")
+        with Workspace() as work:
+            changes = candidates = work.store(self._with_outdated(news.select("task_id", due_date, closed_at)))
             if self._watch.exists():
-                passed = self._watch.read().where(before.isNull() | (due_date >= before))
-                candidates = news.unionByName(passed.join(changed, "task_id", "left_anti"))
-            overdue = candidates.where(due_date < F.lit(clock).cast("timestamp_ntz"))
+                passed = self._watch.read().where((due_date >= _time(self._clock())) & (due_date < _time(clock)))
+                candidates = changes.union(passed.join(changes, "task_id", "left_anti").select("*", F.lit(False)))
+            overdue = candidates.where(due_date < _time(clock))
             alerts = overdue.withColumn("state", F.when(closed_at.isNull(), "open").otherwise("closed_late"))
-            self._watch.upsert(news.sortWithinPartitions("due_date"), tag, remove_if=in_time)
-            self._alerts.upsert(alerts, tag, remove_if=in_time, notes={"clock": clock})
+            self._alerts.upsert(alerts, remove_if=outdated | (closed_at <= due_date), helpers=["outdated"])
+            by_date = changes.sortWithinPartitions("due_date")
+            self._watch.upsert(by_date, remove_if=outdated, helpers=["outdated"], notes={"clock": clock})
+
+    def _with_outdated(self, news: DataFrame) -> DataFrame:
+        """The news, and marked as `outdated` the rows that watch the same tasks under another due date."""
+        current = news.withColumn("outdated", F.lit(False))
+        if not self._watch.exists():
+            return current
+        watched = self._watch.read(among=news.select("task_id")).withColumn("outdated", F.lit(True))
+        same_key = current.union(watched).groupBy("task_id", "due_date")
+        return same_key.agg(F.min_by("closed_at", "outdated").alias("closed_at"), F.min("outdated").alias("outdated"))
+
+
+def _time(clock: str | None) -> Column:
+    return F.lit(clock).cast("timestamp_ntz")

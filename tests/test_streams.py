@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from flowlens.plans.statements import statement_for
 from flowlens.registry import jobs_in
 from flowlens.sources.feeds import open_feed
+from flowlens.sources.history import read_table
 from flowlens.streaming import jobs, runner
+from flowlens.streaming.events import VariableEvents
 from flowlens.streaming.fleet import LogLevels
 from flowlens.streaming.variables import LatestVariables
 from tests.support import assert_same_table, at, deliver, records, run_sql, sample_folder, tuples, write_source
@@ -72,6 +74,29 @@ def test_a_running_query_keeps_its_table_readable_between_batches(store, tmp_pat
         query.stop()
 
 
+def test_a_live_query_pairs_the_events_of_a_task_created_after_its_start(spark, store, tmp_path):
+    source = write_source(tmp_path / "source")
+    deliver(tmp_path, "task_event", [])
+    paired = VariableEvents(store, lambda: read_table(spark, source, "task_variable"))
+    query = paired.start(open_feed(store, "", "task_event", str(tmp_path)).stream(), "1 day", "100 milliseconds")
+    try:
+        query.processAllAvailable()
+        writes = records("id task_id name value", (1, 7, "requestId", "R7"))
+        source = write_source(tmp_path / "later", task_variable=writes)
+        deliver(tmp_path, "task_event", events((1, 7, "STARTED", at())))
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert tuples(paired.read(), "task_id", "value") == [(7, "R7")]
+    finally:
+        query.stop()
+
+
+@pytest.mark.parametrize("job", [jobs.stream_variable_events, jobs.stream_log_levels])
+def test_a_live_query_must_be_able_to_forget_its_state(spark, job):
+    with pytest.raises(ValueError, match="needs a delay"):
+        job(spark, "", interval="1 minute")
+
+
 def test_state_is_kept_on_disk_without_changing_the_session(spark, store, tmp_path):
     deliver(tmp_path, "log_line", records("file line_no line", ("a/log", 1, "2023-06-30 10:04:59,999 WARN  [a] (b) c")))
     levels = LogLevels(store)
