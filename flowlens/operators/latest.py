@@ -16,18 +16,23 @@ def latest_rows(history: DataFrame, keys: Sequence[str], order: str = "id") -> D
 
 
 def variables_to_columns(
-    history: DataFrame, key: str, name_column: str, columns: Mapping[str, str], id_suffix: str | None = None
+    history: DataFrame,
+    key: str,
+    name_column: str,
+    columns: Mapping[str, str],
+    id_suffix: str | None = None,
+    all_keys: bool = False,
 ) -> DataFrame:
     """One row per `key`, with the latest `value` of each wanted variable as a column.
 
-    `columns` maps variable names to column names. Keys without any wanted variable give no row. With
-    `id_suffix`, each column gets a twin that holds the `id` of the write it shows.
+    `columns` maps variable names to column names. Keys without any wanted variable give no row, unless
+    `all_keys` are asked for. With `id_suffix`, each column gets a twin that holds the `id` of the write it shows.
     """
-    wanted = history.where(F.col(name_column).isin(list(columns)))
+    wanted = history if all_keys else history.where(F.col(name_column).isin(list(columns)))
     cells = []
     for variable, column in columns.items():
         write_id = F.when(F.col(name_column) == variable, F.col("id"))
         cells.append(F.max_by("value", write_id).alias(column))
         if id_suffix:
             cells.append(F.max(write_id).alias(column + id_suffix))
-    return wanted.groupBy(key).agg(*cells) if cells else wanted.select(key)
+    return wanted.groupBy(key).agg(*cells) if cells else wanted.select(key).distinct()

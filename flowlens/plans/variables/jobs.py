@@ -6,8 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.operators import projection
-from flowlens.operators.latest import latest_rows
+from flowlens.operators import latest, projection
 from flowlens.operators.mappers import MAPPERS
 from flowlens.plans import periods
 from flowlens.plans.variables import history, values
@@ -38,7 +37,7 @@ def latest_task_variables(
     The highest id wins, so deliveries may come in any order and more than once.
     """
     store = Store(spark, output)
-    table = store.upsert_table("latest_task_variables", partial(latest_rows, keys=values.TASK_VARIABLE_KEY))
+    table = store.upsert_table("latest_task_variables", partial(latest.latest_rows, keys=values.TASK_VARIABLE_KEY))
     for delivery in open_feed(store, source, "task_variable", feeds).unread(table):
         table.upsert(values.latest_task_values(delivery))
     return table.read()
@@ -46,8 +45,8 @@ def latest_task_variables(
 
 def latest_process_variables(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store the latest value of every process variable, and publish it as `latest_process_variables`."""
-    latest = values.latest_process_values(read_table(spark, source, "variable_log"))
-    return Store(spark, output).publish("latest_process_variables", latest)
+    rows = values.latest_process_values(read_table(spark, source, "variable_log"))
+    return Store(spark, output).publish("latest_process_variables", rows)
 
 
 def latest_variable_rows(spark: SparkSession, source: Source) -> DataFrame:
@@ -87,8 +86,7 @@ def typed_projection(
 ) -> DataFrame:
     """Every instance in the variable history with its wanted variables, converted to their declared types."""
     variable_log = read_table(spark, source, "variable_log")
-    instances = variable_log.select("process_instance_id").distinct()
-    as_text = instances.join(values.process_columns(variable_log, variables), "process_instance_id", "left")
+    as_text = latest.variables_to_columns(variable_log, *values.PROCESS_VARIABLE_KEY, variables, all_keys=True)
     return projection.typed_projection(as_text, types)
 
 

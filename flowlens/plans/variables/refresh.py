@@ -1,7 +1,7 @@
-"""A stored table of every task's report variables that is refreshed from new writes alone.
+"""A stored table of every task's report variables, of which a refresh rewrites only the rows that change.
 
-Beside each value, the table keeps the id of the write that it came from. A new write replaces a value only if
-its id is higher, so late and repeated writes are harmless.
+Beside each value, the table keeps the id of the write that it came from. A write replaces a value only if its id
+is higher. So the ids tell what has been merged, and writes may come late, with any date, or again.
 """
 
 import operator
@@ -16,13 +16,14 @@ from flowlens.operators.joins import skew_join
 from flowlens.operators.latest import latest_rows
 from flowlens.plans.variables.values import process_columns, task_columns
 from flowlens.plans.vocabulary import REPORT_PROCESS_VARIABLES, REPORT_TASK_VARIABLES
-from flowlens.storage.tables import WRITTEN_IN, Store
+from flowlens.storage.scratch import Workspace
+from flowlens.storage.tables import REMOVED, WRITTEN_IN, Store
 
 WRITE_ID = "_write_id"
 
 
 class VariableColumns:
-    """The stored table `report_variables`, with one row per task."""
+    """The stored table `report_variables`, with one row per task, and `report_variable_changes` beside it."""
 
     def __init__(
         self,
@@ -31,24 +32,25 @@ class VariableColumns:
         process_variables: Mapping[str, str] = REPORT_PROCESS_VARIABLES,
     ):
         self.table = store.upsert_table("report_variables", partial(latest_rows, keys=["task_id"], order=WRITTEN_IN))
+        self._changes = store.upsert_table("report_variable_changes", _first_to_last)
         self._task_variables = task_variables
         self._process_variables = process_variables
         self._columns = [*task_variables.values(), *process_variables.values()]
 
     def refresh(self, task: DataFrame, task_variable: DataFrame, variable_log: DataFrame, since: str) -> DataFrame:
-        """Merge the writes dated `since` or later, and return the tasks whose values that changed.
+        """Merge all writes that are not merged yet, and return the tasks whose values have changed.
 
+        `since` opens the period that is reported: refreshes with the same `since` report their changes together.
         Tasks that the table lacks, all of them at first, are added beforehand as they stood before `since`.
-        Repeating a refresh with the same `since` reports the same changes again.
         """
-        new_for_task = F.col("modification_date") >= instant(since)
-        new_for_instance = F.col("log_date") >= instant(since)
-        self.add_tasks(task, task_variable.where(~new_for_task), variable_log.where(~new_for_instance))
-        latest = self.table.manifest()
-        before = latest.notes["before"] if latest.notes.get("since") == since else latest.version
-        updates = self._updates(task_variable.where(new_for_task), variable_log.where(new_for_instance))
-        self.table.upsert(updates, notes={"since": since, "before": before})
-        return self._differences(self.table.read(before), self.table.read())
+        old_for_task = F.col("modification_date") < instant(since)
+        old_for_instance = F.col("log_date") < instant(since)
+        is_first_build = not self.table.exists()
+        self.add_tasks(task, task_variable.where(old_for_task), variable_log.where(old_for_instance))
+        if is_first_build:
+            task_variable, variable_log = task_variable.where(~old_for_task), variable_log.where(~old_for_instance)
+        self.merge(task_variable, variable_log, since)
+        return self.changed_tasks(since)
 
     def add_tasks(self, task: DataFrame, task_variable: DataFrame, variable_log: DataFrame) -> None:
         """Store the tasks that the table lacks, with their values from the given writes."""
@@ -60,6 +62,20 @@ class VariableColumns:
             variable_log = skew_join(variable_log, instances, "process_instance_id", "left_semi")
         self.table.upsert(self._with_writes(tasks, task_variable, variable_log, prefix=""))
 
+    def merge(self, task_variable: DataFrame, variable_log: DataFrame, since: str) -> None:
+        """Apply any writes to the stored tasks. The changes are recorded first, so that a stop cannot lose them."""
+        with Workspace() as work:
+            updates = work.store(self._updates(task_variable, variable_log))
+            after = F.struct(self._columns).alias("after")
+            self._changes.upsert(updates.select(instant(since).alias("since"), "task_id", "before", after))
+            self.table.upsert(updates.drop("before"))
+
+    def changed_tasks(self, since: str) -> DataFrame:
+        """The tasks whose values the merges of a period have changed. No other task is read."""
+        changes = self._changes.read().where(F.col("since") == instant(since))
+        differing = sum((~F.col("after")[name].eqNullSafe(F.col("before")[name])).cast("int") for name in self._columns)
+        return changes.select("task_id", "after.*", differing.alias("changed_columns")).where("changed_columns > 0")
+
     def _with_writes(
         self, tasks: DataFrame, task_variable: DataFrame, variable_log: DataFrame, prefix: str
     ) -> DataFrame:
@@ -71,8 +87,8 @@ class VariableColumns:
         return skew_join(own, inherited, "process_instance_id", "left")
 
     def _updates(self, task_variable: DataFrame, variable_log: DataFrame) -> DataFrame:
-        """The stored rows that the given writes supersede, with those writes applied."""
-        stored = self.table.read()
+        """The stored rows that the given writes supersede, with those writes applied and their values `before`."""
+        stored = self.table.read().withColumn("before", F.struct(self._columns))
         is_newer = {}
         for column in self._columns:
             held, offered = F.col(column + WRITE_ID), F.col(f"new_{column}{WRITE_ID}")
@@ -85,7 +101,11 @@ class VariableColumns:
         offered = self._with_writes(stored, task_variable, variable_log, prefix="new_")
         return offered.where(reduce(operator.or_, is_newer.values())).withColumns(applied).select(stored.columns)
 
-    def _differences(self, before: DataFrame, after: DataFrame) -> DataFrame:
-        both = after.join(before.select("task_id", F.struct(self._columns).alias("before")), "task_id", "left")
-        differing = sum((~F.col(column).eqNullSafe(F.col("before")[column])).cast("int") for column in self._columns)
-        return both.select("task_id", *self._columns, differing.alias("changed_columns")).where("changed_columns > 0")
+
+def _first_to_last(changes: DataFrame) -> DataFrame:
+    """A task's changes within a period as one, from its values before the first to those after the last."""
+    return changes.groupBy("since", "task_id", REMOVED).agg(
+        F.min_by("before", WRITTEN_IN).alias("before"),
+        F.max_by("after", WRITTEN_IN).alias("after"),
+        F.max(WRITTEN_IN).alias(WRITTEN_IN),
+    )

@@ -56,6 +56,17 @@ def test_refreshes_can_be_repeated_and_take_in_new_tasks(spark, store, tmp_path)
     assert stored == [(1, "R1", "intake"), (2, "R2", None), (3, "R3", "intake")]
 
 
+def test_a_refresh_merges_a_late_write_whatever_its_date(spark, store, tmp_path):
+    writes = records("id task_id name value modification_date", (1, 1, "partyId", "old", at(days=1)))
+    late = records("id task_id name value modification_date", (2, 1, "partyId", "late", at()))
+    for number, (history, changed) in enumerate([(writes, []), *[(writes + late, [(1, "late", 1)])] * 2]):
+        source = write_source(tmp_path / str(number), task=[{"id": 1}], task_variable=history)
+        refreshed = task_view_refresh(spark, source, store.folder)
+        assert tuples(refreshed, "task_id", "party_id", "changed_columns") == changed
+    assert tuples(VariableColumns(store).table.read(), "party_id") == [("late",)]
+    assert not [file for file in task_view_refresh(spark, source, store.folder).inputFiles() if "changes" not in file]
+
+
 def test_loading_a_log_file_again_replaces_only_its_records(spark, store, tmp_path):
     header = "2023-06-30 10:00:00,000 INFO  [app] (main) "
     loads = [{"a": f"tail\n{header}one\n\tat frame\n", "b": f"{header}other\n"}, {"a": f"{header}rewritten\n\n"}]
