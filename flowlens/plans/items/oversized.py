@@ -1,0 +1,67 @@
+"""A second, strict reading of the few JSON lists that are valid but too much for Spark's parser.
+
+That parser gives up on very long strings, keys and numbers and on deep nesting. This one keeps each item's text as
+it is written, and picks out only the strings and integers at the top of an object.
+"""
+
+import json
+import re
+import sys
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+# Executors get this module's code with the task, so they need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+LOOKS_LIKE_A_LIST = r"(?s)\A[ \t\n\r]*+\[.*\][ \t\n\r]*+\z"
+SPACE = re.compile(r"[ \t\n\r]*")
+ITEMS = pa.list_(
+    pa.struct(
+        {"json": pa.string(), "integer": pa.map_(pa.string(), pa.int64()), "string": pa.map_(pa.string(), pa.string())}
+    )
+)
+
+
+def read_oversized(body: Column) -> Column:
+    """Each item's `json` and its `integer` and `string` fields, or null if the body is no JSON array."""
+
+    def read(bodies: pa.Array) -> pa.Array:
+        return pa.array([text and _items(text) for text in bodies.to_pylist()], ITEMS)
+
+    return F.arrow_udf(read, from_arrow_type(ITEMS))(F.when(body.rlike(LOOKS_LIKE_A_LIST), body))
+
+
+def _items(body: str) -> list[dict] | None:
+    decoder = json.JSONDecoder(parse_int=_integer, parse_float=lambda digits: None, parse_constant=_refuse)
+    items, end = [], body.index("[")
+    try:
+        while not items or body[end : end + 1] == ",":
+            start = SPACE.match(body, end + 1).end()
+            value, end = decoder.raw_decode(body, start)
+            items.append({"json": body[start:end], "integer": _fields(value, int), "string": _fields(value, str)})
+            end = SPACE.match(body, end).end()
+    except (ValueError, RecursionError):
+        return None
+    return items if body[end:].rstrip(" \t\n\r") == "]" else None
+
+
+def _fields(value: object, kind: type) -> list[tuple]:
+    """An object's fields of one type. An escape for half a surrogate pair, which UTF-8 cannot hold, becomes `?`."""
+
+    def storable(cell: object) -> object:
+        return cell.encode(errors="replace") if isinstance(cell, str) else cell
+
+    fields = value.items() if isinstance(value, dict) else ()
+    return [(storable(key), storable(cell)) for key, cell in fields if type(cell) is kind]
+
+
+def _integer(digits: str) -> int | None:
+    return int(digits) if len(digits) <= 20 and -(2**63) <= int(digits) < 2**63 else None
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")

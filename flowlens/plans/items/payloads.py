@@ -5,11 +5,12 @@ import sys
 from collections.abc import Mapping
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.documents import array_at, json_integer, json_string, parse_document
 from flowlens.functions.evaluation import once
+from flowlens.plans.items.oversized import read_oversized
 
 # Executors get `fingerprint` with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -19,21 +20,24 @@ FIELD_READERS = {"integer": json_integer, "string": json_string}
 
 
 def load_lists(payloads: DataFrame, body: str = "body", name: str = "name") -> DataFrame:
-    """Add `items` (the list's elements as variants), `no_of_items` and `error` to each payload.
+    """Add the list's elements, `no_of_items` and `error` to each payload.
 
-    The name is required, and the body must be a JSON array. Where either fails, `error` says so and the other two
-    are null.
+    The elements are variants in `items`, or else lie in `oversized` if the list is too much for Spark's parser. The
+    name is required, and the body must be a JSON array. Where either fails, `error` says so and the rest is null.
     """
     has_name = F.col(name).isNotNull()
     loaded = payloads.withColumn("items", once(F.when(has_name, array_at(parse_document(F.col(body)), "$"))))
-    error = F.when(~has_name, MISSING_NAME).when(F.col("items").isNull(), BAD_PAYLOAD)
-    return loaded.withColumns({"no_of_items": F.array_size("items"), "error": error})
+    retried = loaded.withColumn("oversized", read_oversized(F.when(has_name & F.col("items").isNull(), F.col(body))))
+    size = F.coalesce(F.array_size("items"), F.array_size("oversized"))
+    error = F.when(~has_name, MISSING_NAME).when(size.isNull(), BAD_PAYLOAD)
+    return retried.withColumns({"no_of_items": size, "error": error})
 
 
 def for_storage(loaded: DataFrame, body: str = "body") -> DataFrame:
     """The rows of `load_lists` with each item as JSON text, and with the body only where loading failed."""
     as_text = F.transform("items", lambda item: F.coalesce(F.to_json(item), F.lit("null")))
-    return loaded.withColumns({"items": as_text, body: F.when(F.col("error").isNotNull(), F.col(body))})
+    kept_body = F.when(F.col("error").isNotNull(), F.col(body))
+    return loaded.withColumns({"items": F.coalesce(as_text, "oversized.json"), body: kept_body}).drop("oversized")
 
 
 def item_rows(loaded: DataFrame, key: str, fields: Mapping[str, Mapping[str, str]]) -> DataFrame:
@@ -41,11 +45,14 @@ def item_rows(loaded: DataFrame, key: str, fields: Mapping[str, Mapping[str, str
 
     A field names the item's `key` and its JSON `type`, `integer` or `string`. A value of any other type is null.
     """
-    columns = [
-        FIELD_READERS[field["type"]](F.try_variant_get("item", f"$['{field['key']}']", "variant")).alias(column)
-        for column, field in fields.items()
-    ]
-    return loaded.select(key, F.posexplode("items").alias("pos", "item")).select(key, "pos", *columns)
+
+    def read(field: Mapping[str, str]) -> Column:
+        parsed = FIELD_READERS[field["type"]](F.try_variant_get("item.items", f"$['{field['key']}']", "variant"))
+        return F.coalesce(parsed, F.col("item.oversized")[field["type"]][field["key"]])
+
+    both = F.arrays_zip(*(F.coalesce(name, F.array()).alias(name) for name in ("items", "oversized")))
+    items = loaded.select(key, F.posexplode(both).alias("pos", "item"))
+    return items.select(key, "pos", *(read(field).alias(column) for column, field in fields.items()))
 
 
 def fingerprint(name: str, body: str | None) -> dict[str, object]:

@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
@@ -26,6 +27,22 @@ def test_only_whole_json_arrays_are_loaded(spark):
     assert loaded == sorted((body, size, "bad_payload" if size is None else None) for body, size in SIZES.items())
 
 
+def test_lists_beyond_the_limits_of_sparks_parser_are_loaded(spark):
+    title = "x" * 21_000_000
+    extremes = [json.dumps({"id": 1, "title": title}), "[" * 1500 + "]" * 1500, "9" * 5000]
+    extremes.append(json.dumps({"k" * 60_000: 1}))
+    bodies = [f' [ {item} ,{{"id": 2, "pages": true}}]\n' for item in extremes]
+    bodies += [f"[{extremes[2]}{ending}" for ending in (",]", ", NaN]", "] [1]", " 1]")]
+    loaded = payloads.load_lists(spark.createDataFrame(pa.table({"name": list("abcdefgh"), "body": bodies})))
+    assert tuples(loaded, "name", "no_of_items") == [(name, 2 if name < "e" else None) for name in "abcdefgh"]
+    items = payloads.item_rows(loaded, "name", jobs.DOCUMENT_FIELDS).where("item_id IS NOT NULL")
+    assert tuples(items.selectExpr("item_id", "pos", "length(title)", "pages")) == [
+        (1, 0, len(title), None),
+        *[(2, 1, None, None)] * 4,
+    ]
+    assert payloads.for_storage(loaded).where("name = 'c'").first()["items"][0] == extremes[2]
+
+
 def test_a_mistyped_field_leaves_its_neighbours_intact(spark):
     body = json.dumps(
         [{"id": "7", "title": " aé ", "pages": 2}, {"id": 7.0, "title": 7, "url": "u"}, '{"id": 7}', None]
