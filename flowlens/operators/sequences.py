@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.times import MICROS_PER_SECOND, micros_between
-from flowlens.operators.timelines import Timeline, following, previous, row_number, running_max, running_sum, total
+from flowlens.operators.timelines import (
+    Measure,
+    Timeline,
+    following,
+    previous,
+    row_number,
+    running_max,
+    running_sum,
+    total,
+)
 
 
 def collapse_runs(rows: DataFrame, keys: Sequence[str], order: str, value: str, time: str) -> DataFrame:
@@ -43,12 +52,26 @@ def greatest_as_of(rows: DataFrame, facts: DataFrame, keys: Sequence[str], time:
     Both inputs have the columns `keys` and `time`. They are merged into one timeline instead of being joined,
     so the work is their sum and not their product. A row with a null time finds nothing.
     """
-    known = facts.select(*keys, time, fact).dropna(subset=[*keys, time])
+    return _as_of(rows, facts, keys, time, {fact: running_max(F.col(fact))})
+
+
+def totals_as_of(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, amounts: Sequence[str]
+) -> DataFrame:
+    """Like `greatest_as_of`, with the sum of each of `amounts`."""
+    return _as_of(rows, facts, keys, time, {amount: running_sum(F.col(amount)) for amount in amounts})
+
+
+def _as_of(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, measures: dict[str, Measure]
+) -> DataFrame:
+    known = facts.select(*keys, time, *measures).dropna(subset=[*keys, time])
     merged = rows.withColumns({"_asks": F.lit(True), "_tie": F.xxhash64(*rows.columns)}).unionByName(
-        known.withColumns({"_asks": F.lit(False), "_tie": F.xxhash64(fact)}), allowMissingColumns=True
+        known.withColumns({"_asks": F.lit(False), "_tie": F.xxhash64(*measures)}), allowMissingColumns=True
     )
-    answered = Timeline(merged, keys, [time, "_asks", "_tie"]).annotate(merged, _answer=running_max(F.col(fact)))
-    return answered.where("_asks").select(*rows.columns, F.col("_answer").alias(fact))
+    answers = {f"_{name}": measure for name, measure in measures.items()}
+    answered = Timeline(merged, keys, [time, "_asks", "_tie"]).annotate(merged, **answers)
+    return answered.where("_asks").select(*rows.columns, *(F.col(f"_{name}").alias(name) for name in measures))
 
 
 def exact_median(counts: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:

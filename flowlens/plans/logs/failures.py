@@ -1,12 +1,13 @@
 """Logged failures, explained from the logs themselves and from the history and the inventory."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.text import after_first, extract
 from flowlens.operators.joins import flag_matches, skew_join
 from flowlens.operators.sequences import greatest_as_of, mark_bursts
 from flowlens.plans.inventory.listings import SERVER, container_id, parse_listings, readable
+from flowlens.plans.logs.patterns import PLAIN_TEXT_IN, LogPatterns
 from flowlens.plans.logs.records import headers, scan_records
 from flowlens.plans.tasks.access import is_permitted, with_offer
 from flowlens.plans.tasks.report import by_task_id
@@ -15,24 +16,23 @@ from flowlens.storage.scratch import materialize
 
 PROBLEM_LEVELS = ["WARN", "ERROR", "FATAL"]
 CAUSED_BY = "Caused by: "
-LOCK_EXCEPTION = "OptimisticLockException"
 
 # The look-behind tries a class name only at the start of a word, which keeps very long lines linear.
 THROWABLE = r"(?<![A-Za-z0-9_.$])[A-Za-z0-9_.$]*(?:Exception|Error)"
-SESSION = r"\[Session#([0-9]+)\]"
-FAILED_COMMIT = r"\ACould not commit task ([0-9]{1,18}):"
-DENIAL = r"User '([^']*)' may not ([A-Za-z]+) task ([0-9]{1,18})\z"
-MISSING_CONTAINER = r"\AContainer '([^']*)' is not running here\z"
 
 
-def root_causes(lines: DataFrame) -> DataFrame:
-    """Warnings and errors by category and root cause: the last `Caused by`, or else the class in the message."""
+def named_cause() -> Column:
+    """The class that a line of a record blames: in a warning's or an error's message, or after `Caused by`."""
     text, is_header = F.col("text"), F.col("is_header")
-    cause = (
+    return (
         F.when(F.col("level").isin(PROBLEM_LEVELS), extract(text, THROWABLE, 0))
         .when(~is_header & text.startswith(CAUSED_BY), F.substring_index(after_first(text, CAUSED_BY), ":", 1))
     )
-    records = scan_records(lines, first={}, last={"root_cause": cause})
+
+
+def root_causes(lines: DataFrame) -> DataFrame:
+    """Warnings and errors by category and root cause: the last `Caused by`, or else the class in the message."""
+    records = scan_records(lines, first={}, last={"root_cause": named_cause()})
     return (
         records.where(F.col("level").isin(PROBLEM_LEVELS) & F.col("root_cause").isNotNull())
         .groupBy("root_cause", "category")
@@ -45,10 +45,10 @@ def root_causes(lines: DataFrame) -> DataFrame:
     )
 
 
-def lock_bursts(lines: DataFrame, max_gap_seconds: float) -> DataFrame:
+def lock_bursts(lines: DataFrame, max_gap_seconds: float, patterns: LogPatterns = LogPatterns()) -> DataFrame:
     """Bursts of optimistic-lock failures on one session row, over all servers."""
-    line = F.col("line")
-    records = scan_records(lines, first={"session_id": F.when(line.contains(LOCK_EXCEPTION), extract(line, SESSION))})
+    session_id = F.when(F.col("line").contains(patterns.lock_conflict), extract(F.col("line"), patterns.locked_session))
+    records = scan_records(lines, first={"session_id": session_id})
     failures = materialize(records.dropna(subset=["session_id", "ts"]).groupBy("session_id", "ts", "server_id").count())
     return (
         mark_bursts(failures, ["session_id"], ["ts", "server_id"], max_gap_seconds)
@@ -61,11 +61,13 @@ def lock_bursts(lines: DataFrame, max_gap_seconds: float) -> DataFrame:
     )
 
 
-def failed_commits(lines: DataFrame, task: DataFrame, task_event: DataFrame) -> DataFrame:
+def failed_commits(
+    lines: DataFrame, task: DataFrame, task_event: DataFrame, patterns: LogPatterns = LogPatterns()
+) -> DataFrame:
     """The tasks named in failed commits. One that is marked Completed all the same is `suspect`."""
-    task_id = extract(F.col("message"), FAILED_COMMIT).cast("long")
+    task_id = F.regexp_extract("message", patterns.failed_commit, 1).try_cast("long")
     failures = (
-        headers(lines, containing="Could not commit task ")
+        _matching(lines, patterns.failed_commit)
         .where(task_id.isNotNull())
         .groupBy(task_id.alias("task_id"))
         .agg(
@@ -84,12 +86,17 @@ def failed_commits(lines: DataFrame, task: DataFrame, task_event: DataFrame) ->
     )
 
 
-def denials(lines: DataFrame, task: DataFrame, potential_owner: DataFrame, membership: DataFrame) -> DataFrame:
+def denials(
+    lines: DataFrame,
+    task: DataFrame,
+    potential_owner: DataFrame,
+    membership: DataFrame,
+    patterns: LogPatterns = LogPatterns(),
+) -> DataFrame:
     """Logged permission denials per user, operation and task, with whether the user would be permitted now."""
-    user_id, operation, task_id = (F.regexp_extract("message", DENIAL, group) for group in (1, 2, 3))
+    user_id, operation, task_id = (F.regexp_extract("message", patterns.denial, group) for group in (1, 2, 3))
     denied = materialize(
-        headers(lines, containing="' may not ")
-        .where(F.col("message").rlike(DENIAL))
+        _matching(lines, patterns.denial)
         .groupBy(user_id.alias("user_id"), operation.alias("operation"), task_id.try_cast("long").alias("task_id"))
         .agg(F.count("*").alias("denials"), F.max("ts").alias("last_ts"))
     )
@@ -103,18 +110,17 @@ def denials(lines: DataFrame, task: DataFrame, potential_owner: DataFrame, membe
     return checked.select(*denied.columns, verdict.alias("verdict"))
 
 
-def missing_containers(lines: DataFrame, http_response: DataFrame) -> DataFrame:
+def missing_containers(lines: DataFrame, http_response: DataFrame, patterns: LogPatterns = LogPatterns()) -> DataFrame:
     """Each container-not-running error, with whether the server's last listing before it named the container."""
-    errors = headers(lines, containing="' is not running here").select(
-        "file", "line_no", "ts", "server_id", extract(F.col("message"), MISSING_CONTAINER).alias("container_id")
-    )
+    missing = F.regexp_extract("message", patterns.missing_container, 1).alias("container_id")
+    errors = _matching(lines, patterns.missing_container).select("file", "line_no", "ts", "server_id", missing)
     containers = F.array_distinct(F.transform("entries", container_id))
     polls = materialize(
         readable(parse_listings(http_response, SERVER)).select(
             "server_id", F.col("fetched_at").alias("ts"), "response_id", containers.alias("containers")
         )
     )
-    dated = greatest_as_of(errors.dropna(subset="container_id"), polls, ["server_id"], "ts", "response_id")
+    dated = greatest_as_of(errors, polls, ["server_id"], "ts", "response_id")
     listed = polls.select("response_id", F.explode("containers").alias("container_id"))
     verdict = (
         F.when(F.col("response_id").isNull(), "no_listing")
@@ -124,3 +130,7 @@ def missing_containers(lines: DataFrame, http_response: DataFrame) -> DataFrame:
     return flag_matches(dated, listed, ["response_id", "container_id"], "listed").select(
         *dated.columns, verdict.alias("verdict")
     )
+
+
+def _matching(lines: DataFrame, pattern: str) -> DataFrame:
+    return headers(lines, containing=PLAIN_TEXT_IN.get(pattern, "")).where(F.col("message").rlike(pattern))

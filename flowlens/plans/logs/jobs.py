@@ -1,10 +1,12 @@
 """Server logs: records, searches, request timings and failures."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flowlens.plans.logs import failures, outages, records, requests, templates
+from flowlens.plans.logs import failover, failures, outages, records, requests, templates, triage
+from flowlens.plans.logs.patterns import LogPatterns
 from flowlens.sources.files import read_log_files
 from flowlens.sources.history import Source, read_table, read_tables
 from flowlens.storage.scratch import materialize
@@ -16,6 +18,8 @@ CALL_FIELDS = {
     "exception_class": {"pattern": r"(?<![A-Za-z0-9_.$])[A-Za-z0-9_.$]*Exception", "group": 0},
 }
 
+Patterns = Mapping[str, str]
+
 
 def read_server_log(
     spark: SparkSession, source: Source, output: str | None = None, log_folder: str | None = None
@@ -40,49 +44,97 @@ def search_log(
     return records.search(_read_lines(spark, source, log_folder), category, text, fields)
 
 
-def request_latency(spark: SparkSession, source: Source) -> DataFrame:
+def log_triage(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    catalog: Sequence[Mapping[str, str]] = triage.KNOWN_ISSUES,
+    log_folder: str | None = None,
+) -> DataFrame:
+    """Count the known issues in each log file, and set aside the warnings and errors that none of them explains."""
+    store = Store(spark, output)
+    found = triage.assign_issues(records.assemble(_read_lines(spark, source, log_folder)), catalog)
+    unexplained = F.col("issue") == triage.UNEXPLAINED
+    triaged = materialize(found.withColumn("message", F.when(unexplained, F.col("message"))))
+    store.save("unexplained_records", triaged.where(unexplained).drop("issue"))
+    return store.save("log_triage", triage.summarize(triaged))
+
+
+def request_latency(
+    spark: SparkSession, source: Source, log_folder: str | None = None, patterns: Patterns | None = None
+) -> DataFrame:
     """Measure every get-task and skip-task call by pairing its request with its reply."""
-    return requests.latencies(read_table(spark, source, "log_line"))
+    return requests.latencies(_read_lines(spark, source, log_folder), LogPatterns.of(patterns))
 
 
-def endpoint_health(spark: SparkSession, source: Source) -> DataFrame:
+def endpoint_health(
+    spark: SparkSession, source: Source, log_folder: str | None = None, patterns: Patterns | None = None
+) -> DataFrame:
     """Compare the servers by how many task calls they fail or leave unanswered, and how fast they serve the rest."""
-    return requests.health(request_latency(spark, source))
+    return requests.health(request_latency(spark, source, log_folder, patterns))
+
+
+def server_outages(
+    spark: SparkSession, source: Source, log_folder: str | None = None, patterns: Patterns | None = None
+) -> DataFrame:
+    """List each time that a server was stopped or crashed, and how long it took to come back."""
+    return outages.outages(_read_lines(spark, source, log_folder), LogPatterns.of(patterns))
 
 
-def server_outages(spark: SparkSession, source: Source) -> DataFrame:
-    """List each time that a server was down, and how long it took to come back."""
-    return outages.outages(read_table(spark, source, "log_line"))
+def failover_check(
+    spark: SparkSession, source: Source, log_folder: str | None = None, patterns: Patterns | None = None
+) -> DataFrame:
+    """Check for every server start that the rest of its pool served requests meanwhile, without errors."""
+    lines, responses = _read_lines(spark, source, log_folder), read_table(spark, source, "http_response")
+    return failover.check_failovers(lines, responses, LogPatterns.of(patterns))
 
 
-def load_balance_shares(spark: SparkSession, source: Source) -> DataFrame:
+def load_balance_shares(
+    spark: SparkSession, source: Source, log_folder: str | None = None, patterns: Patterns | None = None
+) -> DataFrame:
     """Check, day by day, that the load balancer uses every server of a pool."""
-    return requests.load_shares(*read_tables(spark, source, "log_line", "http_response"))
+    lines, responses = _read_lines(spark, source, log_folder), read_table(spark, source, "http_response")
+    return requests.load_shares(lines, responses, LogPatterns.of(patterns))
 
 
-def exception_root_causes(spark: SparkSession, source: Source) -> DataFrame:
+def exception_root_causes(spark: SparkSession, source: Source, log_folder: str | None = None) -> DataFrame:
     """Count the logged warnings and errors by their root cause."""
-    return failures.root_causes(read_table(spark, source, "log_line"))
+    return failures.root_causes(_read_lines(spark, source, log_folder))
 
 
-def lock_conflicts(spark: SparkSession, source: Source, max_gap_seconds: float = 60) -> DataFrame:
+def lock_conflicts(
+    spark: SparkSession,
+    source: Source,
+    max_gap_seconds: float = 60,
+    log_folder: str | None = None,
+    patterns: Patterns | None = None,
+) -> DataFrame:
     """Find bursts of failed commits on one session row, and how many servers fought over it."""
-    return failures.lock_bursts(read_table(spark, source, "log_line"), max_gap_seconds)
+    return failures.lock_bursts(_read_lines(spark, source, log_folder), max_gap_seconds, LogPatterns.of(patterns))
 
 
-def failed_commit_tasks(spark: SparkSession, source: Source) -> DataFrame:
+def failed_commit_tasks(
+    spark: SparkSession, source: Source, log_folder: str | None = None, patterns: Patterns | None = None
+) -> DataFrame:
     """Check the tasks named in failed commits against the history, to find those completed despite the failure."""
-    return failures.failed_commits(*read_tables(spark, source, "log_line", "task", "task_event"))
+    history = read_tables(spark, source, "task", "task_event")
+    return failures.failed_commits(_read_lines(spark, source, log_folder), *history, LogPatterns.of(patterns))
 
 
-def permission_denials(spark: SparkSession, source: Source) -> DataFrame:
+def permission_denials(
+    spark: SparkSession, source: Source, log_folder: str | None = None, patterns: Patterns | None = None
+) -> DataFrame:
     """Set the logged permission denials against today's task owners and group memberships."""
-    return failures.denials(*read_tables(spark, source, "log_line", "task", "potential_owner", "membership"))
+    access = read_tables(spark, source, "task", "potential_owner", "membership")
+    return failures.denials(_read_lines(spark, source, log_folder), *access, LogPatterns.of(patterns))
 
 
-def missing_container_errors(spark: SparkSession, source: Source) -> DataFrame:
+def missing_container_errors(
+    spark: SparkSession, source: Source, log_folder: str | None = None, patterns: Patterns | None = None
+) -> DataFrame:
     """Explain each container-not-running error by what the server had last reported as deployed."""
-    return failures.missing_containers(*read_tables(spark, source, "log_line", "http_response"))
+    lines, responses = _read_lines(spark, source, log_folder), read_table(spark, source, "http_response")
+    return failures.missing_containers(lines, responses, LogPatterns.of(patterns))
 
 
 def log_templates(
@@ -92,12 +144,12 @@ def log_templates(
     min_variants: int = 4,
     rare_share: float = 0.001,
     new_hours: int = 24,
+    log_folder: str | None = None,
 ) -> DataFrame:
     """Learn and store the recurring message templates, assign each record to one, and flag new and rare ones."""
     store = Store(spark, output)
-    shaped = templates.shaped_records(read_table(spark, source, "log_line"))
-    shapes = materialize(templates.count_shapes(shaped))
-    learned = store.save("log_shapes", templates.learn(shapes, min_variants, rare_share))
+    shaped = materialize(templates.shaped_records(_read_lines(spark, source, log_folder)))
+    learned = store.save("log_shapes", templates.learn(materialize(templates.count_shapes(shaped)), min_variants))
     summary = store.save("log_templates", templates.summarize(learned, rare_share, new_hours))
     return templates.assign(shaped, learned, summary)
 

@@ -4,30 +4,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.times import MICROS_PER_SECOND, micros_between
-from flowlens.operators.sequences import collapse_runs
+from flowlens.operators.timelines import Timeline, previous, running_sum
+from flowlens.plans.logs.patterns import LogPatterns
 from flowlens.plans.logs.records import headers
 
-BOOT_CATEGORY = "app.boot.Main"
-STOPPING, UP = "Server stopping", "Server up"
 
-
-def outages(lines: DataFrame) -> DataFrame:
+def outages(lines: DataFrame, patterns: LogPatterns = LogPatterns()) -> DataFrame:
     """One row per outage: from a server's first stop after being up until it is next up, over all its files.
 
-    `stops` counts the stop messages in between. An outage without an end is still going on.
+    `stops` counts the stop messages in between. A server that comes up without one has crashed or was killed. Such
+    an outage is not `clean`, and begins at the server's last record before it, its boot messages aside. An outage
+    without an end is still going on.
     """
-    is_stop = F.col("message").startswith(STOPPING)
-    signals = (
-        headers(lines, containing=BOOT_CATEGORY)
-        .where((F.col("category") == BOOT_CATEGORY) & F.col("ts").isNotNull())
-        .where(is_stop | F.col("message").startswith(UP))
-        .select("server_id", F.struct("ts", "file", "line_no").alias("place"), "ts", is_stop.alias("is_stop"))
+    at_boot, ts = F.col("category") == patterns.boot_category, F.col("ts")
+    is_stop = at_boot & F.col("message").startswith(patterns.server_stopping)
+    is_up = at_boot & F.col("message").startswith(patterns.server_up)
+    signs_of_life = headers(lines).where(ts.isNotNull() & (is_stop | is_up | ~at_boot))
+    records = signs_of_life.select("server_id", ts, "file", "line_no", is_stop.alias("is_stop"), is_up.alias("is_up"))
+
+    up = F.col("is_up").cast("int")
+    timeline = Timeline(records, ["server_id"], ["ts", "file", "line_no"])
+    signals = timeline.annotate(records, before=previous("ts"), ups=running_sum(up)).where("is_stop OR is_up")
+    spells = signals.groupBy("server_id", F.col("ups") - up).agg(
+        F.coalesce(F.min(F.when(F.col("is_stop"), ts)), F.max("before.ts")).alias("stopped_at"),
+        F.max(F.when(F.col("is_up"), ts)).alias("up_at"),
+        F.count_if("is_stop").alias("stops"),
     )
-    down = collapse_runs(signals, ["server_id"], "place", "is_stop", "ts").where("is_stop")
-    return down.select(
+    return spells.dropna(subset="stopped_at").select(
         "server_id",
-        F.col("ts").alias("stopped_at"),
-        F.col("next_time").alias("up_at"),
-        (micros_between("ts", "next_time") / MICROS_PER_SECOND).alias("down_seconds"),
-        F.col("run_length").alias("stops"),
+        "stopped_at",
+        "up_at",
+        (micros_between("stopped_at", "up_at") / MICROS_PER_SECOND).alias("down_seconds"),
+        "stops",
+        (F.col("stops") > 0).alias("clean"),
     )

@@ -8,39 +8,39 @@ from flowlens.operators.joins import fan_out
 from flowlens.operators.sequences import exact_median
 from flowlens.operators.timelines import Timeline, following
 from flowlens.plans.inventory.listings import pool_servers
+from flowlens.plans.logs.patterns import LogPatterns
 from flowlens.plans.logs.records import headers
 from flowlens.storage.scratch import materialize
 
-ENDPOINT_CATEGORY = "app.api.TaskResource"
-# How the endpoint's messages begin: each operation's request and its good reply, and the reply to any failure.
-GET_REQUEST, GET_REPLY = "Getting task ", "Returning task content"
-SKIP_REQUEST, SKIP_REPLY = "Skipping task ", "Task skipped"
-FAILURE_REPLY = "Returning Failure"
+
+def requested_operation(patterns: LogPatterns) -> Column:
+    """What a header of the endpoint asks for: `get`, `skip` or null."""
+    return F.when(_begins(patterns.get_request), "get").when(_begins(patterns.skip_request), "skip")
 
 
 def _begins(prefix: str) -> Column:
     return F.col("message").startswith(prefix)
 
 
-def _endpoint_headers(lines: DataFrame) -> DataFrame:
+def _endpoint_headers(lines: DataFrame, patterns: LogPatterns) -> DataFrame:
     """The endpoint's headers, with the `operation` that each requests or `answers`."""
     return (
-        headers(lines, containing=ENDPOINT_CATEGORY)
-        .where(F.col("category") == ENDPOINT_CATEGORY)
+        headers(lines, containing=patterns.endpoint_category)
+        .where(F.col("category") == patterns.endpoint_category)
         .withColumns(
             {
-                "operation": F.when(_begins(GET_REQUEST), "get").when(_begins(SKIP_REQUEST), "skip"),
-                "answers": F.when(_begins(GET_REPLY), "get").when(_begins(SKIP_REPLY), "skip"),
-                "is_failure": _begins(FAILURE_REPLY),
+                "operation": requested_operation(patterns),
+                "answers": F.when(_begins(patterns.get_reply), "get").when(_begins(patterns.skip_reply), "skip"),
+                "is_failure": _begins(patterns.failure_reply),
             }
         )
     )
 
 
-def latencies(lines: DataFrame) -> DataFrame:
+def latencies(lines: DataFrame, patterns: LogPatterns = LogPatterns()) -> DataFrame:
     """Each request with its outcome and latency. Its reply is the endpoint's next header on the same thread."""
     paired = Timeline(lines, ["file"], ["line_no"]).annotate(
-        _endpoint_headers(lines), also_by=["thread"], reply=following("ts", "answers", "is_failure")
+        _endpoint_headers(lines, patterns), also_by=["thread"], reply=following("ts", "answers", "is_failure")
     )
     answer = F.when(F.col("reply.answers") == F.col("operation"), "ok").when(F.col("reply.is_failure"), "failed")
     return paired.where(F.col("operation").isNotNull()).select(
@@ -71,11 +71,11 @@ def health(calls: DataFrame) -> DataFrame:
     )
 
 
-def load_shares(lines: DataFrame, http_response: DataFrame) -> DataFrame:
+def load_shares(lines: DataFrame, http_response: DataFrame, patterns: LogPatterns = LogPatterns()) -> DataFrame:
     """Each server's share of its pool's requests per day, idle servers included, beside an even share."""
     servers = pool_servers(http_response)
     served = (
-        _endpoint_headers(lines)
+        _endpoint_headers(lines, patterns)
         .dropna(subset=["operation", "ts"])
         .groupBy("server_id", F.to_date("ts").alias("log_day"))
         .agg(F.count("*").alias("requests"))

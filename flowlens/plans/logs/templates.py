@@ -3,28 +3,30 @@
 A message's shape is its words with the obvious values masked: quoted text and words with digits. Masking
 shrinks billions of messages to few shapes. Then a word is found to be a value if, with the rest of the shape
 and the category the same, several different words occur in its place. That is a grouping by a hash of "the
-shape without this word", so shapes are never compared in pairs. Last, free text after a common template
-becomes `<...>`.
+shape without this word", so shapes are never compared in pairs. A record's root cause is part of its
+template, so a new cause below a familiar message stands out.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.operators.joins import skew_join
-from flowlens.plans.logs.records import headers
-from flowlens.storage.scratch import materialize
+from flowlens.plans.logs.failures import named_cause
+from flowlens.plans.logs.records import scan_records
 
-WILDCARD, TAIL = "<*>", "<...>"
+WILDCARD = "<*>"
 QUOTED = r"(?<![\w'])'[^']*(?:'|\z)"
 # A word with a digit. The name in `name=value` and a closing punctuation mark are not part of it.
 WORD_WITH_DIGIT = r"(?<![^\s=])(?=[^\s=]*[0-9])[^\s=]*[^\s=:,;]"
-SHAPE = ["category", "shape"]
+SHAPE = ["category", "shape", "root_cause"]
 
 
 def shaped_records(lines: DataFrame) -> DataFrame:
-    """Every record's header with the `shape` of its message."""
-    masked = F.regexp_replace("message", f"{QUOTED}|{WORD_WITH_DIGIT}", WILDCARD)
-    return headers(lines).withColumn("shape", F.trim(masked))
+    """Every record with the `shape` of its message, and the class in its last `Caused by` as `root_cause`, or ''."""
+    masked, is_header = F.trim(F.regexp_replace("text", f"{QUOTED}|{WORD_WITH_DIGIT}", WILDCARD)), F.col("is_header")
+    cause = F.when(~is_header, named_cause())
+    records = scan_records(lines, first={"shape": F.when(is_header, masked)}, last={"root_cause": cause})
+    return records.fillna({"root_cause": ""})
 
 
 def count_shapes(records: DataFrame) -> DataFrame:
@@ -33,13 +35,11 @@ def count_shapes(records: DataFrame) -> DataFrame:
     )
 
 
-def learn(shapes: DataFrame, min_variants: int, rare_share: float) -> DataFrame:
+def learn(shapes: DataFrame, min_variants: int) -> DataFrame:
     """Add `template` and `template_id` to the rows of `count_shapes`."""
-    if not 0 < rare_share < 1:
-        raise ValueError(f"the share of a rare template must lie between 0 and 1, not {rare_share}")
-    worded = _fold_tails(materialize(_mask_varying_words(shapes, min_variants)), rare_share)
+    worded = _mask_varying_words(shapes, min_variants)
     templated = worded.select(*shapes.columns, F.array_join("words", " ").alias("template"))
-    return templated.withColumn("template_id", F.xxhash64("category", "template"))
+    return templated.withColumn("template_id", F.xxhash64("category", "template", "root_cause"))
 
 
 def _mask_varying_words(shapes: DataFrame, min_variants: int) -> DataFrame:
@@ -68,42 +68,17 @@ def _mask_varying_words(shapes: DataFrame, min_variants: int) -> DataFrame:
     return worded.join(by_shape, "shape_id", "left").select(*shapes.columns, words.alias("words"))
 
 
-def _fold_tails(worded: DataFrame, rare_share: float) -> DataFrame:
-    """Turn a one-off message that is a common one with free text after it into the common one plus `TAIL`.
-
-    There are at most `1 / rare_share` common templates, which bounds the list that a message is checked against.
-    """
-    all_records = worded.agg(F.sum("records")).first()[0] or 0
-    uses = worded.groupBy("category", "words").agg(F.sum("records").alias("uses"))
-    first_word = F.col("words")[0]
-    stems = (
-        uses.where(F.col("uses") >= max(2, rare_share * all_records))
-        .groupBy("category", first_word.alias("first_word"))
-        .agg(F.collect_list(F.struct(F.size("words").alias("length"), "words")).alias("stems"))
-    )
-
-    def begins_message(stem: Column) -> Column:
-        head = F.slice("words", 1, stem["length"])
-        fits = F.zip_with(stem["words"], head, lambda fixed, word: (fixed == WILDCARD) | (fixed == word))
-        return (stem["length"] < F.size("words")) & F.array_min(fits)
-
-    longest = F.array_max(F.filter("stems", begins_message))["words"]
-    counted = skew_join(worded, uses, ["category", "words"]).withColumn("first_word", first_word)
-    folded = F.when(F.col("uses") == 1, F.array_append(longest, TAIL))
-    return skew_join(counted, stems, ["category", "first_word"], "left").withColumn(
-        "words", F.coalesce(folded, "words")
-    )
-
-
 def summarize(learned: DataFrame, rare_share: float, new_hours: int) -> DataFrame:
     """One row per template, with its number of records and whether it `is_new` or `is_rare`.
 
     A template is new if it first appeared in the last `new_hours` of the logs, and rare if it has less than
     `rare_share` of all records.
     """
+    if not 0 < rare_share < 1:
+        raise ValueError(f"the share of a rare template must lie between 0 and 1, not {rare_share}")
     all_records, last_ts = learned.agg(F.sum("records"), F.max("last_ts").cast("string")).first()
     recent = F.timestamp_add("HOUR", F.lit(-new_hours), F.lit(last_ts).cast("timestamp_ntz"))
-    return learned.groupBy("template_id", "category", "template").agg(
+    return learned.groupBy("template_id", "category", "template", "root_cause").agg(
         F.sum("records").alias("template_records"),
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
@@ -117,7 +92,7 @@ def assign(records: DataFrame, learned: DataFrame, templates: DataFrame) -> Data
     facts = templates.select("template_id", "template", "template_records", "is_new", "is_rare")
     by_shape = skew_join(learned.select(*SHAPE, "template_id"), facts, "template_id")
     return skew_join(records, by_shape, SHAPE, "left").select(
-        "file", "line_no", "ts", "level", "category", *facts.columns
+        "file", "line_no", "ts", "level", "category", "root_cause", *facts.columns
     )
 
 
