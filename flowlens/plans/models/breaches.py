@@ -41,7 +41,7 @@ def examples(task: DataFrame, node_instance_log: DataFrame, task_event: DataFram
 
 
 def train(past: DataFrame) -> PipelineModel:
-    learner = LogisticRegression(family="binomial", standardization=False, maxIter=30, tol=1e-4)
+    learner = LogisticRegression(family="binomial", standardization=False)
     return fit(past.withColumn("label", F.col("breached").cast("double")), list(_features()), learner)
 
 

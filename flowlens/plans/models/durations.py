@@ -24,7 +24,7 @@ def examples(task: DataFrame, task_event: DataFrame) -> DataFrame:
 
 
 def train(past: DataFrame) -> PipelineModel:
-    learner = LinearRegression(solver="l-bfgs", standardization=False, maxIter=30, tol=1e-4)
+    learner = LinearRegression(solver="l-bfgs", standardization=False)
     return fit(past.withColumn("label", F.log1p("actual_hours")), list(creation_features()), learner)
 
 

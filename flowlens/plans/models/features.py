@@ -22,6 +22,9 @@ HASHED_FEATURES = 2**14
 HOURS_PER_SHIFT = 6
 # Each effect is pulled towards zero as if this many more examples had shown none.
 SHRINKAGE_EXAMPLES = 4
+# A fit ends once its loss improves by less than this share. The loss is convex, so no count of iterations has to.
+TOLERANCE = 1e-4
+UNLIMITED_ITERATIONS = 2**31 - 1
 
 
 def creation_features() -> dict[str, Column]:
@@ -45,7 +48,8 @@ def fit(examples: DataFrame, features: Sequence[str], learner: LinearRegression
     prior = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
     training = examples.select(*features, "label").unionByName(prior, allowMissingColumns=True)
-    return Pipeline(stages=[hasher, learner.setRegParam(SHRINKAGE_EXAMPLES / training.count())]).fit(training)
+    learner.setParams(regParam=SHRINKAGE_EXAMPLES / training.count(), tol=TOLERANCE, maxIter=UNLIMITED_ITERATIONS)
+    return Pipeline(stages=[hasher, learner]).fit(training)
 
 
 class StoredModel:
@@ -62,7 +66,11 @@ class StoredModel:
         version = self._pointer.latest_version() + 1
         folder = f"v{version}-{uuid.uuid4().hex[:12]}"
         model.save(f"{self._path}/{folder}")
-        self._pointer.write(version, {"folder": folder})
+        self._pointer.write(version, {"folder": folder, "iterations": model.stages[-1].summary.totalIterations})
+
+    def with_iterations(self, quality: DataFrame) -> DataFrame:
+        """Add to the model's quality figures how many `iterations` its fit took."""
+        return quality.withColumn("iterations", F.lit(self._pointer.read().get("iterations")).cast("int"))
 
     def load(self) -> PipelineModel:
         if not self.exists():

@@ -32,7 +32,7 @@ def sla_breach_model(
         model.save(breaches.train(tasks.where((F.col("created_on") < split) & (F.col("sla_due_date") < split))))
     newer = tasks.where((F.col("created_on") >= split) & (F.col("sla_due_date") < instant(due_before)))
     scored = store.save("sla_breach_risks", breaches.score(model.load(), newer))
-    store.save("sla_breach_quality", breaches.quality(scored))
+    store.save("sla_breach_quality", model.with_iterations(breaches.quality(scored)))
     return scored
 
 
@@ -53,7 +53,7 @@ def task_duration_model(
     if retrain:
         model.save(durations.train(tasks.where((F.col("created_on") < split) & (F.col("completed_at") < split))))
     scored = store.save("task_durations", durations.score(model.load(), tasks.where(F.col("created_on") >= split)))
-    store.save("task_duration_quality", durations.quality(scored))
+    store.save("task_duration_quality", model.with_iterations(durations.quality(scored)))
     return scored
 
 

@@ -26,7 +26,8 @@ def score_instances(
     Scores read like standard deviations. `path` reflects the instance's least likely move from one step to
     the next. `length`, `timing` and `activity` are distances from the process's median on a log scale, measured
     with quartiles so that the outliers themselves do not shift the norm. An instance that is still running at
-    `as_of` is judged only for having too much, since it may yet catch up.
+    `as_of` is judged only for having too much, since it may yet catch up. Runs that hang pile up among the running
+    ones, so its age must stand out among them as well.
     """
     writes = variable_log.groupBy(INSTANCE).agg(F.count("*").alias("variable_writes"))
     end = F.when(F.col("active"), instant(as_of)).otherwise(F.col("end_date"))
@@ -39,10 +40,14 @@ def score_instances(
         .join(writes, INSTANCE, "left")
         .fillna({"transitions": 0, "variable_writes": 0, "likelihood": 1.0})
     )
-    norms = measured.groupBy("process_id").agg(*(_quartiles(name).alias(f"{name}_norm") for name in MEASURES.values()))
+    norms = measured.groupBy("process_id").agg(
+        *(_quartiles(name, ~F.col("active")).alias(f"{name}_norm") for name in MEASURES.values()),
+        _quartiles("run_hours", F.col("active")).alias("age_norm"),
+    )
 
     scores = {"path": F.sqrt(2 * F.log(1 / F.col("likelihood")))}
-    scores |= {aspect: _distance(name) for aspect, name in MEASURES.items()}
+    scores |= {aspect: _distance(name, f"{name}_norm") for aspect, name in MEASURES.items()}
+    scores["timing"] = F.least(scores["timing"], F.when(F.col("active"), _distance("run_hours", "age_norm")))
     scored = skew_join(measured, norms, "process_id").select(
         INSTANCE,
         "process_id",
@@ -79,15 +84,13 @@ def _path_measures(process_instance: DataFrame, node_instance_log: DataFrame) ->
     )
 
 
-def _quartiles(measure: str) -> Column:
-    """The quartiles of the logged measure among finished instances, or among all if none has finished."""
+def _quartiles(measure: str, among: Column) -> Column:
+    """The quartiles of the logged measure among some instances, or among all if there are none of those."""
     logged, shares = F.log1p(measure), [0.25, 0.5, 0.75]
-    return F.coalesce(
-        F.percentile_approx(F.when(~F.col("active"), logged), shares), F.percentile_approx(logged, shares)
-    )
+    return F.coalesce(F.percentile_approx(F.when(among, logged), shares), F.percentile_approx(logged, shares))
 
 
-def _distance(measure: str) -> Column:
-    low, median, high = (F.col(f"{measure}_norm")[place] for place in range(3))
+def _distance(measure: str, norm: str) -> Column:
+    low, median, high = (F.col(norm)[place] for place in range(3))
     excess = (F.log1p(measure) - median) / F.greatest((high - low) / NORMAL_QUARTILE_RANGE, F.lit(MIN_SPREAD))
     return F.greatest(F.when(F.col("active"), excess).otherwise(F.abs(excess)), F.lit(0.0))

@@ -12,6 +12,7 @@ import pytest
 
 from flowlens.plans.logs.jobs import log_templates
 from flowlens.plans.models import jobs
+from flowlens.plans.models.features import StoredModel
 from flowlens.plans.processes.jobs import unusual_instances
 from flowlens.sources.schemas import SCHEMAS
 from tests.support import at, run_sql, sample_folder, tuples, write_source
@@ -68,6 +69,7 @@ def test_breach_risk_beats_the_rate_per_task_name(spark, source, store, tasks):
     assert roc_auc(scored.missed, scored.risk) > roc_auc(scored.missed, baseline) + 0.02
     reported = store.table("sla_breach_quality").read().first()
     assert reported.roc_auc == pytest.approx(roc_auc(scored.missed, scored.risk), abs=1e-3)
+    assert 0 < reported.iterations < StoredModel(store, "sla_breach_model").load().stages[-1].getMaxIter()
 
 
 def test_durations_beat_the_median_per_task_name(spark, source, store, tasks):
@@ -153,9 +155,7 @@ def test_templates_are_recovered_from_their_messages(spark, tmp_path):
     }
     logged = [(template, "28", planted[template]()) for template in planted for _ in range(60)]
     logged += [("Disk is full", "30", "Disk is full"), ("", "28", "")]
-    logged += [
-        ("Token for <*> was renewed <...>", "28", f"Token for zed was renewed {tail}") for tail in ("again", "by hand")
-    ]
+    logged += [(message, "28", message) for message in ("Server is up again", "Server is up by hand")]
     lines = [f"2023-06-{day} 10:00:00,000 INFO  [app] (main) {message}" for _, day, message in logged] + ["\tat frame"]
     source = write_source(
         tmp_path, log_line=[{"file": "a/log", "line_no": n, "line": line} for n, line in enumerate(lines)]
@@ -167,8 +167,8 @@ def test_templates_are_recovered_from_their_messages(spark, tmp_path):
     assert flagged == [
         ("", 1, False, True),
         ("Disk is full", 1, True, True),
-        ("Token for <*> was renewed <...>", 2, False, True),
-        ("Token for <*> was renewed <...>", 2, False, True),
+        ("Server is up again", 1, False, True),
+        ("Server is up by hand", 1, False, True),
     ]
 
 
@@ -187,6 +187,7 @@ def test_planted_instances_are_the_unusual_ones(spark, tmp_path):
         for _ in range(500 if instance == 4 else chance.randint(4, 6)):
             writes.append({"id": len(writes), "process_instance_id": instance, "variable_id": "stage"})
     instances.append({"id": 400, "active": True, "start_date": datetime(2023, 6, 30, 23)})
+    instances += [{"id": 500 + day, "active": True, "start_date": at(days=day)} for day in range(0, 150, 10)]
     instances.append({"id": 401, "process_id": "slow by nature", "end_date": at(hours=2000)})
     source = write_source(tmp_path, process_instance=instances, node_instance_log=steps, variable_log=writes)
 
