@@ -99,11 +99,16 @@ class Request:
     def order(self, schema: T.StructType, tiebreak: Sequence[str | Column] | None = None) -> list[Column]:
         """The requested sort key and then `tiebreak`; by default all plain columns, from left to right."""
         if tiebreak is None:
-            tiebreak = [f"`{column.name}`" for column in schema if isinstance(column.dataType, T.AtomicType)]
+            tiebreak = sortable_columns(schema)
         order_by = None if self.order_by is None else f"`{resolve_column(schema.names, self.order_by)}`"
         return sort_order(order_by, self.ascending, tiebreak)
 
 
+def sortable_columns(schema: T.StructType) -> list[str]:
+    """The quoted names of the columns that hold plain values."""
+    return [f"`{column.name}`" for column in schema if isinstance(column.dataType, T.AtomicType)]
+
+
 def filter_rows(rows: DataFrame, spec: Spec | None) -> DataFrame:
     """The rows that meet a request. Unknown columns and operators and unfit values raise `ValueError`."""
     return rows.where(Request.parse(spec).predicate(rows.schema))

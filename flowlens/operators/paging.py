@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlens.storage.scratch import materialize
+from flowlens.session import shuffle_partitions
+from flowlens.storage.scratch import checkpoint
 
 DEFAULT_PAGE_SIZE = 10
+SHARES_MERGED = 64
 # Up to this depth a page is a top-k, which ends in one task. Deeper pages are cut from a distributed numbering.
 MAX_TOP_K = 10_000
 
@@ -18,29 +20,34 @@ def sort_order(order_by: str | None, ascending: bool = True, tiebreak: Sequence[
     return first + [F.asc_nulls_last(key) if isinstance(key, str) else key for key in tiebreak]
 
 
-def sort_rows(
-    rows: DataFrame, order_by: str, ascending: bool = True, tiebreak: Sequence[str | Column] = ()
-) -> DataFrame:
-    return rows.orderBy(sort_order(order_by, ascending, tiebreak))
-
-
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int) -> DataFrame:
     """Each key's first `limit` rows, with their `position` from 0.
 
-    For limits below `spark.sql.optimizer.windowGroupLimitThreshold`, Spark cuts every input partition down
-    before the shuffle, so a hot key sends few rows.
+    For a small limit, Spark cuts every input partition down before the shuffle, so a hot key sends few rows. For a
+    larger one, each key is first cut down in salted shares, and then in ever fewer of them.
     """
+    spark = rows.sparkSession
+    is_small = limit <= int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    shares = 1 if is_small else shuffle_partitions(spark)
+    while shares > 1:
+        salted = rows.withColumn("_share", F.pmod(F.xxhash64(*rows.columns), F.lit(shares)))
+        rows = _first_rows(salted, [*keys, "_share"], order, limit).select(rows.columns)
+        shares //= SHARES_MERGED
+    return _first_rows(rows, keys, order, limit)
+
+
+def _first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int) -> DataFrame:
     ranked = rows.withColumn("position", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(F.col("position") <= limit).withColumn("position", F.col("position") - 1)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str = "row_no") -> DataFrame:
-    """Number all rows from 0 in the given order, without sending them through one task.
+    """Sort all rows and number them from 0, without sending them through one task.
 
     The rows are sorted into ranges and numbered within each. That state is written out, since range bounds come
     from a sample and would differ if computed twice. Each range is then shifted by the sizes of those before it.
     """
-    ranged = materialize(
+    ranged = checkpoint(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})

@@ -1,7 +1,8 @@
 """A stored catalog of SQL queries that clients run by name."""
 
+import json
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,25 @@ from flowlens.operators.filters import Spec, filter_and_sort
 from flowlens.operators.projection import check_types, typed_projection
 from flowlens.storage.files import VersionedDocument
 
+# The fields of a definition as clients write it, and the two that only a workflow server needs.
+CLIENT_FIELDS = {"query-name": "name", "query-expression": "sql", "query-columns": "columns"}
+IGNORED_FIELDS = ("query-source", "query-target")
+
+Definition = str | Mapping
+
+
+def parse_definitions(definitions: Definition | Sequence[Definition]) -> list[dict]:
+    """The `name`, `sql` and any `columns` of one or more definitions, given as JSON or mappings in either form."""
+    parsed = []
+    for definition in [definitions] if isinstance(definitions, Definition) else definitions:
+        document = json.loads(definition) if isinstance(definition, str) else definition
+        fields = document.items() if isinstance(document, Mapping) else ()
+        own = {CLIENT_FIELDS.get(key, key): value for key, value in fields if key not in IGNORED_FIELDS}
+        if not (own.get("name") and own.get("sql") and set(own) <= set(CLIENT_FIELDS.values())):
+            raise ValueError(f"a definition has query-name, query-expression and maybe query-columns: {definition!r}")
+        parsed.append(own)
+    return parsed
+
 
 class QueryCatalog:
     """Saved queries, each a name, a Spark SQL text and its column types.
@@ -44,6 +64,9 @@ class QueryCatalog:
     def names(self) -> list[str]:
         return sorted(self._document.read())
 
+    def knows(self, name: str) -> bool:
+        return name in self._datasets or name in self.names()
+
     def definition(self, name: str) -> dict:
         """The `sql` and `columns` saved under a name."""
         definitions = self._document.read()
@@ -52,7 +75,9 @@ class QueryCatalog:
         return definitions[name]
 
     def dataset(self, name: str) -> DataFrame:
-        """All rows of a saved query, with its declared types."""
+        """All rows of a saved query, with its declared types, or else of the table or view of that name."""
+        if name in self._datasets and name not in self.names():
+            return self._datasets[name]()
         definition = self.definition(name)
         return typed_projection(self._bind(definition["sql"]), definition["columns"])
 

@@ -1,6 +1,8 @@
 """Search and export: answer JSON requests over saved queries and tables, and write results for clients."""
 
+import re
 from collections.abc import Mapping, Sequence
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +12,13 @@ from flowlens.operators.filters import Spec
 from flowlens.operators.paging import DEFAULT_PAGE_SIZE
 from flowlens.operators.projection import resolve_column, typed_projection
 from flowlens.plans.events.tracking import variable_events
-from flowlens.plans.search import requests, saved
-from flowlens.plans.search.shortlist import REPORT_TIEBREAK, shortlisted_report
+from flowlens.plans.search import exports, requests, saved
+from flowlens.plans.search.catalog import Definition, parse_definitions
+from flowlens.plans.search.shortlist import REPORT_TIEBREAK, complete_page, lean_report
 from flowlens.plans.tasks.report import REPORT_INPUTS, by_task_id
 from flowlens.plans.variables.values import add_task_variables, process_columns
 from flowlens.plans.vocabulary import BUSINESS_KEYS
+from flowlens.session import in_parallel
 from flowlens.sources.history import Source, read_table, read_tables
 from flowlens.storage.scratch import materialize
 from flowlens.storage.tables import Store
@@ -31,18 +35,21 @@ def task_search(
 ) -> DataFrame:
     """Search the task report with a JSON request, and write one page of it for the client.
 
-    It reads the report that `task_view` stored in the same output folder, or else computes it from the source.
+    It reads the standard report if `task_view` stored that in the same output folder. Otherwise it computes from
+    the source just what the page needs.
     """
 
-    def report_up_to_page() -> DataFrame:
-        tables = dict(zip(REPORT_INPUTS, read_tables(spark, source, *REPORT_INPUTS)))
-        return shortlisted_report(tables, spec, depth=(page + 1) * page_size)
+    @cache
+    def tables() -> dict[str, DataFrame]:
+        return dict(zip(REPORT_INPUTS, read_tables(spark, source, *REPORT_INPUTS)))
 
     store = Store(spark, output)
-    catalog = saved.open_catalog(store, source, task_report=report_up_to_page)
+    catalog = saved.open_catalog(store, source, task_report=lambda: lean_report(tables(), spec))
     catalog.register(**saved.TASKS, replace=True)
     found = filters.filtered_query(catalog.dataset(saved.TASKS["name"]), spec, page, page_size, REPORT_TIEBREAK)
-    return _answer(store, "task_search", found, mapper)
+    if not saved.is_published(store, "task_report"):
+        found = typed_projection(complete_page(found, tables()), saved.TASKS["columns"])
+    return _answer(store, "task_search", found, page_size, mapper)
 
 
 def process_variable_search(
@@ -59,7 +66,7 @@ def process_variable_search(
     catalog = saved.open_catalog(store, source)
     catalog.register(**saved.PROCESS_VARIABLES, replace=True)
     found = filters.filtered_query(catalog.dataset(saved.PROCESS_VARIABLES["name"]), spec, page, page_size, ["id"])
-    return _answer(store, "process_variable_search", found, mapper)
+    return _answer(store, "process_variable_search", found, page_size, mapper)
 
 
 def user_event_search(
@@ -83,36 +90,37 @@ def user_event_search(
     spec = filters.request(filters.condition("userId", "IN", user), order_by="logTime", ascending=False)
     events = catalog.dataset(saved.REQUEST_EVENTS["name"])
     found = filters.filtered_query(events, spec, page, page_size, [F.desc("id"), "value"])
-    return _answer(store, "user_event_search", found, mapper)
+    return _answer(store, "user_event_search", found, page_size, mapper)
 
 
 def named_query(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    definitions: Sequence[Mapping] = (),
+    definitions: Sequence[Definition] = (),
     name: str = "closings",
     spec: Spec | None = None,
     page: int | None = None,
     page_size: int = DEFAULT_PAGE_SIZE,
-    mapper: str = mappers.POSITIONAL,
+    mapper: str | None = None,
 ) -> DataFrame:
     """Save query definitions in the catalog, and run one query by its name with a JSON request.
 
-    A definition has `name`, `sql` and optionally `columns`, and replaces any earlier one of its name. Given a
-    `page`, the job writes that page for the client; otherwise it returns all rows. By default it lists how much
-    work each recently active user has completed in each container.
+    A definition has `query-name`, `query-expression` and optionally `query-columns`, or for short `name`, `sql` and
+    `columns`. It replaces any earlier one of its name. Given a `page`, the job writes that page for the client.
+    Otherwise it returns all rows, and writes them if it is given a `mapper`. By default it lists how much work each
+    recently active user has completed in each container.
     """
-    store = Store(spark, output)
-    catalog = saved.open_catalog(store, source)
-    if not definitions and name not in catalog.names():
-        definitions = [revision for revision in saved.CLOSINGS_REVISIONS if revision["name"] == name]
-    for definition in definitions:
-        catalog.register(**definition, replace=True)
+    shape, store = mappers.MAPPERS.get(mapper or mappers.POSITIONAL), Store(spark, output)
+    dataset = _saved_dataset(store, source, definitions, name)
     spec = requests.FOR_SAVED_QUERIES.get(name) if spec is None else spec
-    if page is None:
-        return catalog.run(name, spec)
-    return _answer(store, "named_query", filters.filtered_query(catalog.dataset(name), spec, page, page_size), mapper)
+    if page is not None:
+        found = filters.filtered_query(dataset, spec, page, page_size)
+        return _answer(store, "named_query", found, page_size, mapper or mappers.POSITIONAL)
+    rows = filters.filter_and_sort(dataset, spec)
+    if mapper:
+        store.export("named_query", mappers.as_lines(shape(rows)))
+    return rows
 
 
 def filtered_query(
@@ -133,7 +141,7 @@ def sort_rows(
     """Sort a whole input table on one column, nulls last, and give each row its `row_no`."""
     rows = read_table(spark, source, table)
     order = paging.sort_order(resolve_column(rows.columns, order_by), ascending, rows.columns)
-    return paging.sort_rows(paging.number_rows(rows, order), "row_no")
+    return paging.number_rows(rows, order)
 
 
 def paginate(
@@ -177,8 +185,8 @@ def filter_range_null(
     spark: SparkSession, source: Source, specs: Mapping[str, Spec] = requests.DUE_DATE_RANGES
 ) -> DataFrame:
     """Match tasks against ranges, null tests and exclusion lists on their due date and owner."""
-    tasks = _dated_tasks(spark, source).select("task_id", "due_date", "actual_owner")
-    return filters.match_requests(tasks, specs, "spec")
+    tasks = saved.task_dates(*read_tables(spark, source, "task", "audit_task"))
+    return filters.match_requests(tasks.select("task_id", "due_date", "actual_owner"), specs, "spec")
 
 
 def filter_nested(
@@ -190,31 +198,78 @@ def filter_nested(
     return filters.match_requests(tasks, specs, "spec")
 
 
-def export_positional(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Export all tasks with their dates as one JSON array per line, and return what a client reads from them."""
-    tasks = _dated_tasks(spark, source)
-    lines = Store(spark, output).export("task_arrays", mappers.positional_lines(tasks))
-    return mappers.parse_positional(lines, tasks.schema)
+def export_positional(
+    spark: SparkSession, source: Source, output: str | None = None, name: str = "task_dates", spec: Spec | None = None
+) -> DataFrame:
+    """Export a table, view or saved query as one JSON array per line, and return what a client reads from them."""
+    store = Store(spark, output)
+    rows = saved.open_catalog(store, source).run(name, spec)
+    lines = store.export(_export_name(name, mappers.POSITIONAL), mappers.positional_lines(rows))
+    return mappers.parse_positional(lines, rows.schema)
 
 
-def export_records(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Export all tasks with their dates as one JSON record per line, and return what a client reads from them."""
-    records = mappers.to_records(_dated_tasks(spark, source))
-    return mappers.parse_records(
-        Store(spark, output).export("task_records", mappers.record_lines(records)), records.schema
-    )
+def export_records(
+    spark: SparkSession, source: Source, output: str | None = None, name: str = "task_dates", spec: Spec | None = None
+) -> DataFrame:
+    """Export a table, view or saved query as one JSON record per line, and return what a client reads from them."""
+    store = Store(spark, output)
+    records = mappers.to_records(saved.open_catalog(store, source).run(name, spec))
+    lines = store.export(_export_name(name, mappers.RECORDS), mappers.record_lines(records))
+    return mappers.parse_records(lines, records.schema)
+
+
+def saved_query_export(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    definitions: Sequence[Definition] = (),
+    name: str = "process_variables",
+    spec: Spec | None = None,
+    mapper_names: Sequence[str] = (mappers.POSITIONAL, mappers.RECORDS),
+) -> DataFrame:
+    """Save query definitions, and export the whole filtered and sorted result of one query through each mapper.
 
+    Each export is the folder of text files `exports/<name>/<mapper>`. Rows that tie in the requested order go by
+    their `id`, if they have one, and then by their other columns. The result has every written line with its
+    position and the values that it holds.
+    """
+    chosen = {mapper: mappers.MAPPERS.get(mapper) for mapper in mapper_names}
+    if not chosen:
+        raise ValueError("at least one mapper is needed")
+    store = Store(spark, output)
+    spec = requests.FOR_SAVED_QUERIES.get(name) if spec is None else spec
+    rows = materialize(filters.filter_rows(_saved_dataset(store, source, definitions, name), spec))
+    tiebreak = sorted(filters.sortable_columns(rows.schema), key=lambda column: column.lower() != "`id`")
+    ordered = rows.orderBy(filters.Request.parse(spec).order(rows.schema, tiebreak) or F.lit(0))
 
-def _dated_tasks(spark: SparkSession, source: Source) -> DataFrame:
-    """One row per task and audit row."""
-    task, audit_task = read_tables(spark, source, "task", "audit_task")
-    tasks = by_task_id(task).withColumnRenamed("actual_owner_id", "actual_owner").join(audit_task, "task_id")
-    return tasks.select("task_id", "description", "due_date", "last_modification_date", "status", "actual_owner")
+    def export(mapper: str) -> DataFrame:
+        lines = exports.export_in_order(store, _export_name(name, mapper), ordered, mapper)
+        return exports.with_values(lines, rows, mapper).select(F.lit(mapper).alias("mapper"), "*")
+
+    return reduce(DataFrame.unionByName, in_parallel(spark, export, chosen))
+
+
+def _export_name(dataset: str, mapper: str) -> str:
+    """A folder that lies within the output folder whatever the names hold."""
+    parts = (re.sub(r"[^\w-]", lambda odd: f"~{ord(odd[0]):x}~", part) for part in ("exports", dataset, mapper))
+    return "/".join(parts)
+
+
+def _saved_dataset(store: Store, source: Source, definitions: Sequence[Definition], name: str) -> DataFrame:
+    """Save the definitions, and return the dataset `name`. If there will be none, nothing is saved."""
+    catalog, new = saved.open_catalog(store, source), parse_definitions(definitions)
+    if not catalog.knows(name) and all(definition["name"] != name for definition in new):
+        built_in = [definition for definition in parse_definitions(saved.BUILT_IN) if definition["name"] == name]
+        new = [*new, *built_in] if built_in else []
+    for definition in new:
+        catalog.register(**definition, replace=True)
+    return catalog.dataset(name)
 
 
-def _answer(store: Store, name: str, page: DataFrame, mapper: str) -> DataFrame:
-    """Write a page, in order and as one file, in the mapper's format. The search runs only once."""
-    shape = mappers.MAPPERS.get(mapper)
-    ordered = materialize(page).coalesce(1).sortWithinPartitions("position")
+def _answer(store: Store, name: str, page: DataFrame, page_size: int, mapper: str) -> DataFrame:
+    """Write a page in order, in the mapper's format, and as one file unless it is huge. The search runs only once."""
+    shape, stored = mappers.MAPPERS.get(mapper), materialize(page)
+    is_huge = page_size > paging.MAX_TOP_K
+    ordered = stored.orderBy("position") if is_huge else stored.coalesce(1).sortWithinPartitions("position")
     store.export(name, mappers.as_lines(shape(ordered.drop("position"))))
     return ordered

@@ -16,7 +16,10 @@ NEWEST_INSTANCES = request(
     condition("processinstanceid", "GREATER_THAN", 9), order_by="processinstanceid", ascending=False
 )
 
-FOR_SAVED_QUERIES = {"closings": request(condition("LASTTIME", "GREATER_OR_EQUAL", LAST_MONTH_START))}
+FOR_SAVED_QUERIES = {
+    "closings": request(condition("LASTTIME", "GREATER_OR_EQUAL", LAST_MONTH_START)),
+    "process_variables": NEWEST_INSTANCES,
+}
 
 URGENT_WORK = request(
     condition("status", "IN", *ACTIVE_STATUSES), condition("priority", "GREATER_OR_EQUAL", 5), order_by="createdOn"

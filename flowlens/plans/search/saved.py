@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 
 from flowlens.plans.events.tracking import variable_events
 from flowlens.plans.search.catalog import QueryCatalog
-from flowlens.plans.tasks.report import REPORT_INPUTS, task_report
+from flowlens.plans.tasks.report import REPORT_INPUTS, by_task_id, report_options, task_report
 from flowlens.plans.variables.values import latest_process_values, latest_process_writes, latest_task_values
 from flowlens.sources.history import Source, read_table
 from flowlens.sources.schemas import SCHEMAS
 from flowlens.storage.tables import Store
 
-PUBLISHED_VIEWS = ("task_report", "latest_process_variables")
+# The views that jobs publish, and the options with which they equal the standard view.
+PUBLISHED_VIEWS = {"task_report": report_options(), "latest_process_variables": {}}
 
 # Each of these three belongs to the job of the same name, which keeps it up to date.
 TASKS = {
@@ -49,8 +50,18 @@ REQUEST_EVENTS = {
     "columns": {"taskId": "NUMBER", "id": "NUMBER", "logTime": "DATE", "type": "LABEL", "userId": "LABEL"},
 }
 
-# The definitions of `closings`, oldest first. The raw events give way to a count per container and user.
-CLOSINGS_REVISIONS = (
+# Definitions that are saved when their name is first asked for, oldest first. In `closings`, the raw events give way
+# to a count per container and user.
+BUILT_IN = (
+    {
+        "query-name": "process_variables",
+        "query-expression": """
+            SELECT process_instance_id AS processInstanceId, process_id AS processId, id,
+                   variable_id AS variableId, value
+            FROM latest_variable_rows
+        """,
+        "query-columns": {**PROCESS_VARIABLES["columns"], "value": "LABEL"},
+    },
     {"name": "closings", "sql": "SELECT * FROM task_event"},
     {
         "name": "closings",
@@ -68,8 +79,8 @@ CLOSINGS_REVISIONS = (
 def open_catalog(store: Store, source: Source, **overrides: Callable[[], DataFrame]) -> QueryCatalog:
     """The store's catalog over the source's tables and the standard views.
 
-    A view that a job has published in the store is read from there. Any other is computed from the source, or by
-    the function that `overrides` gives for it.
+    A view that a job has published in the store with its standard options is read from there. Any other is computed
+    from the source, or by the function that `overrides` gives for it.
     """
     table = partial(read_table, store.spark, source)
     views = {
@@ -78,8 +89,19 @@ def open_catalog(store: Store, source: Source, **overrides: Callable[[], DataFra
         "latest_variable_rows": lambda: latest_process_writes(table("variable_log")),
         "latest_process_variables": lambda: latest_process_values(table("variable_log")),
         "variable_events": lambda: variable_events(table("task_event"), table("task_variable")),
+        "task_dates": lambda: task_dates(table("task"), table("audit_task")),
         **overrides,
     }
-    published = {name: store.table(name).read for name in PUBLISHED_VIEWS if store.table(name).exists()}
+    published = {name: store.table(name).read for name in PUBLISHED_VIEWS if is_published(store, name)}
     tables = {name: partial(table, name) for name in SCHEMAS}
     return QueryCatalog(store.spark, store.path("saved_queries"), {**tables, **views, **published})
+
+
+def is_published(store: Store, view: str) -> bool:
+    return store.has_published(view, PUBLISHED_VIEWS[view])
+
+
+def task_dates(task: DataFrame, audit_task: DataFrame) -> DataFrame:
+    """One row per task and audit row."""
+    tasks = by_task_id(task).withColumnRenamed("actual_owner_id", "actual_owner").join(audit_task, "task_id")
+    return tasks.select("task_id", "description", "due_date", "last_modification_date", "status", "actual_owner")

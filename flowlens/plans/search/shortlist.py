@@ -1,68 +1,55 @@
-"""Computing no more of the task report than one search needs."""
+"""Computing no more of the task report than one search needs.
 
-from collections.abc import Mapping
+The page is found in a lean report that has only the variables and owners that the request uses. The other columns
+are then built for the page's tasks alone.
+"""
+
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flowlens.operators.filters import Request, Spec
-from flowlens.operators.paging import MAX_TOP_K
-from flowlens.operators.projection import typed_projection
-from flowlens.plans.search.saved import TASKS
-from flowlens.plans.tasks.report import report_columns, task_report
+from flowlens.operators.joins import skew_join
+from flowlens.plans.tasks.report import dated_tasks, joined_owners, report_columns
+from flowlens.plans.variables.values import process_columns, task_columns
 from flowlens.plans.vocabulary import REPORT_PROCESS_VARIABLES, REPORT_TASK_VARIABLES
-from flowlens.session import estimated_bytes
+from flowlens.storage.scratch import materialize
 
-# Below this size, planning a second pass costs more than building the whole report.
-SMALL_HISTORY_BYTES = 128 * 2**20
 # Report rows that tie on all of these are equal.
 REPORT_TIEBREAK = ["task_id", "sla_due_date", "due_date", "last_modification_date"]
 
 
-def shortlisted_report(tables: Mapping[str, DataFrame], spec: Spec, depth: int) -> DataFrame:
-    """A part of the report that answers a request correctly down to its first `depth` rows.
-
-    The tasks behind those rows are found in a report with only the columns that the request uses. The other
-    variables and the owner lists are then built for those tasks alone, with their ids pushed into the scans.
-    """
-    if not 0 < depth <= MAX_TOP_K or sum(map(estimated_bytes, tables.values())) < SMALL_HISTORY_BYTES:
-        return task_report(**tables)
-    task_ids = _leading_tasks(tables, Request.parse(spec), depth)
-    task = tables["task"].where(F.col("id").isin(task_ids))
+def lean_report(tables: Mapping[str, DataFrame], spec: Spec) -> DataFrame:
+    """The report's rows with their `process_instance_id`, but without the costly columns that a request ignores."""
+    used = Request.parse(spec).columns(report_columns())
+    rows = dated_tasks(
+        **{**tables, "potential_owner": tables["potential_owner"] if "potential_owners" in used else None},
+        task_variables=_for_columns(REPORT_TASK_VARIABLES, used),
+        process_variables=_for_columns(REPORT_PROCESS_VARIABLES, used),
+    )
+    return rows.select("process_instance_id", *(column for column in report_columns() if column in rows.columns))
 
-    def of_tasks(table: str) -> DataFrame:
-        return tables[table].where(F.col("task_id").isin(task_ids))
 
-    def linked_by(table: str, key: str) -> DataFrame:
-        # The limit drops no task. It tells Spark how few there are, so that it does not shuffle the table.
-        return tables[table].join(task.select(key).limit(len(task_ids)), key, "left_semi")
+def complete_page(page: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """A page of the lean report with all of the report's columns.
 
-    return task_report(
-        task,
-        of_tasks("audit_task"),
-        linked_by("node_instance_log", "work_item_id"),
-        of_tasks("task_variable"),
-        linked_by("variable_log", "process_instance_id"),
-        of_tasks("potential_owner"),
-    )
+    The page is stored first. Spark then knows its size, and picks a small page's tasks out without a shuffle.
+    """
+    rows = stored = materialize(page)
+    missing = set(report_columns()) - set(page.columns)
 
+    def of_page(table: str, key: str) -> DataFrame:
+        return skew_join(tables[table], stored.select(key), key, "left_semi")
 
-def _leading_tasks(tables: Mapping[str, DataFrame], request: Request, depth: int) -> list[int]:
-    used = request.columns(report_columns())
+    if variables := _for_columns(REPORT_TASK_VARIABLES, missing):
+        rows = rows.join(task_columns(of_page("task_variable", "task_id"), variables), "task_id", "left")
+    if "potential_owners" in missing:
+        rows = rows.join(joined_owners(of_page("potential_owner", "task_id")), "task_id", "left")
+    if variables := _for_columns(REPORT_PROCESS_VARIABLES, missing):
+        inherited = process_columns(of_page("variable_log", "process_instance_id"), variables)
+        rows = rows.join(inherited, "process_instance_id", "left")
+    return rows.select("position", *report_columns())
 
-    def needed(variables: Mapping[str, str]) -> dict[str, str]:
-        return {name: column for name, column in variables.items() if column in used}
 
-    owners = tables["potential_owner"].where(F.lit("potential_owners" in used))
-    lean = task_report(
-        **{**tables, "potential_owner": owners},
-        task_variables=needed(REPORT_TASK_VARIABLES),
-        process_variables=needed(REPORT_PROCESS_VARIABLES),
-    )
-    rows = typed_projection(lean, TASKS["columns"])
-    leading = (
-        rows.where(request.predicate(rows.schema))
-        .orderBy(request.order(rows.schema, REPORT_TIEBREAK))
-        .limit(depth)
-    )
-    return sorted({row.task_id for row in leading.select("task_id").collect()})
+def _for_columns(variables: Mapping[str, str], columns: Collection[str]) -> dict[str, str]:
+    return {name: column for name, column in variables.items() if column in columns}

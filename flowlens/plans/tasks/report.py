@@ -81,14 +81,46 @@ def task_report(
     A task that lacks either gives no row. With `one_row_per_task`, each task appears once, with its greatest
     dates. However many variables are wanted, each history is read and shuffled once.
     """
-    tasks = add_task_variables(by_task_id(task), task_variable, task_variables)
-    tasks = tasks.join(joined_owners(potential_owner), "task_id", "left")
-    tasks = add_process_variables(tasks, variable_log, process_variables)
     audits = audit_dates(audit_task) if one_row_per_task else audit_task
     nodes = sla_dates(node_instance_log) if one_row_per_task else node_instance_log
-    dated = skew_join(tasks.join(audits, "task_id"), nodes.select("work_item_id", "sla_due_date"), "work_item_id")
-    named = dated.withColumnRenamed("actual_owner_id", "actual_owner")
-    return named.select(report_columns(task_variables, process_variables))
+    variables = task_variables, process_variables
+    rows = dated_tasks(task, audits, nodes, task_variable, variable_log, potential_owner, *variables)
+    return rows.select(report_columns(*variables))
+
+
+def report_options(
+    task_variables: Mapping[str, str] = REPORT_TASK_VARIABLES,
+    process_variables: Mapping[str, str] = REPORT_PROCESS_VARIABLES,
+    one_row_per_task: bool = False,
+) -> dict:
+    """The options of `task_report`, in the form in which they are stored with its result."""
+    return {
+        "task_variables": dict(task_variables),
+        "process_variables": dict(process_variables),
+        "one_row_per_task": one_row_per_task,
+    }
+
+
+def dated_tasks(
+    task: DataFrame,
+    audit_task: DataFrame,
+    node_instance_log: DataFrame,
+    task_variable: DataFrame,
+    variable_log: DataFrame,
+    potential_owner: DataFrame | None,
+    task_variables: Mapping[str, str],
+    process_variables: Mapping[str, str],
+) -> DataFrame:
+    """The rows behind the report. All joins on the task's id come first and share one shuffle."""
+    tasks = by_task_id(task).withColumnRenamed("actual_owner_id", "actual_owner")
+    if task_variables:
+        tasks = add_task_variables(tasks, task_variable, task_variables)
+    if potential_owner is not None:
+        tasks = tasks.join(joined_owners(potential_owner), "task_id", "left")
+    tasks = tasks.join(audit_task, "task_id")
+    if process_variables:
+        tasks = add_process_variables(tasks, variable_log, process_variables)
+    return skew_join(tasks, node_instance_log.select("work_item_id", "sla_due_date"), "work_item_id")
 
 
 def deadlines(task: DataFrame, audit_task: DataFrame, node_instance_log: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reading folders of raw files: the servers' daily logs and saved JSON payloads."""
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flowlens.operators.joins import skew_join
@@ -17,9 +17,19 @@ def _path_tail(uri: str, names: int) -> Column:
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files `<folder>/<server>/<log file>` as `(file, line_no, line)`, with lines counted from 1.
 
-    Spark splits a large file into blocks, so no task holds a whole file. Lines are numbered within their
-    block, and each block is then shifted by the number of lines in the blocks before it.
+    Spark splits a large file into blocks, so no task holds a whole file.
     """
+    return _numbered_lines(spark, folder, Window.partitionBy("file").orderBy("block"))
+
+
+def read_lines_in_order(spark: SparkSession, folder: str) -> DataFrame:
+    """The text files that one job wrote to `folder` as `(position, line)`, counted from 0 through all of them."""
+    lines = _numbered_lines(spark, folder, Window.orderBy(F.length("file"), "file", "block"))
+    return lines.select((F.col("line_no") - 1).alias("position"), "line")
+
+
+def _numbered_lines(spark: SparkSession, folder: str, along: WindowSpec) -> DataFrame:
+    """Lines are numbered within their block, and each block is then shifted by the lines in the blocks before it."""
     apply_defaults(spark)
     lines = materialize(
         spark.read.text(folder, recursiveFileLookup=True).select(
@@ -30,7 +40,7 @@ def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     blocks = lines.groupBy("file", "block").agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-    last_line_no = F.sum("lines").over(Window.partitionBy("file").orderBy("block"))
+    last_line_no = F.sum("lines").over(along)
     shifts = blocks.select("file", "block", (last_line_no - F.col("last_serial")).alias("shift"))
     return skew_join(lines, shifts, ["file", "block"]).select(
         "file", (F.col("serial") + F.col("shift")).alias("line_no"), "line"

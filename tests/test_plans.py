@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowlens.operators.joins import fan_out, skew_join
+from flowlens.operators.paging import top_per_key
 from flowlens.plans.logs.records import assemble
 from flowlens.plans.tasks.report import REPORT_INPUTS, task_report
 from flowlens.registry import JOBS
@@ -53,6 +54,27 @@ def test_the_report_reads_each_table_once_and_only_what_it_needs(spark, configur
     assert not re.search("NestedLoop|Cartesian|Python", plan)
 
 
+def test_the_report_rows_are_shuffled_once_for_each_of_their_three_keys(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = final_plan(task_report(*read_tables(spark, sample_folder("sf0.001"), *REPORT_INPUTS)))
+    # One for each table, two more for the rows, and one that lets a hot instance's join be split.
+    assert plan.count("Exchange") == len(REPORT_INPUTS) + 3
+
+
+def test_numbered_rows_stay_in_order_without_a_second_sort(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = JOBS["sort_rows"](spark, sample_folder("sf0.001"))
+    assert "rangepartitioning" not in final_plan(rows)
+    assert rows.rdd.getNumPartitions() > 1
+    assert [row.row_no for row in rows.collect()] == list(range(rows.count()))
+
+
+def test_a_long_first_page_of_a_hot_key_is_cut_in_shares(spark):
+    top = top_per_key(spark.range(9000).withColumn("key", F.lit(1)), ["key"], [F.desc("id")], 1500)
+    assert "_share" in final_plan(top)
+    assert tuples(top, "position", "id") == [(position, 8999 - position) for position in range(1500)]
+
+
 def test_log_text_is_shuffled_once_even_with_a_flooded_file(spark, sliced):
     plan = final_plan(assemble(*read_tables(spark, sample_folder("sf0.001"), "log_line")))
     assert plan.count("Exchange") == 1

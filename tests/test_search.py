@@ -8,7 +8,7 @@ import pytest
 
 from flowlens.operators import mappers
 from flowlens.operators.filters import condition, group, request
-from flowlens.plans.search import jobs, saved, shortlist
+from flowlens.plans.search import jobs, saved
 from flowlens.plans.statements import statement_for
 from flowlens.plans.tasks.jobs import task_view
 from flowlens.plans.variables.values import instance_variables
@@ -103,8 +103,7 @@ def test_a_search_reads_the_stored_report_and_compares_counters_as_numbers(spark
     ],
     ids=["no variables", "owners", "nested", "nothing"],
 )
-def test_a_shortlisted_search_equals_one_in_the_stored_report(spark, monkeypatch, unruly_report, spec):
-    monkeypatch.setattr(shortlist, "SMALL_HISTORY_BYTES", 0)
+def test_a_shortlisted_search_equals_one_in_the_stored_report(spark, unruly_report, spec):
     source, folder = unruly_report
     direct, stored = (jobs.task_search(spark, source, output, spec, page=1, page_size=7) for output in (None, folder))
     assert tuples(direct) == tuples(stored)
@@ -114,6 +113,7 @@ def test_the_report_takes_other_variables_and_a_rerun_replaces_it(spark, source,
     task_view(spark, source, store.folder)
     task_view(spark, source, store.folder, {"decision": "verdict"}, {}, one_row_per_task=True)
     assert tuples(spark.table("task_report"), "task_id", "verdict") == [(27, None), (28, "yes")]
+    assert tuples(jobs.task_search(spark, source, store.folder, request()), "task_id") == [(27,), (28,), (28,)]
 
 
 def test_user_events_as_arrays_and_as_records(spark, source, store):
@@ -135,7 +135,7 @@ def test_positional_export_survives_awkward_text_in_any_time_zone(spark, configu
     rows = run_sql(source, f"SELECT * REPLACE (taskId::DOUBLE AS taskId) FROM ({statement_for(jobs.export_records)})")
 
     assert_same_table(read_back.drop("line").toArrow(), rows.rename_columns(read_back.columns[:-1]))
-    arrays = [repr(json.loads(line)) for line in exported(store, "task_arrays")]
+    arrays = [repr(json.loads(line)) for line in exported(store, "exports/task_dates/RawList")]
     assert sorted(arrays) == sorted(repr(list(row.values())) for row in rows.to_pylist())
 
 
@@ -167,6 +167,59 @@ def test_a_built_in_query_does_not_displace_the_users_own(spark, source, store):
         jobs.named_query(spark, source, store.folder, name="openings")
 
 
+def test_a_saved_query_is_exported_whole_and_in_order_by_many_tasks(spark, configure, store, unruly_report):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    source, _ = unruly_report
+    expected = run_sql(
+        source,
+        """SELECT process_instance_id AS processInstanceId, process_id AS processId, id,
+                  variable_id AS variableId, value
+           FROM variable_log WHERE process_instance_id > 9
+           QUALIFY id = max(id) OVER (PARTITION BY process_instance_id, variable_id)
+           ORDER BY process_instance_id DESC, id""",
+    ).to_pylist()
+    result = jobs.saved_query_export(spark, source, store.folder)
+    values = ["process_instance_id", "process_id", "id", "variable_id", "value"]
+    assert result.columns == ["mapper", "position", *values, "line"]
+
+    as_records, as_arrays = (exported(store, f"exports/process_variables/{name}") for name in ("Records", "RawList"))
+    rounded = [[float(cell) if isinstance(cell, int) else cell for cell in row.values()] for row in expected]
+    assert (list(map(json.loads, as_records)), list(map(json.loads, as_arrays))) == (expected, rounded)
+    exact = [("Records", place, *row.values(), as_records[place]) for place, row in enumerate(expected)]
+    assert tuples(result.where("mapper = 'Records'")) == exact
+    as_doubles = {name: result[name].cast("double") for name in ("process_instance_id", "id")}
+    positional = result.where("mapper = 'RawList'").withColumns(as_doubles)
+    assert tuples(positional) == [("RawList", place, *row, as_arrays[place]) for place, row in enumerate(rounded)]
+    (folder,) = store.table("exports/process_variables/Records").folders()
+    assert len(list(Path(folder).glob("part-*"))) > 1
+
+
+def test_a_clients_definition_is_exported_through_a_users_mapper(spark, source, store):
+    definition = {
+        "query-name": "../ids",
+        "query-source": "history",
+        "query-target": "CUSTOM",
+        "query-expression": "SELECT id AS taskId, status FROM task",
+        "query-columns": {"taskId": "NUMBER"},
+    }
+    mappers.MAPPERS.register("OnlyIds", lambda rows: rows.select("taskId"))
+    spec = request(condition("taskid", "LESS_THAN", 29), order_by="taskid", ascending=False)
+    for name, mapper in [("../ids", "Missing"), ("missing", "OnlyIds")]:
+        with pytest.raises(ValueError, match="unknown"):
+            jobs.saved_query_export(spark, source, store.folder, json.dumps(definition), name, spec, [mapper])
+        with pytest.raises(ValueError, match="unknown"):
+            jobs.named_query(spark, source, store.folder, [definition], name, mapper=mapper)
+    with pytest.raises(ValueError, match="a definition has"):
+        jobs.named_query(spark, source, store.folder, [{"query-name": "half"}], "half")
+    assert not Path(store.folder).exists()
+
+    result = jobs.saved_query_export(spark, source, store.folder, json.dumps(definition), "../ids", spec, ["OnlyIds"])
+    assert tuples(result) == [("OnlyIds", 0, 28, None, '{"taskId":28}'), ("OnlyIds", 1, 27, None, '{"taskId":27}')]
+    assert tuples(jobs.export_records(spark, source, store.folder, "../ids", spec)) == [(27, "Ready"), (28, "Ready")]
+    jobs.named_query(spark, source, store.folder, name="../ids", spec=spec, mapper="RawList")
+    assert exported(store, "named_query") == ['[28.0,"Ready"]', '[27.0,"Ready"]']
+
+
 def test_mappers_are_looked_up_by_name(spark):
     known = mappers.Mappers().register("Doubled", lambda rows: rows.selectExpr("id * 2"))
     assert known.names() == ["Doubled", "RawList", "Records", "TaskEvents"]
