@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.plans import periods
-from flowlens.plans.processes import anomalies, flow, instances, relations
+from flowlens.plans.processes import anomalies, flow, instances, relations, trails
 from flowlens.sources.history import Source, read_table, read_tables
+from flowlens.storage.tables import Store
 
 
 def active_instances(
@@ -21,6 +22,15 @@ def instance_details(spark: SparkSession, source: Source) -> DataFrame:
     return instances.with_active_tasks(*read_tables(spark, source, "process_instance", "task"))
 
 
+def instance_audit_trail(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Merge steps, task events and variable writes into one stored, time-ordered trail for every process instance.
+
+    Each file of the table `audit_trails` is sorted by instance, so a read of one instance skips most of it.
+    """
+    rows = trails.audit_trails(*read_tables(spark, source, *trails.TRAIL_INPUTS))
+    return Store(spark, output).save("audit_trails", rows.sortWithinPartitions(instances.INSTANCE, "position"))
+
+
 def stalled_instances(spark: SparkSession, source: Source, idle_since: str = periods.LAST_MONTH_START) -> DataFrame:
     """Active process instances that have long shown no activity, and the step at which each waits."""
     tables = read_tables(spark, source, "process_instance", "node_instance_log", "variable_log", "task", "task_event")

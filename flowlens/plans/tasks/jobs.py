@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowlens.operators.paging import DEFAULT_PAGE_SIZE, all_pages, paginate, sort_order
 from flowlens.operators.projection import resolve_column
 from flowlens.plans import periods
-from flowlens.plans.tasks import access, report, workload
+from flowlens.plans.tasks import access, conflicts, report, workload
 from flowlens.plans.vocabulary import REPORT_PROCESS_VARIABLES, REPORT_TASK_VARIABLES
 from flowlens.sources.history import Source, read_table, read_tables
 from flowlens.storage.tables import Store
@@ -23,8 +23,8 @@ def task_view(
 ) -> DataFrame:
     """Build the task report and store it as `task_report`, where searches with the same output folder find it."""
     tables = read_tables(spark, source, *report.REPORT_INPUTS)
-    rows = report.task_report(*tables, task_variables, process_variables, one_row_per_task)
-    return Store(spark, output).publish("task_report", rows)
+    options = report.report_options(task_variables, process_variables, one_row_per_task)
+    return Store(spark, output).publish("task_report", report.task_report(*tables, **options), options)
 
 
 def task_deadlines(spark: SparkSession, source: Source) -> DataFrame:
@@ -52,9 +52,7 @@ def active_task_pages(
     order = sort_order(resolve_column(tasks.columns, order_by), ascending, ["task_id"])
     if page is not None:
         return paginate(tasks, order, page, page_size).selectExpr(f"{int(page)}L AS page", "*")
-    return Store(spark, output).save(
-        "active_task_pages", all_pages(tasks, order, page_size).orderBy("page", "position")
-    )
+    return Store(spark, output).save("active_task_pages", all_pages(tasks, order, page_size))
 
 
 def user_inbox(spark: SparkSession, source: Source, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
@@ -69,6 +67,12 @@ def owner_backlog(spark: SparkSession, source: Source, as_of: str = periods.AS_O
     )
 
 
+def task_state_conflicts(spark: SparkSession, source: Source) -> DataFrame:
+    """Tasks whose stored status disagrees with their events, their process step or their instance."""
+    tables = read_tables(spark, source, "task", "task_event", "node_instance_log", "process_instance")
+    return conflicts.state_conflicts(*tables)
+
+
 def unclaimable_tasks(spark: SparkSession, source: Source) -> DataFrame:
     """Active tasks that nobody in the user directory may work on."""
     return access.unclaimable(*read_tables(spark, source, "task", "potential_owner", "membership"))

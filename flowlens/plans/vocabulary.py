@@ -1,8 +1,18 @@
 """The statuses, event types and variable names that the workflow servers write."""
 
 READY, STARTED, COMPLETED, SKIPPED, ABORTED = "Ready", "Started", "Completed", "Skipped", "Aborted"
+SUSPENDED = "Suspended"
 ACTIVE_STATUSES = [READY, STARTED]
+CLOSED_STATUSES = [COMPLETED, SKIPPED, ABORTED]
 
+STATUS_AFTER_EVENT = {
+    "ACTIVATED": READY,
+    "RELEASED": READY,
+    "STARTED": STARTED,
+    "COMPLETED": COMPLETED,
+    "SKIPPED": SKIPPED,
+    "ABORTED": ABORTED,
+}
 CLOSING_EVENTS = ["COMPLETED", "SKIPPED", "ABORTED"]
 # The events that are reported together with a business key.
 TRACKED_EVENTS = ["ACTIVATED", "STARTED", "COMPLETED", "ABORTED"]

@@ -48,6 +48,7 @@ def test_only_estimates_models_and_raw_lines_lack_a_statement():
         "export_positional",
         "log_templates",
         "owner_recommendation",
+        "saved_query_export",
         "sla_breach_model",
         "task_duration_model",
         "unusual_instances",
