@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.operators.joins import skew_join
-from flowlens.storage.scratch import materialize
+from flowlens.storage.scratch import Workspace
 
 # Executors get this module's code with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,10 +30,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after its lowest node, and that node itself gets no row.
     """
     one, other = edges.columns
-    links = _collapse(edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low")))
-    while not _only_stars(links):
-        links = _collapse(_small_star(materialize(_large_star(links))))
-    return links.toDF("node", "component")
+    directed = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
+    with Workspace() as work:
+        links = work.store(_collapse(directed))
+        while not _only_stars(links):
+            before, halfway = links, work.store(_large_star(links))
+            links = work.store(_collapse(_small_star(halfway)))
+            work.release(before, halfway)
+        return work.keep(links).toDF("node", "component")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -59,7 +63,7 @@ def _only_stars(links: DataFrame) -> bool:
 
 def _collapse(links: DataFrame) -> DataFrame:
     nearby = links.where(F.col("high") != F.col("low")).distinct().repartitionByRange("high", "low")
-    return materialize(nearby.mapInArrow(_collapse_partition, "high long, low long"))
+    return nearby.mapInArrow(_collapse_partition, "high long, low long")
 
 
 def _collapse_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
