@@ -24,16 +24,23 @@ SHARED_OPTIONS = {
     "output": "the folder for the job's tables; without it, they are discarded when the job ends",
     "feeds": "the folder in which deliveries arrive; without it, the source's tables are replayed",
     "interval": 'keep running and start a batch this often, for example "1 minute"',
+    "delay": 'how late a row may come, for example "30 days"; it is required with an interval',
+    "log_folder": "a folder of <server>/<log file> to read instead of the source's log lines",
 }
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    name, spark = options.pop("job"), build_session(options.pop("master", None))
-    if name == LIST_QUERIES:
-        print("\n".join(open_catalog(Store(spark, options["output"]), source="").names()))
-        return
-    job, show = JOBS[name], options.pop("show")
+    if options["job"] == LIST_QUERIES:
+        print("\n".join(open_catalog(Store(build_session(), options["output"]), source="").names()))
+    else:
+        run_job(JOBS, options)
+
+
+def run_job(jobs: Mapping[str, Job], options: dict) -> None:
+    """Run the job that the parsed options name, store its result if they ask for that, and show it."""
+    name, show, spark = options.pop("job"), options.pop("show"), build_session(options.pop("master"))
+    job = jobs[name]
     stores_itself = "output" in inspect.signature(job).parameters
     output = None if stores_itself else options.pop("output", None)
     result = job(spark, **options)
@@ -44,14 +51,24 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    parser, commands = parser_for(SUBJECTS, "flowlens", "Analytics over the history of business workflows.")
+    listing = commands.add_parser(LIST_QUERIES, help="list the names of the saved queries")
+    listing.add_argument("--output", required=True, help="the output folder in which the queries were saved")
+    return parser
+
+
+def parser_for(
+    subjects: Sequence[types.ModuleType], program: str, description: str
+) -> tuple[argparse.ArgumentParser, argparse.Action]:
+    """A parser with a command for each job in the given `jobs` modules, and the means to add further commands."""
     parser = argparse.ArgumentParser(
-        prog="flowlens",
-        description="Analytics over the history of business workflows.",
-        epilog=_job_list(),
+        prog=program,
+        description=description,
+        epilog=_job_list(subjects),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     commands = parser.add_subparsers(dest="job", required=True, metavar="job", help="one of the jobs below")
-    for name, job in JOBS.items():
+    for name, job in (entry for subject in subjects for entry in jobs_in(subject).items()):
         command = commands.add_parser(name, description=inspect.getdoc(job), argument_default=argparse.SUPPRESS)
         command.add_argument("--source", required=True, type=_source, help=SHARED_OPTIONS["source"])
         command.add_argument("--output", help=SHARED_OPTIONS["output"])
@@ -60,18 +77,16 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name not in ("spark", "source", "output"):
                 _add_option(command, parameter)
-    listing = commands.add_parser(LIST_QUERIES, help="list the names of the saved queries")
-    listing.add_argument("--output", required=True, help="the output folder in which the queries were saved")
-    return parser
+    return parser, commands
 
 
 def summary(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0]
 
 
-def _job_list() -> str:
+def _job_list(subjects: Sequence[types.ModuleType]) -> str:
     lines = []
-    for subject in SUBJECTS:
+    for subject in subjects:
         lines += [
             "",
             inspect.getdoc(subject),
