@@ -28,6 +28,7 @@ TRAINING_STEPS = 120
 RUNS_PER_STEP = 256
 MEAN_RUN_WORDS = 24
 CHAIN_WORDS = 128
+DRAWS = 2**40
 
 PREDICTION = """
     lang_pred string, score double, n_words long,
@@ -85,14 +86,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _sample_excerpts(labelled: DataFrame, counts: dict[str, int], size: int, chars: int) -> pa.Table:
-    draw = F.pmod(F.xxhash64("text"), F.lit(2**40))
-    crowding = F.create_map(*(F.lit(cell) for pair in counts.items() for cell in pair))[F.col("lang")]
+    """A text's `rank` is about its place in a random order of its language, so few rows get past the scan."""
+    draw = F.pmod(F.xxhash64("text"), F.lit(DRAWS))
+    in_language = F.create_map(*(F.lit(cell) for pair in counts.items() for cell in pair))[F.col("lang")]
     start = F.pmod(draw, F.greatest(F.length("text") - chars + 1, F.lit(1))).cast("int") + 1
     excerpt = F.substr("text", start, F.lit(chars)).alias("text")
-    ranked = labelled.select((draw.cast("double") * crowding).alias("rank"), "lang", excerpt)
-    sample = ranked.orderBy("rank", "lang").limit(size).toArrow()
-    distinct = sample.group_by(["lang", "text"]).aggregate([])
-    return distinct.sort_by([("lang", "ascending"), ("text", "ascending")])
+    ranked = labelled.select((draw / DRAWS * in_language).alias("rank"), "lang", excerpt)
+    return ranked.where(F.col("rank") < size).distinct().orderBy("rank", "lang", "text").limit(size).toArrow()
 
 
 def _words_of(texts: pa.Array) -> Words:

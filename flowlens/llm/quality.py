@@ -13,6 +13,7 @@ from flowlens.llm.additive import AdditiveModel, Boosting, fit_additive_model
 from flowlens.llm.blocks import corpus_of, text_function
 from flowlens.llm.compression import compressed_sizes, count_repeated_lines, count_repeated_words
 from flowlens.llm.words import NOT_NEWLINE, Words, byte_class
+from flowlens.storage.scratch import materialize
 
 MAX_EXAMPLES = 40_000
 MIN_GOOD_SCORE = 0.7
@@ -52,7 +53,7 @@ def train_quality_model(
     corpus = corpus_of(docs)
     marks = labels.select("doc_id", F.col("quality").cast("int")).where(F.col("quality").isin(0, 1))
     known = marks.groupBy("doc_id").agg(F.min("quality").alias("label")).join(corpus, "doc_id", "left_semi")
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    sample = _draw(materialize(known), max_examples)
     measure = text_function(measure_texts, ", ".join(f"{feature} double" for feature in FEATURES))
     measured = corpus.join(F.broadcast(sample), "doc_id").select("doc_id", "label", measure("text").alias("features"))
     once = measured.groupBy("doc_id", "label").agg(F.min("features").alias("features"))
@@ -76,6 +77,12 @@ def keep_good_documents(docs: DataFrame, model: AdditiveModel, min_score: float
     return docs.where(quality_score(model) >= min_score) if model.examples else docs
 
 
+def _draw(rows: DataFrame, size: int) -> DataFrame:
+    """The rows with the `size` lowest hashes. Only a few times as many are sorted, however many there are."""
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / 2.0**63
+    return rows.where(draw * rows.count() < 2 * size + 100).orderBy(draw, "doc_id").limit(size)
+
+
 def measure_texts(texts: pa.Array) -> dict[str, np.ndarray]:
     """All `FEATURES` of a block of texts. Shares of an empty text are 0."""
     words, lines = Words(texts), Words(texts, NOT_NEWLINE)
