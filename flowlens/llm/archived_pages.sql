@@ -5,7 +5,9 @@ WITH captured AS (
 )
 SELECT page_id, strlen(payload) AS payload_bytes,
        array_to_string(
-           [substr('ABCDEFGHIJKLMNOPQRSTUVWXYZ234567', ('0b' || substr(bits, start, 5))::INT + 1, 1) FOR start IN range(1, 160, 5)], ''
+           [substr('ABCDEFGHIJKLMNOPQRSTUVWXYZ234567', ('0b' || substr(bits, start, 5))::INT + 1, 1)
+            FOR start IN range(1, 160, 5)],
+           ''
        ) AS payload_digest,
        if(page_id = response_id, 'response', 'revisit') AS record_type, nullif(response_id, page_id) AS refers_to
 FROM captured

@@ -111,7 +111,7 @@ def read_records(locations: DataFrame) -> DataFrame:
 def summarize_captures(records: DataFrame) -> DataFrame:
     """`(page_id, payload_bytes, payload_digest, record_type, refers_to)` for each response and revisit.
 
-    A revisit gets the size and the page id of the response that it refers to, or nulls if that is not among the records.
+    A revisit gets the size and the page id of the response that it refers to, or nulls if that was not read.
     """
     size = F.length("payload").cast("long").alias("payload_bytes")
     wanted = records.where(F.col("record_type").isin("response", "revisit"))

@@ -30,7 +30,9 @@ def chain_turns(turns: DataFrame) -> DataFrame:
 
 
 def format_reply_trees(messages: DataFrame, template: ChatTemplate = ChatTemplate(), branches: int = 1) -> DataFrame:
-    """Format the best `branches` root-to-leaf paths of each tree of `(conv_id, message_id, parent_id, role, text, score)`.
+    """Format the best `branches` root-to-leaf paths of each tree.
+
+    A message has `conv_id`, `message_id`, `parent_id`, `role`, `text` and `score`.
 
     The result has `conv_id`, `branch` (the rank, from 0), `score`, `n_turns`, the formatted `text` and `loss_spans`:
     where the escaped texts of the trained roles lie, in code points from 0. A null role or text counts as empty.

@@ -37,7 +37,8 @@ def zipped(members: dict[str, tuple[bytes, int]], comment: bytes = b"") -> bytes
 
 
 def index_line(name: str, offset: int, length: int) -> bytes:
-    return f"org,example)/ 20240101 {json.dumps({'filename': name, 'offset': str(offset), 'length': length})}\n".encode()
+    entry = json.dumps({"filename": name, "offset": str(offset), "length": length})
+    return f"org,example)/ 20240101 {entry}\n".encode()
 
 
 def test_the_report_equals_its_statement(spark, tmp_path):
@@ -65,7 +66,7 @@ def test_payloads_come_back_exactly_from_packages_that_other_tools_can_open(spar
 
 
 def test_repeated_rows_null_ids_and_an_empty_table(spark, tmp_path):
-    pages = spark.createDataFrame([(2, "u", "a"), (2, "u", "a"), (1, "v", "a"), (1, "v", "a"), (None, None, "a")], PAGES)
+    pages = spark.createDataFrame([(2, "u", "a"), (1, "v", "a")] * 2 + [(None, None, "a")], PAGES)
     captures = summarize_captures(read_records(locate_records(write_packages(pages, str(tmp_path)))))
     assert tuples(captures, "page_id", "record_type", "refers_to", "payload_bytes") == [
         (None, "revisit", 2, 1),
@@ -78,7 +79,7 @@ def test_repeated_rows_null_ids_and_an_empty_table(spark, tmp_path):
 @pytest.mark.parametrize("limit", [zipfile.ZIP64_LIMIT, 100], ids=["ZIP", "ZIP64"])
 def test_members_are_found_through_either_directory(monkeypatch, limit):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", limit)
-    members = {"a": (b"x" * 500, 0), "dir/é": (b"y" * 3_000_000, zipfile.ZIP_DEFLATED), "late": (b"z", 0), "none": (b"", 0)}
+    members = {"a": (b"x" * 500, 0), "dir/é": (b"y" * 3_000_000, zipfile.ZIP_DEFLATED), "b": (b"z", 0), "c": (b"", 0)}
     data = zipped(members, comment=b"PK\x05\x06" + b"\x00" * 30)
     assert (b"PK\x06\x06" in data) == (limit == 100)
     file = pa.BufferReader(data)
@@ -92,7 +93,7 @@ def test_members_are_found_through_either_directory(monkeypatch, limit):
 
 def test_a_foreign_package_with_several_members_and_packed_indexes(spark, tmp_path: Path):
     packed = gzip.compress(RECORD)
-    lines = [b'!meta 0 {"format": "cdxj"}\n', index_line("a.warc", 0, len(RECORD)), index_line("a.warc", len(RECORD), len(RECORD))]
+    lines = [b'!meta 0 {"format": "cdxj"}\n', *(index_line("a.warc", at, len(RECORD)) for at in (0, len(RECORD)))]
     members = {
         "pages/pages.jsonl": (b"{}", zipfile.ZIP_DEFLATED),
         "archive/a.warc": (RECORD * 2, 0),

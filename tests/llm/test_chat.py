@@ -35,7 +35,8 @@ def assert_reads_back(formatted, conversations: dict[int, list], template=ChatTe
 
 def test_the_sample_conversations_read_back_unchanged(spark):
     rows = sorted(sample_rows("conversations"), key=lambda row: (row["conv_id"], row["turn"]))
-    expected = {key: [(row["role"], row["text"]) for row in own] for key, own in groupby(rows, lambda row: row["conv_id"])}
+    conversations = groupby(rows, lambda row: row["conv_id"])
+    expected = {key: [(row["role"], row["text"]) for row in own] for key, own in conversations}
     formatted = formatted_conversations(spark, sample_folder("sf0.01"))
     assert_reads_back(formatted, expected)
     assert not any(node in final_plan(formatted) for node in ("Python", "Pandas", "Arrow"))
@@ -65,7 +66,7 @@ def test_no_role_or_text_can_forge_a_marker(spark, template):
 
 
 def test_null_turns_come_last_and_repeated_rows_stay(spark):
-    rows = [(1, None, "user", "z"), (1, 5, "user", "b"), (1, 5, "user", "b"), (1, 5, "user", "a"), (None, 0, "user", "x")]
+    rows = [(1, None, "user", "z"), *((1, 5, "user", text) for text in "bba"), (None, 0, "user", "x")]
     formatted = format_reply_trees(chain_turns(spark.createDataFrame(rows, TURNS)))
     assert_reads_back(formatted, {1: [("user", text) for text in "abbz"]})
 
@@ -86,7 +87,7 @@ def test_paths_are_ranked_as_by_walking_every_leaf_to_its_root(spark):
     chance, rows, expected = random.Random(3), [], []
     for conv_id in range(25):
         ids = chance.sample(range(1000), chance.randrange(1, 60))
-        parents = {own: chance.choice([*ids[max(0, place - 3) : place]] or [None, 5000]) for place, own in enumerate(ids)}
+        parents = {own: chance.choice(ids[max(0, place - 3) : place] or [None, 5000]) for place, own in enumerate(ids)}
         scores = {own: chance.choice([None, 0.0, 1.0, 2.0]) for own in ids}
         rows += [(conv_id, own, parents[own], "user", "", scores[own]) for own in ids]
         paths = [[leaf] for leaf in set(ids) - set(parents.values())]

@@ -8,7 +8,16 @@ from flowlens.llm import decontamination
 from flowlens.llm.decontamination import find_leaks, flag_contaminated
 from flowlens.llm.jobs import benchmark_leaks
 from flowlens.llm.tiling import greedy_tiles
-from tests.llm.support import ODD_TEXTS, by_id, cluttered, documents, prose, rows_as_documents, sample_rows, sample_texts
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    cluttered,
+    documents,
+    prose,
+    rows_as_documents,
+    sample_rows,
+    sample_texts,
+)
 from tests.support import sample_folder, tuples
 
 
@@ -71,7 +80,8 @@ def test_reordered_and_reformatted_passages_are_caught(spark):
     docs = cluttered(documents(spark, texts))
     benchmark = cluttered(items(spark, [(9, f"{first}? {second}, {third}"), (8, f"{first} {second} {third}")]))
     flags = by_id(flag_contaminated(docs, find_leaks(docs, benchmark)))
-    verdicts = [(row["contaminated"], row["n_items"], row["item_id"], row["coverage"]) for _, row in sorted(flags.items())]
+    columns = ("contaminated", "n_items", "item_id", "coverage")
+    verdicts = [tuple(flags[doc_id][name] for name in columns) for doc_id in sorted(flags)]
     assert verdicts == [(True, 2, 8, 1.0), (True, 2, 8, 0.65)] + [(False, 0, None, 0.0)] * (len(texts) - 2)
     assert [tuple(tile.values()) for tile in flags[0]["tiles"]] == [(0, 62, 13), (13, 50, 7)]
 

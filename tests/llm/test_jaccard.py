@@ -63,7 +63,8 @@ def test_the_sample_corpus_equals_its_statement(spark):
 def test_classes_equal_those_of_all_pairs(spark, monkeypatch, similarity, vocabulary):
     monkeypatch.setattr(shingles, "BUCKET_SHINGLES", 1000)
     texts = [*drifting_copies(400, vocabulary), *ODD_TEXTS, *ODD_TEXTS]
-    assert tuples(similarity_classes(cluttered(documents(spark, texts)), similarity)) == plain_classes(texts, similarity)
+    classes = similarity_classes(cluttered(documents(spark, texts)), similarity)
+    assert tuples(classes) == plain_classes(texts, similarity)
 
 
 @pytest.mark.parametrize(
@@ -78,7 +79,7 @@ def test_every_link_is_found_wherever_the_boundary_lies(spark, similarity):
     pairs, members = similar_pairs(documents(spark, texts), similarity)
     assert tuples(members) == list(enumerate(names))
     assert tuples(pairs, "one", "other", "overlap") == [
-        (a, b, len(sets[a] & sets[b])) for a, b in plain_links(sets, similarity.percent) if (names[a], names[b]) == (a, b)
+        (a, b, len(sets[a] & sets[b])) for a, b in plain_links(sets, similarity.percent) if a in names and b in names
     ]
 
 
@@ -100,7 +101,8 @@ def test_a_large_group_of_near_copies_is_not_verified_pair_by_pair(spark, monkey
 
 
 def test_the_boundary_lies_where_subsets_stop_being_cheaper_than_scans(spark):
-    sets = spark.createDataFrame([(2, 6.0), (4, 5.0), (8, 40.0), (40, 300.0), (400, 9000.0)], "prefix int, scan_cost double")
+    costs = [(2, 6.0), (4, 5.0), (8, 40.0), (40, 300.0), (400, 9000.0)]
+    sets = spark.createDataFrame(costs, "prefix int, scan_cost double")
     assert cheapest_boundary(sets) == 8
     assert cheapest_boundary(sets.where("prefix > 8")) == 0
 

@@ -27,7 +27,8 @@ def unseen_words(corpus) -> dict[str, list[str]]:
     """For each language, the words of its most varied held-out document."""
     words = {}
     for lang, text in corpus.where(is_held_out()).select("lang", "text").collect():
-        words[lang] = max(words.get(lang, []), [word for word in text.split() if word.isalpha()], key=lambda own: len(set(own)))
+        plain = [word for word in text.split() if word.isalpha()]
+        words[lang] = max(words.get(lang, []), plain, key=lambda own: len(set(own)))
     return {lang: own[100:] for lang, own in words.items()}
 
 
@@ -89,7 +90,8 @@ def test_predictions_do_not_depend_on_held_out_languages(spark, tmp_path):
 
 
 def test_with_little_or_nothing_to_learn_from(spark):
-    docs = spark.createDataFrame([(1, "word", None), (2, None, "en"), (3, "mot", "fr")], "doc_id long, text string, lang string")
+    rows = [(1, "word", None), (2, None, "en"), (3, "mot", "fr")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     one_language, none = train_language_model(docs, steps=3), train_language_model(docs.where("doc_id < 3"))
     assert tuples(identify_languages(docs, one_language), "doc_id", "lang_pred") == [(1, "fr"), (2, "und"), (3, "fr")]
     assert tuples(identify_languages(docs, none), "lang_pred", "score") == [("und", 0.0)] * 3

@@ -2,7 +2,7 @@ import os
 import random
 import zlib
 from collections import defaultdict
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -94,7 +94,7 @@ def test_the_plan_holds_every_id_once_in_nearly_the_fewest_sequences(spark, tmp_
     for doc_id, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         cuts = [0, *range(len(ids) % 2048 or 2048, len(ids) + 1, 2048)]
-        expected += [(doc_id, piece, a, b - a, zlib.crc32(ids[a:b])) for piece, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+        expected += [(doc_id, piece, a, b - a, zlib.crc32(ids[a:b])) for piece, (a, b) in enumerate(pairwise(cuts))]
     assert sorted((row.doc_id, row.piece, row.start, row.length, row.ids_crc32) for row in plan) == expected
     lengths = sequence_lengths(plan, 2048)
     assert len(lengths) <= -(-sum(lengths) // 2048) + 1

@@ -59,6 +59,7 @@ def test_planted_cases_go_and_odd_rows_survive(spark, tmp_path):
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
-    tables = {name: read_corpus_table(spark, sample_folder("sf0.001"), name) for name in ("documents", "labels", "benchmark")}
+    sample = sample_folder("sf0.001")
+    tables = {name: read_corpus_table(spark, sample, name) for name in ("documents", "labels", "benchmark")}
     source = write_tables(tmp_path, **{**tables, "documents": tables["documents"].limit(0)})
     assert corpus_pipeline.run(spark, source).collect() == []

@@ -7,7 +7,16 @@ from flowlens.llm.additive import Boosting, fit_additive_model
 from flowlens.llm.jobs import quality_scores
 from flowlens.llm.quality import keep_good_documents, quality_score, train_quality_model
 from flowlens.llm.tables import is_held_out, read_corpus_table
-from tests.llm.support import ODD_TEXTS, by_id, cluttered, documents, prose, rows_as_documents, sample_rows, write_tables
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    cluttered,
+    documents,
+    prose,
+    rows_as_documents,
+    sample_rows,
+    write_tables,
+)
 from tests.support import sample_folder, tuples
 
 LABELS = "doc_id long, quality int"
@@ -42,7 +51,8 @@ def test_held_out_documents_are_classified_well(spark):
         assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.7)
     tested = [row for row in sample_rows("labels", "sf0.1") if scores[row["doc_id"]]["held_out"]]
     for label in (0, 1):
-        assert np.mean([scores[row["doc_id"]]["predicted"] == label for row in tested if row["quality"] == label]) > 0.97
+        own = [scores[row["doc_id"]] for row in tested if row["quality"] == label]
+        assert np.mean([row["predicted"] == label for row in own]) > 0.97
 
 
 def test_scores_depend_on_neither_held_out_labels_nor_other_columns(spark, tmp_path):
@@ -67,7 +77,7 @@ def test_the_sample_is_bounded_and_odd_rows_get_a_score(spark):
     assert dict(scores)[1000] == dict(scores)[1001]
     kept = keep_good_documents(docs, model)
     assert kept.columns == docs.columns
-    assert tuples(kept.where("doc_id < 1000"), "doc_id") == sorted([(1,), (3,), *((seed,) for seed in range(1, 200, 2))])
+    assert tuples(kept.where("doc_id < 1000"), "doc_id") == sorted((seed,) for seed in (1, 3, *range(1, 200, 2)))
 
 
 def test_without_labels_nothing_is_rejected(spark, tmp_path):

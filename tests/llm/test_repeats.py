@@ -5,7 +5,16 @@ import pytest
 
 from flowlens.llm.jobs import repeated_passages
 from flowlens.llm.repeats import SuffixSampling, cut_repeats
-from tests.llm.support import ODD_TEXTS, by_id, cluttered, documents, prose, rows_as_documents, sample_texts, split_words
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    cluttered,
+    documents,
+    prose,
+    rows_as_documents,
+    sample_texts,
+    split_words,
+)
 from tests.support import sample_folder, tuples
 
 
