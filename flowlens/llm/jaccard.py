@@ -1,53 +1,34 @@
-"""An exact join of documents by the Jaccard similarity of their word shingles, aware of their sets' sizes.
+"""An exact join of documents by the Jaccard similarity of their word shingles.
 
-With all shingles ordered from rare to common, two similar sets share two shingles in their *prefixes*. These
-overlaps are found as by Deng, Tao and Li, "Overlap Set Similarity Joins with Theoretical Guarantees" (2018):
-
-- A *light* set, one with a short prefix, enumerates all its subsets of two and meets the light sets that have one too.
-- A *heavy* set scans the inverted list of each shingle in its prefix and counts how often it meets each other set.
-- The boundary between them is the prefix length at which the estimated cost of both together is least.
-
-Either way a set enters *lists*, whose members are candidates for each other. Equal sets enter as one. To form
-classes, a list's members are first verified against its most central set, and after that only the pairs that
-are still in different classes. So a group of near copies costs work in proportion to its size, and no link is lost.
+Equal sets enter the join as one, and `overlaps` puts the others into lists of candidates. To form classes, a list's
+members are verified against its most central set. Lists that stay crowded are tried against other centres for as
+long as that thins them out. Last, all pairs that are still in different classes are examined. So a group of near
+copies costs work in proportion to its size, and no link is lost.
 """
 
-from dataclasses import dataclass
+import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.llm.blocks import attach, corpus_of
+from flowlens.llm.overlaps import (
+    SUBSET_SIZE,
+    Similarity,
+    crowding,
+    list_entries,
+    pairs_across_classes,
+    pairs_with_centres,
+    unsettled,
+    with_sketches,
+)
 from flowlens.llm.shingles import shared_shingles, summarize_sets
 from flowlens.operators.components import connected_components
 from flowlens.operators.joins import skew_join
 from flowlens.storage.scratch import Workspace
 
-SUBSET_SIZE = 2
-BOUNDARIES_PER_DOUBLING = 4
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Two documents link if their sets of `shingle_words`-word shingles have `percent` of their union in common.
-
-    `boundary` fixes the longest light prefix instead of leaving it to the cost estimate. It changes no result.
-    """
-
-    shingle_words: int = 5
-    percent: int = 80
-    boundary: int | None = None
-
-    def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 < self.percent <= 100:
-            raise ValueError("a shingle needs a word, and the similarity must be above 0 and at most 100 percent")
-
-    def least_overlap(self, size: Column) -> Column:
-        """How many shingles a set shares with any set that it links to."""
-        return F.ceil(size * self.percent / 100).cast("int")
-
-    def links(self, overlap: Column, size: Column, other_size: Column) -> Column:
-        return 100 * overlap.cast("long") >= self.percent * (size + other_size - overlap)
+CROWDED_CLASSES = 32
+WORTHWHILE_THINNING = 0.9
 
 
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -60,13 +41,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     """
     with Workspace() as work:
         members, sets, entries = _prepare(docs, similarity, work)
-        links = work.store(_verify(_pairs_with_centres(entries, similarity), sets, similarity).select("one", "other"))
-        classes = connected_components(links)
-        unsettled = work.store(_unsettled_lists(_with_class(entries, classes)))
-        more = work.store(_verify(_pairs_across_classes(unsettled, similarity), sets, similarity))
-        if not more.isEmpty():
-            classes = connected_components(classes.union(more.select("one", "other")))
-        labelled = _with_class(members, classes)
+        labelled = _with_class(members, _classes_of_sets(sets, entries, similarity, work))
         return work.keep(work.store(labelled.selectExpr("doc_id", "size AS n_shingles", "class AS component_id")))
 
 
@@ -78,10 +53,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     """
     with Workspace() as work:
         members, sets, entries = _prepare(docs, similarity, work)
-        lists = work.store(_unsettled_lists(entries.withColumn("class", F.col("set_id"))))
-        links = _verify(_pairs_across_classes(lists, similarity), sets, similarity)
-        ends = F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")
-        pairs = work.keep(work.store(links.select(*ends, "overlap", "jaccard")))
+        lists = work.store(with_sketches(unsettled(entries, similarity), sets))
+        pairs = work.keep(work.store(_verify(pairs_across_classes(lists, similarity), sets, similarity)))
         return pairs, work.keep(members).select("doc_id", "set_id")
 
 
@@ -93,19 +66,6 @@ def keep_one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
     return kept.select("row.*").union(docs.where(F.col("doc_id").isNull()))
 
 
-def cheapest_boundary(sets: DataFrame) -> int:
-    """The longest prefix that should be light. Lengths are binned on a log scale, so few rows are collected."""
-    prefix = F.col("prefix").cast("double")
-    bins = sets.groupBy(F.ceil(BOUNDARIES_PER_DOUBLING * F.log2(prefix))).agg(
-        F.max("prefix").alias("longest"), F.sum(prefix * (prefix - 1) / 2 - F.col("scan_cost")).alias("extra_cost")
-    )
-    cost, options = 0.0, [(0.0, 0)]
-    for longest, extra_cost in sorted(bins.select("longest", "extra_cost").collect()):
-        cost += extra_cost
-        options.append((cost, longest))
-    return min(options)[1]
-
-
 def _prepare(docs: DataFrame, similarity: Similarity, work: Workspace) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each document's set, the distinct sets that can link at all, and their entries in the lists."""
     corpus = corpus_of(docs)
@@ -116,8 +76,7 @@ def _prepare(docs: DataFrame, similarity: Similarity, work: Workspace) -> tuple[
     linkable = work.store(_linkable_sets(shared, members, similarity))
     sets = work.store(_rarest_first(linkable, similarity))
     work.release(summaries, shared, linkable)
-    boundary = cheapest_boundary(sets) if similarity.boundary is None else similarity.boundary
-    return members, sets, work.store(_list_entries(sets, boundary, similarity))
+    return members, sets, work.store(list_entries(sets, similarity))
 
 
 def _name_sets(summaries: DataFrame) -> DataFrame:
@@ -154,79 +113,31 @@ def _rarest_first(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return sized.select("set_id", "size", "prefix", "centrality", scan_cost.alias("scan_cost"), shingles)
 
 
-def _list_entries(sets: DataFrame, boundary: int, similarity: Similarity) -> DataFrame:
-    """A row for each list that a set is in. A pair counts only if one of the two `scans` the list."""
-    light = (F.col("prefix") <= boundary) & (similarity.least_overlap(F.col("size")) >= SUBSET_SIZE)
-    subsets = _subsets(sets.where(light).withColumn("scans", F.lit(True)), SUBSET_SIZE)
-    return _subsets(sets.withColumn("scans", ~light), 1).unionByName(subsets)
-
+def _classes_of_sets(sets: DataFrame, entries: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
+    """`(set, class)` for each set that is linked to a lower one."""
 
-def _subsets(sets: DataFrame, width: int) -> DataFrame:
-    """The subsets of `width` shingles of each prefix, each naming a list.
-
-    `reach` is the most that a set can share with another if the subset's last shingle is among the first two that
-    they have in common.
-    """
-    rows = sets.withColumns({"list": F.lit(width).cast("long"), "last": F.lit(-1)})
-    for _ in range(width):
-        later = F.sequence(F.col("last") + 1, F.col("prefix") - 1)
-        rows = rows.where(F.col("last") + 1 < F.col("prefix")).withColumn("last", F.explode(later))
-        rows = rows.withColumn("list", F.xxhash64("list", F.get("shingles", F.col("last"))))
-    reach = F.least(F.size("shingles") - F.col("last") + SUBSET_SIZE - 1, F.size("shingles")).alias("reach")
-    return rows.select("list", F.lit(width).alias("width"), "scans", "set_id", "size", "centrality", reach)
-
-
-def _may_link(similarity: Similarity, other_reach: str, other_size: str) -> Column:
-    return similarity.links(F.least("reach", other_reach), F.col("size"), F.col(other_size))
+    def joined(classes: DataFrame, pairs: DataFrame) -> DataFrame:
+        links = work.store(_verify(pairs, sets, similarity).select("one", "other"))
+        return classes if links.isEmpty() else connected_components(classes.union(links))
 
+    def still_open(lists: DataFrame, classes: DataFrame) -> DataFrame:
+        return work.store(unsettled(_with_class(lists, classes), similarity))
 
-def _pairs_with_centres(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair every set with the most central of the sets that scan each of its lists."""
-    centre = F.max(F.struct("centrality", "set_id", "size", "reach")).alias("centre")
-    met = skew_join(entries, entries.where("scans").groupBy("list").agg(centre), "list")
-    promising = (F.col("set_id") != F.col("centre.set_id")) & _may_link(similarity, "centre.reach", "centre.size")
-    return met.where(promising).selectExpr("set_id AS one", "centre.set_id AS other").distinct()
+    no_classes = entries.select("set_id", "class").limit(0)
+    classes = joined(no_classes, pairs_with_centres(entries, similarity))
+    entries = work.store(with_sketches(still_open(entries, classes), sets))
+    before = math.inf
+    while 0 < (crowd := crowding(entries, CROWDED_CLASSES)) < WORTHWHILE_THINNING * before:
+        classes = joined(classes, pairs_with_centres(entries, similarity, seed=crowd))
+        entries, before = still_open(entries, classes), crowd
+    return joined(classes, pairs_across_classes(entries, similarity))
 
 
 def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    joined = skew_join(rows, classes.toDF("set_id", "class"), "set_id", "left")
+    joined = skew_join(rows.drop("class"), classes.toDF("set_id", "class"), "set_id", "left")
     return joined.withColumn("class", F.coalesce("class", "set_id"))
 
 
-def _unsettled_lists(entries: DataFrame) -> DataFrame:
-    """The entries of the lists that some set scans and that hold more than one class."""
-    unsettled = (F.min("class") < F.max("class")) & F.bool_or("scans")
-    lists = entries.groupBy("list").agg(unsettled.alias("unsettled")).where("unsettled")
-    return skew_join(entries, lists.select("list"), "list", "left_semi")
-
-
-def _pairs_across_classes(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs from different classes whose prefixes overlap enough. `one` is the larger set.
-
-    An entry meets a summary of each other class in its list before it meets the members, so no pair within a class
-    is ever formed.
-    """
-    smaller = entries.where(similarity.links(F.col("reach"), F.col("size"), F.col("size")))
-    smaller = smaller.select("list", *(F.col(name).alias(f"other_{name}") for name in smaller.drop("list").columns))
-    summaries = smaller.groupBy("list", "other_class").agg(
-        F.max("other_reach").alias("best_reach"), F.min("other_size").alias("least_size")
-    )
-    rivals = skew_join(entries, summaries, "list").where(
-        (F.col("class") != F.col("other_class"))
-        & (F.col("least_size") <= F.col("size"))
-        & _may_link(similarity, "best_reach", "least_size")
-    )
-    is_larger = (F.col("size") > F.col("other_size")) | (
-        (F.col("size") == F.col("other_size")) & (F.col("set_id") > F.col("other_set_id"))
-    )
-    met = skew_join(rivals, smaller, ["list", "other_class"]).where(
-        is_larger & (F.col("scans") | F.col("other_scans")) & _may_link(similarity, "other_reach", "other_size")
-    )
-    counted = met.groupBy("set_id", "other_set_id", "size").agg(F.sum("width").alias("in_prefixes"))
-    enough = F.col("in_prefixes") >= F.least(F.lit(SUBSET_SIZE), similarity.least_overlap(F.col("size")))
-    return counted.where(enough).selectExpr("set_id AS one", "other_set_id AS other")
-
-
 def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs that link, with their `overlap` and `jaccard` similarity."""
     for end in ("one", "other"):

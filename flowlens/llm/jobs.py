@@ -7,9 +7,10 @@ from flowlens.llm.archives import locate_records, read_records, summarize_captur
 from flowlens.llm.chat import chain_turns, format_reply_trees
 from flowlens.llm.compression import apply_quality_rules
 from flowlens.llm.decontamination import MIN_COVERAGE_PERCENT, MIN_TILE_WORDS, find_leaks, flag_contaminated
-from flowlens.llm.jaccard import Similarity, similarity_classes
+from flowlens.llm.jaccard import similarity_classes
 from flowlens.llm.language import MAX_EXCERPTS, identify_languages, train_language_model
 from flowlens.llm.licenses import LICENSE_NAMES, count_words, find_license_spans
+from flowlens.llm.overlaps import Similarity
 from flowlens.llm.packing import pack_pieces
 from flowlens.llm.quality import MAX_EXAMPLES, MIN_GOOD_SCORE, quality_score, train_quality_model
 from flowlens.llm.repeats import SuffixSampling, cut_repeats

@@ -3,9 +3,10 @@ from itertools import combinations
 
 import pytest
 
-from flowlens.llm import jaccard, shingles
-from flowlens.llm.jaccard import Similarity, cheapest_boundary, keep_one_per_class, similar_pairs, similarity_classes
+from flowlens.llm import jaccard, overlaps, shingles
+from flowlens.llm.jaccard import keep_one_per_class, similar_pairs, similarity_classes
 from flowlens.llm.jobs import near_duplicate_classes
+from flowlens.llm.overlaps import Similarity, cheapest_boundary
 from flowlens.plans.statements import statement_for
 from tests.llm.support import (
     ODD_TEXTS,
@@ -72,10 +73,11 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch, similarity, vocabu
     [Similarity(boundary=0), Similarity(boundary=10**6), Similarity(3, 60, boundary=6), Similarity(1, 40, boundary=4)],
     ids=["all heavy", "all light", "mixed", "low threshold"],
 )
-def test_every_link_is_found_wherever_the_boundary_lies(spark, similarity):
+def test_every_link_is_found_wherever_the_boundary_lies(spark, monkeypatch, similarity):
+    monkeypatch.setattr(overlaps, "TILE_SIDE", 7)
     texts = drifting_copies(250, vocabulary=300)
     sets = [shingle_set(text, similarity.shingle_words) for text in texts]
-    names = [sets.index(own) for own in sets]
+    names = [sets.index(own) if own else doc_id for doc_id, own in enumerate(sets)]
     pairs, members = similar_pairs(documents(spark, texts), similarity)
     assert tuples(members) == list(enumerate(names))
     assert tuples(pairs, "one", "other", "overlap") == [
@@ -89,9 +91,24 @@ def test_the_threshold_is_inclusive_for_short_and_very_long_texts(spark):
     assert [name for _, _, name in tuples(similarity_classes(documents(spark, texts)))] == [0, 0, 2, 3, 3, 5]
 
 
-def test_a_large_group_of_near_copies_is_not_verified_pair_by_pair(spark, monkeypatch):
-    verified, verify = [], jaccard._verify
-    monkeypatch.setattr(jaccard, "_verify", lambda pairs, *rest: verified.append(pairs.count()) or verify(pairs, *rest))
+@pytest.fixture
+def verified(monkeypatch) -> list[int]:
+    """The number of pairs in each pass of verification."""
+    counts, verify = [], jaccard._verify
+    monkeypatch.setattr(jaccard, "_verify", lambda pairs, *rest: counts.append(pairs.count()) or verify(pairs, *rest))
+    return counts
+
+
+def test_a_loose_group_without_a_centre_is_exact_and_not_verified_pair_by_pair(spark, verified):
+    words, chance, texts = prose(0, 150).split(), random.Random(0), []
+    for number in range(700):
+        edited = chance.randrange(10, 70), chance.randrange(80, 140)
+        texts.append(" ".join(f"edit{number}" if place in edited else word for place, word in enumerate(words)))
+    assert tuples(similarity_classes(documents(spark, texts))) == plain_classes(texts, Similarity())
+    assert sum(verified) < 5 * len(texts)
+
+
+def test_a_large_group_of_near_copies_is_not_verified_pair_by_pair(spark, verified):
     words, line = prose(0, 120).split(), prose(1, 15)
     copies = [" ".join([*words[: number % 120], f"edit{number}", *words[number % 120 + 1 :]]) for number in range(1000)]
     others = [f"{line} {prose(seed, 30)}" for seed in range(2, 2002)]
