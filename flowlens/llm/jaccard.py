@@ -130,7 +130,18 @@ def _classes_of_sets(sets: DataFrame, entries: DataFrame, similarity: Similarity
     while 0 < (crowd := crowding(entries, CROWDED_CLASSES)) < WORTHWHILE_THINNING * before:
         classes = joined(classes, pairs_with_centres(entries, similarity, seed=crowd))
         entries, before = still_open(entries, classes), crowd
-    return joined(classes, pairs_across_classes(entries, similarity))
+    pairs = work.store(pairs_across_classes(entries, similarity))
+    if pairs.isEmpty():
+        return classes
+    # One link joins two classes, so each set tries a single partner before all that are then still apart.
+    classes = joined(classes, pairs.groupBy("other").agg(F.min("one").alias("one")))
+    return joined(classes, _still_apart(pairs, classes))
+
+
+def _still_apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    for end in ("one", "other"):
+        pairs = skew_join(pairs, classes.toDF(end, f"{end}_class"), end, "left")
+    return pairs.where(F.coalesce("one_class", "one") != F.coalesce("other_class", "other")).select("one", "other")
 
 
 def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
