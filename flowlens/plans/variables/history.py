@@ -67,23 +67,20 @@ def stay_durations(variable_log: DataFrame, name: str) -> DataFrame:
 
 
 def profile(writes: DataFrame) -> DataFrame:
-    """What each variable of `all_writes` holds, over all its writes."""
+    """What each variable of `all_writes` holds, over all its writes. One scan counts both values and holders."""
     keys = ["scope", "name"]
-    value, count = F.col("value"), F.col("count")
-    contents = (
-        writes.groupBy(*keys, "value")
+    value, count, of_holder = F.col("value"), F.col("count"), F.col("holder_id").isNotNull()
+    return (
+        writes.groupingSets([[*keys, "value"], [*keys, "holder_id"]], *keys, "value", "holder_id")
         .count()
         .groupBy(keys)
         .agg(
-            F.sum(count).alias("writes"),
-            F.sum(F.when(value.isNull(), count).otherwise(0)).alias("null_writes"),
+            F.sum(F.when(of_holder, count)).alias("writes"),
+            F.count("holder_id").alias("holders"),
+            F.sum(F.when(value.isNull() & ~of_holder, count).otherwise(0)).alias("null_writes"),
             F.sum(F.when(is_number(value), count).otherwise(0)).alias("numeric_writes"),
             F.count(value).alias("distinct_values"),
             F.max(F.length(value)).alias("max_length"),
             F.min(F.when(value.isNotNull(), F.struct(-count, value)))["value"].alias("top_value"),
         )
     )
-    holders = writes.groupBy(keys).agg(F.count_distinct("holder_id").alias("holders"))
-    return contents.join(holders, keys).select(
-        *keys, "writes", "holders", "null_writes", "numeric_writes", "distinct_values", "max_length", "top_value"
-    )

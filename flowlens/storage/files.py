@@ -14,7 +14,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
