@@ -12,8 +12,9 @@ that begin at a minimiser enter the array:
 2. The others are sorted. Each carries just the words that its windows reach, to the left and to the right.
 3. Neighbours are compared to extend their matches to the right, and runs of matching suffixes are extended to the left.
 
-A very common head is salted over many buckets. The windows that look new within such a bucket are then compared
-across the buckets by fingerprint, so the result is exact however often a passage repeats.
+Steps 2 and 3 first run within each block of documents, so copies that lie together are never shuffled. A very
+common head is salted over many buckets. The windows that look new within such a bucket are then compared across the
+buckets by fingerprint, so the result is exact however often a passage repeats.
 """
 
 from collections.abc import Iterator
@@ -53,7 +54,8 @@ from flowlens.llm.words import Words, rolling_hashes
 from flowlens.operators.joins import skew_join
 from flowlens.storage.scratch import Workspace
 
-SUFFIXES = "bucket long, salted boolean, doc_id long, position int, before binary, after binary"
+SUFFIXES = "bucket long, buckets long, doc_id long, position int, before binary, after binary, start int, end int"
+SPAN = ["doc_id", "start", "end"]
 FINDINGS = "doc_id long, start int, end int, head long, fingerprint long"
 CUT_TEXT = "n_words long, removed_words long, spans array<struct<first_word: long, n_words: long>>, text string"
 
@@ -100,11 +102,13 @@ def find_repeats(docs: DataFrame, sampling: SuffixSampling = SuffixSampling()) -
         heads = work.store(map_blocks(corpus, partial(_count_heads, sampling), "doc_id long, head long, uses int"))
         shared = work.store(_shared_heads(heads, sampling))
         work.release(heads)
-        suffixes = map_blocks(attach(corpus, shared, "inner"), partial(_sample_suffixes, sampling), SUFFIXES)
+        sampled = work.store(map_blocks(attach(corpus, shared, "inner"), partial(_sample_suffixes, sampling), SUFFIXES))
+        suffixes = sampled.dropna(subset="bucket").drop("start", "end")
         array = suffixes.repartition("bucket").sortWithinPartitions("bucket", "after")
         findings = work.store(array.mapInArrow(partial(_scan_array, sampling, arrow_schema(FINDINGS)), FINDINGS))
-        settled = findings.where(F.col("fingerprint").isNull())
-        repeats = settled.unionByName(_repeats_across_buckets(findings.where(F.col("fingerprint").isNotNull())))
+        in_blocks, in_buckets = sampled.where(F.col("bucket").isNull()), findings.where(F.col("fingerprint").isNull())
+        across_buckets = _repeats_across_buckets(findings.dropna(subset="fingerprint"))
+        repeats = in_blocks.select(SPAN).union(in_buckets.select(SPAN)).union(across_buckets.select(SPAN))
         by_document = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("repeats"))
         return work.keep(work.store(by_document))
 
@@ -120,8 +124,7 @@ def _shared_heads(heads: DataFrame, sampling: SuffixSampling) -> DataFrame:
 def _repeats_across_buckets(windows: DataFrame) -> DataFrame:
     content, place = ["head", "fingerprint"], F.struct("doc_id", "start")
     firsts = windows.groupBy(*content).agg(F.min(place).alias("first"), F.count("*").alias("uses"))
-    again = skew_join(windows, firsts.where(F.col("uses") > 1), content).where(place > F.col("first"))
-    return again.select(*windows.columns)
+    return skew_join(windows, firsts.where(F.col("uses") > 1), content).where(place > F.col("first"))
 
 
 class _Minimisers:
@@ -155,25 +158,37 @@ def _count_heads(sampling: SuffixSampling, block: pa.RecordBatch) -> Columns:
 
 
 def _sample_suffixes(sampling: SuffixSampling, block: pa.RecordBatch) -> Columns:
+    """A block's suffixes, less those that an array of the block alone shows to repeat. Their spans follow them."""
+    array = _shared_suffixes(sampling, block).sort_by([("bucket", "ascending"), ("after", "ascending")])
+    suffixes = _SortedSuffixes(array, sampling)
+    repeated = suffixes.repeated_windows()
+    salt = mix(mix(suffixes.doc_id) + suffixes.position.astype(np.uint64)) % suffixes.buckets.astype(np.uint64)
+    salted = array.set_column(0, "bucket", pa.array(suffixes.bucket + salt.view(np.int64)))
+    unsettled = salted.filter((suffixes.picks & ~repeated).any(axis=1))
+    both = pa.concat_tables([pa.table(unsettled), pa.table(suffixes.spans(repeated))], promote_options="default")
+    return {name: both[name].combine_chunks() for name in both.column_names}
+
+
+def _shared_suffixes(sampling: SuffixSampling, block: pa.RecordBatch) -> pa.RecordBatch:
+    """The suffixes whose head occurs again. The head is their `bucket` until they are salted."""
     words, shared = Words(block["text"]), block["heads"].flatten()
     minimisers = _Minimisers(words, sampling)
     known, entry = np.unique(shared.field("head").to_numpy(), return_index=True)
     wanted = np.isin(minimisers.heads, known)
     places, heads = minimisers.places[wanted], minimisers.heads[wanted]
-    buckets = shared.field("buckets").to_numpy()[entry[np.searchsorted(known, heads)]].astype(np.uint64)
-    doc_ids, position = block["doc_id"].to_numpy()[words.owner[places]], places - words.bounds[words.owner[places]]
-    salt = mix(mix(doc_ids) + position.astype(np.uint64)) % buckets
     # Words travel as 32-bit tokens, of which 0 is kept free to mean "no word".
     tokens = np.maximum(words.hashes >> np.uint64(32), 1).astype(np.uint32)
     n_before, n_after = places - minimisers.first[wanted], minimisers.last[wanted] + sampling.min_words - places
-    return {
-        "bucket": heads.view(np.uint64) + salt,
-        "salted": buckets > 1,
-        "doc_id": doc_ids,
-        "position": position,
-        "before": to_binaries(tokens[np.repeat(places, n_before) - ranges(1, n_before)], bounds_of(n_before)),
-        "after": to_binaries(tokens[ranges(places, n_after)], bounds_of(n_after)),
-    }
+    return pa.record_batch(
+        {
+            "bucket": heads,
+            "buckets": shared.field("buckets").take(entry[np.searchsorted(known, heads)]),
+            "doc_id": block["doc_id"].take(words.owner[places]),
+            "position": places - words.bounds[words.owner[places]],
+            "before": to_binaries(tokens[np.repeat(places, n_before) - ranges(1, n_before)], bounds_of(n_before)),
+            "after": to_binaries(tokens[ranges(places, n_after)], bounds_of(n_after)),
+        }
+    )
 
 
 def _scan_array(
@@ -184,7 +199,7 @@ def _scan_array(
         suffixes = _SortedSuffixes(batch, sampling)
         repeated = suffixes.repeated_windows()
         yield to_batch(suffixes.spans(repeated), schema)
-        yield to_batch(suffixes.fingerprints(suffixes.picks & ~repeated & suffixes.salted[:, None]), schema)
+        yield to_batch(suffixes.fingerprints(suffixes.picks & ~repeated & (suffixes.buckets > 1)[:, None]), schema)
 
 
 class _SortedSuffixes:
@@ -192,8 +207,8 @@ class _SortedSuffixes:
 
     def __init__(self, batch: pa.RecordBatch, sampling: SuffixSampling):
         self.sampling = sampling
-        self.bucket, self.salted, self.doc_id, self.position = (
-            batch[name].to_numpy(zero_copy_only=False) for name in ("bucket", "salted", "doc_id", "position")
+        self.bucket, self.buckets, self.doc_id, self.position = (
+            batch[name].to_numpy() for name in ("bucket", "buckets", "doc_id", "position")
         )
         self.before, n_before = _token_matrix(batch["before"], sampling.offsets - 1)
         self.after, n_after = _token_matrix(batch["after"], sampling.min_words)
@@ -221,13 +236,14 @@ class _SortedSuffixes:
         return repeated
 
     def spans(self, windows: np.ndarray) -> Columns:
-        """The range of words that each suffix's windows cover. They all hold its head, so the range has no gap."""
+        """The ranges of words that the windows cover. Those of one suffix all hold its head, so they leave no gap."""
         rows = np.flatnonzero(windows.any(axis=1))
         nearest = windows[rows].argmax(axis=1)
         furthest = self.sampling.offsets - 1 - windows[rows, ::-1].argmax(axis=1)
         start, end = self.position[rows] - furthest, self.position[rows] - nearest + self.sampling.min_words
-        settled = pa.nulls(len(rows), pa.int64())
-        return {"doc_id": self.doc_id[rows], "start": start, "end": end, "head": settled, "fingerprint": settled}
+        doc_id, start, end = _merge_ranges(self.doc_id[rows], start, end)
+        settled = pa.nulls(len(doc_id), pa.int64())
+        return {"doc_id": doc_id, "start": start, "end": end, "head": settled, "fingerprint": settled}
 
     def fingerprints(self, windows: np.ndarray) -> Columns:
         """A row for each of the windows, with hashes of its head and of all its words."""
@@ -245,6 +261,14 @@ class _SortedSuffixes:
         }
 
 
+def _merge_ranges(doc_id: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Join the ranges of a document that overlap or touch."""
+    by_start, by_end = np.lexsort((start, doc_id)), np.lexsort((end, doc_id))
+    doc_id, start, end = doc_id[by_start], start[by_start], end[by_end]
+    opens = opens_run(doc_id) | (start > np.roll(end, 1))
+    return doc_id[opens], start[opens], end[np.roll(opens, -1)]
+
+
 def _token_matrix(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Lists of tokens as the rows of a matrix that is padded with 0, and their lengths."""
     tokens, bounds = from_binaries(column, np.uint32)
