@@ -72,6 +72,7 @@ def map_blocks(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], d
         for batch in batches:
             for block in block_slices(batch["text"]):
                 yield to_batch(function(batch[block]), schema)
+            release_memory()
 
     return rows.mapInArrow(run, ddl)
 
@@ -83,12 +84,19 @@ def text_function(function: Callable[..., Columns], ddl: str, block_bytes: int =
     def run(*columns: pa.Array) -> pa.Array:
         blocks = ([column[block] for column in columns] for block in block_slices(columns[0], block_bytes))
         structs = [to_batch(function(*block), schema).to_struct_array() for block in blocks]
+        release_memory()
         return pa.chunked_array(structs, pa.struct(schema)).combine_chunks()
 
     udf = F.arrow_udf(run, ddl)
     return lambda text, *others: udf(text_of(text), *others)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps idle Python workers, which would otherwise hold their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by `key` so that no key spans two of them."""
     held: list[pa.RecordBatch] = []

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowlens.functions.evaluation import once
 from flowlens.llm.arrays import (
     bounds_of,
     covered,
@@ -90,7 +91,7 @@ def cut_repeats(docs: DataFrame, sampling: SuffixSampling = SuffixSampling()) ->
     """
     originals = docs.select(F.struct("*").alias("original"), F.col("doc_id").cast("long"))
     marked = attach(originals, find_repeats(docs, sampling))
-    cut = marked.withColumn("cut", text_function(_cut_spans, CUT_TEXT)("original.text", "repeats"))
+    cut = marked.withColumn("cut", once(text_function(_cut_spans, CUT_TEXT)("original.text", "repeats")))
     text = F.when(F.col("original.text").isNotNull(), F.col("cut.text")).alias("text")
     return cut.select("doc_id", "cut.n_words", "cut.removed_words", "cut.spans", text, "original")
 

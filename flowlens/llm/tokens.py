@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from flowlens.llm.arrays import bounds_of, from_binaries, ranges, to_binaries, to_lists
-from flowlens.llm.blocks import Columns, arrow_schema, block_slices, text_of, to_batch
+from flowlens.llm.blocks import Columns, arrow_schema, block_slices, release_memory, text_of, to_batch
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
@@ -140,6 +140,7 @@ def _tokenize(
         for block, (ids, bounds) in zip(blocks, encoder.encode([block["text"] for block in blocks])):
             ended = np.insert(ids, bounds[1:], end_id)
             yield to_batch(_cut_pieces(block["doc_id"], ended, np.diff(bounds) + 1, capacity), schema)
+        release_memory()
 
 
 def _cut_pieces(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, capacity: int) -> Columns:
