@@ -17,13 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.operators.joins import skew_join
-from flowlens.session import shuffle_partitions
 
 SUBSET_SIZE = 2
 BOUNDARIES_PER_DOUBLING = 4
 SKETCH_CELLS = 16
 LANES = 8
-TILE_SIDE = 256
+SETS_PER_SALT = 256
 
 
 @dataclass(frozen=True)
@@ -73,11 +72,9 @@ def list_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
 def unsettled(entries: DataFrame, similarity: Similarity) -> DataFrame:
     """The entries of the lists that may still hold a link between two classes.
 
-    The smaller set of a link reaches at least as far as it would have to against a set of its own size. That
-    settles the long lists of boilerplate, which comes late in every prefix.
+    Boilerplate comes late in every prefix, so its long lists seldom hold a set that reaches far enough.
     """
-    reaches_far = similarity.links(F.col("reach"), F.col("size"), F.col("size"))
-    is_open = (F.min("class") < F.max("class")) & F.bool_or("scans") & F.bool_or(reaches_far)
+    is_open = (F.min("class") < F.max("class")) & F.bool_or("scans") & F.bool_or(_can_be_smaller(similarity))
     lists = entries.groupBy("list").agg(is_open.alias("is_open")).where("is_open")
     return skew_join(entries, lists.select("list"), "list", "left_semi")
 
@@ -119,34 +116,32 @@ def pairs_with_centres(entries: DataFrame, similarity: Similarity, seed: int | N
 def pairs_across_classes(entries: DataFrame, similarity: Similarity) -> DataFrame:
     """All pairs `one < other` from different classes whose prefixes overlap enough.
 
-    The members of a list's largest class never meet each other; only the rest go looking for partners. A long list
-    is dealt over a grid of tiles, and the filters run inside the join, so a hopeless pair never becomes a row.
+    The sets that can be the smaller one of a pair form two sides in each list: those of its largest class, and the
+    rest. A set meets a side's members only if their summary leaves it a chance, and the largest class never meets
+    itself. A large side is salted, and the filters run inside the join, so a hopeless pair never becomes a row.
     """
-    lists = (
-        entries.groupBy("list", "class")
-        .count()
-        .groupBy("list")
-        .agg(
-            F.max(F.struct("count", "class"))["class"].alias("largest"),
-            F.ceil((F.sum("count") - F.max("count")) / TILE_SIDE).alias("rows"),
-            F.ceil(F.sum("count") / TILE_SIDE).alias("columns"),
-        )
+    size, side = F.col("size"), ["list", "side"]
+    largest = entries.groupBy("list", "class").count().groupBy("list").agg(F.max(F.struct("count", "class")))
+    marked = skew_join(entries, largest.toDF("list", "largest"), "list")
+    in_largest = F.col("class") == F.col("largest.class")
+    smaller = marked.where(_can_be_smaller(similarity)).withColumn("side", in_largest)
+    summaries = smaller.groupBy(side).agg(
+        F.max("reach").alias("best_reach"),
+        F.min("size").alias("least_size"),
+        F.ceil(F.count("*") / SETS_PER_SALT).alias("salts"),
     )
-    tiled = skew_join(entries, lists, "list")
-
-    def in_tiles(members: DataFrame, own: str, across: str) -> DataFrame:
-        place = F.pmod(F.xxhash64("set_id"), F.col(own))
-        return members.withColumn(own, place).withColumn(across, F.explode(F.sequence(F.lit(0), F.col(across) - 1)))
-
-    tile, tasks = ["list", "rows", "columns"], shuffle_partitions(entries.sparkSession)
-    seekers = in_tiles(tiled.where(F.col("class") != F.col("largest")), "rows", "columns")
-    partners = in_tiles(tiled, "columns", "rows").select(*tile, _as_other(entries).alias("other"))
-    once = (F.col("other.class") == F.col("largest")) | (F.col("class") < F.col("other.class"))
-    # The work dwarfs the bytes, so Spark must not merge these partitions.
-    met = seekers.repartition(tasks, *tile).join(partners, tile)
-    promising = met.where(once & (F.col("scans") | F.col("other.scans")) & _may_link(entries, similarity))
+    least_size = F.col("least_size")
+    has_chance = (least_size <= size) & similarity.links(F.least("reach", "best_reach"), size, least_size)
+    larger = skew_join(marked, summaries, "list").where(~(F.col("side") & in_largest) & has_chance)
+    copies = larger.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    salt = F.pmod(F.xxhash64("set_id"), F.col("salts")).alias("salt")
+    salted = skew_join(smaller, summaries, side).select(*side, salt, _as_other(entries).alias("other"))
+
+    is_larger = (size > F.col("other.size")) | (size == F.col("other.size")) & (F.col("set_id") > F.col("other.set_id"))
+    met = skew_join(copies, salted, [*side, "salt"])
+    promising = met.where(is_larger & (F.col("scans") | F.col("other.scans")) & _may_link(entries, similarity))
     ends = F.least("set_id", "other.set_id").alias("one"), F.greatest("set_id", "other.set_id").alias("other")
-    needed = F.least(F.lit(SUBSET_SIZE), similarity.least_overlap(F.max(F.greatest("size", "other.size"))))
+    needed = F.least(F.lit(SUBSET_SIZE), similarity.least_overlap(F.max(size)))
     return promising.groupBy(*ends).agg((F.sum("width") >= needed).alias("enough")).where("enough").drop("enough")
 
 
@@ -169,10 +164,18 @@ def _as_other(entries: DataFrame) -> Column:
     return F.struct(*entries.drop("list", "width", "centrality").columns)
 
 
+def _can_be_smaller(similarity: Similarity) -> Column:
+    """The smaller set of a link reaches at least as far as it would have to against a set of its own size."""
+    return similarity.links(F.col("reach"), F.col("size"), F.col("size"))
+
+
 def _may_link(entries: DataFrame, similarity: Similarity) -> Column:
-    """Whether an entry and the `other` one could share enough."""
-    bounds = [F.col("reach"), F.col("other.reach")]
-    if "sketch" in entries.columns:
-        differing = " + ".join(f"bit_count(sketch.cells[{n}] ^ other.sketch.cells[{n}])" for n in range(SKETCH_CELLS))
-        bounds.append(F.expr(f"(sketch.shingles + other.sketch.shingles - ({differing})) div 2"))
-    return similarity.links(F.least(*bounds), F.col("size"), F.col("other.size"))
+    """Whether an entry and the `other` one are in different classes and could share enough. Cheap tests come first."""
+    sizes = F.col("size"), F.col("other.size")
+    possible = (F.col("class") != F.col("other.class")) & similarity.links(F.least("reach", "other.reach"), *sizes)
+    if "sketch" not in entries.columns:
+        return possible
+    flipped = F.zip_with("sketch.cells", "other.sketch.cells", lambda own, other: F.bit_count(own.bitwiseXOR(other)))
+    both = F.col("sketch.shingles") + F.col("other.sketch.shingles")
+    twice_shared = F.aggregate(flipped, both, lambda remaining, bits: remaining - bits)
+    return possible & similarity.links(F.shiftright(twice_shared, 1), *sizes)

@@ -74,7 +74,7 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch, similarity, vocabu
     ids=["all heavy", "all light", "mixed", "low threshold"],
 )
 def test_every_link_is_found_wherever_the_boundary_lies(spark, monkeypatch, similarity):
-    monkeypatch.setattr(overlaps, "TILE_SIDE", 7)
+    monkeypatch.setattr(overlaps, "SETS_PER_SALT", 7)
     texts = drifting_copies(250, vocabulary=300)
     sets = [shingle_set(text, similarity.shingle_words) for text in texts]
     names = [sets.index(own) if own else doc_id for doc_id, own in enumerate(sets)]
