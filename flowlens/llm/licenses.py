@@ -8,22 +8,21 @@ verified by aligning its words with the template's.
 The templates are broadcast and each hit takes its surrounding words along, so no text is ever shuffled.
 """
 
-import re
-import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from difflib import SequenceMatcher
 from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowlens.llm.blocks import arrow_schema, corpus_of, text_of
+from flowlens.llm.arrays import bounds_of, to_binaries, to_lists
+from flowlens.llm.blocks import Columns, arrow_schema, corpus_of, map_blocks, text_function
+from flowlens.llm.words import Words, byte_class, in_class
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+WORD_BYTES = byte_class(rb"[0-9A-Za-z\x80-\xFF]")
 GRAM_WORDS = 3
 CONTEXT_WORDS = 6
 MAX_TEMPLATE_WORDS = 1_000_000
@@ -41,7 +40,7 @@ class Template:
 
     @property
     def words(self) -> list[str]:
-        return re.findall(WORD, self.text.translate(LOWER_CASE))
+        return _word_lists(pa.array([self.text]))[0].as_py()
 
 
 # The names by which the commonest licenses are cited.
@@ -120,7 +119,13 @@ def find_license_spans(docs: DataFrame, templates: Sequence[Template] = TEMPLATE
 
 def count_words(text: str | Column) -> Column:
     """The number of words by which spans are measured."""
-    return F.regexp_count(text_of(text), F.lit(WORD_IN_ANY_CASE)).cast("long")
+    return text_function(lambda texts: {"count": Words(texts, WORD_BYTES).counts}, "count long")(text)["count"]
+
+
+def _word_lists(texts: pa.Array) -> pa.ListArray:
+    words = Words(pc.ascii_lower(texts), WORD_BYTES)
+    spelled = to_binaries(words.data[in_class(words.data, WORD_BYTES)], bounds_of(words.end - words.start))
+    return to_lists(spelled.view(pa.string()), words.bounds)
 
 
 def _rolling_grams(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
@@ -133,8 +138,10 @@ def _rolling_grams(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
 
 
 def _document_grams(corpus: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    words = corpus.select("doc_id", F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"))
+    def split(block: pa.RecordBatch) -> Columns:
+        return {"doc_id": block["doc_id"], "words": _word_lists(block["text"])}
+
+    words = map_blocks(corpus, split, "doc_id long, words array<string>")
     return _rolling_grams(words, sizes).select("doc_id", "words", "place", "gram")
 
 
