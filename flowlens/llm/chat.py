@@ -16,6 +16,8 @@ from flowlens.storage.scratch import Workspace
 
 MESSAGE = ["conv_id", "message_id"]
 BRANCH = ["conv_id", "branch"]
+# Tables of paths grow with the messages, and compress so well that Spark would take them for small.
+NO_BROADCAST = "merge"
 
 
 def chain_turns(turns: DataFrame) -> DataFrame:
@@ -40,7 +42,7 @@ def format_reply_trees(messages: DataFrame, template: ChatTemplate = ChatTemplat
     """
     content = F.struct(text_of("role").alias("role"), text_of("text").alias("text"))
     contents = messages.groupBy(*MESSAGE).agg(F.max(content).alias("content"))
-    turns = contents.join(choose_paths(messages, branches), MESSAGE).select(
+    turns = contents.join(choose_paths(messages, branches).hint(NO_BROADCAST), MESSAGE).select(
         *BRANCH,
         "score",
         "place",
@@ -71,7 +73,7 @@ def choose_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     with Workspace() as work:
         passes = _double_paths(_links(messages), work)
         parents = passes[0].select("conv_id", F.col("above").alias("message_id")).distinct()
-        leaves = passes[-1].where(F.col("above").isNull()).join(parents, MESSAGE, "left_anti")
+        leaves = passes[-1].where(F.col("above").isNull()).join(parents.hint(NO_BROADCAST), MESSAGE, "left_anti")
         scored = leaves.withColumn("score", F.col("total") / F.col("length"))
         best = top_per_key(scored, ["conv_id"], [F.desc("score"), F.desc("length"), F.asc("message_id")], branches)
         steps = best.selectExpr("conv_id", "position AS branch", "score", "length - 1 AS place", "message_id")
@@ -122,7 +124,7 @@ def _double_paths(links: DataFrame, work: Workspace) -> list[DataFrame]:
         # While any open path leads to a root, each pass finishes some. The others run in cycles.
         if still_open in (0, open_before):
             return passes
-        upper = paths.toDF("conv_id", "above", "upper_above", "upper_total", "upper_length")
+        upper = paths.toDF("conv_id", "above", "upper_above", "upper_total", "upper_length").hint(NO_BROADCAST)
         extended = skew_join(unfinished, upper, ["conv_id", "above"], "left").select(
             *MESSAGE,
             "upper_above",
@@ -135,7 +137,7 @@ def _double_paths(links: DataFrame, work: Workspace) -> list[DataFrame]:
 
 def _add_ancestors(steps: DataFrame, paths: DataFrame, distance: int) -> DataFrame:
     """Add to each step of a chosen path the one `distance` above it, which `paths` names."""
-    joined = skew_join(steps, paths.select(*MESSAGE, "above"), MESSAGE)
+    joined = skew_join(steps, paths.select(*MESSAGE, "above").hint(NO_BROADCAST), MESSAGE)
     own = F.struct("place", "message_id")
     ancestor = F.struct((F.col("place") - distance).alias("place"), F.col("above").alias("message_id"))
     return joined.select(*BRANCH, "score", F.inline(F.array(own, ancestor))).where(F.col("place") >= 0)
