@@ -1,3 +1,4 @@
+import threading
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -7,6 +8,9 @@ from flowlens.operators.slicing import HOT_KEY_ROWS_SETTING
 from flowlens.session import build_session
 from flowlens.storage.tables import Store
 
+# Spark gives a stage four attempts, so three losses can never be too many.
+LOSSES = 3
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -55,3 +59,24 @@ def sliced(request: pytest.FixtureRequest, configure: Callable[[dict], None]) ->
 @pytest.fixture
 def store(spark: SparkSession, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "output"))
+
+
+@pytest.fixture
+def losses(spark) -> Iterator[list[int]]:
+    """Make Spark forget all shuffle output whenever a few more stages have begun, and list when that happened."""
+    shuffles = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    progress = spark.sparkContext.statusTracker()
+    finished, struck, seen = threading.Event(), [], set()
+
+    def strike() -> None:
+        while len(struck) < LOSSES and not finished.wait(0.005):
+            seen.update(progress.getActiveStageIds())
+            if len(seen) >= 3 * (len(struck) + 1):
+                shuffles.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+                struck.append(max(seen))
+
+    striker = threading.Thread(target=strike)
+    striker.start()
+    yield struck
+    finished.set()
+    striker.join()

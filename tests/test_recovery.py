@@ -1,8 +1,5 @@
 """Jobs whose intermediate data is lost while they run, as it is when executors die."""
 
-import threading
-from collections.abc import Iterator
-
 import pytest
 
 from flowlens.operators.slicing import HOT_KEY_ROWS_SETTING
@@ -10,30 +7,6 @@ from flowlens.plans.statements import statement_for
 from flowlens.registry import JOBS
 from tests.support import assert_same_table, run_sql, sample_folder
 
-# Spark gives a stage four attempts, so three losses can never be too many.
-LOSSES = 3
-
-
-@pytest.fixture
-def losses(spark) -> Iterator[list[int]]:
-    """Make Spark forget all shuffle output whenever a few more stages have begun, and list when that happened."""
-    shuffles = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
-    progress = spark.sparkContext.statusTracker()
-    finished, struck, seen = threading.Event(), [], set()
-
-    def strike() -> None:
-        while len(struck) < LOSSES and not finished.wait(0.005):
-            seen.update(progress.getActiveStageIds())
-            if len(seen) >= 3 * (len(struck) + 1):
-                shuffles.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
-                struck.append(max(seen))
-
-    striker = threading.Thread(target=strike)
-    striker.start()
-    yield struck
-    finished.set()
-    striker.join()
-
 
 @pytest.mark.parametrize("name", ["sort_rows", "variable_value_periods", "instance_roots", "linked_instances"])
 def test_lost_shuffle_output_changes_no_result(spark, configure, losses, name):
