@@ -27,7 +27,6 @@ from flowlens.operators.components import connected_components
 from flowlens.operators.joins import skew_join
 from flowlens.storage.scratch import Workspace
 
-CROWDED_CLASSES = 32
 WORTHWHILE_THINNING = 0.9
 
 
@@ -116,26 +115,28 @@ def _rarest_first(sets: DataFrame, similarity: Similarity) -> DataFrame:
 def _classes_of_sets(sets: DataFrame, entries: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
     """`(set, class)` for each set that is linked to a lower one."""
 
+    def links_among(pairs: DataFrame) -> DataFrame:
+        return work.store(_verify(pairs, sets, similarity).select("one", "other"))
+
     def joined(classes: DataFrame, pairs: DataFrame) -> DataFrame:
-        links = work.store(_verify(pairs, sets, similarity).select("one", "other"))
-        return classes if links.isEmpty() else connected_components(classes.union(links))
+        return connected_components(classes.union(links_among(pairs)))
 
     def still_open(lists: DataFrame, classes: DataFrame) -> DataFrame:
         return work.store(unsettled(_with_class(lists, classes), similarity))
 
-    no_classes = entries.select("set_id", "class").limit(0)
-    classes = joined(no_classes, pairs_with_centres(entries, similarity))
+    # Each set links to at most one centre, which will do as the name of its class until the classes are joined.
+    classes = links_among(pairs_with_centres(entries, similarity))
     entries = work.store(with_sketches(still_open(entries, classes), sets))
     before = math.inf
-    while 0 < (crowd := crowding(entries, CROWDED_CLASSES)) < WORTHWHILE_THINNING * before:
+    while 0 < (crowd := crowding(entries)) < WORTHWHILE_THINNING * before:
         classes = joined(classes, pairs_with_centres(entries, similarity, seed=crowd))
         entries, before = still_open(entries, classes), crowd
     pairs = work.store(pairs_across_classes(entries, similarity))
-    if pairs.isEmpty():
-        return classes
-    # One link joins two classes, so each set tries a single partner before all that are then still apart.
-    classes = joined(classes, pairs.groupBy("other").agg(F.min("one").alias("one")))
-    return joined(classes, _still_apart(pairs, classes))
+    if pairs.count() > sets.count():
+        # One link joins two classes, so each set tries a single partner before all that are then still apart.
+        classes = joined(classes, pairs.groupBy("other").agg(F.min("one").alias("one")))
+        pairs = _still_apart(pairs, classes)
+    return joined(classes, pairs)
 
 
 def _still_apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:

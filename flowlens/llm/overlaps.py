@@ -79,10 +79,11 @@ def unsettled(entries: DataFrame, similarity: Similarity) -> DataFrame:
     return skew_join(entries, lists.select("list"), "list", "left_semi")
 
 
-def crowding(entries: DataFrame, many: int) -> int:
-    """The number of classes in all the lists that hold more than `many`."""
-    lists = entries.groupBy("list").agg(F.count_distinct("class").alias("classes"))
-    return lists.where(F.col("classes") > many).agg(F.sum("classes")).first()[0] or 0
+def crowding(entries: DataFrame) -> int:
+    """The number of classes in the crowded lists: those with more than one salt's sets beside their largest class."""
+    is_crowded = F.sum("count") - F.max("count") > SETS_PER_SALT
+    lists = entries.groupBy("list", "class").count().groupBy("list").agg(F.when(is_crowded, F.count("*")).alias("n"))
+    return lists.agg(F.sum("n")).first()[0] or 0
 
 
 def with_sketches(entries: DataFrame, sets: DataFrame) -> DataFrame:
