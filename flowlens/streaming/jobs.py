@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowlens.session import in_parallel
 from flowlens.sources.feeds import open_feed, replay_in_order
 from flowlens.sources.history import Source, read_table
 from flowlens.storage.tables import Store
@@ -26,7 +27,7 @@ def stream_latest_variables(
 ) -> DataFrame:
     """Keep the latest values of all task and process variables current as their writes arrive."""
     store = Store(spark, output)
-    streams = [open_feed(store, source, table, feeds).stream() for table in ("task_variable", "variable_log")]
+    streams = _streams(store, source, feeds, "task_variable", "variable_log")
     latest = LatestVariables(store)
     latest.start(*streams, interval).awaitTermination()
     return latest.read()
@@ -71,7 +72,7 @@ def stream_open_tasks(
 ) -> DataFrame:
     """Keep a live table of open tasks with their business keys, from the event and variable streams."""
     store = Store(spark, output)
-    streams = [open_feed(store, source, table, feeds).stream() for table in ("task_event", "task_variable")]
+    streams = _streams(store, source, feeds, "task_event", "task_variable")
     tasks = OpenTasks(store)
     tasks.start(*streams, interval).awaitTermination()
     return tasks.read()
@@ -142,6 +143,10 @@ def stream_inventory(
     return inventory.read()
 
 
+def _streams(store: Store, source: Source, feeds: str | None, *tables: str) -> list[DataFrame]:
+    return in_parallel(store.spark, lambda table: open_feed(store, source, table, feeds).stream(), tables)
+
+
 def _allowed_delay(delay: str | None, interval: str | None) -> str:
     if interval and not delay:
         raise ValueError('a live query needs a delay, such as "30 days", after which it may forget its state')
