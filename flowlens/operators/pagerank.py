@@ -7,6 +7,7 @@ residual is applied at once (restarted GMRES; Saad and Schultz, 1986).
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -14,9 +15,12 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from flowlens.operators.joins import skew_join
-from flowlens.storage.scratch import materialize
+from flowlens.storage.scratch import Workspace
 
 STEPS_PER_CYCLE = 10
+STEPS_PER_PLAN = 2
+EDGES_PER_PART = 100_000
+TERMS = [f"term_{step}" for step in range(STEPS_PER_CYCLE + 1)]
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -27,50 +31,71 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     """
     if not 0 <= damping < 1 or not 0 < tolerance < 1:
         raise ValueError("damping must lie in [0, 1) and tolerance in (0, 1)")
-    edges = materialize(edges)
+    with Workspace() as work:
+        edges = work.store(edges)
+        nodes = work.store(_nodes(edges))
+        # The links are partitioned once and cached. A lost partition is rebuilt from the stored table.
+        links = work.store(_links(edges, nodes, damping)).repartition("node", "part").persist()
+        try:
+            state = nodes.select("node", "parts", F.lit(0.0).alias("rank"), F.lit(1.0).alias("residual"))
+            worst, rank_sum, spent = (0.0 if nodes.isEmpty() else 1.0), 1.0, []
+            while worst > tolerance:
+                terms, dot_products = _push_residuals(state, links, work)
+                work.release(*spent)
+                (state, worst, rank_sum), spent = _improve(terms, dot_products), [terms]
+        finally:
+            links.unpersist()
+        score = (F.col("rank") / rank_sum).alias("score")
+        return work.keep(work.store(nodes.join(state, "node").select("node", "weight_out", "weight_in", score)))
+
+
+def _nodes(edges: DataFrame) -> DataFrame:
+    """Each node's weights, and the number of `parts` over which its outgoing edges are spread."""
     ends = edges.selectExpr("stack(2, source, weight, weight * 0, target, weight * 0, weight) AS (node, sent, got)")
-    nodes = materialize(ends.groupBy("node").agg(F.sum("sent").alias("weight_out"), F.sum("got").alias("weight_in")))
-    outgoing = skew_join(edges.withColumnRenamed("source", "node"), nodes, "node")
-    share = damping * F.col("weight") / F.col("weight_out")
-    # A link without a share leads from each node to itself and carries the node's own columns through a step.
-    links = materialize(
-        outgoing.select("node", "target", share.alias("share")).unionByName(
-            nodes.select("node", F.col("node").alias("target")), allowMissingColumns=True
-        )
-    )
-
-    state = nodes.select("node", F.lit(0.0).alias("rank"), F.lit(1.0).alias("residual"))
-    worst, rank_sum = (0.0 if nodes.isEmpty() else 1.0), 1.0
-    while worst > tolerance:
-        state, worst, rank_sum = _improve(state, links)
-    return nodes.join(state, "node").select(*nodes.columns, (F.col("rank") / rank_sum).alias("score"))
-
-
-def _improve(state: DataFrame, links: DataFrame) -> tuple[DataFrame, float, float]:
-    """One cycle. Returns the new state, its greatest residual and the sum of its ranks."""
-    terms = [f"term_{step}" for step in range(STEPS_PER_CYCLE + 1)]
-    pushed = state.withColumnRenamed("residual", terms[0])
-    for term in terms[1:]:
-        pushed = _push(pushed, links, term)
-    dot_products = Observation()
-    products = ", ".join(f"coalesce(sum({one} * {other}), 0)" for one, other in combinations_with_replacement(terms, 2))
-    pushed = materialize(pushed.observe(dot_products, F.expr(f"array({products}) AS upper_half")))
+    parts = (F.floor(F.count_if(F.col("sent") != 0) / EDGES_PER_PART) + 1).alias("parts")
+    return ends.groupBy("node").agg(F.sum("sent").alias("weight_out"), F.sum("got").alias("weight_in"), parts)
+
 
+def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    outgoing = skew_join(edges.withColumnRenamed("source", "node"), nodes, "node")
+    share, part = damping * F.col("weight") / F.col("weight_out"), F.pmod(F.xxhash64("target"), F.col("parts"))
+    targets = nodes.selectExpr("node AS target", "parts AS target_parts")
+    return skew_join(outgoing.select("node", part.alias("part"), "target", share.alias("share")), targets, "target")
+
+
+def _push_residuals(state: DataFrame, links: DataFrame, work: Workspace) -> tuple[DataFrame, list[float]]:
+    """Each node's rank and `TERMS`: its residual, and what it receives in each step. Also the terms' dot products."""
+    flows = [state.selectExpr("node", "parts", "residual AS value", "0 AS step")]
+    for done in range(0, STEPS_PER_CYCLE, STEPS_PER_PLAN):
+        steps = [flows[-1].where(F.col("step") == done)]
+        for step in range(done + 1, done + STEPS_PER_PLAN + 1):
+            steps.append(_push(steps[-1], links).withColumn("step", F.lit(step)))
+        flows.append(work.store(reduce(DataFrame.union, steps[1:])))
+    ranks = state.selectExpr("node", "parts", "rank", "-1")
+    columns = [F.expr(f"sum(if(step = {step}, value, 0)) AS {name}") for step, name in enumerate(["rank", *TERMS], -1)]
+    products = ", ".join(f"sum({one} * {other})" for one, other in combinations_with_replacement(TERMS, 2))
+    by_node, seen = reduce(DataFrame.union, [*flows, ranks]).groupBy("node", "parts").agg(*columns), Observation()
+    terms = work.store(by_node.observe(seen, F.expr(f"array({products}) AS upper_half")))
+    work.release(*flows[1:])
+    return terms, seen.get["upper_half"]
+
+
+def _push(flow: DataFrame, links: DataFrame) -> DataFrame:
+    """What each node receives when one `value` per node flows along the links."""
+    offered = flow.selectExpr("node", "explode(sequence(0, parts - 1)) AS part", "value").hint("shuffle_hash")
+    sent = links.join(offered, ["node", "part"]).selectExpr("target", "target_parts", "share * value")
+    return sent.toDF("node", "parts", "value").groupBy("node", "parts").agg(F.sum("value").alias("value"))
+
+
+def _improve(terms: DataFrame, dot_products: Sequence[float]) -> tuple[DataFrame, float, float]:
+    """The state after a cycle, its greatest residual and the sum of its ranks."""
     # Plain iteration, with all weights 1, always shrinks the summed residual. It stands in if the fit does worse.
-    fitted, plain = _best_weights(dot_products.get["upper_half"]), np.ones(STEPS_PER_CYCLE)
-    options = [_corrected(terms, weights) for weights in (fitted, plain)]
-    figures = pushed.selectExpr(
+    options = [_corrected(TERMS, weights) for weights in (_best_weights(dot_products), np.ones(STEPS_PER_CYCLE))]
+    figures = terms.selectExpr(
         [f"array(sum(abs({residual})), max(abs({residual})), sum({rank}))" for rank, residual in options]
     ).first()
     (_, worst, rank_sum), (rank, residual) = min(zip(figures, options))
-    return pushed.selectExpr("node", f"{rank} AS rank", f"{residual} AS residual"), worst, rank_sum
-
-
-def _push(state: DataFrame, links: DataFrame, name: str) -> DataFrame:
-    """Add the column `name`: what each node receives when the last column flows along the links."""
-    kept = [F.expr(f"sum(if(share IS NULL, {column}, 0)) AS {column}") for column in state.columns[1:]]
-    received = F.expr(f"sum(coalesce(share, 0) * {state.columns[-1]}) AS {name}")
-    return skew_join(links, state, "node").groupBy(F.col("target").alias("node")).agg(*kept, received)
+    return terms.selectExpr("node", "parts", f"{rank} AS rank", f"{residual} AS residual"), worst, rank_sum
 
 
 def _best_weights(dot_products: Sequence[float]) -> np.ndarray:
