@@ -7,7 +7,6 @@ residual is applied at once (restarted GMRES; Saad and Schultz, 1986).
 """
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -18,7 +17,6 @@ from flowlens.operators.joins import skew_join
 from flowlens.storage.scratch import Workspace
 
 STEPS_PER_CYCLE = 10
-STEPS_PER_PLAN = 2
 EDGES_PER_PART = 100_000
 TERMS = [f"term_{step}" for step in range(STEPS_PER_CYCLE + 1)]
 
@@ -34,13 +32,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     with Workspace() as work:
         edges = work.store(edges)
         nodes = work.store(_nodes(edges))
-        # The links are partitioned once and cached. A lost partition is rebuilt from the stored table.
-        links = work.store(_links(edges, nodes, damping)).repartition("node", "part").persist()
+        has_hubs = not nodes.where(F.col("parts") > 1).isEmpty()
+        # The links are partitioned once and cached. A lost partition is rebuilt from the stored tables.
+        links = _links(edges, nodes, damping).repartition(*_link_keys(has_hubs)).persist()
         try:
             state = nodes.select("node", "parts", F.lit(0.0).alias("rank"), F.lit(1.0).alias("residual"))
-            worst, rank_sum, spent = (0.0 if nodes.isEmpty() else 1.0), 1.0, []
+            worst, rank_sum, spent = (1.0 if links.count() else 0.0), 1.0, []
             while worst > tolerance:
-                terms, dot_products = _push_residuals(state, links, work)
+                terms, dot_products = _store_terms(_push_residuals(state, links, has_hubs), work)
                 work.release(*spent)
                 (state, worst, rank_sum), spent = _improve(terms, dot_products), [terms]
         finally:
@@ -57,34 +56,40 @@ def _nodes(edges: DataFrame) -> DataFrame:
 
 
 def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """Each edge with the `share` of a value that it passes on, and for each node a link on which its state `stays`."""
     outgoing = skew_join(edges.withColumnRenamed("source", "node"), nodes, "node")
     share, part = damping * F.col("weight") / F.col("weight_out"), F.pmod(F.xxhash64("target"), F.col("parts"))
-    targets = nodes.selectExpr("node AS target", "parts AS target_parts")
-    return skew_join(outgoing.select("node", part.alias("part"), "target", share.alias("share")), targets, "target")
-
-
-def _push_residuals(state: DataFrame, links: DataFrame, work: Workspace) -> tuple[DataFrame, list[float]]:
-    """Each node's rank and `TERMS`: its residual, and what it receives in each step. Also the terms' dot products."""
-    flows = [state.selectExpr("node", "parts", "residual AS value", "0 AS step")]
-    for done in range(0, STEPS_PER_CYCLE, STEPS_PER_PLAN):
-        steps = [flows[-1].where(F.col("step") == done)]
-        for step in range(done + 1, done + STEPS_PER_PLAN + 1):
-            steps.append(_push(steps[-1], links).withColumn("step", F.lit(step)))
-        flows.append(work.store(reduce(DataFrame.union, steps[1:])))
-    ranks = state.selectExpr("node", "parts", "rank", "-1")
-    columns = [F.expr(f"sum(if(step = {step}, value, 0)) AS {name}") for step, name in enumerate(["rank", *TERMS], -1)]
-    products = ", ".join(f"sum({one} * {other})" for one, other in combinations_with_replacement(TERMS, 2))
-    by_node, seen = reduce(DataFrame.union, [*flows, ranks]).groupBy("node", "parts").agg(*columns), Observation()
-    terms = work.store(by_node.observe(seen, F.expr(f"array({products}) AS upper_half")))
-    work.release(*flows[1:])
-    return terms, seen.get["upper_half"]
+    moves = outgoing.select("node", part.alias("part"), "target", share.alias("share"), F.lit(False).alias("stays"))
+    return moves.union(nodes.selectExpr("node", "0", "node AS target", "0D", "true"))
+
+
+def _link_keys(has_hubs: bool) -> list[str]:
+    """Unless some node's edges are spread, the sums of one step already lie where the next step needs them."""
+    return ["node", "part"] if has_hubs else ["node"]
 
 
-def _push(flow: DataFrame, links: DataFrame) -> DataFrame:
-    """What each node receives when one `value` per node flows along the links."""
-    offered = flow.selectExpr("node", "explode(sequence(0, parts - 1)) AS part", "value").hint("shuffle_hash")
-    sent = links.join(offered, ["node", "part"]).selectExpr("target", "target_parts", "share * value")
-    return sent.toDF("node", "parts", "value").groupBy("node", "parts").agg(F.sum("value").alias("value"))
+def _push_residuals(state: DataFrame, links: DataFrame, has_hubs: bool) -> DataFrame:
+    """Each node's rank and `TERMS`: its residual, and what it receives in each step.
+
+    Only the newest term flows along the edges. All else stays with its node, so every step has one input besides the
+    links, and a whole cycle is one plan.
+    """
+    state = state.withColumnRenamed("residual", TERMS[0])
+    for step in range(1, len(TERMS)):
+        if has_hubs:
+            state = state.selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
+        kept = [F.expr(f"max(if(stays, {name}, NULL)) AS {name}") for name in ("parts", "rank", *TERMS[:step])]
+        received = F.expr(f"sum(share * {TERMS[step - 1]}) AS {TERMS[step]}")
+        sent = links.join(state.hint("shuffle_hash"), _link_keys(has_hubs))
+        state = sent.groupBy(F.col("target").alias("node")).agg(*kept, received)
+    return state
+
+
+def _store_terms(terms: DataFrame, work: Workspace) -> tuple[DataFrame, list[float]]:
+    """The terms as stored, and their dot products."""
+    products = ", ".join(f"sum({one} * {other})" for one, other in combinations_with_replacement(TERMS, 2))
+    seen = Observation()
+    return work.store(terms.observe(seen, F.expr(f"array({products}) AS upper_half"))), seen.get["upper_half"]
 
 
 def _improve(terms: DataFrame, dot_products: Sequence[float]) -> tuple[DataFrame, float, float]:

@@ -44,7 +44,9 @@ def test_roots_of_deep_chains_orphans_and_cycles(spark):
     ]
 
 
-def test_pagerank_solves_its_equations(spark):
+@pytest.mark.parametrize("edges_per_part", [1000, 2], ids=["without hubs", "with hubs"])
+def test_pagerank_solves_its_equations(spark, monkeypatch, edges_per_part):
+    monkeypatch.setattr("flowlens.operators.pagerank.EDGES_PER_PART", edges_per_part)
     chance = random.Random(2)
     ring = {(node, (node + 1) % 6): 1 for node in range(6)}
     weights = ring | {(chance.randrange(6, 20), chance.randrange(25)): chance.randint(1, 9) for _ in range(50)}
