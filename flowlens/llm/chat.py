@@ -2,10 +2,10 @@
 
 Self-joins double each message's path towards its root, so a tree of depth d takes log2(d) passes over ids and
 scores. The leaves then know their whole path's score and are ranked. The chosen paths are unfolded again through the
-same passes, and only then do they meet the texts. No tree is gathered in one task; only one chosen path is.
+same passes, and only then do they meet the texts. No tree is gathered in one task; only its chosen paths are.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.llm.blocks import text_of
@@ -18,17 +18,21 @@ MESSAGE = ["conv_id", "message_id"]
 BRANCH = ["conv_id", "branch"]
 # Tables of paths grow with the messages, and compress so well that Spark would take them for small.
 NO_BROADCAST = "merge"
+LAST_TURN = 2**63 - 1
 
 
-def chain_turns(turns: DataFrame) -> DataFrame:
-    """Rows of `(conv_id, turn, role, text)` as messages of which each replies to the one before it.
+def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Format rows of `(conv_id, turn, role, text)` as trees in which each turn replies to the one before it.
 
-    Null turns come last. Rows with the same turn, even repeated ones, all stay and are ordered by role and text.
+    The result is that of `format_reply_trees`. Paths are found from the turn numbers alone, so the texts are shuffled
+    once. Null turns come last. Rows with the same turn, even repeated ones, all stay and are ordered by role and text.
+    Rows without a `conv_id` are left out.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    place = F.row_number().over(in_order)
-    parent = F.nullif(place - 1, F.lit(0)).alias("parent_id")
-    return turns.select("conv_id", place.alias("message_id"), parent, "role", "text", F.lit(0.0).alias("score"))
+    number = F.coalesce(F.col("turn").cast("long"), F.lit(LAST_TURN)).alias("message_id")
+    contents = turns.dropna(subset="conv_id").select("conv_id", number, _content().alias("content"))
+    parent = F.lag("message_id").over(Window.partitionBy("conv_id").orderBy("message_id"))
+    replies = contents.select(*MESSAGE).distinct().withColumns({"parent_id": parent, "score": F.lit(0.0)})
+    return _format_paths(choose_paths(replies), contents, template)
 
 
 def format_reply_trees(messages: DataFrame, template: ChatTemplate = ChatTemplate(), branches: int = 1) -> DataFrame:
@@ -40,26 +44,9 @@ def format_reply_trees(messages: DataFrame, template: ChatTemplate = ChatTemplat
     where the escaped texts of the trained roles lie, in code points from 0. A null role or text counts as empty.
     Other columns are ignored, and an empty table gives an empty result. See `choose_paths` for the other odd rows.
     """
-    content = F.struct(text_of("role").alias("role"), text_of("text").alias("text"))
-    contents = messages.groupBy(*MESSAGE).agg(F.max(content).alias("content"))
-    turns = contents.join(choose_paths(messages, branches).hint(NO_BROADCAST), MESSAGE).select(
-        *BRANCH,
-        "score",
-        "place",
-        template.header(F.col("content.role")).alias("header"),
-        template.escape(F.col("content.text")).alias("body"),
-        F.col("content.role").isin(*template.trained_roles).alias("trained"),
-    )
-    so_far = Window.partitionBy(*BRANCH).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    turn = F.concat("header", "body", F.lit(template.turn_end))
-    start = F.sum(F.length(turn)).over(so_far) - len(template.turn_end) - F.length("body")
-    span = F.struct(start.cast("int").alias("start"), F.length("body").alias("length"))
-    placed = turns.select(*BRANCH, "score", "place", turn.alias("turn"), F.when(F.col("trained"), span).alias("span"))
-    return placed.groupBy(*BRANCH, "score").agg(
-        F.count("*").alias("n_turns"),
-        F.array_join(F.sort_array(F.collect_list(F.struct("place", "turn")))["turn"], "").alias("text"),
-        F.sort_array(F.collect_list("span")).alias("loss_spans"),
-    )
+    paths = choose_paths(messages, branches)
+    contents = messages.groupBy(*MESSAGE).agg(F.max(_content()).alias("content"))
+    return _format_paths(paths, contents.join(paths.hint(NO_BROADCAST), MESSAGE, "left_semi"), template)
 
 
 def choose_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -106,6 +93,45 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTempl
     )
 
 
+def _content() -> Column:
+    return F.struct(text_of("role").alias("role"), text_of("text").alias("text"))
+
+
+def _format_paths(paths: DataFrame, contents: DataFrame, template: ChatTemplate) -> DataFrame:
+    """One conversation for each path, from the `content` of its messages."""
+    turns = _place_contents(paths, contents).withColumns(
+        {"header": template.header(F.col("content.role")), "body": template.escape(F.col("content.text"))}
+    )
+    so_far = Window.partitionBy(*BRANCH).orderBy("place", "tie").rowsBetween(Window.unboundedPreceding, 0)
+    turn = F.concat("header", "body", F.lit(template.turn_end))
+    start = F.sum(F.length(turn)).over(so_far) - len(template.turn_end) - F.length("body")
+    span = F.struct(start.cast("int").alias("start"), F.length("body").alias("length"))
+    placed = turns.withColumn("trained", F.col("content.role").isin(*template.trained_roles)).select(
+        *BRANCH, "score", "place", "tie", turn.alias("turn"), F.when(F.col("trained"), span).alias("span")
+    )
+    return placed.groupBy(*BRANCH, "score").agg(
+        F.count("*").alias("n_turns"),
+        F.array_join(F.sort_array(F.collect_list(F.struct("place", "tie", "turn")))["turn"], "").alias("text"),
+        F.sort_array(F.collect_list("span")).alias("loss_spans"),
+    )
+
+
+def _place_contents(paths: DataFrame, contents: DataFrame) -> DataFrame:
+    """Each content once for every path through its message. `tie` orders the contents of one message.
+
+    A join would spread the texts by message, and they would have to move again to form conversations. So both sides
+    meet in one table that is already spread by conversation.
+    """
+    steps = paths.select(*MESSAGE, F.struct("branch", "score", "place").alias("step"))
+    both = contents.unionByName(steps, allowMissingColumns=True).repartition("conv_id")
+    in_message = Window.partitionBy(*MESSAGE).orderBy("content")
+    whole_message = in_message.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    met = both.withColumns(
+        {"steps": F.collect_list("step").over(whole_message), "tie": F.row_number().over(in_message)}
+    )
+    return met.where(F.col("content").isNotNull()).select("conv_id", "content", "tie", F.inline("steps"))
+
+
 def _links(messages: DataFrame) -> DataFrame:
     """Each message as a path of `length` 1 with a `total` score, and the message `above` that path."""
     score = F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))

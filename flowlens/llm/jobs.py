@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.llm.archives import locate_records, read_records, summarize_captures, write_packages
-from flowlens.llm.chat import chain_turns, format_reply_trees
+from flowlens.llm.chat import format_turns
 from flowlens.llm.compression import apply_quality_rules
 from flowlens.llm.decontamination import MIN_COVERAGE_PERCENT, MIN_TILE_WORDS, find_leaks, flag_contaminated
 from flowlens.llm.jaccard import similarity_classes
@@ -62,7 +62,7 @@ def benchmark_leaks(
 
 def formatted_conversations(spark: SparkSession, source: str) -> DataFrame:
     """Write every conversation in the chat template, with the spans of text that a model should learn."""
-    return format_reply_trees(chain_turns(read_corpus_table(spark, source, "conversations")))
+    return format_turns(read_corpus_table(spark, source, "conversations"))
 
 
 def quality_rules(spark: SparkSession, source: str) -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import groupby
 
 import pytest
 
-from flowlens.llm.chat import audit_conversations, chain_turns, choose_paths, format_reply_trees
+from flowlens.llm.chat import audit_conversations, choose_paths, format_reply_trees, format_turns
 from flowlens.llm.jobs import formatted_conversations
 from flowlens.llm.templates import ChatTemplate
 from tests.llm.support import ODD_TEXTS, by_id, cluttered, sample_rows
@@ -39,7 +39,9 @@ def test_the_sample_conversations_read_back_unchanged(spark):
     expected = {key: [(row["role"], row["text"]) for row in own] for key, own in conversations}
     formatted = formatted_conversations(spark, sample_folder("sf0.01"))
     assert_reads_back(formatted, expected)
-    assert not any(node in final_plan(formatted) for node in ("Python", "Pandas", "Arrow"))
+    plan = final_plan(formatted)
+    assert not any(node in plan for node in ("Python", "Pandas", "Arrow"))
+    assert plan.count("Exchange") == 1
 
 
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("[INST]", "[:]", "</s>", reserved=("<s>",))])
@@ -57,7 +59,7 @@ def test_no_role_or_text_can_forge_a_marker(spark, template):
     conversations[-1] = [(role, text) for text in ODD_TEXTS for role in ("assistant", None)]
     conversations[-2] = [("user", "nothing to learn")]
     rows = [(conv_id, turn, *said) for conv_id, turns in conversations.items() for turn, said in enumerate(turns)]
-    formatted = format_reply_trees(chain_turns(cluttered(spark.createDataFrame(rows, TURNS))), template)
+    formatted = format_turns(cluttered(spark.createDataFrame(rows, TURNS)), template)
     assert_reads_back(formatted, conversations, template)
     for row in formatted.collect():
         assert [row.text.count(control) for control in template.controls] == [row.n_turns] * 3 + [0] * len(
@@ -67,7 +69,7 @@ def test_no_role_or_text_can_forge_a_marker(spark, template):
 
 def test_null_turns_come_last_and_repeated_rows_stay(spark):
     rows = [(1, None, "user", "z"), *((1, 5, "user", text) for text in "bba"), (None, 0, "user", "x")]
-    formatted = format_reply_trees(chain_turns(spark.createDataFrame(rows, TURNS)))
+    formatted = format_turns(spark.createDataFrame(rows, TURNS))
     assert_reads_back(formatted, {1: [("user", text) for text in "abbz"]})
 
 
@@ -83,6 +85,19 @@ def test_the_best_branch_is_formatted_with_its_loss_mask(spark):
     assert (best.score, best.n_turns, best.loss_spans) == (3.0, 2, [(69, 7)])
 
 
+def test_branches_share_the_messages_above_their_fork(spark):
+    rows = [
+        (1, 30, None, "user", "Hi", 0.0),
+        (1, 20, 30, "assistant", "Hello", 4.0),
+        (1, 10, 20, "user", "Bye", 5.0),
+        (1, 21, 30, "assistant", "Yes?", 2.0),
+        (1, 22, 30, "assistant", "Go away", 0.0),
+    ]
+    formatted = format_reply_trees(spark.createDataFrame(rows, MESSAGES), branches=2)
+    read = formatted.select("branch", ChatTemplate().read_turns(formatted["text"])["text"])
+    assert dict(read.collect()) == {0: ["Hi", "Hello", "Bye"], 1: ["Hi", "Yes?"]}
+
+
 def test_paths_are_ranked_as_by_walking_every_leaf_to_its_root(spark):
     chance, rows, expected = random.Random(3), [], []
     for conv_id in range(25):
@@ -107,7 +122,7 @@ def test_cycles_are_left_out(spark):
 
 
 def test_an_empty_table_has_no_conversations(spark):
-    assert audit_conversations(format_reply_trees(chain_turns(spark.createDataFrame([], TURNS)))).collect() == []
+    assert audit_conversations(format_turns(spark.createDataFrame([], TURNS))).collect() == []
 
 
 def test_a_template_that_could_not_be_read_back_is_refused():
