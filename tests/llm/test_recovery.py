@@ -7,7 +7,14 @@ from tests.support import assert_same_table, sample_folder
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.repeated_passages, jobs.near_duplicate_classes, jobs.packing_plan, jobs.archived_pages]
+    "job",
+    [
+        jobs.repeated_passages,
+        jobs.near_duplicate_classes,
+        jobs.packing_plan,
+        jobs.archived_pages,
+        jobs.formatted_conversations,
+    ],
 )
 def test_lost_shuffle_output_changes_no_result(spark, request, job):
     undisturbed = job(spark, sample_folder("sf0.001")).toArrow()
