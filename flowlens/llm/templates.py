@@ -35,10 +35,10 @@ class ChatTemplate:
         return (self.turn_start, self.role_end, self.turn_end, *self.reserved)
 
     def escape(self, text: Column) -> Column:
-        return F.regexp_replace(text, f"({self._opener('*')})", r"$1\\")
+        return F.regexp_replace(text, self._opener("*"), r"$1\\")
 
     def unescape(self, text: Column) -> Column:
-        return F.regexp_replace(text, rf"({self._opener('+')})\\", "$1")
+        return F.regexp_replace(text, rf"{self._opener('+')}\\", "$1")
 
     def header(self, role: Column) -> Column:
         """What stands before a turn's text."""
@@ -77,8 +77,13 @@ class ChatTemplate:
         return F.array_join(F.flatten(F.transform(F.transform(groups, excerpt), cut)), "")
 
     def _opener(self, backslashes: str) -> str:
-        """A pattern for the first character of a control string that has so many backslashes after it."""
-        return "|".join(rf"{_literal(text[0])}(?=\\{backslashes}+{_literal(text[1:])})" for text in self.controls)
+        """A pattern that captures the first character of a control string with so many backslashes after it.
+
+        One look at a character rules out most places before any control string is tried.
+        """
+        firsts = "".join(sorted({_literal(text[0]) for text in self.controls}))
+        forms = "|".join(rf"{_literal(text[0])}(?=\\{backslashes}+{_literal(text[1:])})" for text in self.controls)
+        return f"(?=[{firsts}])({forms})"
 
 
 def _literal(text: str) -> str:
