@@ -2,7 +2,8 @@
 
 The WARC files are stored in the package as they are, with each record compressed on its own. So the reader extracts
 nothing. It finds the members through the ZIP directory, turns the index lines into byte ranges of the package,
-spreads these over the cluster, and reads just those ranges. A large package is read by many tasks.
+spreads these over the cluster, and reads just those ranges. A large package is read by many tasks. A WARC file that
+no index names is streamed once to find its ranges.
 
 Executors open the packages through PyArrow, so they may lie on a shared mount, in HDFS or in an object store.
 """
@@ -29,7 +30,15 @@ from pyspark.sql import functions as F
 
 from flowlens.llm.arrays import run_bounds
 from flowlens.llm.blocks import arrow_schema, block_slices, text_of
-from flowlens.llm.warc import format_index_line, format_record, parse_index_line, parse_record
+from flowlens.llm.warc import (
+    GZIP_WINDOW,
+    format_index_line,
+    format_record,
+    gzipped_record_lengths,
+    parse_index_line,
+    parse_record,
+    plain_record_lengths,
+)
 from flowlens.llm.zips import STORED, Member, inflate, list_members, read_member
 from flowlens.operators.joins import skew_join
 from flowlens.session import shuffle_partitions
@@ -42,10 +51,9 @@ STRIPE_BYTES = 2**20
 INDEX_BATCH_ROWS = 10_000
 UNKNOWN_DATE = datetime(1970, 1, 1)
 GZIP_LEVEL = 4
-GZIP_WINDOW = 16 + zlib.MAX_WBITS
 
 WARC_NAME = "data.warc.gz"
-WARC_MEMBER = re.compile(r"archive/.*\.warc(\.gz)?")
+WARC_MEMBER = re.compile(r"(.*/)?[^./][^/]*\.warc(\.gz)?")
 INDEX_MEMBER = re.compile(r"indexes/.*\.cdxj?(\.gz)?")
 
 PACKAGES = "path string, n_records long"
@@ -88,10 +96,12 @@ def find_packages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def locate_records(packages: DataFrame) -> DataFrame:
-    """`(path, offset, length, gzipped)` for each index line of each package. Offsets count from the package's start.
+    """`(path, offset, length, gzipped)` for each record of each package. Offsets count from the package's start.
 
-    Null paths are skipped, and a repeated path is read once. A task fails with the package's path and the reason if
-    it is damaged, if a WARC file in it is not stored as it is, or if it has WARC files but no index.
+    The records of a WARC file are those that the indexes list, or all of them if no index names the file. It may lie
+    in any folder of the package, and hidden files are passed over. Null paths are skipped, and a repeated path is
+    read once. A task fails with the package's path and the reason if it is damaged, or if a WARC file in it is
+    compressed as a whole, so that its records have no ranges.
     """
     paths = packages.select("path").dropna().repartition(shuffle_partitions(packages.sparkSession), "path").distinct()
     return paths.mapInArrow(partial(_locate_task, arrow_schema(LOCATIONS)), LOCATIONS)
@@ -190,24 +200,42 @@ def _add_member(package: zipfile.ZipFile, name: str, pieces: Iterable[bytes]) ->
 def _locate_task(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
         with _opened(path) as file:
-            locations = _indexed_ranges(file)
+            locations = _record_ranges(file)
             while some := list(islice(locations, INDEX_BATCH_ROWS)):
                 yield pa.record_batch([[path] * len(some), *map(list, zip(*some))], schema)
 
 
-def _indexed_ranges(file: pa.NativeFile) -> Iterator[tuple[int, int, bool]]:
+def _record_ranges(file: pa.NativeFile) -> Iterator[tuple[int, int, bool]]:
     members = list_members(file)
-    warcs = {member.name.removeprefix("archive/"): member for member in members if WARC_MEMBER.fullmatch(member.name)}
+    warcs = [member for member in members if WARC_MEMBER.fullmatch(member.name)]
     indexes = [member for member in members if INDEX_MEMBER.fullmatch(member.name)]
-    if warcs and not indexes:
-        raise ValueError("the package has no index")
-    for line in chain.from_iterable(_index_lines(file, index) for index in indexes):
-        if entry := parse_index_line(line):
-            name, offset, length = entry
-            warc = warcs.get(name.removeprefix("archive/"))
-            if warc is None or warc.method != STORED or not 0 <= offset < offset + length <= warc.length:
-                raise ValueError(f"the index points to a range of {name} that is not stored as it is")
-            yield warc.start + offset, length, name.endswith(".gz")
+    by_name, indexed = {warc.name: warc for warc in warcs}, set()
+    lines = chain.from_iterable(_index_lines(file, index) for index in indexes)
+    for name, offset, length in filter(None, map(parse_index_line, lines)):
+        if not (warc := by_name.get(f"archive/{name}") or by_name.get(name)):
+            raise ValueError(f"the index names {name}, which the package lacks")
+        indexed.add(warc)
+        yield _range_in(warc, offset, length)
+    for warc in warcs:
+        if warc not in indexed:
+            yield from _scanned_ranges(file, warc)
+
+
+def _scanned_ranges(file: pa.NativeFile, warc: Member) -> Iterator[tuple[int, int, bool]]:
+    if warc.method != STORED:
+        raise ValueError(f"{warc.name} is not stored as it is")
+    stream, offset = pa.BufferedInputStream(file.get_stream(warc.start, warc.length), STRIPE_BYTES), 0
+    for length in gzipped_record_lengths(stream) if warc.name.endswith(".gz") else plain_record_lengths(stream):
+        yield _range_in(warc, offset, length)
+        offset += length
+
+
+def _range_in(warc: Member, offset: int, length: int) -> tuple[int, int, bool]:
+    if warc.method != STORED:
+        raise ValueError(f"{warc.name} is not stored as it is")
+    if not 0 <= offset < offset + length <= warc.length:
+        raise ValueError(f"a record lies outside {warc.name}, or is cut off")
+    return warc.start + offset, length, warc.name.endswith(".gz")
 
 
 def _index_lines(file: pa.NativeFile, index: Member) -> Iterator[bytes]:

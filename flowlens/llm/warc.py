@@ -1,16 +1,22 @@
-"""Single WARC 1.1 records, and the lines of the CDXJ indexes that point to them."""
+"""Single WARC 1.1 records, their bounds in a file, and the lines of the CDXJ indexes that point to them."""
 
 import base64
 import hashlib
 import json
 import string
 import uuid
+import zlib
+from collections.abc import Iterator
 from datetime import datetime
+from typing import BinaryIO
 from urllib.parse import quote
 
 LINE_END, HEADER_END = "\r\n", b"\r\n\r\n"
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE_ID = "Page-ID"
+GZIP_WINDOW = 16 + zlib.MAX_WBITS
+# A scan holds this much of a file at a time, and a record's header must fit in it.
+SCAN_BYTES = 2**16
 
 
 def payload_digest(payload: bytes) -> str:
@@ -54,13 +60,10 @@ def parse_record(data: bytes) -> dict:
 
     A revisit has no payload, and its digest is the one that it states.
     """
-    header, separator, rest = data.partition(HEADER_END)
-    version, *lines = header.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ").split(LINE_END)
-    fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
-    length = int(fields.get("content-length", -1))
-    if not (version.startswith("WARC/") and separator and 0 <= length <= len(rest)):
+    fields, start, end = _parse_header(data)
+    if end > len(data):
         raise ValueError("this is no whole WARC record")
-    payload = rest[:length]
+    payload = data[start:end]
     if fields.get("content-type", "").startswith("application/http"):
         payload = payload.partition(HEADER_END)[2]
     algorithm, _, stated = fields.get("warc-payload-digest", "").partition(":")
@@ -81,6 +84,35 @@ def parse_record(data: bytes) -> dict:
     }
 
 
+def plain_record_lengths(stream: BinaryIO) -> Iterator[int]:
+    """The bytes that each record of an uncompressed WARC file takes, as its header states them."""
+    held = b""
+    while held := held + stream.read(SCAN_BYTES - len(held)):
+        length = _record_length(held)
+        yield length
+        for passed in range(len(held), length, SCAN_BYTES):
+            stream.read(min(SCAN_BYTES, length - passed))
+        held = held[length:]
+
+
+def gzipped_record_lengths(stream: BinaryIO) -> Iterator[int]:
+    """The bytes that each gzip member of a WARC file takes. Raises `ValueError` unless each is one whole record."""
+    held = b""
+    while held := held or stream.read(SCAN_BYTES):
+        inflater, opening, packed, plain = zlib.decompressobj(GZIP_WINDOW), b"", 0, 0
+        while not inflater.eof:
+            if not (held := held or stream.read(SCAN_BYTES)):
+                raise ValueError("a WARC file is cut off")
+            inflated = inflater.decompress(held)
+            opening += inflated[: SCAN_BYTES - len(opening)]
+            packed += len(held) - len(inflater.unused_data)
+            plain += len(inflated)
+            held = inflater.unused_data
+        if plain > _record_length(opening):
+            raise ValueError("the records of a WARC file are not compressed one by one")
+        yield packed
+
+
 def format_index_line(entry: dict, date: datetime) -> str:
     """A CDXJ line. Its key is the address in sort-friendly form, with the labels of the host reversed."""
     host, _, path = entry["url"].lower().split("://", 1)[-1].partition("/")
@@ -96,6 +128,23 @@ def parse_index_line(line: bytes) -> tuple[str, int, int] | None:
     return entry["filename"], int(entry["offset"]), int(entry["length"])
 
 
+def _parse_header(data: bytes) -> tuple[dict[str, str], int, int]:
+    """The fields of the record that `data` begins with, and where its block starts and ends."""
+    header_end = max(data.find(HEADER_END), 0)
+    header = data[:header_end].decode(errors="replace")
+    version, *lines = header.replace("\r\n ", " ").replace("\r\n\t", " ").split(LINE_END)
+    fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    start, length = header_end + len(HEADER_END), int(fields.get("content-length", -1))
+    if not version.startswith("WARC/") or length < 0:
+        raise ValueError("this is no whole WARC record")
+    return fields, start, start + length
+
+
+def _record_length(opening: bytes) -> int:
+    _, _, end = _parse_header(opening)
+    return end + len(HEADER_END)
+
+
 def _record_id(page_id: int | None, uri: str, digest: str) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{uri} {page_id} {digest}')}>"
 

@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import io
 import json
+import random
 import zipfile
 from pathlib import Path
 
@@ -106,10 +107,29 @@ def test_a_foreign_package_with_several_members_and_packed_indexes(spark, tmp_pa
     assert tuples(records, "record_type", "url", "payload") == [("resource", "http://example.org/", b"hello")] * 3
 
 
+def test_warc_files_that_no_index_names_are_scanned(spark, tmp_path):
+    payloads = [b"", RECORD, random.Random(1).randbytes(1_500_000), *(prose(seed, 99).encode() for seed in range(300))]
+    records = [RECORD.replace(b"5\r\n\r\nhello", b"%d\r\n\r\n%b" % (len(payload), payload)) for payload in payloads]
+    partly_indexed = {
+        "archive/a.warc": (RECORD, 0),
+        "archive/b.warc.gz": (b"".join(map(gzip.compress, records)), 0),
+        "indexes/a.cdxj": (index_line("a.warc", 0, len(RECORD)), 0),
+    }
+    bare = {"crawl/c.warc": (b"".join(records), 0), "empty.warc.gz": (b"", 0), "crawl/._c.warc": (b"attributes", 8)}
+    (tmp_path / "partly_indexed.wacz").write_bytes(zipped(partly_indexed))
+    (tmp_path / "bare.zip").write_bytes(zipped(bare))
+    found = read_records(locate_records(find_packages(spark, str(tmp_path)))).toArrow()["payload"].to_pylist()
+    assert sorted(found) == sorted([b"hello", *payloads, *payloads])
+
+
 @pytest.mark.parametrize(
     ("members", "reason"),
     [
-        ({"archive/a.warc": (RECORD, 0)}, "has no index"),
+        ({"a.warc": (RECORD + RECORD[:-7], 0)}, "cut off"),
+        ({"indexes/a.cdxj": (index_line("a.warc", 0, 9), 0)}, "which the package lacks"),
+        ({"a.warc": (RECORD, 8)}, "not stored as it is"),
+        ({"a.warc.gz": (gzip.compress(RECORD)[:-3], 0)}, "cut off"),
+        ({"a.warc.gz": (gzip.compress(RECORD * 2), 0)}, "not compressed one by one"),
         ({"archive/a.warc": (RECORD, 8), "indexes/a.cdxj": (index_line("a.warc", 0, 9), 0)}, "not stored as it is"),
     ],
 )
