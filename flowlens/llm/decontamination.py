@@ -3,7 +3,8 @@
 A *seed* is a run of `min_tile` words, and every tile consists of seeds that both sides share.
 
 1. One scan keeps of each document only the words in seeds that pass a Bloom filter of the benchmark's seeds. The
-   filter has a bounded size and is all that is broadcast; no text is shuffled.
+   filter has a bounded size and is all that is broadcast; no text is shuffled. Documents with equal *excerpts*,
+   such as a group of copies, go on as one.
 2. Seeds are joined to items to get the pairs worth tiling. An item's commonest seeds stay out of that join as long
    as they alone cannot reach the threshold, so a stock phrase pairs nothing, and no pair is lost.
 3. Each pair is tiled, and it is a leak if the tiles cover enough of the item.
@@ -36,8 +37,9 @@ FILTER_SHIFTS = (0, 18, 36)
 WORD_BYTES = byte_class(rb"[0-9a-z\x80-\xFF]")
 NON_ASCII_SEPARATOR = r"[^\x00-\x7F\pL\pM\pN]"
 
-LEAKS = """
-    doc_id long, item_id long, item_words long, tiled_words long,
+EXCERPTS = "doc_id long, seeds array<long>, places array<int>, words array<long>"
+TILINGS = """
+    excerpt long, item long, item_id long, item_words long, tiled_words long,
     tiles array<struct<item_word: long, doc_word: long, n_words: long>>
 """
 
@@ -51,22 +53,23 @@ def find_leaks(
     letters and digits, compared without regard to case, so changed punctuation and spacing hide nothing.
 
     Null texts, and texts shorter than a tile, match nothing. Documents without an id are not searched, and an item
-    without an id is reported with a null one. Repeated rows count once on either side. Other columns are ignored,
-    and if either table is empty, so is the result.
+    without an id is reported with a null one. Repeated rows count once on either side. Different texts with one
+    `doc_id` are all searched, and the one that covers most of an item holds. Other columns are ignored, and if either
+    table is empty, so is the result.
     """
     if min_tile < 1 or not 0 < min_percent <= 100:
         raise ValueError("a tile needs a word, and the coverage must be above 0 and at most 100 percent")
     with Workspace() as work:
         items = work.store(_tokenized_items(benchmark, min_tile, min_percent))
         sieve = docs.sparkSession.sparkContext.broadcast(_build_filter(items))
-        excerpt_columns = "doc_id long, seeds array<long>, places array<int>, words array<long>"
-        excerpts = work.store(map_blocks(corpus_of(docs), partial(_excerpts, sieve, min_tile), excerpt_columns))
-
-        seeds = excerpts.select("doc_id", F.explode(F.array_distinct("seeds")).alias("seed"))
-        pairs = skew_join(seeds, _telling_seeds(items, seeds, min_tile), "seed").select("doc_id", "item").distinct()
-        with_excerpts = skew_join(pairs, excerpts.drop("seeds").dropDuplicates(["doc_id"]), "doc_id")
-        with_both = skew_join(with_excerpts, items.drop("seeds"), "item")
-        leaks = with_both.mapInArrow(partial(_tile_pairs, min_tile, arrow_schema(LEAKS)), LEAKS)
+        scanned = map_blocks(corpus_of(docs), partial(_excerpts, sieve, min_tile), EXCERPTS)
+        suspects = work.store(scanned.withColumn("excerpt", F.xxhash64("places", "words")))
+        excerpts = work.store(suspects.drop("doc_id").dropDuplicates(["excerpt"]))
+
+        seeds = excerpts.select("excerpt", F.explode(F.array_distinct("seeds")).alias("seed"))
+        pairs = skew_join(seeds, _telling_seeds(items, seeds, min_tile), "seed").select("excerpt", "item").distinct()
+        with_words = skew_join(skew_join(pairs, excerpts.drop("seeds"), "excerpt"), items.drop("seeds"), "item")
+        leaks = _best_tilings(suspects, _tile(with_words, min_tile))
         return work.keep(work.store(leaks.withColumn("coverage", F.col("tiled_words") / F.col("item_words"))))
 
 
@@ -154,6 +157,18 @@ def _telling_seeds(items: DataFrame, document_seeds: DataFrame, min_tile: int) -
     return seeds.join(limits, "item").where(F.col("holders") <= F.col("limit")).select("item", "seed").distinct()
 
 
+def _best_tilings(suspects: DataFrame, tilings: DataFrame) -> DataFrame:
+    """Hand each excerpt's tilings to its documents, one for each item."""
+    handed = skew_join(suspects.select("doc_id", "excerpt"), tilings, "excerpt")
+    by_pair = handed.groupBy("doc_id", "item", "item_id", "item_words")
+    best = by_pair.agg(F.max(F.struct("tiled_words", "tiles")).alias("best"))
+    return best.select("doc_id", "item_id", "item_words", "best.*")
+
+
+def _tile(pairs: DataFrame, min_tile: int) -> DataFrame:
+    return pairs.mapInArrow(partial(_tile_pairs, min_tile, arrow_schema(TILINGS)), TILINGS)
+
+
 def _tile_pairs(min_tile: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         tiled = (_tile_pair(row.as_py(), min_tile) for row in batch.to_struct_array())
@@ -173,7 +188,8 @@ def _tile_pair(pair: dict, min_tile: int) -> dict | None:
     if tiled_words < pair["needed"]:
         return None
     return {
-        "doc_id": pair["doc_id"],
+        "excerpt": pair["excerpt"],
+        "item": pair["item"],
         "item_id": pair["item_id"],
         "item_words": len(pair["tokens"]),
         "tiled_words": tiled_words,

@@ -95,6 +95,23 @@ def test_null_ids_repeated_rows_and_empty_tables(spark):
     assert find_leaks(docs.limit(0), benchmark).collect() == []
 
 
+def test_every_text_under_a_shared_id_is_searched(spark):
+    first, second = prose(1, 10), prose(2, 10)
+    most_of_first = " ".join(first.split()[:7])
+    docs = rows_as_documents(spark, [(1, most_of_first), (1, first), (1, second), (2, most_of_first)])
+    leaks = find_leaks(docs, items(spark, [(5, first), (6, second)]))
+    assert tuples(leaks, "doc_id", "item_id", "tiled_words") == [(1, 5, 10), (1, 6, 10), (2, 5, 7)]
+
+
+def test_a_group_of_copies_is_tiled_once(spark, monkeypatch):
+    counts, tile = [], decontamination._tile
+    monkeypatch.setattr(decontamination, "_tile", lambda rows, *rest: counts.append(rows.count()) or tile(rows, *rest))
+    question = prose(1, 10)
+    leaks = find_leaks(documents(spark, [f"{prose(2, 3)} {question}"] * 500), items(spark, [(5, question)]))
+    assert tuples(leaks, "doc_id", "tiles") == [(doc_id, [(0, 3, 10)]) for doc_id in range(500)]
+    assert counts == [1]
+
+
 def test_the_sample_corpus_loses_its_leaks_and_nothing_else(spark):
     def runs(text: str) -> set[tuple]:
         words = regex.findall(r"[\p{L}\p{M}\p{N}]+", text.lower())
