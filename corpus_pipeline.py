@@ -32,7 +32,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the lowest id of each class of copies and near copies.
 
-    Of repeated rows one stays. Documents without words, and rows without an id, have no copies and all stay.
+    Of repeated rows one stays. Documents without words, and rows without an id, have no copies and all stay. So does
+    a text whose id also belongs to a longer one.
     """
     apply_defaults(spark)
     return keep_one_per_class(docs, similarity_classes(docs))
@@ -41,7 +42,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that occur earlier in the corpus, update `n_chars`, and drop documents that lose every word.
 
-    Null and empty texts, and rows without an id, stay as they are. Repeated rows are cut alike.
+    Null and empty texts, rows without an id, and texts whose id also belongs to a longer one stay as they are.
+    Repeated rows are cut alike.
     """
     apply_defaults(spark)
     was_cut = F.col("removed_words") > 0

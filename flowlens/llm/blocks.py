@@ -27,6 +27,24 @@ def corpus_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text_of().alias("text")).where(F.col("doc_id").isNotNull())
 
 
+def settle_ids(rows: DataFrame, text: str = "text") -> DataFrame:
+    """Of different texts with one `doc_id`, the longest keeps it and the others get null. A hash breaks ties.
+
+    Unless some id is repeated, only the ids are read to find that out, and the rows stay where they are.
+    """
+    if rows.dropna(subset="doc_id").groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+        return rows
+    claim = F.struct(F.length(text_of(text)).alias("length"), F.xxhash64(text_of(text)).alias("hash"))
+    strongest = rows.groupBy("doc_id").agg(F.max(claim).alias("strongest"))
+    settled = attach(rows, strongest).withColumn("doc_id", F.when(claim == F.col("strongest"), F.col("doc_id")))
+    return settled.select(rows.columns)
+
+
+def one_text_per_id(docs: DataFrame) -> DataFrame:
+    """Like `corpus_of`, without the texts that lose their id in `settle_ids`."""
+    return corpus_of(settle_ids(corpus_of(docs)))
+
+
 def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join narrow findings, one row per `doc_id`, to documents.
 

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.llm.blocks import attach, corpus_of
+from flowlens.llm.blocks import attach, one_text_per_id, settle_ids
 from flowlens.llm.overlaps import (
     SUBSET_SIZE,
     Similarity,
@@ -35,8 +35,8 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
 
     Words are runs of anything but ASCII white space, with A to Z in lower case. A text with fewer words than a
     shingle is one shingle. A null text, or one without words, has an empty set and links to nothing. Rows without
-    an id are left out, and repeated rows count once. Other columns are ignored, and an empty table gives an empty
-    result.
+    an id are left out, and repeated rows count once. Of different texts with one id, all but the longest count as
+    having none. Other columns are ignored, and an empty table gives an empty result.
     """
     with Workspace() as work:
         members, sets, entries = _prepare(docs, similarity, work)
@@ -58,16 +58,19 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
 
 
 def keep_one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The rows of `docs` that name their class, each once, and the rows without an id. Their columns stay the same."""
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long"))
+    """The rows of `docs` that name their class, each once, and those that were not compared for want of an id.
+
+    Their columns stay the same.
+    """
+    rows = settle_ids(docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long")), "row.text")
     leaders = classes.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
     kept = attach(rows, leaders, "left_semi").dropDuplicates(["doc_id"])
-    return kept.select("row.*").union(docs.where(F.col("doc_id").isNull()))
+    return kept.unionByName(rows.where(F.col("doc_id").isNull())).select("row.*")
 
 
 def _prepare(docs: DataFrame, similarity: Similarity, work: Workspace) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each document's set, the distinct sets that can link at all, and their entries in the lists."""
-    corpus = corpus_of(docs)
+    corpus = one_text_per_id(docs)
     summaries = work.store(summarize_sets(corpus, similarity.shingle_words))
     members = work.store(_name_sets(summaries))
     total = summaries.agg(F.sum("size")).first()[0] or 0

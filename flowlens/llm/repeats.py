@@ -45,8 +45,9 @@ from flowlens.llm.blocks import (
     Columns,
     arrow_schema,
     attach,
-    corpus_of,
     map_blocks,
+    one_text_per_id,
+    settle_ids,
     text_function,
     to_batch,
     whole_groups,
@@ -87,18 +88,20 @@ def cut_repeats(docs: DataFrame, sampling: SuffixSampling = SuffixSampling()) ->
     compared exactly. A span is cut from its first word's start to its last word's end, and all other bytes stay.
 
     A null text has no words and stays null. Rows without an id are neither compared nor changed. Repeated rows are
-    one document, and each gets its result. An empty table gives an empty result.
+    one document, and each gets its result. Of different texts with one id, only the longest is compared and cut. An
+    empty table gives an empty result.
     """
     originals = docs.select(F.struct("*").alias("original"), F.col("doc_id").cast("long"))
-    marked = attach(originals, find_repeats(docs, sampling))
+    marked = attach(settle_ids(originals, "original.text"), find_repeats(docs, sampling))
     cut = marked.withColumn("cut", once(text_function(_cut_spans, CUT_TEXT)("original.text", "repeats")))
     text = F.when(F.col("original.text").isNotNull(), F.col("cut.text")).alias("text")
-    return cut.select("doc_id", "cut.n_words", "cut.removed_words", "cut.spans", text, "original")
+    doc_id = F.col("original.doc_id").cast("long").alias("doc_id")
+    return cut.select(doc_id, "cut.n_words", "cut.removed_words", "cut.spans", text, "original")
 
 
 def find_repeats(docs: DataFrame, sampling: SuffixSampling = SuffixSampling()) -> DataFrame:
     """`(doc_id, repeats)` for the documents with a repeated window. `repeats` lists word ranges, which may overlap."""
-    corpus = corpus_of(docs)
+    corpus = one_text_per_id(docs)
     with Workspace() as work:
         heads = work.store(map_blocks(corpus, partial(_count_heads, sampling), "doc_id long, head long, uses int"))
         shared = work.store(_shared_heads(heads, sampling))

@@ -130,3 +130,12 @@ def test_repeated_rows_null_ids_and_an_empty_table(spark):
     assert tuples(classes) == [(-3, 0, -3), (7, 1, 7), (9, 1, 7)]
     assert tuples(keep_one_per_class(docs, classes)) == [(None, "a b"), (None, "a b"), (-3, None), (7, "a b")]
     assert similarity_classes(documents(spark, [])).collect() == []
+
+
+def test_texts_that_share_an_id_do_not_lend_each_other_their_links(spark):
+    longer, shorter = prose(1, 42), prose(2, 40)
+    docs = cluttered(rows_as_documents(spark, [(1, shorter), (2, longer), (2, shorter), (3, longer)]))
+    classes = similarity_classes(docs)
+    assert tuples(classes) == [(1, 36, 1), (2, 38, 2), (3, 38, 2)]
+    kept = keep_one_per_class(docs, classes)
+    assert tuples(kept, "doc_id", "text") == sorted([(1, shorter), (2, longer), (2, shorter)])

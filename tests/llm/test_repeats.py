@@ -81,3 +81,12 @@ def test_the_cut_ignores_spacing_and_leaves_the_bytes_around_it(spark):
 
 def test_an_empty_table_has_no_repeats(spark):
     assert cut_repeats(documents(spark, [])).collect() == []
+
+
+def test_a_text_is_not_cut_for_the_repeats_of_another_with_its_id(spark):
+    passage, clean = prose(1, 80), prose(2, 60)
+    docs = cluttered(rows_as_documents(spark, [(1, passage), (2, passage), (2, passage), (2, clean), (2, None)]))
+    cut = cut_repeats(docs)
+    counts = tuples(cut, "doc_id", "n_words", "removed_words")
+    assert counts == [(1, 80, 0), (2, 0, 0), (2, 60, 0), (2, 80, 80), (2, 80, 80)]
+    assert cut.where("n_words = 60").first().text == clean
