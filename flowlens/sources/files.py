@@ -1,6 +1,5 @@
 """Reading folders of raw files: the servers' daily logs and saved JSON payloads."""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -53,5 +52,13 @@ def read_payload_files(spark: SparkSession, folder: str) -> DataFrame:
     texts = spark.read.text(folder, wholetext=True)
     bodies = texts.select(_path_tail("_metadata.file_path", 1).alias("name"), F.col("value").alias("body"))
     # A scan skips empty files, so the names come from Spark's listing.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(texts.inputFiles(), pa.string())}))
-    return listed.select(_path_tail("uri", 1).alias("name")).join(bodies, "name", "left").fillna({"body": ""})
+    names = _listed_files(texts).select(_path_tail("uri", 1).alias("name"))
+    return names.join(bodies, "name", "left").fillna({"body": ""})
+
+
+def _listed_files(scan: DataFrame) -> DataFrame:
+    """The `uri` of each file that Spark has listed for a scan. The list never leaves the JVM."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
