@@ -57,6 +57,19 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
         return pairs, work.keep(members).select("doc_id", "set_id")
 
 
+def count_links(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """`(doc_id, n_links)` from the results of `similar_pairs`: how many other documents each one links to.
+
+    Copies are counted through their set, and never expanded into pairs.
+    """
+    copies = members.groupBy("set_id").agg(F.count("*").alias("copies"))
+    ends = pairs.selectExpr("stack(2, one, other, other, one) AS (own, set_id)")
+    across = skew_join(ends, copies, "set_id").select("own", "copies")
+    within = copies.select("set_id", F.col("copies") - 1)
+    totals = across.union(within).groupBy(F.col("own").alias("set_id")).agg(F.sum("copies").alias("n_links"))
+    return skew_join(members, totals, "set_id").select("doc_id", "n_links")
+
+
 def keep_one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """The rows of `docs` that name their class, each once, and those that were not compared for want of an id.
 

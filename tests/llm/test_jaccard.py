@@ -4,7 +4,7 @@ from itertools import combinations
 import pytest
 
 from flowlens.llm import jaccard, overlaps, shingles
-from flowlens.llm.jaccard import keep_one_per_class, similar_pairs, similarity_classes
+from flowlens.llm.jaccard import count_links, keep_one_per_class, similar_pairs, similarity_classes
 from flowlens.llm.jobs import near_duplicate_classes
 from flowlens.llm.overlaps import Similarity, cheapest_boundary
 from flowlens.plans.statements import statement_for
@@ -85,6 +85,13 @@ def test_every_link_is_found_wherever_the_boundary_lies(spark, monkeypatch, simi
     ]
 
 
+def test_links_are_counted_as_if_copies_were_expanded(spark):
+    texts = [*drifting_copies(120, vocabulary=300), *ODD_TEXTS] * 2
+    ends = [end for link in plain_links([shingle_set(text, 5) for text in texts], 80) for end in link]
+    counts = count_links(*similar_pairs(documents(spark, texts)))
+    assert tuples(counts) == [(doc_id, ends.count(doc_id)) for doc_id in range(len(texts))]
+
+
 def test_the_threshold_is_inclusive_for_short_and_very_long_texts(spark):
     short, long = prose(1, 9).split(), prose(2, 50_004).split()
     texts = [" ".join(words) for words in (short, short[:8], short[2:], long, long[:40_004], long[10_001:])]
