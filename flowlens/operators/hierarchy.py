@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from flowlens.operators.joins import skew_join
-from flowlens.storage.scratch import materialize
+from flowlens.storage.scratch import Workspace
 
 JUMPS_PER_PASS = 3
 
@@ -15,8 +15,13 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     The other nodes are the roots and get no row. A node on or below a cycle gets nulls. Each pass multiplies
     the distance that a pointer covers by `JUMPS_PER_PASS + 1`, and only nodes still under way take part.
     """
+    with Workspace() as work:
+        return work.keep(work.store(_follow_parents(nodes, work)))
+
+
+def _follow_parents(nodes: DataFrame, work: Workspace) -> DataFrame:
     has_parent = skew_join(nodes, nodes.select(F.col("id").alias("parent_id")), "parent_id", "left_semi")
-    pointers = materialize(
+    pointers = work.store(
         has_parent.select(
             "id", F.col("parent_id").alias("ancestor"), F.lit(1).cast("long").alias("depth"), F.lit(False).alias("done")
         )
@@ -27,7 +32,7 @@ def find_roots(nodes: DataFrame) -> DataFrame:
         moved = pointers
         for _ in range(JUMPS_PER_PASS):
             moved = _jump(moved, pointers.unionByName(settled))
-        moved = materialize(moved.observe(progress, F.count_if("done").alias("done"), F.count("*").alias("all")))
+        moved = work.store(moved.observe(progress, F.count_if("done").alias("done"), F.count("*").alias("all")))
         settled, pointers = settled.unionByName(moved.where("done")), moved.where(~F.col("done"))
         # Of the nodes that lead to a root, the nearest always arrives. So if none did, only cycles are left.
         if progress.get["done"] in (0, progress.get["all"]):

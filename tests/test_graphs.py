@@ -1,6 +1,7 @@
 """Graph operators against brute force."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -44,6 +45,14 @@ def test_roots_of_deep_chains_orphans_and_cycles(spark):
     ]
 
 
+def test_a_search_for_roots_leaves_only_its_result_on_disk(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("rows"))
+    roots = find_roots(spark.range(20).selectExpr("id", "id - 1 AS parent_id"))
+    assert len(set(shared.rglob("rows")) - before) == 1
+    assert tuples(roots) == [(node, 0, node) for node in range(1, 20)]
+
+
 @pytest.mark.parametrize("edges_per_part", [1000, 2], ids=["without hubs", "with hubs"])
 def test_pagerank_solves_its_equations(spark, monkeypatch, edges_per_part):
     monkeypatch.setattr("flowlens.operators.pagerank.EDGES_PER_PART", edges_per_part)
