@@ -4,19 +4,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.llm.archives import locate_records, read_records, summarize_captures, write_packages
+from flowlens.llm.blocks import text_of
 from flowlens.llm.chat import format_turns
 from flowlens.llm.compression import apply_quality_rules
 from flowlens.llm.decontamination import MIN_COVERAGE_PERCENT, MIN_TILE_WORDS, find_leaks, flag_contaminated
 from flowlens.llm.jaccard import similarity_classes
 from flowlens.llm.language import MAX_EXCERPTS, identify_languages, train_language_model
 from flowlens.llm.licenses import LICENSE_NAMES, count_words, find_license_spans
+from flowlens.llm.merkle import MerkleManifest, TreeShape, build_manifest
+from flowlens.llm.negatives import Mining, build_angle_index, mine_hard_negatives
 from flowlens.llm.overlaps import Similarity
 from flowlens.llm.packing import pack_pieces
 from flowlens.llm.quality import MAX_EXAMPLES, MIN_GOOD_SCORE, quality_score, train_quality_model
 from flowlens.llm.repeats import SuffixSampling, cut_repeats
+from flowlens.llm.sharding import assign_shards, even_layout, place_of
 from flowlens.llm.tables import is_held_out, read_corpus_table
 from flowlens.llm.tokens import SEQUENCE_TOKENS, tokenize_into_pieces
-from flowlens.storage.scratch import scratch_folder
+from flowlens.storage.scratch import materialize, scratch_folder
+from flowlens.storage.tables import Store
 
 
 def license_scan(spark: SparkSession, source: str) -> DataFrame:
@@ -102,3 +107,40 @@ def document_languages(spark: SparkSession, source: str, max_excerpts: int = MAX
     docs = read_corpus_table(spark, source, "documents")
     labelled = identify_languages(docs, train_language_model(docs.where(~is_held_out()), max_excerpts))
     return labelled.select("doc_id", is_held_out().alias("held_out"), *labelled.columns[1:])
+
+
+def shard_plan(spark: SparkSession, source: str, n_shards: int = 16) -> DataFrame:
+    """Give every document a shard and a slot in it, and tell where it would go if there were one more shard.
+
+    The `law` is always `key`: the id and the number of shards alone decide. `size` is the text's UTF-8 bytes plus one
+    for a separator, and a checksum stands for the text. A null text counts as empty.
+    """
+    docs, text = read_corpus_table(spark, source, "documents"), text_of()
+    size = F.octet_length(text).cast("long") + 1
+    measured = materialize(docs.select("doc_id", size.alias("size"), F.crc32(text).alias("text_crc32")))
+    assigned = assign_shards(measured, even_layout(n_shards), shuffle_by=measured.columns)
+    grown = place_of(F.col("document.doc_id"), even_layout(n_shards + 1))["shard"].alias("grown_shard")
+    return assigned.select("document.*", F.lit("key").alias("law"), "shard", "slot", grown, "region", "rack")
+
+
+def corpus_manifest(
+    spark: SparkSession, source: str, output: str | None = None, arity: int = 3, stride: int = 4
+) -> DataFrame:
+    """Store a Merkle manifest of all documents, and give each one's proof that it belongs to the root."""
+    docs = read_corpus_table(spark, source, "documents")
+    return build_manifest(docs, Store(spark, output), TreeShape(arity, stride)).proofs()
+
+
+def manifest_violations(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """List the documents that were changed, removed or added since the manifest in the output folder was stored."""
+    checked = MerkleManifest(Store(spark, output)).verify(read_corpus_table(spark, source, "documents"))
+    fault = F.when(F.col("leaf").isNull(), "added").when(F.col("folded_root").isNull(), "removed").otherwise("changed")
+    return checked.where(~F.col("verified")).select("doc_id", fault.alias("fault"))
+
+
+def hard_negatives(
+    spark: SparkSession, source: str, anchor_step: int = 50, positives: int = 5, negatives: int = 3
+) -> DataFrame:
+    """Pair each embedding whose id is a multiple of `anchor_step` with its best positives and their hard negatives."""
+    index = build_angle_index(read_corpus_table(spark, source, "embeddings"))
+    return mine_hard_negatives(index, F.col("vec_id") % anchor_step == 0, Mining(positives, negatives))
