@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowlens.session import shuffle_partitions
 
 MEMBERS_PER_SALT = 16
+MAX_BROADCAST_KEYS = 500_000
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -27,6 +28,14 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return joined.drop(*twins.values())
 
 
+def sized_by_count(keys: DataFrame, count: int) -> DataFrame:
+    """Narrow rows of which there are at most `count`, to be broadcast if that is few and never otherwise.
+
+    Spark would judge a filtered table by the size of the whole, and shuffle its partner before it found out.
+    """
+    return keys.hint("broadcast" if count <= MAX_BROADCAST_KEYS else "merge")
+
+
 def flag_matches(left: DataFrame, right: DataFrame, on: str | Sequence[str], flag: str) -> DataFrame:
     """Add the boolean column `flag`: whether `right`, which must hold each key once, has the row's key."""
     marks = right.select(on).withColumn(flag, F.lit(True))

@@ -28,6 +28,14 @@ class Folder:
         """The folder's address with its scheme, which means the same on every machine."""
         return self._fs.makeQualified(self._root).toUri().toString()
 
+    def absolute(self) -> str:
+        """The folder's path with its scheme, and without the escapes of an address."""
+        return self._fs.makeQualified(self._root).toString()
+
+    def target_uri(self) -> str:
+        """The address at which the folder really lies, behind any mount."""
+        return self._fs.resolvePath(self._root).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flowlens.storage.buckets import Buckets
 from flowlens.storage.files import Folder, VersionedDocument
 from flowlens.storage.scratch import scratch_folder
 
@@ -30,6 +31,7 @@ class Manifest:
     parts: list[str] = field(default_factory=list)
     tag: str | None = None
     notes: dict = field(default_factory=dict)
+    buckets: dict | None = None
 
 
 class VersionedTable:
@@ -90,16 +92,29 @@ class VersionedTable:
 
     def _scan(self, manifest: Manifest, parts: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
+        if manifest.buckets:
+            return Buckets(**manifest.buckets).read(self.spark, self._part_path(parts[0]), schema)
         reader = self.spark.read.format(self._file_format).schema(schema).option("basePath", f"{self.path}/data")
         return reader.load([self._part_path(part) for part in parts]).select([f"`{name}`" for name in schema.names])
 
-    def _commit(self, rows: DataFrame, latest: Manifest, kept: Sequence[str], tag: str | None, notes: dict) -> Manifest:
+    def _commit(
+        self,
+        rows: DataFrame,
+        latest: Manifest,
+        kept: Sequence[str],
+        tag: str | None,
+        notes: dict,
+        buckets: Buckets | None = None,
+    ) -> Manifest:
         if kept and _columns(rows.schema) != _columns(StructType.fromJson(latest.schema)):
             raise ValueError(f"rows of {rows.schema.simpleString()} do not fit the table at {self.path}")
         version = latest.version + 1
         part = f"table_part=v{version}-{uuid.uuid4().hex[:12]}"
-        rows.write.format(self._file_format).partitionBy(self._partition_by).save(self._part_path(part))
-        manifest = Manifest(version, rows.schema.jsonValue(), [*kept, part], tag, notes)
+        if buckets:
+            buckets.write(rows, self._part_path(part))
+        else:
+            rows.write.format(self._file_format).partitionBy(self._partition_by).save(self._part_path(part))
+        manifest = Manifest(version, rows.schema.jsonValue(), [*kept, part], tag, notes, buckets and asdict(buckets))
         self._manifests.write(version, asdict(manifest))
         return manifest
 
@@ -115,16 +130,18 @@ class VersionedTable:
 class StoredTable(VersionedTable):
     """A table that is replaced or appended to atomically."""
 
-    def replace(self, rows: DataFrame, tag: str | None = None, notes: dict | None = None) -> "StoredTable":
+    def replace(
+        self, rows: DataFrame, tag: str | None = None, notes: dict | None = None, buckets: Buckets | None = None
+    ) -> "StoredTable":
         latest = self.manifest()
         if tag is None or tag != latest.tag:
-            self._commit(rows, latest, [], tag, notes or {})
+            self._commit(rows, latest, [], tag, notes or {}, buckets)
         return self
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> "StoredTable":
+    def append(self, rows: DataFrame, tag: str | None = None, notes: dict | None = None) -> "StoredTable":
         latest = self.manifest()
         if tag is None or tag != latest.tag:
-            latest = self._commit(rows, latest, latest.parts, tag or latest.tag, latest.notes)
+            latest = self._commit(rows, latest, latest.parts, tag or latest.tag, {**latest.notes, **(notes or {})})
         if len(latest.parts) > self._max_parts:
             kept = self._parts_to_keep(latest)
             self._commit(self._scan(latest, latest.parts[len(kept) :]), latest, kept, latest.tag, latest.notes)
@@ -167,6 +184,12 @@ class UpsertTable(VersionedTable):
             self._fold(latest)
         return self
 
+    def replace(self, rows: DataFrame, notes: dict | None = None) -> "UpsertTable":
+        latest = self.manifest()
+        marked = rows.withColumns({WRITTEN_IN: F.lit(latest.version + 1).cast("long"), REMOVED: F.lit(False)})
+        self._commit(marked, latest, [], None, notes or {})
+        return self
+
     def compact(self) -> "UpsertTable":
         """Rewrite the table as one folder without superseded rows, which reads without a shuffle."""
         latest = self.manifest()
@@ -213,17 +236,15 @@ class Store:
         """Replace the table `name` and return what was stored."""
         return self.table(name, partition_by).replace(rows).read()
 
-    def publish(self, name: str, rows: DataFrame, options: dict | None = None) -> DataFrame:
-        """Like `save`, and let the session's SQL read the table by its name. `options` say how it was built."""
-        stored = self.table(name).replace(rows, notes=options).read()
+    def publish(self, name: str, rows: DataFrame, inputs: str | None, options: dict | None = None) -> DataFrame:
+        """Like `save`, and let the session's SQL read the table by its name.
+
+        The fingerprint of its `inputs` and the `options` that it was built with are noted with it.
+        """
+        stored = self.table(name).replace(rows, notes={"inputs": inputs, "options": options or {}}).read()
         stored.createOrReplaceTempView(name)
         return stored
 
-    def has_published(self, name: str, options: dict | None = None) -> bool:
-        """Whether the table `name` is stored and was built with these options."""
-        manifest = self.table(name).manifest()
-        return manifest.version > 0 and manifest.notes == (options or {})
-
     def export(self, name: str, lines: DataFrame) -> DataFrame:
         """Replace the folder of text files `name` by the rows of a one-column DataFrame, and return them as stored."""
         return self.table(name, file_format="text").replace(lines).read()
