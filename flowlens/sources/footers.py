@@ -4,42 +4,71 @@ import json
 import re
 import sys
 from collections.abc import Collection
+from itertools import islice
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.errors import PySparkTypeError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_type
 
+from flowlens.session import in_parallel
+from flowlens.storage.direct import NoDirectAccess, direct_access, path_below
+
 # Executors get this module's code with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FILE_COLUMNS = ("path", "modificationTime", "length", "content")
+FILES_AT_ONCE = 1000
 
 
 def file_schemas(spark: SparkSession, path: str, columns: Collection[str]) -> dict[str, T.StructType]:
     """Each distinct way in which the table's files hold the lower-case `columns`, under the name of one such file.
 
-    Columns that the table's folders are partitioned by count as part of every file.
+    Columns that the table's folders are partitioned by count as part of every file. Any path will do that Spark can
+    open, but one without `direct_access` takes a small job for each file.
     """
-
-    def describe(uris: pa.Array) -> pa.Array:
-        return pa.array([_schema_of_file(uri, columns).json() for uri in uris.to_pylist()], pa.string())
-
     files = spark.read.format("binaryFile").load(path)
     partitioning = [column for column in files.schema if column.name not in FILE_COLUMNS]
     uris = files.select(F.col("_metadata.file_path").alias("uri"))
-    kinds = uris.withColumn("schema", F.arrow_udf(describe, "string")("uri")).groupBy("schema").agg(F.min("uri"))
-    schemas = {uri: T.StructType.fromJson(json.loads(schema)) for schema, uri in kinds.collect()}
+    try:
+        kinds = _read_directly(uris, path, columns)
+    except NoDirectAccess:
+        kinds = _read_through_spark(uris, columns)
+    schemas = {uri: T.StructType.fromJson(json.loads(schema)) for schema, uri in kinds.items()}
     return {uri: T.StructType([*schema, *partitioning]) for uri, schema in sorted(schemas.items())}
 
 
-def _schema_of_file(uri: str, columns: Collection[str]) -> T.StructType:
-    filesystem, name = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+def _read_directly(uris: DataFrame, path: str, columns: Collection[str]) -> dict[str, str]:
+    filesystem, root = direct_access(uris.sparkSession, path)
+
+    def describe(names: pa.Array) -> pa.Array:
+        schemas = (_schema_of_file(filesystem, root + name, columns) for name in names.to_pylist())
+        return pa.array([schema.json() for schema in schemas], pa.string())
+
+    schema = F.arrow_udf(describe, "string")(path_below(uris.sparkSession, path, F.col("uri")))
+    return dict(uris.withColumn("schema", schema).groupBy("schema").agg(F.min("uri")).collect())
+
+
+def _read_through_spark(uris: DataFrame, columns: Collection[str]) -> dict[str, str]:
+    spark, kinds = uris.sparkSession, {}
+
+    def describe(uri: str) -> str:
+        found = spark.read.parquet(re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", unquote(uri))).schema
+        return T.StructType([column for column in found if column.name.lower() in columns]).json()
+
+    listed = (row.uri for row in uris.toLocalIterator())
+    while some := list(islice(listed, FILES_AT_ONCE)):
+        kinds.update(zip(in_parallel(spark, describe, some), some))
+    return kinds
+
+
+def _schema_of_file(filesystem: FileSystem, name: str, columns: Collection[str]) -> T.StructType:
     found = {field.name.lower(): field.type for field in pq.read_schema(name, filesystem=filesystem)}
     return T.StructType([T.StructField(column, _spark_type(found[column])) for column in columns if column in found])
 

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from flowlens.functions.times import without_zone
 from flowlens.session import apply_defaults
 from flowlens.sources.footers import file_schemas
+from flowlens.sources.key_ranges import Cell, cells_query, quantile_cuts, range_conditions
 from flowlens.sources.schemas import schema_of
 from flowlens.storage.tables import StoredTable
 
@@ -41,7 +42,7 @@ class Database:
     connections: int = 16
 
     def scan(self, spark: SparkSession, table: str) -> DataFrame:
-        """The table as the database has it, read over `connections` ranges of its first integer column."""
+        """The table as the database has it, in up to `connections` equally full ranges of its first integer column."""
         options = {
             "fetchsize": "10000",
             "preferTimestampNTZ": "true",
@@ -56,17 +57,24 @@ class Database:
             return whole
         key = next(name for name in whole.columns if name.lower() == declared)
         quoted = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(key)
-        ends = f"(SELECT MIN({quoted}) AS low_key, MAX({quoted}) AS high_key FROM {options['dbtable']}) key_range"
-        low, high = spark.read.format("jdbc").options(**{**options, "dbtable": ends}).load().first()
-        if low is None:
+
+        def count_cells(cuts: list[int]) -> list[Cell]:
+            counting = {**options, "dbtable": cells_query(options["dbtable"], quoted, cuts)}
+            return [Cell(*map(int, row)) for row in spark.read.format("jdbc").options(**counting).load().collect()]
+
+        if not (cuts := quantile_cuts(count_cells, self.connections)):
             return whole
-        ranges = {"partitionColumn": key, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
-        return spark.read.format("jdbc").options(**options, **ranges).load()
+        ranges = range_conditions(quoted, cuts)
+        return spark.read.options(**options).jdbc(self.url, options["dbtable"], predicates=ranges)
 
 
 Source = str | Database
 
 
+def is_database(source: Source) -> bool:
+    return isinstance(source, Database) or source.startswith("jdbc:")
+
+
 def read_table(spark: SparkSession, source: Source, table: str, verify: bool = False) -> DataFrame:
     """One input table with its declared schema.
 
@@ -76,10 +84,8 @@ def read_table(spark: SparkSession, source: Source, table: str, verify: bool = F
     """
     apply_defaults(spark)
     schema = schema_of(table)
-    if isinstance(source, str) and source.startswith("jdbc:"):
-        source = Database(source)
-    if isinstance(source, Database):
-        rows = source.scan(spark, table)
+    if is_database(source):
+        rows = (Database(source) if isinstance(source, str) else source).scan(spark, table)
         rows = rows.withColumns({name: without_zone(name) for name, kind in rows.dtypes if kind == "timestamp"})
         return rows.select([F.col(column.name).cast(column.dataType).alias(column.name) for column in schema])
     imported = StoredTable(spark, f"{source}/{table}")
