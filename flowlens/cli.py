@@ -25,6 +25,8 @@ SHARED_OPTIONS = {
     "feeds": "the folder in which deliveries arrive; without it, the source's tables are replayed",
     "interval": 'keep running and start a batch this often, for example "1 minute"',
     "delay": 'how late a row may come, for example "30 days"; it is required with an interval',
+    "lifetime": "how far apart an event and a write of one task may be dated (default: 366 days if there is a delay)",
+    "after": 'begin the page after this cursor, or at the start for "", and give each row its cursor',
     "log_folder": "a folder of <server>/<log file> to read instead of the source's log lines",
 }
 

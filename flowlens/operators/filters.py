@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowlens.functions.times import EPOCH, as_utc, instant
-from flowlens.operators.paging import DEFAULT_PAGE_SIZE, paginate, sort_order
+from flowlens.operators.cursors import page_after
+from flowlens.operators.paging import DEFAULT_PAGE_SIZE, SortKey, paginate, sort_keys
 from flowlens.operators.projection import resolve_column
 
 Spec = str | Mapping
@@ -96,12 +97,15 @@ class Request:
     def predicate(self, schema: T.StructType) -> Column:
         return _predicate(group("AND", *self.conditions), schema)
 
-    def order(self, schema: T.StructType, tiebreak: Sequence[str | Column] | None = None) -> list[Column]:
+    def keys(self, schema: T.StructType, tiebreak: Sequence[str | SortKey] | None = None) -> list[SortKey]:
         """The requested sort key and then `tiebreak`; by default all plain columns, from left to right."""
         if tiebreak is None:
             tiebreak = sortable_columns(schema)
         order_by = None if self.order_by is None else f"`{resolve_column(schema.names, self.order_by)}`"
-        return sort_order(order_by, self.ascending, tiebreak)
+        return sort_keys(order_by, self.ascending, tiebreak)
+
+    def order(self, schema: T.StructType, tiebreak: Sequence[str | SortKey] | None = None) -> list[Column]:
+        return [key.order() for key in self.keys(schema, tiebreak)]
 
 
 def sortable_columns(schema: T.StructType) -> list[str]:
@@ -125,11 +129,20 @@ def filtered_query(
     spec: Spec | None,
     page: int = 0,
     page_size: int = DEFAULT_PAGE_SIZE,
-    tiebreak: Sequence[str | Column] | None = None,
+    tiebreak: Sequence[str | SortKey] | None = None,
+    after: str | None = None,
 ) -> DataFrame:
-    """Filter, then sort, then return one page with each row's `position` on it."""
-    parsed = Request.parse(spec)
-    return paginate(rows.where(parsed.predicate(rows.schema)), parsed.order(rows.schema, tiebreak), page, page_size)
+    """Filter, then sort, then return one page with each row's `position` on it.
+
+    A page is chosen by its number, or else it begins `after` a cursor, which is empty for the first page. Its rows
+    then come with their own `cursor`.
+    """
+    parsed, found = Request.parse(spec), filter_rows(rows, spec)
+    if after is None:
+        return paginate(found, parsed.order(rows.schema, tiebreak), page, page_size)
+    if page:
+        raise ValueError("a page has either a number or a cursor")
+    return page_after(found, parsed.keys(rows.schema, tiebreak), after, page_size)
 
 
 def match_requests(rows: DataFrame, specs: Mapping[object, Spec], label: str) -> DataFrame:

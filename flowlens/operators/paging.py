@@ -1,6 +1,7 @@
 """Sorting, top-k and pages. Nulls sort last in both directions, and tie-breakers keep pages stable."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,10 +15,23 @@ SHARES_MERGED = 64
 MAX_TOP_K = 10_000
 
 
-def sort_order(order_by: str | None, ascending: bool = True, tiebreak: Sequence[str | Column] = ()) -> list[Column]:
-    """Sort keys: `order_by` in the given direction, then the tie-breakers. Plain names break ties ascending."""
-    first = [] if order_by is None else [F.asc_nulls_last(order_by) if ascending else F.desc_nulls_last(order_by)]
-    return first + [F.asc_nulls_last(key) if isinstance(key, str) else key for key in tiebreak]
+class SortKey(NamedTuple):
+    column: str
+    ascending: bool = True
+
+    def order(self) -> Column:
+        return F.asc_nulls_last(self.column) if self.ascending else F.desc_nulls_last(self.column)
+
+
+def sort_keys(order_by: str | None, ascending: bool = True, tiebreak: Sequence[str | SortKey] = ()) -> list[SortKey]:
+    """`order_by` in the given direction, then the tie-breakers. Plain names break ties ascending."""
+    first = [] if order_by is None else [SortKey(order_by, ascending)]
+    return first + [SortKey(key) if isinstance(key, str) else key for key in tiebreak]
+
+
+def sort_order(order_by: str | None, ascending: bool = True, tiebreak: Sequence[str | SortKey] = ()) -> list[Column]:
+    """The `sort_keys` as columns to sort by."""
+    return [key.order() for key in sort_keys(order_by, ascending, tiebreak)]
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int) -> DataFrame:
@@ -56,7 +70,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str = "row_no")
     last_number = F.sum("_rows").over(Window.orderBy("_range")) - 1
     # One row per shuffle partition, whatever the size of the data.
     shifts = F.broadcast(ranges.select("_range", (last_number - F.col("_last")).alias("_shift")))
-    return ranged.join(shifts, "_range").select((F.col("_serial") + F.col("_shift")).alias(name), *rows.columns)
+    numbered = ranged.join(shifts, "_range").select((F.col("_serial") + F.col("_shift")).alias(name), "*")
+    return numbered.drop("_range", "_serial", "_shift")
 
 
 def page_and_position(row_no: Column, page_size: int) -> list[Column]:
@@ -74,12 +89,18 @@ def all_pages(rows: DataFrame, order: Sequence[Column], page_size: int = DEFAULT
 def paginate(rows: DataFrame, order: Sequence[Column], page: int = 0, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """One page of the sorted rows, in order, each with its `position` on the page."""
     _check_page(page, page_size)
-    if (page + 1) * page_size > MAX_TOP_K:
-        position = F.col("_row_no") - page * page_size
+    return rows_from(rows, order, page * page_size, page_size)
+
+
+def rows_from(rows: DataFrame, order: Sequence[Column], offset: int, page_size: int) -> DataFrame:
+    """The page of the sorted rows that begins after the first `offset` of them."""
+    _check_page(0, page_size)
+    if offset + page_size > MAX_TOP_K:
+        position = F.col("_row_no") - offset
         on_page = number_rows(rows, order, "_row_no").where(position.between(0, page_size - 1))
-        return on_page.select(position.cast("int").alias("position"), *rows.columns).orderBy("position")
-    on_page = rows.orderBy(*order).offset(page * page_size).limit(page_size)
-    return on_page.select((F.row_number().over(Window.orderBy(*order)) - 1).alias("position"), *rows.columns)
+        return on_page.select(position.cast("int").alias("position"), "*").drop("_row_no").orderBy("position")
+    on_page = rows.orderBy(*order).offset(offset).limit(page_size)
+    return on_page.select((F.row_number().over(Window.orderBy(*order)) - 1).alias("position"), "*")
 
 
 def _check_page(page: int, page_size: int) -> None:

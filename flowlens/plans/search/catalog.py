@@ -1,18 +1,22 @@
 """A stored catalog of SQL queries that clients run by name."""
 
 import json
-import re
 from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.operators.filters import Spec, filter_and_sort
 from flowlens.operators.projection import check_types, typed_projection
+from flowlens.plans.search.dependencies import as_subquery, bottom_up, find_name, tables_read
 from flowlens.storage.files import VersionedDocument
+from flowlens.storage.scratch import materialize
 
 # The fields of a definition as clients write it, and the two that only a workflow server needs.
 CLIENT_FIELDS = {"query-name": "name", "query-expression": "sql", "query-columns": "columns"}
 IGNORED_FIELDS = ("query-source", "query-target")
+# Spark plans a layer anew for each use. One that stands for more uses than this is computed and stored for the run.
+MAX_INLINED_LAYERS = 16
 
 Definition = str | Mapping
 
@@ -33,33 +37,44 @@ def parse_definitions(definitions: Definition | Sequence[Definition]) -> list[di
 class QueryCatalog:
     """Saved queries, each a name, a Spark SQL text and its column types.
 
-    `datasets` maps the table names that a query may use to functions that return those tables. They are bound
-    for each run, so the same catalog serves any source and leaves no views behind in the session.
+    `datasets` maps the table names that a query may use to functions that return those tables. A query may also read
+    other saved queries, to any depth; where a name is both, SQL means the dataset. Everything is bound anew for each
+    run, so answers follow the current data and definitions, and no views are left behind in the session.
     """
 
     def __init__(self, spark: SparkSession, path: str, datasets: Mapping[str, Callable[[], DataFrame]]):
         self._spark = spark
         self._document = VersionedDocument(spark, path)
         self._datasets = datasets
+        self._tables_read = cache(lambda sql: tables_read(spark, sql))
 
     def register(self, name: str, sql: str, columns: Mapping[str, str] | None = None, replace: bool = False) -> None:
         """Save a query. A name that holds another definition is taken over only with `replace`."""
-        check_types(columns or {})
-        definition = {"sql": sql, "columns": dict(columns or {})}
+        self.save([{"name": name, "sql": sql, "columns": columns}], replace)
+
+    def save(self, definitions: Sequence[Definition], replace: bool = False) -> None:
+        """Save all definitions or none. They may read queries that are saved later, but may not close a cycle."""
         version = self._document.latest_version()
-        definitions = self._document.read(version)
-        if definitions.get(name) == definition:
-            return
-        if name in definitions and not replace:
-            raise ValueError(f"a query named {name!r} is already registered")
-        self._document.write(version + 1, {**definitions, name: definition})
+        before = self._document.read(version)
+        after = dict(before)
+        for given in parse_definitions(definitions):
+            definition = {"sql": given["sql"], "columns": dict(given.get("columns") or {})}
+            check_types(definition["columns"])
+            if after.get(given["name"], definition) != definition and not replace:
+                raise ValueError(f"a query named {given['name']!r} is already registered")
+            after[given["name"]] = definition
+        if after != before:
+            bottom_up(self._graph(after), after)
+            self._document.write(version + 1, after)
 
     def unregister(self, name: str) -> None:
+        """Remove a saved query that no other one reads."""
         self.definition(name)
         version = self._document.latest_version()
-        self._document.write(
-            version + 1, {key: kept for key, kept in self._document.read(version).items() if key != name}
-        )
+        definitions = self._document.read(version)
+        if readers := sorted(reader for reader, layers in self._graph(definitions).items() if name in layers):
+            raise ValueError(f"the query {name!r} is read by {readers}")
+        self._document.write(version + 1, {key: kept for key, kept in definitions.items() if key != name})
 
     def names(self) -> list[str]:
         return sorted(self._document.read())
@@ -76,19 +91,47 @@ class QueryCatalog:
 
     def dataset(self, name: str) -> DataFrame:
         """All rows of a saved query, with its declared types, or else of the table or view of that name."""
-        if name in self._datasets and name not in self.names():
-            return self._datasets[name]()
-        definition = self.definition(name)
-        return typed_projection(self._bind(definition["sql"]), definition["columns"])
+        definitions, load = self._document.read(), cache(lambda dataset: self._datasets[dataset]())
+        if name not in definitions:
+            if name not in self._datasets:
+                raise ValueError(f"unknown query {name!r}; the saved queries are {sorted(definitions)}")
+            return load(name)
+        graph, built, inlined = self._graph(definitions), {}, {}
+        for layer in bottom_up(graph, [name]):
+            sql, scope = definitions[layer]["sql"], {}
+            for table in self._tables_read(sql):
+                if dataset := find_name(table, self._datasets):
+                    scope[table.lower()] = load(dataset)
+                elif lower_layer := find_name(table, definitions):
+                    scope[table.lower()] = built[lower_layer]
+            built[layer] = typed_projection(self._bind(sql, scope), definitions[layer]["columns"])
+            inlined[layer] = 1 + sum(inlined[lower_layer] for lower_layer in graph[layer])
+            if inlined[layer] > MAX_INLINED_LAYERS and layer != name:
+                built[layer], inlined[layer] = materialize(built[layer]), 0
+        return built[name]
 
     def run(self, name: str, spec: Spec | None = None) -> DataFrame:
         """The rows of a saved query that meet a request, unpaged. Its conditions see the query's result."""
         return filter_and_sort(self.dataset(name), spec)
 
-    def _bind(self, sql: str) -> DataFrame:
-        """Run the text as a subquery, which rules out commands, with the datasets that it names in scope."""
-        words = set(re.findall(r"\w+", sql.lower()))
-        used = {name: load() for name, load in self._datasets.items() if name.lower() in words}
-        scope = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in used)
-        body = sql.strip().rstrip(";").replace("{", "{{").replace("}", "}}") if used else sql.strip().rstrip(";")
-        return self._spark.sql(f"{'WITH ' if used else ''}{scope} SELECT * FROM (\n{body}\n)", **used)
+    def _graph(self, definitions: Mapping[str, dict]) -> dict[str, list[str]]:
+        """For each saved query, the saved queries that it reads."""
+
+        def layers(sql: str) -> list[str]:
+            others = (table for table in self._tables_read(sql) if not find_name(table, self._datasets))
+            return [layer for table in others if (layer := find_name(table, definitions))]
+
+        return {name: layers(definition["sql"]) for name, definition in definitions.items()}
+
+    def _bind(self, sql: str, scope: Mapping[str, DataFrame]) -> DataFrame:
+        """Run the text with the given tables in scope."""
+        if not scope:
+            return self._spark.sql(as_subquery(sql))
+        names = (_escaped(name.replace("`", "``")) for name in scope)
+        clauses = ", ".join(f"`{name}` AS (SELECT * FROM {{table_{number}}})" for number, name in enumerate(names))
+        tables = {f"table_{number}": rows for number, rows in enumerate(scope.values())}
+        return self._spark.sql(f"WITH {clauses} {_escaped(as_subquery(sql))}", **tables)
+
+
+def _escaped(text: str) -> str:
+    return text.replace("{", "{{").replace("}", "}}")

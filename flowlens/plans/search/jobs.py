@@ -2,14 +2,15 @@
 
 import re
 from collections.abc import Mapping, Sequence
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.operators import filters, mappers, paging
+from flowlens.operators.cursors import CURSOR
 from flowlens.operators.filters import Spec
-from flowlens.operators.paging import DEFAULT_PAGE_SIZE
+from flowlens.operators.paging import DEFAULT_PAGE_SIZE, SortKey
 from flowlens.operators.projection import resolve_column, typed_projection
 from flowlens.plans.events.tracking import variable_events
 from flowlens.plans.search import exports, requests, saved
@@ -32,23 +33,23 @@ def task_search(
     page: int = 0,
     page_size: int = DEFAULT_PAGE_SIZE,
     mapper: str = mappers.POSITIONAL,
+    after: str | None = None,
 ) -> DataFrame:
     """Search the task report with a JSON request, and write one page of it for the client.
 
-    It reads the standard report if `task_view` stored that in the same output folder. Otherwise it computes from
-    the source just what the page needs.
+    It reads the standard report if `task_view` stored that in the same output folder and the source has not changed
+    since. Otherwise it computes from the source just what the page needs.
     """
-
-    @cache
-    def tables() -> dict[str, DataFrame]:
-        return dict(zip(REPORT_INPUTS, read_tables(spark, source, *REPORT_INPUTS)))
-
     store = Store(spark, output)
-    catalog = saved.open_catalog(store, source, task_report=lambda: lean_report(tables(), spec))
+    report, tables = saved.stored_view(store, source, "task_report"), None
+    if report is None:
+        tables = dict(zip(REPORT_INPUTS, read_tables(spark, source, *REPORT_INPUTS)))
+        report = lean_report(tables, spec)
+    catalog = saved.open_catalog(store, source, task_report=lambda: report)
     catalog.register(**saved.TASKS, replace=True)
-    found = filters.filtered_query(catalog.dataset(saved.TASKS["name"]), spec, page, page_size, REPORT_TIEBREAK)
-    if not saved.is_published(store, "task_report"):
-        found = typed_projection(complete_page(found, tables()), saved.TASKS["columns"])
+    found = filters.filtered_query(catalog.dataset(saved.TASKS["name"]), spec, page, page_size, REPORT_TIEBREAK, after)
+    if tables:
+        found = typed_projection(complete_page(found, tables), saved.TASKS["columns"])
     return _answer(store, "task_search", found, page_size, mapper)
 
 
@@ -60,12 +61,14 @@ def process_variable_search(
     page: int = 0,
     page_size: int = DEFAULT_PAGE_SIZE,
     mapper: str = mappers.POSITIONAL,
+    after: str | None = None,
 ) -> DataFrame:
     """Search the latest process variables with a JSON request, and write one page of them for the client."""
     store = Store(spark, output)
     catalog = saved.open_catalog(store, source)
     catalog.register(**saved.PROCESS_VARIABLES, replace=True)
-    found = filters.filtered_query(catalog.dataset(saved.PROCESS_VARIABLES["name"]), spec, page, page_size, ["id"])
+    variables = catalog.dataset(saved.PROCESS_VARIABLES["name"])
+    found = filters.filtered_query(variables, spec, page, page_size, ["id"], after)
     return _answer(store, "process_variable_search", found, page_size, mapper)
 
 
@@ -77,19 +80,20 @@ def user_event_search(
     page: int = 0,
     page_size: int = 2,
     mapper: str = mappers.TASK_EVENTS,
+    after: str | None = None,
 ) -> DataFrame:
     """Write one page of a user's task events with their request ids, newest first."""
 
     def events_up_to_page() -> DataFrame:
         tables = read_tables(spark, source, "task_event", "task_variable")
-        return variable_events(*tables, first_values=(page + 1) * page_size)
+        return variable_events(*tables, first_values=None if after else (page + 1) * page_size)
 
     store = Store(spark, output)
     catalog = saved.open_catalog(store, source, variable_events=events_up_to_page)
     catalog.register(**saved.REQUEST_EVENTS, replace=True)
     spec = filters.request(filters.condition("userId", "IN", user), order_by="logTime", ascending=False)
     events = catalog.dataset(saved.REQUEST_EVENTS["name"])
-    found = filters.filtered_query(events, spec, page, page_size, [F.desc("id"), "value"])
+    found = filters.filtered_query(events, spec, page, page_size, [SortKey("id", ascending=False), "value"], after)
     return _answer(store, "user_event_search", found, page_size, mapper)
 
 
@@ -103,19 +107,20 @@ def named_query(
     page: int | None = None,
     page_size: int = DEFAULT_PAGE_SIZE,
     mapper: str | None = None,
+    after: str | None = None,
 ) -> DataFrame:
     """Save query definitions in the catalog, and run one query by its name with a JSON request.
 
     A definition has `query-name`, `query-expression` and optionally `query-columns`, or for short `name`, `sql` and
-    `columns`. It replaces any earlier one of its name. Given a `page`, the job writes that page for the client.
-    Otherwise it returns all rows, and writes them if it is given a `mapper`. By default it lists how much work each
-    recently active user has completed in each container.
+    `columns`. It replaces any earlier one of its name, and may read other saved queries. Given a `page` or a cursor,
+    the job writes that page for the client. Otherwise it returns all rows, and writes them if it is given a `mapper`.
+    By default it lists how much work each recently active user has completed in each container.
     """
     shape, store = mappers.MAPPERS.get(mapper or mappers.POSITIONAL), Store(spark, output)
     dataset = _saved_dataset(store, source, definitions, name)
     spec = requests.FOR_SAVED_QUERIES.get(name) if spec is None else spec
-    if page is not None:
-        found = filters.filtered_query(dataset, spec, page, page_size)
+    if page is not None or after is not None:
+        found = filters.filtered_query(dataset, spec, page or 0, page_size, after=after)
         return _answer(store, "named_query", found, page_size, mapper or mappers.POSITIONAL)
     rows = filters.filter_and_sort(dataset, spec)
     if mapper:
@@ -130,9 +135,10 @@ def filtered_query(
     spec: Spec = requests.URGENT_WORK,
     page: int = 0,
     page_size: int = DEFAULT_PAGE_SIZE,
+    after: str | None = None,
 ) -> DataFrame:
     """Filter, sort and page any input table with a JSON request."""
-    return filters.filtered_query(read_table(spark, source, table), spec, page, page_size)
+    return filters.filtered_query(read_table(spark, source, table), spec, page, page_size, after=after)
 
 
 def sort_rows(
@@ -152,11 +158,11 @@ def paginate(
     ascending: bool = False,
     page: int = 1,
     page_size: int = DEFAULT_PAGE_SIZE,
+    after: str | None = None,
 ) -> DataFrame:
-    """One page of an input table that is sorted on one column."""
-    return filtered_query(
-        spark, source, table, filters.request(order_by=order_by, ascending=ascending), page, page_size
-    )
+    """One page of an input table that is sorted on one column. A cursor takes the place of the page's number."""
+    spec = filters.request(order_by=order_by, ascending=ascending)
+    return filtered_query(spark, source, table, spec, page if after is None else 0, page_size, after)
 
 
 def filter_in(spark: SparkSession, source: Source, specs: Mapping[str, Spec] = requests.STATUS_LISTS) -> DataFrame:
@@ -258,11 +264,12 @@ def _export_name(dataset: str, mapper: str) -> str:
 def _saved_dataset(store: Store, source: Source, definitions: Sequence[Definition], name: str) -> DataFrame:
     """Save the definitions, and return the dataset `name`. If there will be none, nothing is saved."""
     catalog, new = saved.open_catalog(store, source), parse_definitions(definitions)
-    if not catalog.knows(name) and all(definition["name"] != name for definition in new):
-        built_in = [definition for definition in parse_definitions(saved.BUILT_IN) if definition["name"] == name]
-        new = [*new, *built_in] if built_in else []
-    for definition in new:
-        catalog.register(**definition, replace=True)
+    given = {definition["name"] for definition in new}
+    if not catalog.knows(name) and name not in given:
+        built_in = parse_definitions(saved.BUILT_IN.get(name, ()))
+        lacking = [definition for definition in built_in if not catalog.knows(definition["name"])]
+        new = [*lacking, *new] if built_in else []
+    catalog.save(new, replace=True)
     return catalog.dataset(name)
 
 
@@ -271,5 +278,5 @@ def _answer(store: Store, name: str, page: DataFrame, page_size: int, mapper: st
     shape, stored = mappers.MAPPERS.get(mapper), materialize(page)
     is_huge = page_size > paging.MAX_TOP_K
     ordered = stored.orderBy("position") if is_huge else stored.coalesce(1).sortWithinPartitions("position")
-    store.export(name, mappers.as_lines(shape(ordered.drop("position"))))
+    store.export(name, mappers.as_lines(shape(ordered.drop("position", CURSOR))))
     return ordered

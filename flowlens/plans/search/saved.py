@@ -9,12 +9,13 @@ from flowlens.plans.events.tracking import variable_events
 from flowlens.plans.search.catalog import QueryCatalog
 from flowlens.plans.tasks.report import REPORT_INPUTS, by_task_id, report_options, task_report
 from flowlens.plans.variables.values import latest_process_values, latest_process_writes, latest_task_values
+from flowlens.sources.fingerprints import fingerprint
 from flowlens.sources.history import Source, read_table
 from flowlens.sources.schemas import SCHEMAS
 from flowlens.storage.tables import Store
 
-# The views that jobs publish, and the options with which they equal the standard view.
-PUBLISHED_VIEWS = {"task_report": report_options(), "latest_process_variables": {}}
+# The views that jobs publish: their input tables, and the options with which they equal the standard view.
+PUBLISHED_VIEWS = {"task_report": (REPORT_INPUTS, report_options()), "latest_process_variables": (["variable_log"], {})}
 
 # Each of these three belongs to the job of the same name, which keeps it up to date.
 TASKS = {
@@ -50,18 +51,17 @@ REQUEST_EVENTS = {
     "columns": {"taskId": "NUMBER", "id": "NUMBER", "logTime": "DATE", "type": "LABEL", "userId": "LABEL"},
 }
 
-# Definitions that are saved when their name is first asked for, oldest first. In `closings`, the raw events give way
-# to a count per container and user.
-BUILT_IN = (
-    {
-        "query-name": "process_variables",
-        "query-expression": """
-            SELECT process_instance_id AS processInstanceId, process_id AS processId, id,
-                   variable_id AS variableId, value
-            FROM latest_variable_rows
-        """,
-        "query-columns": {**PROCESS_VARIABLES["columns"], "value": "LABEL"},
-    },
+PROCESS_VARIABLE_RECORDS = {
+    "query-name": "process_variables",
+    "query-expression": """
+        SELECT process_instance_id AS processInstanceId, process_id AS processId, id, variable_id AS variableId, value
+        FROM latest_variable_rows
+    """,
+    "query-columns": {**PROCESS_VARIABLES["columns"], "value": "LABEL"},
+}
+
+# The raw events give way to a count per container and user.
+CLOSINGS_VERSIONS = (
     {"name": "closings", "sql": "SELECT * FROM task_event"},
     {
         "name": "closings",
@@ -75,12 +75,48 @@ BUILT_IN = (
     },
 )
 
+# Open tasks by their type and their process's stage, in three layers.
+WORKLOAD_LAYERS = (
+    {
+        "name": "task_values",
+        "sql": "SELECT task_id, name, max_by(value, id) AS value FROM task_variable GROUP BY task_id, name",
+    },
+    {
+        "name": "process_values",
+        "sql": """
+            SELECT process_instance_id, variable_id AS name, max_by(value, id) AS value
+            FROM variable_log GROUP BY process_instance_id, variable_id
+        """,
+    },
+    {
+        "name": "open_work",
+        "sql": """
+            SELECT task.id AS task_id, status, actual_owner_id, own.value AS task_type, inherited.value AS stage
+            FROM task
+            LEFT JOIN task_values AS own ON own.task_id = task.id AND own.name = 'taskType'
+            LEFT JOIN process_values AS inherited
+                ON inherited.process_instance_id = task.process_instance_id AND inherited.name = 'stage'
+            WHERE task.status IN ('Ready', 'Started')
+        """,
+    },
+    {
+        "name": "workload",
+        "sql": """
+            SELECT task_type, stage, count(*) AS tasks, count_if(actual_owner_id IS NULL) AS unowned
+            FROM open_work GROUP BY task_type, stage
+        """,
+        "columns": {"tasks": "NUMBER", "unowned": "NUMBER"},
+    },
+)
+
+# The definitions that are saved, in this order, when a name is first asked for.
+BUILT_IN = {"process_variables": [PROCESS_VARIABLE_RECORDS], "closings": CLOSINGS_VERSIONS, "workload": WORKLOAD_LAYERS}
+
 
 def open_catalog(store: Store, source: Source, **overrides: Callable[[], DataFrame]) -> QueryCatalog:
-    """The store's catalog over the source's tables and the standard views.
+    """The store's catalog over the source's tables and the standard views, or the functions in `overrides`.
 
-    A view that a job has published in the store with its standard options is read from there. Any other is computed
-    from the source, or by the function that `overrides` gives for it.
+    A view is read from the store if `stored_view` finds it current there, and is otherwise computed from the source.
     """
     table = partial(read_table, store.spark, source)
     views = {
@@ -90,15 +126,24 @@ def open_catalog(store: Store, source: Source, **overrides: Callable[[], DataFra
         "latest_process_variables": lambda: latest_process_values(table("variable_log")),
         "variable_events": lambda: variable_events(table("task_event"), table("task_variable")),
         "task_dates": lambda: task_dates(table("task"), table("audit_task")),
-        **overrides,
     }
-    published = {name: store.table(name).read for name in PUBLISHED_VIEWS if is_published(store, name)}
+
+    def stored_or_computed(view: str) -> DataFrame:
+        stored = stored_view(store, source, view)
+        return views[view]() if stored is None else stored
+
     tables = {name: partial(table, name) for name in SCHEMAS}
-    return QueryCatalog(store.spark, store.path("saved_queries"), {**tables, **views, **published})
+    published = {view: partial(stored_or_computed, view) for view in PUBLISHED_VIEWS}
+    return QueryCatalog(store.spark, store.path("saved_queries"), {**tables, **views, **published, **overrides})
 
 
-def is_published(store: Store, view: str) -> bool:
-    return store.has_published(view, PUBLISHED_VIEWS[view])
+def stored_view(store: Store, source: Source, view: str) -> DataFrame | None:
+    """The view as a job published it, if that was with the standard options and from the source as it is now."""
+    table, (inputs, options) = store.table(view), PUBLISHED_VIEWS[view]
+    stored = table.manifest()
+    if stored.notes.get("options") != options or stored.notes["inputs"] is None:
+        return None
+    return table.read(stored.version) if stored.notes["inputs"] == fingerprint(store.spark, source, inputs) else None
 
 
 def task_dates(task: DataFrame, audit_task: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
+from flowlens.operators.cursors import CURSOR
 from flowlens.operators.filters import Request, Spec
 from flowlens.operators.joins import skew_join
 from flowlens.plans.tasks.report import dated_tasks, joined_owners, report_columns
@@ -48,7 +49,7 @@ def complete_page(page: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame
     if variables := _for_columns(REPORT_PROCESS_VARIABLES, missing):
         inherited = process_columns(of_page("variable_log", "process_instance_id"), variables)
         rows = rows.join(inherited, "process_instance_id", "left")
-    return rows.select("position", *report_columns())
+    return rows.select("position", *report_columns(), *({CURSOR} & set(page.columns)))
 
 
 def _for_columns(variables: Mapping[str, str], columns: Collection[str]) -> dict[str, str]:

@@ -9,6 +9,7 @@ from flowlens.operators.projection import resolve_column
 from flowlens.plans import periods
 from flowlens.plans.tasks import access, conflicts, report, workload
 from flowlens.plans.vocabulary import REPORT_PROCESS_VARIABLES, REPORT_TASK_VARIABLES
+from flowlens.sources.fingerprints import fingerprint
 from flowlens.sources.history import Source, read_table, read_tables
 from flowlens.storage.tables import Store
 
@@ -21,10 +22,14 @@ def task_view(
     process_variables: Mapping[str, str] = REPORT_PROCESS_VARIABLES,
     one_row_per_task: bool = False,
 ) -> DataFrame:
-    """Build the task report and store it as `task_report`, where searches with the same output folder find it."""
+    """Build the task report and store it as `task_report`, where searches with the same output folder find it.
+
+    They use it for as long as the source's tables stay as they are now.
+    """
+    inputs = fingerprint(spark, source, report.REPORT_INPUTS)
     tables = read_tables(spark, source, *report.REPORT_INPUTS)
     options = report.report_options(task_variables, process_variables, one_row_per_task)
-    return Store(spark, output).publish("task_report", report.task_report(*tables, **options), options)
+    return Store(spark, output).publish("task_report", report.task_report(*tables, **options), inputs, options)
 
 
 def task_deadlines(spark: SparkSession, source: Source) -> DataFrame:

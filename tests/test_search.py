@@ -11,6 +11,8 @@ from flowlens.operators.filters import condition, group, request
 from flowlens.plans.search import jobs, saved
 from flowlens.plans.statements import statement_for
 from flowlens.plans.tasks.jobs import task_view
+from flowlens.plans.upkeep.jobs import history_import
+from flowlens.plans.variables.jobs import latest_process_variables
 from flowlens.plans.variables.values import instance_variables
 from tests.support import assert_same_table, records, run_sql, tuples, write_source
 from tests.unruly import unruly_tables
@@ -85,12 +87,51 @@ def test_task_search_writes_its_page_by_position(spark, source, store):
     ]
 
 
-def test_a_search_reads_the_stored_report_and_compares_counters_as_numbers(spark, source, store, tmp_path):
+def test_a_search_reads_the_stored_report_and_compares_counters_as_numbers(spark, source, store, monkeypatch):
     task_view(spark, source, store.folder)
-    found = jobs.task_search(
-        spark, str(tmp_path / "gone"), store.folder, request(condition("counter", "GREATER_THAN", 9))
-    )
+    monkeypatch.setattr(jobs, "read_tables", None)
+    found = jobs.task_search(spark, source, store.folder, request(condition("counter", "GREATER_THAN", 9)))
     assert tuples(found, "position", "task_id", "counter") == [(0, 28, 10.0), (1, 28, 10.0)]
+    assert all(store.folder in file for file in saved.open_catalog(store, source).dataset("task_report").inputFiles())
+
+
+@pytest.mark.parametrize("imported", [False, True])
+def test_stored_views_give_way_to_a_new_write(spark, store, tmp_path, imported):
+    def source_with(*values: str) -> str:
+        writes = [{"id": number, "value": value} for number, value in enumerate(values)]
+        extracts = write_source(
+            tmp_path / "extracts",
+            task=[{"id": 1, "work_item_id": 1}],
+            audit_task=[{"task_id": 1}],
+            node_instance_log=[{"id": 1, "work_item_id": 1}],
+            task_variable=[{**write, "task_id": 1, "name": "requestId"} for write in writes],
+            variable_log=[{**write, "process_instance_id": 1, "variable_id": "stage"} for write in writes],
+        )
+        if imported:
+            history_import(spark, extracts, str(tmp_path / "imported"), buckets=0)
+        return str(tmp_path / "imported") if imported else extracts
+
+    source = source_with("1")
+    task_view(spark, source, store.folder)
+    latest_process_variables(spark, source, store.folder)
+    assert all(saved.stored_view(store, source, view) is not None for view in saved.PUBLISHED_VIEWS)
+    assert tuples(jobs.task_search(spark, source, store.folder), "request_id") == [("1",)]
+
+    source = source_with("1", "overwritten")
+    assert tuples(jobs.task_search(spark, source, store.folder)) == []
+    catalog = saved.open_catalog(store, source)
+    assert tuples(catalog.run("task_report"), "request_id") == [("overwritten",)]
+    assert tuples(catalog.run("latest_process_variables"), "value") == [("overwritten",)]
+
+
+def test_a_search_continues_after_a_cursor_with_or_without_the_stored_report(spark, store, unruly_report):
+    source, folder = unruly_report
+    spec = request(order_by="counter", ascending=False)
+    cursor = jobs.task_search(spark, source, folder, spec, page_size=7, after="").collect()[-1].cursor
+    second = jobs.task_search(spark, source, store.folder, spec, page_size=7, after=cursor)
+    lines = exported(store, "task_search")
+    assert tuples(second.drop("cursor")) == tuples(jobs.task_search(spark, source, store.folder, spec, 1, page_size=7))
+    assert lines == exported(store, "task_search")
 
 
 @pytest.mark.parametrize(
