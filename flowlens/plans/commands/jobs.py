@@ -7,6 +7,7 @@ from flowlens.operators.mappers import parse_records, record_lines
 from flowlens.plans.commands.decisions import SKIP, http_status
 from flowlens.plans.commands.ledger import CommandLedger
 from flowlens.plans.commands.lookups import look_up_tasks
+from flowlens.sources.fingerprints import fingerprint
 from flowlens.sources.history import Source, read_table, read_tables
 from flowlens.sources.schemas import schema_of
 from flowlens.storage.tables import Store
@@ -29,10 +30,9 @@ def skip_tasks(
     spark: SparkSession, source: Source, output: str | None = None, commands: str | None = None
 ) -> DataFrame:
     """Decide all skip requests in order, and store their outcomes and the task table with the accepted skips."""
-    store, (task, *access) = Store(spark, output), read_tables(spark, source, *LEDGER_INPUTS)
-    ledger = CommandLedger(store, "skip_outcomes")
-    ledger.apply(_read_commands(spark, source, commands).where(F.col("action") == SKIP), task, *access)
-    store.save("tasks_after_skips", ledger.current_tasks(task))
+    skips = _read_commands(spark, source, commands).where(F.col("action") == SKIP)
+    ledger = CommandLedger(Store(spark, output), "skip_outcomes")
+    _apply(ledger, skips, source, copy="tasks_after_skips")
     status = http_status(F.col("outcome")).alias("http_status")
     return ledger.outcomes().select("seq", "task_id", "outcome", "new_status", status)
 
@@ -41,11 +41,17 @@ def apply_task_commands(
     spark: SparkSession, source: Source, output: str | None = None, commands: str | None = None
 ) -> DataFrame:
     """Apply start, complete and skip commands in order, and store their outcomes and the new task table."""
-    store, (task, *access) = Store(spark, output), read_tables(spark, source, *LEDGER_INPUTS)
-    ledger = CommandLedger(store, "command_outcomes")
-    ledger.apply(_read_commands(spark, source, commands), task, *access)
-    store.save("current_tasks", ledger.current_tasks(task))
-    return ledger.task_summary(task)
+    ledger = CommandLedger(Store(spark, output), "command_outcomes")
+    return ledger.task_summary(_apply(ledger, _read_commands(spark, source, commands), source, copy="current_tasks"))
+
+
+def _apply(ledger: CommandLedger, commands: DataFrame, source: Source, copy: str) -> DataFrame:
+    """Decide the commands, bring the stored copy of the task table up to date, and return the source's tasks."""
+    edition = fingerprint(commands.sparkSession, source, ["task"])
+    task, *access = read_tables(commands.sparkSession, source, *LEDGER_INPUTS)
+    ledger.apply(commands, task, *access)
+    ledger.update_copy(copy, task, edition)
+    return task
 
 
 def _read_commands(spark: SparkSession, source: Source, path: str | None) -> DataFrame:

@@ -2,57 +2,102 @@
 
 Outcomes and new statuses are the same rows and are stored in one atomic append. So after a stop a command has
 either been applied or not, and a command whose `seq` is already in the ledger is never applied again.
+
+A command that arrives after later ones of its task *rewinds* that task alone: the later ones are decided again behind
+it. Where that changes a decision, the same append retracts the old entry and adds the new one. Nothing is overwritten,
+so a client that was given the old answer can be told.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.operators.joins import skew_join
+from flowlens.operators.joins import sized_by_count, skew_join
+from flowlens.operators.latest import latest_rows
 from flowlens.plans.commands.decisions import ACTIONS, OK, decide
 from flowlens.storage.scratch import Workspace
-from flowlens.storage.tables import Store
+from flowlens.storage.tables import WRITTEN_IN, Store, UpsertTable
+
+DECISION = ["seq", "outcome", "new_status"]
+
+
+def task_copy(store: Store, name: str) -> UpsertTable:
+    """A stored copy of the task table, as `CommandLedger.update_copy` keeps it."""
+    return store.upsert_table(name, partial(latest_rows, keys=["id"], order=WRITTEN_IN))
 
 
 class CommandLedger:
-    """The table `name`, with one folder per outcome.
+    """The table `name`. Each entry has the `revision` of the ledger that added it, and may be a `retraction`.
 
     A ledger is one history of the tasks, which begins at their stored statuses. So each job has its own.
     """
 
     def __init__(self, store: Store, name: str):
-        self._table = store.table(name, partition_by=["outcome"])
+        self._store = store
+        self._table = store.table(name, partition_by=["retraction", "outcome"])
 
     def apply(self, commands: DataFrame, task: DataFrame, potential_owner: DataFrame, membership: DataFrame) -> None:
-        """Decide the commands that are not yet in the ledger, starting from the statuses that it has reached.
-
-        Raises `ValueError`, and stores nothing, if one of them should have come before a decided command of its task.
-        """
+        """Decide the commands that are not yet in the ledger, as if all had come in the order of their `seq`."""
         if not self._table.exists():
-            self._table.append(decide(commands, task, potential_owner, membership))
+            self._append(decide(commands, task, potential_owner, membership))
             return
         with Workspace() as work:
             # Once Spark knows how few the new commands are, it picks their tasks and users out in the scans.
             new = work.store(self._undecided(commands.where(F.col("action").isin(ACTIONS))))
             if new.isEmpty():
                 return
-            task_ids, users = new.select("task_id").distinct(), new.select("user_id").distinct()
-            progress = work.store(_progress(skew_join(self.outcomes(), task_ids, "task_id", "left_semi")))
-            _check_order(new, progress)
-            tasks = _with_statuses(task.join(task_ids.toDF("id"), "id", "left_semi"), progress)
-            members = skew_join(membership, users, "user_id", "left_semi")
-            self._table.append(decide(new, tasks, potential_owner, members))
+            starts = new.groupBy("task_id").agg(F.min("seq").alias("first_new"))
+            is_later = F.col("seq") > F.col("first_new")
+            story = work.store(skew_join(self.outcomes(), starts, "task_id").where(is_later | (F.col("outcome") == OK)))
+            rewound = story.where(is_later).drop("first_new")
+            open_commands = new.union(rewound.select(new.columns))
+
+            tasks = task.join(starts.select(F.col("task_id").alias("id")), "id", "left_semi")
+            tasks = _with_statuses(tasks, _progress(story.where(~is_later)))
+            members = skew_join(membership, open_commands.select("user_id").distinct(), "user_id", "left_semi")
+            decided = decide(open_commands, tasks, potential_owner, members)
+            if rewound.isEmpty():
+                self._append(decided)
+            else:
+                decided = work.store(decided)
+                self._append(_differing(decided, rewound), retracted=work.store(_differing(rewound, decided)))
 
     def outcomes(self) -> DataFrame:
-        """All decided commands, with `outcome` and `new_status`."""
-        return self._table.read()
+        """The decision in force for each command, with `outcome` and `new_status`."""
+        stored = self._table.manifest()
+        entries = self._table.read(stored.version)
+        decisions = entries.where(~F.col("retraction")).drop("retraction")
+        if not stored.notes["retractions"]:
+            return decisions
+        undone = entries.where("retraction").selectExpr("seq AS undone_seq", "revision AS undone_in")
+        is_undone = (F.col("seq") == F.col("undone_seq")) & (F.col("revision") < F.col("undone_in"))
+        return decisions.join(sized_by_count(undone, stored.notes["retractions"]), is_undone, "left_anti")
+
+    def retractions(self) -> DataFrame:
+        """The decisions that late commands have overturned, each with the `revision` that did so."""
+        return self._table.read().where("retraction").drop("retraction")
 
     def rejected(self) -> DataFrame:
         """The refused commands, with the first check that each failed as its `outcome`."""
         return self.outcomes().where(F.col("outcome") != OK)
 
-    def current_tasks(self, task: DataFrame) -> DataFrame:
-        """The task table with all accepted commands applied."""
-        return _with_statuses(task, _progress(self.outcomes().where(F.col("outcome") == OK)))
+    def update_copy(self, name: str, task: DataFrame, edition: str | None) -> None:
+        """Keep the table `name` equal to the task table with all accepted commands applied.
+
+        `edition` is the task table's fingerprint. While it stays the same, only the tasks that moved are written.
+        """
+        copy, revision = task_copy(self._store, name), self._table.manifest().version
+        copied, notes = copy.manifest().notes, {"edition": edition, "revision": revision}
+        accepted = self.outcomes().where(F.col("outcome") == OK)
+        if edition is None or copied.get("edition") != edition:
+            copy.replace(_with_statuses(task, _progress(accepted)), notes)
+        elif copied["revision"] < revision:
+            moves = self._table.read().where((F.col("outcome") == OK) & (F.col("revision") > copied["revision"]))
+            with Workspace() as work:
+                moved = work.store(moves.select("task_id").distinct())
+                progress = _progress(accepted.join(moved, "task_id", "left_semi"))
+                copy.upsert(_with_statuses(task.join(moved.toDF("id"), "id", "left_semi"), progress), notes=notes)
 
     def task_summary(self, task: DataFrame) -> DataFrame:
         """Every task's status before and after, and how many commands with its id were accepted and rejected."""
@@ -64,28 +109,34 @@ class CommandLedger:
     def _undecided(self, commands: DataFrame) -> DataFrame:
         # The lower bound lets the scan skip the files of earlier deliveries by their statistics.
         lowest = commands.agg(F.min("seq")).first()[0]
-        return commands.join(self.outcomes().where(F.col("seq") >= F.lit(lowest)), "seq", "left_anti")
+        return commands.join(self._table.read().where(F.col("seq") >= F.lit(lowest)), "seq", "left_anti")
+
+    def _append(self, decisions: DataFrame, retracted: DataFrame | None = None) -> None:
+        stored = self._table.manifest()
+        entries, retractions = decisions.withColumn("retraction", F.lit(False)), stored.notes.get("retractions", 0)
+        if retracted is not None:
+            entries = entries.unionByName(retracted.drop("revision").withColumn("retraction", F.lit(True)))
+            retractions += retracted.count()
+        revision = F.lit(stored.version + 1).cast("long")
+        self._table.append(entries.withColumn("revision", revision), notes={"retractions": retractions})
+
+
+def _differing(decisions: DataFrame, others: DataFrame) -> DataFrame:
+    """The decisions that `others` lacks or has made otherwise."""
+    theirs = others.select(F.struct(DECISION).alias("theirs"))
+    return decisions.join(theirs, F.struct(DECISION) == F.col("theirs"), "left_anti")
 
 
 def _progress(outcomes: DataFrame) -> DataFrame:
-    """Per task: its `new_status` if a command moved it, its counts of commands, and the last one that reached it."""
-    accepted, seq = F.col("outcome") == OK, F.col("seq")
+    """Per task: its `new_status` if a command moved it, and its counts of commands."""
+    accepted = F.col("outcome") == OK
     return outcomes.groupBy("task_id").agg(
-        F.max_by("new_status", F.when(accepted, seq)).alias("new_status"),
+        F.max_by("new_status", F.when(accepted, F.col("seq"))).alias("new_status"),
         F.count_if(accepted).alias("accepted"),
         F.count_if(~accepted).alias("rejected"),
-        F.max(seq).alias("last_seq"),
     )
 
 
 def _with_statuses(task: DataFrame, progress: DataFrame) -> DataFrame:
     moved = task.join(progress.select(F.col("task_id").alias("id"), "new_status"), "id", "left")
     return moved.withColumn("status", F.coalesce("new_status", "status")).select(task.columns)
-
-
-def _check_order(commands: DataFrame, progress: DataFrame) -> None:
-    if late := skew_join(commands, progress, "task_id").where(F.col("seq") < F.col("last_seq")).first():
-        raise ValueError(
-            f"command {late.seq} arrived after command {late.last_seq} of task {late.task_id} was decided; "
-            "use a new output folder to decide all commands again"
-        )

@@ -1,12 +1,14 @@
 """Task commands against a one-at-a-time replay, and the ledger across reruns."""
 
+import random
 from itertools import product
 
 import pytest
 
 from flowlens.plans.commands import jobs
 from flowlens.plans.commands.decisions import decide
-from flowlens.plans.commands.ledger import CommandLedger
+from flowlens.plans.commands.ledger import CommandLedger, task_copy
+from flowlens.storage.tables import Store
 from flowlens.streaming.jobs import stream_task_commands
 from tests.support import deliver, frame, records, tuples, write_source
 
@@ -81,9 +83,31 @@ def test_no_command_is_applied_twice(spark, store, tmp_path):
     assert tuples(ledger.rejected(), "seq", "outcome") == [(1, "bad_status")]
 
     deliver(tmp_path, "task_command", commands((0, "skip"), (4, "skip")))
-    with pytest.raises(ValueError, match="command 0 arrived after command 3"):
-        jobs.apply_task_commands(spark, source, store.folder, commands=str(tmp_path / "task_command" / "0001"))
-    assert ledger.outcomes().count() == 3
+    late = jobs.apply_task_commands(spark, source, store.folder, commands=str(tmp_path / "task_command" / "0001"))
+    assert tuples(late) == [(1, "Ready", "Skipped", 1, 4)]
+    overturned = [(1, "bad_status", "Ready"), (2, "ok", "Started"), (3, "ok", "Completed")]
+    assert tuples(ledger.retractions(), "seq", "outcome", "new_status") == overturned
+
+
+def test_commands_in_any_order_end_as_in_one_run_and_rewrite_only_their_tasks(spark, store, tmp_path):
+    chance = random.Random(0)
+    tasks = [{"id": task_id, "actual_owner_id": "ann", "skippable": task_id % 3 > 0} for task_id in range(100)]
+    choices = {"task_id": range(30), "action": ["start", "complete", "skip"], "user_id": ["ann", "ann", "bob"]}
+    commands = [{"seq": seq, **{name: chance.choice(some) for name, some in choices.items()}} for seq in range(120)]
+    source = write_source(tmp_path / "source", task=tasks, task_command=commands)
+    chance.shuffle(commands)
+    for number in range(3):
+        deliver(tmp_path, "task_command", commands[number::3])
+        summary = jobs.apply_task_commands(spark, source, store.folder, f"{tmp_path}/task_command/{number:04d}")
+
+    fresh = Store(spark)
+    assert tuples(summary) == tuples(jobs.apply_task_commands(spark, source, fresh.folder))
+    rewound, direct = (CommandLedger(folder, "command_outcomes") for folder in (store, fresh))
+    assert tuples(rewound.outcomes().drop("revision")) == tuples(direct.outcomes().drop("revision"))
+    assert not rewound.retractions().isEmpty()
+    copy = task_copy(store, "current_tasks")
+    assert tuples(copy.read()) == tuples(task_copy(fresh, "current_tasks").read())
+    assert [spark.read.parquet(folder).count() <= 30 for folder in copy.folders()] == [False, True, True]
 
 
 @pytest.mark.parametrize("step", [1, -1])
