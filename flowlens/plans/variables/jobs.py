@@ -13,6 +13,7 @@ from flowlens.plans.variables import history, values
 from flowlens.plans.variables.refresh import VariableColumns
 from flowlens.plans.vocabulary import REPORT_PROCESS_VARIABLES, REPORT_TASK_VARIABLES, REQUEST_ID
 from flowlens.sources.feeds import open_feed
+from flowlens.sources.fingerprints import fingerprint
 from flowlens.sources.history import Source, read_table, read_tables
 from flowlens.storage.tables import Store
 
@@ -45,8 +46,9 @@ def latest_task_variables(
 
 def latest_process_variables(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store the latest value of every process variable, and publish it as `latest_process_variables`."""
+    inputs = fingerprint(spark, source, ["variable_log"])
     rows = values.latest_process_values(read_table(spark, source, "variable_log"))
-    return Store(spark, output).publish("latest_process_variables", rows)
+    return Store(spark, output).publish("latest_process_variables", rows, inputs)
 
 
 def latest_variable_rows(spark: SparkSession, source: Source) -> DataFrame:
@@ -99,8 +101,7 @@ def task_view_refresh(
     spark: SparkSession, source: Source, output: str | None = None, since: str = periods.LAST_MONTH_START
 ) -> DataFrame:
     """Merge newly written variables into the report's stored variable columns, and list the tasks that changed."""
-    tables = read_tables(spark, source, "task", "task_variable", "variable_log")
-    return VariableColumns(Store(spark, output)).refresh(*tables, since)
+    return VariableColumns(Store(spark, output)).refresh(source, since)
 
 
 def request_id_changes(spark: SparkSession, source: Source, variable: str = REQUEST_ID) -> DataFrame:

@@ -1,7 +1,7 @@
 """A stored table of every task's report variables, of which a refresh rewrites only the rows that change.
 
 Beside each value, the table keeps the id of the write that it came from. A write replaces a value only if its id
-is higher. So the ids tell what has been merged, and writes may come late, with any date, or again.
+is higher, so writes may come late, with any date, or again. A refresh takes only the writes that are new to it.
 """
 
 import operator
@@ -16,10 +16,15 @@ from flowlens.operators.joins import skew_join
 from flowlens.operators.latest import latest_rows
 from flowlens.plans.variables.values import process_columns, task_columns
 from flowlens.plans.vocabulary import REPORT_PROCESS_VARIABLES, REPORT_TASK_VARIABLES
+from flowlens.session import in_parallel
+from flowlens.sources.history import Source, read_table
+from flowlens.sources.replays import Replay
 from flowlens.storage.scratch import Workspace
 from flowlens.storage.tables import REMOVED, WRITTEN_IN, Store
 
 WRITE_ID = "_write_id"
+# For each history, the column that names a write's holder and the one that dates it.
+HISTORIES = {"task_variable": ("task_id", "modification_date"), "variable_log": ("process_instance_id", "log_date")}
 
 
 class VariableColumns:
@@ -37,38 +42,38 @@ class VariableColumns:
         self._process_variables = process_variables
         self._columns = [*task_variables.values(), *process_variables.values()]
 
-    def refresh(self, task: DataFrame, task_variable: DataFrame, variable_log: DataFrame, since: str) -> DataFrame:
-        """Merge all writes that are not merged yet, and return the tasks whose values have changed.
+    def refresh(self, source: Source, since: str) -> DataFrame:
+        """Merge the source's tasks and writes that are not merged yet, and return the tasks whose values have changed.
 
         `since` opens the period that is reported: refreshes with the same `since` report their changes together.
         Tasks that the table lacks, all of them at first, are added beforehand as they stood before `since`.
         """
-        old_for_task = F.col("modification_date") < instant(since)
-        old_for_instance = F.col("log_date") < instant(since)
-        is_first_build = not self.table.exists()
-        self.add_tasks(task, task_variable.where(old_for_task), variable_log.where(old_for_instance))
-        if is_first_build:
-            task_variable, variable_log = task_variable.where(~old_for_task), variable_log.where(~old_for_instance)
-        self.merge(task_variable, variable_log, since)
-        return self.changed_tasks(since)
-
-    def add_tasks(self, task: DataFrame, task_variable: DataFrame, variable_log: DataFrame) -> None:
-        """Store the tasks that the table lacks, with their values from the given writes."""
+        spark, reader = self.table.spark, f"{self.table.path}/replays"
+        replays = [Replay(spark, source, table, deliveries=1) for table in ("task", *HISTORIES)]
+        backlogs = in_parallel(spark, lambda replay: replay.backlog(reader), replays)
+        task, *new_writes = (backlog.rows() for backlog in backlogs)
         tasks = task.select(F.col("id").alias("task_id"), "process_instance_id")
-        if self.table.exists():
-            tasks = tasks.join(self.table.read(), "task_id", "left_anti")
-            task_variable = skew_join(task_variable, tasks, "task_id", "left_semi")
-            instances = tasks.select("process_instance_id").distinct()
-            variable_log = skew_join(variable_log, instances, "process_instance_id", "left_semi")
-        self.table.upsert(self._with_writes(tasks, task_variable, variable_log, prefix=""))
-
-    def merge(self, task_variable: DataFrame, variable_log: DataFrame, since: str) -> None:
-        """Apply any writes to the stored tasks. The changes are recorded first, so that a stop cannot lose them."""
+        is_old = [F.col(date) < instant(since) for _, date in HISTORIES.values()]
         with Workspace() as work:
-            updates = work.store(self._updates(task_variable, variable_log))
-            after = F.struct(self._columns).alias("after")
-            self._changes.upsert(updates.select(instant(since).alias("since"), "task_id", "before", after))
-            self.table.upsert(updates.drop("before"))
+            if is_first_build := not self.table.exists():
+                of_new_tasks, lacking = new_writes, tasks
+                unmerged = [writes.where(~old) for writes, old in zip(new_writes, is_old)]
+            else:
+                # Once Spark knows how few the new rows are, it picks their partners out in the scans.
+                tasks = work.store(tasks)
+                of_new_tasks = [
+                    skew_join(read_table(spark, source, table), tasks.select(holder).distinct(), holder, "left_semi")
+                    for table, (holder, _) in HISTORIES.items()
+                ]
+                lacking = tasks.join(self.table.read(among=tasks.select("task_id")), "task_id", "left_anti")
+                unmerged = [work.store(new.union(earlier)) for new, earlier in zip(new_writes, of_new_tasks)]
+            before = (writes.where(old) for writes, old in zip(of_new_tasks, is_old))
+            self.table.upsert(self._with_writes(lacking, *before, prefix=""))
+            stored = self.table.read() if is_first_build else self._holders_of(*unmerged)
+            self._apply(work.store(self._updates(stored, *unmerged)), since)
+        for backlog in backlogs:
+            backlog.finish()
+        return self.changed_tasks(since)
 
     def changed_tasks(self, since: str) -> DataFrame:
         """The tasks whose values the merges of a period have changed. No other task is read."""
@@ -76,6 +81,17 @@ class VariableColumns:
         differing = sum((~F.col("after")[name].eqNullSafe(F.col("before")[name])).cast("int") for name in self._columns)
         return changes.select("task_id", "after.*", differing.alias("changed_columns")).where("changed_columns > 0")
 
+    def _holders_of(self, task_variable: DataFrame, variable_log: DataFrame) -> DataFrame:
+        """The stored tasks that the writes concern, directly or through their instance."""
+        own = self.table.read(among=task_variable.select("task_id").distinct())
+        return own.union(self.table.read(among=variable_log.select("process_instance_id").distinct())).distinct()
+
+    def _apply(self, updates: DataFrame, since: str) -> None:
+        """The changes are recorded first, so that a stop cannot lose them."""
+        after = F.struct(self._columns).alias("after")
+        self._changes.upsert(updates.select(instant(since).alias("since"), "task_id", "before", after))
+        self.table.upsert(updates.drop("before"))
+
     def _with_writes(
         self, tasks: DataFrame, task_variable: DataFrame, variable_log: DataFrame, prefix: str
     ) -> DataFrame:
@@ -86,9 +102,9 @@ class VariableColumns:
         inherited = process_columns(variable_log, prefixed(self._process_variables), WRITE_ID)
         return skew_join(own, inherited, "process_instance_id", "left")
 
-    def _updates(self, task_variable: DataFrame, variable_log: DataFrame) -> DataFrame:
+    def _updates(self, stored: DataFrame, task_variable: DataFrame, variable_log: DataFrame) -> DataFrame:
         """The stored rows that the given writes supersede, with those writes applied and their values `before`."""
-        stored = self.table.read().withColumn("before", F.struct(self._columns))
+        stored = stored.withColumn("before", F.struct(self._columns))
         is_newer = {}
         for column in self._columns:
             held, offered = F.col(column + WRITE_ID), F.col(f"new_{column}{WRITE_ID}")

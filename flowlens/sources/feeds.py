@@ -1,25 +1,22 @@
 """Tables that arrive piece by piece, read delivery by delivery or as a stream.
 
 A feed is the folder `<feeds>/<table>`, in which every delivery appears as one finished subfolder of Parquet
-files. A job that is given no feeds keeps one of its own, a *replay*: each run adds to it the source's rows that it
-does not hold yet, whatever their ids or dates.
+files. A job that is given no feeds reads a `Replay` of its source in the same way.
 """
 
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from flowlens.operators.joins import skew_join
 from flowlens.session import apply_defaults
-from flowlens.sources.history import Source, read_table
-from flowlens.sources.schemas import ROW_KEYS, schema_of
-from flowlens.storage.files import Folder, TemporaryFolder
+from flowlens.sources.history import Source
+from flowlens.sources.replays import Replay
+from flowlens.sources.schemas import schema_of
+from flowlens.storage.files import Folder
 from flowlens.storage.tables import Store, VersionedTable
 
-REPLAY_DELIVERIES = 3
 FILES_PER_BATCH = 10_000
 
 
@@ -30,17 +27,14 @@ class Feed:
     folder: str
     files_per_batch: int = FILES_PER_BATCH
 
-    def stream(self, whole_deliveries: bool = False) -> DataFrame:
-        """The feed as a stream with the table's declared schema.
+    def exists(self) -> bool:
+        return Folder(self.spark, self.folder).has(".")
 
-        A batch holds at most `files_per_batch` files, unless `whole_deliveries` forbids splitting a delivery.
-        """
-        reader = self.spark.readStream.schema(schema_of(self.table))
+    def stream(self) -> DataFrame:
+        """The feed as a stream with the table's declared schema. A batch holds at most `files_per_batch` files."""
+        reader = self.spark.readStream.schema(schema_of(self.table)).option("maxFilesPerTrigger", self.files_per_batch)
         # By default, Spark ignores a file that is dated a week before the newest one.
-        reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
-        if not whole_deliveries:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.folder)
+        return reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(self.folder)
 
     def unread(self, target: VersionedTable) -> Iterator[DataFrame]:
         """The deliveries that have not yet been loaded into `target`.
@@ -57,54 +51,7 @@ class Feed:
                 receipts.write_new_text(receipt, delivery)
 
 
-def open_feed(store: Store, source: Source, table: str, feeds: str | None = None) -> Feed:
-    """The table's feed in `feeds`, or else its replay, brought up to date with the source in no particular order."""
-    spark = apply_defaults(store.spark)
-    if feeds is not None:
-        return Feed(spark, table, f"{feeds}/{table}")
-    replay = Folder(spark, store.path(f"replays/{table}"))
-    rows = _not_replayed(read_table(spark, source, table), table, replay)
-    files = max(_deliver(rows, F.pmod(F.monotonically_increasing_id(), REPLAY_DELIVERIES), store, replay), default=0)
-    return Feed(spark, table, replay.path, min(files, FILES_PER_BATCH) or FILES_PER_BATCH)
-
-
-def replay_in_order(store: Store, source: Source, table: str, order: str) -> Iterator[Feed]:
-    """Replay the source's new rows in ascending ranges of `order`, and yield the feed after each delivery.
-
-    A stream takes files by their modification time, so the order is kept by letting it see one delivery at a time.
-    """
+def open_feed(store: Store, source: Source, table: str, feeds: str | None = None) -> Feed | Replay:
+    """The table's feed in `feeds`, or else a replay of the source's table."""
     spark = apply_defaults(store.spark)
-    replay = Folder(spark, store.path(f"replays/{table}_by_{order}"))
-    feed = Feed(spark, table, replay.path)
-    if replay.last():
-        yield feed
-    rows = _not_replayed(read_table(spark, source, table), table, replay)
-    shares = [step / REPLAY_DELIVERIES for step in range(1, REPLAY_DELIVERIES)]
-    bounds = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or ()
-    for _ in _deliver(rows, sum(((F.col(order) > bound).cast("int") for bound in bounds), F.lit(0)), store, replay):
-        yield feed
-
-
-def _not_replayed(rows: DataFrame, table: str, replay: Folder) -> DataFrame:
-    if not replay.last():
-        return rows
-    replayed = rows.sparkSession.read.schema(schema_of(table)).parquet(replay.path, recursiveFileLookup=True)
-    return skew_join(rows, replayed.select(ROW_KEYS[table]).distinct(), ROW_KEYS[table], "left_anti")
-
-
-def _deliver(rows: DataFrame, delivery: Column, store: Store, replay: Folder) -> Iterator[int]:
-    """Add the rows to a replay one delivery at a time, and yield the number of files in each.
-
-    Rows that a stop keeps from arriving are still new to the next run. An empty table becomes one empty delivery,
-    so that jobs still have output.
-    """
-    draft, last = TemporaryFolder(store.spark, store.path("replays")), replay.last()
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(draft.path, mode="append")
-    if not (last or draft.last()):
-        rows.write.parquet(f"{draft.path}/delivery=0")
-    replay.create()
-    for number, name in enumerate(draft.subfolders(), start=int(last or 0) + 1):
-        files = draft.count(f"{name}/*.parquet")
-        draft.hand_over(name, replay, f"{number:010d}")
-        yield files
-    draft.remove()
+    return Replay(spark, source, table) if feeds is None else Feed(spark, table, f"{feeds}/{table}")

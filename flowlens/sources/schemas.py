@@ -79,7 +79,7 @@ HISTORY_TABLES = (
     "task_event",
 )
 
-# The columns that tell a row of a growing table from all others but its own copies.
+# The columns that tell a row of a growing table from all others but its own copies. The last is an integer.
 ROW_KEYS = {
     "process_instance": ["id"],
     "task": ["id"],

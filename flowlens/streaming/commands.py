@@ -20,7 +20,7 @@ class CommandAnswers:
         self._lookups = task, potential_owner, membership
 
     def start(self, commands: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """The batches of `commands` must follow the order of `seq`."""
+        """A command that arrives after later ones of its task has those decided again."""
         return runner.start(commands, self._store, LEDGER, self._answer, interval)
 
     def read(self) -> DataFrame:

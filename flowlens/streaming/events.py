@@ -1,6 +1,6 @@
-"""Task events with their request ids, as they arrive.
+"""Each user's newest task events with their request ids, as they arrive.
 
-A request id may be written after its task's events. So both tables also keep the events that have none yet.
+A request id may be written after its task's events. So the table also keeps the events that have none yet.
 """
 
 from pyspark.sql import DataFrame
@@ -16,56 +16,6 @@ from flowlens.storage.tables import Store
 from flowlens.streaming import runner
 from flowlens.streaming.runner import Lookup
 
-EVENT = ["task_id", "id", "log_time", "type", "user_id"]
-
-
-class VariableEvents:
-    """The table `variable_events`: each tracked event once, paired with every write of its task's request id."""
-
-    def __init__(self, store: Store, task_variable: Lookup):
-        self._store = store
-        self._task_variable = task_variable
-        self._table = store.table("variable_events", partition_by=["paired"])
-
-    def start(self, events: DataFrame, delay: str, interval: str | None = None) -> StreamingQuery:
-        """An event's id is remembered for `delay`. An event that is further behind the newest one is dropped.
-
-        A batch pairs its events with the writes known by then. Each start adds the pairs that later writes make.
-        """
-        writes = runner.static_side(self._writes, interval)
-        if self._table.exists():
-            self._pair_later_writes(writes())
-        fresh = (
-            events.where(F.col("type").isin(TRACKED_EVENTS))
-            .withColumn("event_time", runner.event_time("log_time"))
-            .withWatermark("event_time", delay)
-            .dropDuplicatesWithinWatermark(["id"])
-        )
-
-        def append(batch: DataFrame, tag: str) -> None:
-            with runner.computed(batch):
-                known, arrived = writes(), batch.select(EVENT)
-                waiting = skew_join(arrived, known.select("task_id").distinct(), "task_id", "left_anti")
-                self._append(skew_join(known, arrived, "task_id").unionByName(waiting, allowMissingColumns=True), tag)
-
-        return runner.start(fresh, self._store, "variable_events", append, interval, output_mode="append")
-
-    def read(self) -> DataFrame:
-        return self._table.read().where("paired").select("task_id", "id", "log_time", "type", "value", "user_id")
-
-    def _writes(self) -> DataFrame:
-        return self._task_variable().where(F.col("name") == REQUEST_ID).selectExpr("task_id", "id AS write_id", "value")
-
-    def _append(self, rows: DataFrame, tag: str | None = None) -> None:
-        self._table.append(rows.withColumn("paired", F.col("write_id").isNotNull()), tag)
-
-    def _pair_later_writes(self, writes: DataFrame) -> None:
-        stored = self._table.read()
-        pairs = skew_join(writes, stored.select(EVENT).distinct(), "task_id")
-        missing = pairs.join(stored.select("id", "write_id"), ["id", "write_id"], "left_anti")
-        if not missing.isEmpty():
-            self._append(missing)
-
 
 class NewestUserEvents:
     """The table `newest_user_events`: each user's newest tracked events, read with their task's current request id."""

@@ -61,13 +61,14 @@ class Inventory:
         self.unreadable = store.table("unreadable_responses")
 
     def start(self, responses: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return runner.start(parse_listings(responses, SERVER), self._store, "inventory", self._upsert, interval)
+        return runner.start(responses.where(F.col("kind") == SERVER), self._store, "inventory", self._upsert, interval)
 
     def read(self) -> DataFrame:
         """One row per server and release."""
         return self._table.read().select(*SERVER_KEY, F.inline("releases"), "response_id", "fetched_at")
 
-    def _upsert(self, listings: DataFrame, tag: str) -> None:
+    def _upsert(self, responses: DataFrame, tag: str) -> None:
+        listings = parse_listings(responses, SERVER)
         releases = F.transform("entries", lambda entry: F.struct(*(entry[name].alias(name) for name in RELEASE_FIELDS)))
         with runner.computed(listings):
             servers = readable(listings).select(

@@ -1,21 +1,26 @@
 """Streams: run a query over a folder of feeds, or over a replay of the source, and return its table."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from flowlens.session import in_parallel
-from flowlens.sources.feeds import open_feed, replay_in_order
+from flowlens.sources.feeds import Feed, open_feed
 from flowlens.sources.history import Source, read_table
+from flowlens.sources.replays import Backlog, Replay
 from flowlens.storage.tables import Store
 from flowlens.streaming.commands import CommandAnswers
-from flowlens.streaming.events import NewestUserEvents, VariableEvents
+from flowlens.streaming.events import NewestUserEvents
 from flowlens.streaming.fleet import Inventory, LogLevels
+from flowlens.streaming.requests import DEFAULT_SPREAD, Pairing, RequestActivity, VariableEvents
 from flowlens.streaming.tasks import OpenTasks, OverdueAlerts
 from flowlens.streaming.variables import LatestVariables
 
 # A delay that no row can exceed.
 NEVER_LATE = "10000 years"
+DEFAULT_LIFETIME = "366 days"
 
 
 def stream_latest_variables(
@@ -27,9 +32,9 @@ def stream_latest_variables(
 ) -> DataFrame:
     """Keep the latest values of all task and process variables current as their writes arrive."""
     store = Store(spark, output)
-    streams = _streams(store, source, feeds, "task_variable", "variable_log")
     latest = LatestVariables(store)
-    latest.start(*streams, interval).awaitTermination()
+    inputs = [open_feed(store, source, table, feeds) for table in ("task_variable", "variable_log")]
+    _run(store, "latest_variables", latest.start, inputs, interval)
     return latest.read()
 
 
@@ -40,14 +45,40 @@ def stream_variable_events(
     feeds: str | None = None,
     interval: str | None = None,
     delay: str | None = None,
+    lifetime: str | None = None,
+    spread: int = DEFAULT_SPREAD,
 ) -> DataFrame:
-    """Emit task lifecycle events with their request ids as they arrive, dropping redelivered events."""
-    delay, store = _allowed_delay(delay, interval), Store(spark, output)
-    paired = VariableEvents(store, partial(read_table, spark, source, "task_variable"))
-    paired.start(open_feed(store, source, "task_event", feeds).stream(), delay, interval).awaitTermination()
+    """Emit task lifecycle events with their request ids as they arrive, dropping redelivered events.
+
+    A request id may arrive before or after its task's events. If the variables have no feed, they are the source's.
+    """
+    limits, store = _pairing_limits(delay, lifetime, interval), Store(spark, output)
+    events, writes = (open_feed(store, source, table, feeds) for table in ("task_event", "task_variable"))
+    if fixed_writes := feeds is None or not writes.exists():
+        writes = Replay(spark, source, "task_variable", deliveries=1)
+    paired = VariableEvents(store, Pairing(*limits, spread, fixed_writes))
+    _run(store, "variable_events", paired.start, [events, writes], interval)
     return paired.read()
 
 
+def stream_request_activity(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    feeds: str | None = None,
+    interval: str | None = None,
+    delay: str | None = None,
+    lifetime: str | None = None,
+    spread: int = DEFAULT_SPREAD,
+) -> DataFrame:
+    """Track what each user last did on every business request, whether its events or its id arrive first."""
+    limits, store = _pairing_limits(delay, lifetime, interval), Store(spark, output)
+    activity = RequestActivity(store, Pairing(*limits, spread))
+    inputs = [open_feed(store, source, table, feeds) for table in ("task_event", "task_variable")]
+    _run(store, "request_activity", activity.start, inputs, interval)
+    return activity.read()
+
+
 def stream_latest_events_per_user(
     spark: SparkSession,
     source: Source,
@@ -59,7 +90,7 @@ def stream_latest_events_per_user(
     """Keep every user's newest task events, with their current request ids, up to date as events arrive."""
     store = Store(spark, output)
     newest = NewestUserEvents(store, partial(read_table, spark, source, "task_variable"), limit)
-    newest.start(open_feed(store, source, "task_event", feeds).stream(), interval).awaitTermination()
+    _run(store, "newest_user_events", newest.start, [open_feed(store, source, "task_event", feeds)], interval)
     return newest.read()
 
 
@@ -72,9 +103,9 @@ def stream_open_tasks(
 ) -> DataFrame:
     """Keep a live table of open tasks with their business keys, from the event and variable streams."""
     store = Store(spark, output)
-    streams = _streams(store, source, feeds, "task_event", "task_variable")
     tasks = OpenTasks(store)
-    tasks.start(*streams, interval).awaitTermination()
+    inputs = [open_feed(store, source, table, feeds) for table in ("task_event", "task_variable")]
+    _run(store, "open_tasks", tasks.start, inputs, interval)
     return tasks.read()
 
 
@@ -87,9 +118,9 @@ def stream_overdue_alerts(
 ) -> DataFrame:
     """Raise an alert when a task passes its due date unclosed, and withdraw it if a late event clears the task."""
     store = Store(spark, output)
-    events = open_feed(store, source, "task_event", feeds).stream()
     alerts = OverdueAlerts(store)
-    alerts.start(events, partial(read_table, spark, source, "audit_task"), interval).awaitTermination()
+    start = partial(alerts.start, audit_task=partial(read_table, spark, source, "audit_task"))
+    _run(store, "overdue_alerts", start, [open_feed(store, source, "task_event", feeds)], interval)
     return alerts.read()
 
 
@@ -100,16 +131,11 @@ def stream_task_commands(
     feeds: str | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Answer start, complete and skip commands as they arrive. Deliveries must follow the order of `seq`."""
+    """Answer start, complete and skip commands as they arrive, carrying each task's status from batch to batch."""
     store = Store(spark, output)
     lookups = (partial(read_table, spark, source, table) for table in ("task", "potential_owner", "membership"))
     answers = CommandAnswers(store, *lookups)
-    if feeds is None:
-        for feed in replay_in_order(store, source, "task_command", "seq"):
-            answers.start(feed.stream(whole_deliveries=True)).awaitTermination()
-    else:
-        commands = open_feed(store, source, "task_command", feeds).stream(whole_deliveries=True)
-        answers.start(commands, interval).awaitTermination()
+    _run(store, "task_commands", answers.start, [open_feed(store, source, "task_command", feeds)], interval)
     return answers.read()
 
 
@@ -125,7 +151,8 @@ def stream_log_levels(
     """Monitor the logs live: records, warnings, errors and failed commits per server and time window."""
     delay, store = _allowed_delay(delay, interval), Store(spark, output)
     levels = LogLevels(store)
-    levels.start(open_feed(store, source, "log_line", feeds).stream(), window, delay, interval).awaitTermination()
+    start = partial(levels.start, window=window, delay=delay)
+    _run(store, "log_levels", start, [open_feed(store, source, "log_line", feeds)], interval)
     return levels.read()
 
 
@@ -139,12 +166,29 @@ def stream_inventory(
     """Keep the table of deployed containers current as the servers are polled."""
     store = Store(spark, output)
     inventory = Inventory(store)
-    inventory.start(open_feed(store, source, "http_response", feeds).stream(), interval).awaitTermination()
+    _run(store, "inventory", inventory.start, [open_feed(store, source, "http_response", feeds)], interval)
     return inventory.read()
 
 
-def _streams(store: Store, source: Source, feeds: str | None, *tables: str) -> list[DataFrame]:
-    return in_parallel(store.spark, lambda table: open_feed(store, source, table, feeds).stream(), tables)
+def _run(
+    store: Store, name: str, start: Callable[..., StreamingQuery], inputs: list[Feed | Replay], interval: str | None
+) -> None:
+    """Run a query over its inputs until it has caught up, or with an interval until it is stopped."""
+    if interval and (lacking := [feed.table for feed in inputs if isinstance(feed, Replay)]):
+        raise ValueError(f"a live query needs a feed of {' and '.join(lacking)}; to follow a source, run the job again")
+
+    def opened(feed: Feed | Replay) -> Feed | Backlog:
+        return feed.backlog(store.path(f"replays/{name}")) if isinstance(feed, Replay) else feed
+
+    sources = in_parallel(store.spark, opened, inputs)
+    start(*(source.stream() for source in sources), interval=interval).awaitTermination()
+    for source in sources:
+        if isinstance(source, Backlog):
+            source.finish()
+
+
+def _pairing_limits(delay: str | None, lifetime: str | None, interval: str | None) -> tuple[str, str | None]:
+    return _allowed_delay(delay, interval), lifetime or (DEFAULT_LIFETIME if delay else None)
 
 
 def _allowed_delay(delay: str | None, interval: str | None) -> str:

@@ -1,7 +1,7 @@
 """What all the streams share: checkpoints, triggers and event time."""
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
@@ -38,6 +38,7 @@ def start(
     handle_batch: Callable[[DataFrame, str], object],
     interval: str | None = None,
     output_mode: str = "update",
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Call `handle_batch` with the rows and the tag of every batch. After a stop, the last batch may come again.
 
@@ -51,7 +52,8 @@ def start(
     )
     triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     # A query copies the session's settings as it starts. It opens one state store per shuffle partition.
-    with _STARTING, temporary_defaults(store.spark, {**STATE_DEFAULTS, **machine_defaults(store.spark)}):
+    defaults = {**STATE_DEFAULTS, **machine_defaults(store.spark), **(settings or {})}
+    with _STARTING, temporary_defaults(store.spark, defaults):
         return triggered.start()
 
 

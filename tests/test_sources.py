@@ -3,15 +3,19 @@
 import gzip
 from collections import Counter
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from flowlens.plans.upkeep.jobs import history_import, read_history
-from flowlens.sources.feeds import open_feed, replay_in_order
+from flowlens.sources import footers
+from flowlens.sources.feeds import open_feed
 from flowlens.sources.files import read_log_files
 from flowlens.sources.history import Database, SchemaError, read_table
+from flowlens.sources.key_ranges import Cell, cells_query, quantile_cuts, range_conditions
 from flowlens.sources.schemas import HISTORY_TABLES
+from flowlens.storage.direct import NoDirectAccess
 from tests.support import arrow_table, at, deliver, frame, records, sample_folder, tuples, write_source
 from tests.unruly import unruly_tables
 
@@ -63,6 +67,48 @@ def test_one_unfit_file_among_many_is_refused(spark, store, tmp_path, column, pr
     assert not store.table("membership").exists()
 
 
+@pytest.mark.parametrize("direct", [True, False])
+def test_a_mounted_source_is_verified_with_or_without_direct_access(spark, tmp_path, monkeypatch, direct):
+    def refuse(*arguments: object) -> None:
+        raise NoDirectAccess
+
+    if not direct:
+        monkeypatch.setattr(footers, "direct_access", refuse)
+    mount = "direct" if direct else "indirect"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mount}.link./history", tmp_path.as_uri())
+    folder, source = tmp_path / "é +" / "membership.parquet", f"viewfs://{mount}/history/é +"
+    folder.mkdir(parents=True)
+    pq.write_table(pa.table({"user_id": ["ann"], "group_id": ["desk"]}), folder / "[1] %41.parquet")
+    assert read_history(spark, source, "membership").collect() == [("ann", "desk")]
+    pq.write_table(pa.table({"user_id": ["bob"]}), folder / "2.parquet")
+    with pytest.raises(SchemaError, match="2.parquet: group_id is missing"):
+        read_history(spark, source, "membership")
+
+
+@pytest.mark.parametrize(
+    "keys",
+    [
+        [*range(8000), 2**63 - 1, -(2**63), None],
+        [number**5 for number in range(4000)],
+        [*range(6000), *[3000] * 3000],
+    ],
+    ids=["outliers", "ever sparser", "one common key"],
+)
+def test_key_ranges_hold_every_row_once_and_are_equally_full(keys):
+    with duckdb.connect() as database:
+        database.register("history", pa.table({"id": pa.array(keys, pa.int64())}))
+
+        def count_cells(cuts: list[int]) -> list[Cell]:
+            counted = database.sql(f"SELECT * FROM {cells_query('history', 'id', cuts)}")
+            return [Cell(*row) for row in counted.fetchall()]
+
+        conditions = range_conditions("id", quantile_cuts(count_cells, 16))
+        ranges = [database.sql(f"SELECT id FROM history WHERE {condition}").fetchall() for condition in conditions]
+    assert Counter(key for rows in ranges for (key,) in rows) == Counter(keys)
+    assert len(ranges) <= 16
+    assert all(len(rows) < 1.3 * len(keys) / 16 or len(set(rows)) == 1 for rows in ranges)
+
+
 @pytest.fixture
 def url(spark, tmp_path) -> str:
     """An embedded database that lives in the memory of Spark's own process."""
@@ -79,13 +125,14 @@ def test_a_database_is_imported_from_its_url(spark, store, url):
 
 
 def test_a_database_is_read_in_parallel_ranges(spark, url):
-    dates = [(task_id, at(microseconds=task_id), None) for task_id in range(-5, 95)]
+    dates = [(task_id, at(microseconds=task_id), None) for task_id in range(-5, 94)] + [(2**60, None, None)]
     rows = frame(spark, "audit_task", records("task_id due_date last_modification_date", *dates))
     rows.toDF("TASKID", "DUEDATE", "MODIFIED").coalesce(1).write.jdbc(url, "AUDIT")
 
     renamed = "(SELECT taskid AS task_id, duedate AS due_date, modified AS last_modification_date FROM audit) renamed"
     scanned = read_table(spark, Database(url, {"audit_task": renamed}, connections=4), "audit_task")
-    assert scanned.rdd.getNumPartitions() == 4
+    sizes = Counter(tuples(scanned.selectExpr("spark_partition_id()")))
+    assert len(sizes) == 4 and max(sizes.values()) < 30
     assert (scanned.dtypes, tuples(scanned)) == (rows.dtypes, tuples(rows))
     with pytest.raises(SchemaError, match="task_id is missing"):
         read_table(spark, Database(url, {"audit_task": "audit"}), "audit_task")
@@ -115,8 +162,7 @@ def test_a_replay_delivers_every_row_once(spark, store):
 
 def test_an_ordered_replay_never_goes_back(spark, store):
     source, target = sample_folder("sf0.001"), store.table("commands")
-    arrivals = replay_in_order(store, source, "task_command", "seq")
-    deliveries = [tuples(rows, "seq") for feed in arrivals for rows in feed.unread(target)]
+    deliveries = [tuples(rows, "seq") for rows in open_feed(store, source, "task_command").unread(target)]
     assert len(deliveries) == 3
     assert sum(deliveries, []) == tuples(read_table(spark, source, "task_command"), "seq")
 

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame
 from flowlens.plans.statements import statement_for
 from flowlens.registry import jobs_in
 from flowlens.sources.feeds import open_feed
-from flowlens.sources.history import read_table
 from flowlens.streaming import jobs, runner
-from flowlens.streaming.events import VariableEvents
 from flowlens.streaming.fleet import LogLevels
+from flowlens.streaming.requests import Pairing, VariableEvents
 from flowlens.streaming.variables import LatestVariables
 from tests.support import assert_same_table, at, deliver, records, run_sql, sample_folder, tuples, write_source
 
@@ -74,24 +73,55 @@ def test_a_running_query_keeps_its_table_readable_between_batches(store, tmp_pat
         query.stop()
 
 
-def test_a_live_query_pairs_the_events_of_a_task_created_after_its_start(spark, store, tmp_path):
-    source = write_source(tmp_path / "source")
-    deliver(tmp_path, "task_event", [])
-    paired = VariableEvents(store, lambda: read_table(spark, source, "task_variable"))
-    query = paired.start(open_feed(store, "", "task_event", str(tmp_path)).stream(), "1 day", "100 milliseconds")
-    try:
-        query.processAllAvailable()
-        writes = records("id task_id name value", (1, 7, "requestId", "R7"))
-        source = write_source(tmp_path / "later", task_variable=writes)
-        deliver(tmp_path, "task_event", events((1, 7, "STARTED", at())))
+def test_a_live_query_pairs_whichever_comes_first_and_forgets_what_has_expired(store, tmp_path):
+    def arrive(**tables: list[dict]) -> list[tuple]:
+        for table, rows in tables.items():
+            deliver(tmp_path, table, rows)
         query.processAllAvailable()
         query.processAllAvailable()
-        assert tuples(paired.read(), "task_id", "value") == [(7, "R7")]
+        return tuples(paired.read(), "task_id", "value")
+
+    def request_id(task_id: int, moment: datetime) -> list[dict]:
+        write = task_id, task_id, "requestId", f"R{task_id}", moment
+        return records("id task_id name value modification_date", write)
+
+    deliver(tmp_path, "task_event", [])
+    deliver(tmp_path, "task_variable", [])
+    streams = [open_feed(store, "", table, str(tmp_path)).stream() for table in ("task_event", "task_variable")]
+    paired = VariableEvents(store, Pairing(delay="1 day", lifetime="10 days", spread=2))
+    query = paired.start(*streams, "100 milliseconds")
+    try:
+        both_started = events((1, 7, "STARTED", at()), (2, 8, "STARTED", at()))
+        assert arrive(task_variable=request_id(7, at()), task_event=both_started) == [(7, "R7")]
+        assert arrive(task_variable=request_id(8, at(days=5))) == [(7, "R7"), (8, "R8")]
+        later = arrive(task_variable=request_id(9, at(days=99)), task_event=events((3, 9, "STARTED", at(days=99))))
+        assert later == [(7, "R7"), (8, "R8"), (9, "R9")]
+        assert sorted(state.numRowsTotal for state in query.lastProgress.stateOperators) == [1, 1, 3]
     finally:
         query.stop()
 
 
-@pytest.mark.parametrize("job", [jobs.stream_variable_events, jobs.stream_log_levels])
+def test_a_request_counts_an_event_once_however_often_its_id_is_written(feed):
+    def activity(events: list[tuple], writes: list[tuple]) -> list[tuple]:
+        task_variable = [{"name": "requestId", **row} for row in records("id task_id value", *writes)]
+        task_event = records("id task_id type log_time user_id", *events)
+        found = feed(jobs.stream_request_activity, task_event=task_event, task_variable=task_variable)
+        return tuples(found, "request_id", "user_id", "events", "tasks", "last_event_id")
+
+    started = (5, 1, "STARTED", at(days=1), "ann")
+    first = activity([started, (1, 1, "ACTIVATED", at(), None), (6, 2, "STARTED", at(), "ann")], [(1, 1, "R")])
+    assert first == [("R", None, 1, 1, 1), ("R", "ann", 1, 1, 5)]
+    rewrites = [(2, 1, "R"), (3, 2, "R"), (4, 2, ""), (5, 2, None)]
+    second = activity([started, (4, 1, "ABORTED", at(days=1), "ann")], rewrites)
+    assert second == [("", "ann", 1, 1, 6), ("R", None, 1, 1, 1), ("R", "ann", 3, 2, 5)]
+
+
+def test_a_live_query_needs_feeds(spark):
+    with pytest.raises(ValueError, match="needs a feed of task_variable and variable_log"):
+        jobs.stream_latest_variables(spark, "", interval="1 minute")
+
+
+@pytest.mark.parametrize("job", [jobs.stream_variable_events, jobs.stream_request_activity, jobs.stream_log_levels])
 def test_a_live_query_must_be_able_to_forget_its_state(spark, job):
     with pytest.raises(ValueError, match="needs a delay"):
         job(spark, "", interval="1 minute")
