@@ -5,13 +5,24 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.operators.slicing import slice_numbers
 from flowlens.plans import periods
 from flowlens.plans.upkeep import census, links
-from flowlens.session import in_parallel
+from flowlens.session import in_parallel, shuffle_partitions
 from flowlens.sources.history import Source, read_table
-from flowlens.sources.schemas import HISTORY_TABLES
+from flowlens.sources.schemas import HISTORY_TABLES, ROW_KEYS
+from flowlens.storage.buckets import Buckets
 from flowlens.storage.tables import Store
 
+# The column on which each table is most often joined and grouped.
+BUCKET_KEYS = {
+    "task": "id",
+    "audit_task": "task_id",
+    "task_variable": "task_id",
+    "potential_owner": "task_id",
+    "task_event": "task_id",
+    "variable_log": "process_instance_id",
+}
 WATCHED_KEYS = {"variable_log": "process_instance_id", "task_event": "user_id", "task_command": "task_id"}
 
 
@@ -26,17 +37,27 @@ def history_import(
     output: str | None = None,
     tables: Sequence[str] = HISTORY_TABLES,
     run_id: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Copy the history from a database or its extracts into stored tables, and report what was stored.
 
     Nothing is written unless every table fits its schema. The output folder can be the source of any other job.
     A run that is restarted under the same `run_id` skips the tables that it had finished.
+
+    Tables are stored in `buckets` by their task or instance, so later jobs join and group them without a shuffle. The
+    default is one bucket per shuffle partition, and 0 turns that off. A table with a hot key is stored plain, since one
+    task would have to write and read all of that key.
     """
-    store = Store(spark, output)
+    store, count = Store(spark, output), shuffle_partitions(spark) if buckets is None else buckets
     checked = dict(zip(tables, in_parallel(spark, lambda name: read_table(spark, source, name, verify=True), tables)))
 
     def copy(name: str) -> DataFrame:
-        return census.column_counts(name, store.table(name).replace(checked[name], tag=run_id).read())
+        table, rows, key = store.table(name), checked[name], BUCKET_KEYS.get(name)
+        if run_id is None or table.manifest().tag != run_id:
+            identity = [column for column in ROW_KEYS.get(name, rows.columns) if column != key]
+            is_even = key and count and slice_numbers(rows, [key], identity) is None
+            table.replace(rows, run_id, buckets=Buckets(key, count) if is_even else None)
+        return census.column_counts(name, table.read())
 
     return census.stacked(in_parallel(spark, copy, tables))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowlens.operators.joins import fan_out, skew_join
 from flowlens.operators.paging import top_per_key
+from flowlens.operators.slicing import HOT_KEY_ROWS_SETTING
 from flowlens.plans.logs.records import assemble
 from flowlens.plans.tasks.report import REPORT_INPUTS, task_report
 from flowlens.registry import JOBS
@@ -61,6 +62,23 @@ def test_the_report_rows_are_shuffled_once_for_each_of_their_three_keys(spark, c
     assert plan.count("Exchange") == len(REPORT_INPUTS) + 3
 
 
+def test_an_imported_history_is_joined_on_its_tasks_without_a_shuffle(spark, configure, store):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    JOBS["history_import"](spark, sample_folder("sf0.001"), store.folder)
+    report = task_report(*read_tables(spark, store.folder, *REPORT_INPUTS))
+    shuffled_on = re.findall(r"Exchange hashpartitioning\((?:coalesce\()?(\w+)", final_plan(report))
+    assert {key.removeprefix("_right_") for key in shuffled_on} == {"process_instance_id", "work_item_id"}
+    assert tuples(report) == tuples(task_report(*read_tables(spark, sample_folder("sf0.001"), *REPORT_INPUTS)))
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_a_table_with_a_hot_key_is_imported_without_buckets(spark, configure, store):
+    configure({HOT_KEY_ROWS_SETTING: "100", "spark.sql.shuffle.partitions": "16"})
+    JOBS["history_import"](spark, sample_folder("sf0.001"), store.folder, ["task", "variable_log"], buckets=2)
+    layouts = [store.table(name).manifest().buckets for name in ("task", "variable_log")]
+    assert layouts == [{"column": "id", "count": 2}, None]
+
+
 def test_numbered_rows_stay_in_order_without_a_second_sort(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = JOBS["sort_rows"](spark, sample_folder("sf0.001"))
