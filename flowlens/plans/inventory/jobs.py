@@ -40,6 +40,12 @@ def blocked_upgrades(spark: SparkSession, source: Source) -> DataFrame:
     return rollout.blocked_containers(listings.readable(parse_listings(http_response, SERVER)), process_instance)
 
 
+def stranded_instances(spark: SparkSession, source: Source) -> DataFrame:
+    """The active process instances that cannot go on because no server has their container any more."""
+    http_response, *history = read_tables(spark, source, "http_response", "process_instance", "task")
+    return rollout.stranded(materialize(listings.readable(parse_listings(http_response, SERVER))), *history)
+
+
 def replica_drift(spark: SparkSession, source: Source, kind: str = SERVER) -> DataFrame:
     """The releases that a server's own list, or its controller's, lacks although others in its pool have them."""
     http_response = read_table(spark, source, "http_response")

@@ -5,13 +5,16 @@ entry is an element of that array whose fields have the right JSON types. A serv
 readable one with the highest id, so a failed poll does not empty the server.
 """
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.documents import array_at, json_integer, json_string, parse_document
 from flowlens.functions.evaluation import once
+from flowlens.functions.oversized import field_of, read_both_ways, split_array
 from flowlens.operators.latest import latest_rows
 from flowlens.storage.tables import Store
 
@@ -33,26 +36,40 @@ def parse_listings(http_response: DataFrame, *kinds: str) -> DataFrame:
     """The responses of the given kinds with their `entries`, which is null where a response is unreadable.
 
     An entry of `instances` is an id, so that kind is parsed alone. Any other entry is a struct of its `pos` in
-    the array and the `RELEASE_FIELDS`. The input may be a stream.
+    the array and the `RELEASE_FIELDS`.
     """
-    entries = F.coalesce(*(F.when(F.col("kind") == kind, _entries(kind)) for kind in kinds))
+
+    def by_kind(value: Callable[[str], Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("kind") == kind, value(kind)) for kind in kinds))
+
+    def parse(rows: DataFrame) -> DataFrame:
+        entries = by_kind(lambda kind: _entries(kind, array_at(parse_document(F.col("body")), *FORMATS[kind]), _field))
+        return rows.withColumn("entries", once(entries))
+
+    def split(rows: DataFrame) -> DataFrame:
+        cut = rows.withColumn("entries", split_array(F.col("body"), by_kind(lambda kind: F.lit(FORMATS[kind][0]))))
+        return cut.withColumn("entries", once(by_kind(lambda kind: _entries(kind, F.col("entries"), field_of))))
+
     responses = http_response.where(F.col("kind").isin(*kinds))
-    return responses.select("response_id", "kind", *SERVER_KEY, "fetched_at", "body", once(entries).alias("entries"))
+    wanted = responses.select("response_id", "kind", *SERVER_KEY, "fetched_at", "body")
+    return read_both_ways(wanted, "body", parse, split)
+
+
+def _field(element: Column, json_type: str, *keys: str) -> Column:
+    value = reduce(operator.getitem, keys, element)
+    return json_integer(value) if json_type == "integer" else json_string(value)
 
 
-def _entries(kind: str) -> Column:
-    elements = array_at(parse_document(F.col("body")), *FORMATS[kind])
+def _entries(kind: str, elements: Column, field: Callable[..., Column]) -> Column:
     if kind == INSTANCES:
-        return F.array_compact(F.transform(elements["process-instance-id"], json_integer))
+        return F.array_compact(F.transform(elements, lambda element: field(element, "integer", "process-instance-id")))
 
     def release(element: Column, pos: Column) -> Column:
         if kind == MANIFEST:
-            values = [element[name] for name in RELEASE_FIELDS]
+            values = [field(element, "string", name) for name in RELEASE_FIELDS]
         else:
-            values = [element["release-id"][name] for name in ("group-id", "artifact-id", "version")]
-        return F.struct(
-            pos.alias("pos"), *(json_string(value).alias(name) for name, value in zip(RELEASE_FIELDS, values))
-        )
+            values = [field(element, "string", "release-id", name) for name in ("group-id", "artifact-id", "version")]
+        return F.struct(pos.alias("pos"), *(value.alias(name) for name, value in zip(RELEASE_FIELDS, values)))
 
     return F.filter(F.transform(elements, release), lambda entry: release_id(entry).isNotNull())
 

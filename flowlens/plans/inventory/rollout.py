@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.text import ascii_lower
 from flowlens.operators.joins import fan_out, flag_matches, skew_join
-from flowlens.plans.inventory.listings import CONTROLLER, MANIFEST, SERVER_KEY, current, running_containers
+from flowlens.plans.inventory.listings import (
+    CONTROLLER,
+    MANIFEST,
+    SERVER_KEY,
+    container_id,
+    current,
+    running_containers,
+)
+from flowlens.plans.tasks.report import active_tasks
 
 ARTIFACT = ["group_id", "artifact_id"]
 
@@ -60,6 +68,19 @@ def blocked_containers(listings: DataFrame, process_instance: DataFrame) -> Data
     return skew_join(running_containers(listings), _busy_containers(process_instance), "container_id")
 
 
+def stranded(listings: DataFrame, process_instance: DataFrame, task: DataFrame) -> DataFrame:
+    """The active instances whose container no server lists any more, with their open tasks and when one last did."""
+    listed = listings.select("fetched_at", F.explode(F.transform("entries", container_id)).alias("container_id"))
+    last_listed = listed.groupBy("container_id").agg(F.max("fetched_at").alias("last_listed_at"))
+    running = running_containers(listings).select("container_id").distinct()
+    containers = flag_matches(last_listed, running, "container_id", "is_running")
+    instances = skew_join(process_instance.where("active"), containers, "container_id", "left")
+    homeless = instances.where("is_running IS NOT TRUE").withColumnRenamed("id", "process_instance_id")
+    open_tasks = active_tasks(task).groupBy("process_instance_id").agg(F.count("*").alias("open_tasks"))
+    counted = homeless.join(open_tasks, "process_instance_id", "left").fillna({"open_tasks": 0})
+    return counted.select("process_instance_id", "process_id", "container_id", "open_tasks", "last_listed_at")
+
+
 def _busy_containers(process_instance: DataFrame) -> DataFrame:
     return (
         process_instance.where("active")

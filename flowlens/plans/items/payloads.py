@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.documents import array_at, json_integer, json_string, parse_document
 from flowlens.functions.evaluation import once
-from flowlens.plans.items.oversized import read_oversized
+from flowlens.functions.oversized import field_of, no_elements, read_both_ways, split_array
 
 # Executors get `fingerprint` with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,11 +26,18 @@ def load_lists(payloads: DataFrame, body: str = "body", name: str = "name") -> D
     name is required, and the body must be a JSON array. Where either fails, `error` says so and the rest is null.
     """
     has_name = F.col(name).isNotNull()
-    loaded = payloads.withColumn("items", once(F.when(has_name, array_at(parse_document(F.col(body)), "$"))))
-    retried = loaded.withColumn("oversized", read_oversized(F.when(has_name & F.col("items").isNull(), F.col(body))))
+
+    def parse(rows: DataFrame) -> DataFrame:
+        items = once(F.when(has_name, array_at(parse_document(F.col(body)), "$")))
+        return rows.withColumn("items", items).withColumn("oversized", no_elements())
+
+    def split(rows: DataFrame) -> DataFrame:
+        elements = F.when(has_name, split_array(F.col(body), F.lit("$")))
+        return rows.withColumns({"items": F.lit(None).cast("array<variant>"), "oversized": elements})
+
     size = F.coalesce(F.array_size("items"), F.array_size("oversized"))
     error = F.when(~has_name, MISSING_NAME).when(size.isNull(), BAD_PAYLOAD)
-    return retried.withColumns({"no_of_items": size, "error": error})
+    return read_both_ways(payloads, body, parse, split).withColumns({"no_of_items": size, "error": error})
 
 
 def for_storage(loaded: DataFrame, body: str = "body") -> DataFrame:
@@ -48,7 +55,7 @@ def item_rows(loaded: DataFrame, key: str, fields: Mapping[str, Mapping[str, str
 
     def read(field: Mapping[str, str]) -> Column:
         parsed = FIELD_READERS[field["type"]](F.try_variant_get("item.items", f"$['{field['key']}']", "variant"))
-        return F.coalesce(parsed, F.col("item.oversized")[field["type"]][field["key"]])
+        return F.coalesce(parsed, field_of(F.col("item.oversized"), field["type"], field["key"]))
 
     both = F.arrays_zip(*(F.coalesce(name, F.array()).alias(name) for name in ("items", "oversized")))
     items = loaded.select(key, F.posexplode(both).alias("pos", "item"))

@@ -4,12 +4,15 @@ import json
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
+from flowlens.functions.oversized import elements_at
 from flowlens.operators.handlers import enrich_rows
 from flowlens.plans.inventory.jobs import flatten_inventory
 from flowlens.plans.items import jobs, payloads
-from tests.support import records, tuples, write_source
+from tests.support import final_plan, records, sample_folder, tuples, write_source
 
 SIZES = {
     "[]": 0,
@@ -43,6 +46,72 @@ def test_lists_beyond_the_limits_of_sparks_parser_are_loaded(spark):
     assert payloads.for_storage(loaded).where("name = 'c'").first()["items"][0] == extremes[2]
 
 
+def test_nesting_has_no_limit_and_ordinary_lists_need_no_python(spark):
+    bodies = ["[" * depth + "]" * depth for depth in (990, 999, 1000, 1001, 50_000)]
+    loaded = payloads.load_lists(spark.createDataFrame(pa.table({"name": ["deep"] * 5, "body": bodies})))
+    assert tuples(loaded, "no_of_items", "error") == [(1, None)] * 5
+    assert "Python" not in final_plan(jobs.explode_items(spark, sample_folder("sf0.01")))
+
+
+def test_listings_beyond_the_limits_of_sparks_parser_are_readable(spark, tmp_path):
+    def container(version: str) -> str:
+        return f'{{"release-id": {{"group-id": "org", "artifact-id": "app", "version": {version}}}}}'
+
+    listed = ", ".join(map(container, ["9" * 1100, '"2.0"']))
+    bodies = [
+        (1, "controller", '{"container-spec": [' + container('"1.0"') + "]}"),
+        (2, "controller", f'{{"container-spec": [{listed}]}}'),
+        (3, "server", f'{{"result": {{"kie-containers": {{"kie-container": [{listed}]}}}}}}'),
+        (4, "server", f'{{"container-spec": [{listed}]}}'),
+        (5, "controller", f'{{"container-spec": [{listed},]}}'),
+    ]
+    source = write_source(tmp_path, http_response=records("response_id kind body", *bodies))
+    found = tuples(flatten_inventory(spark, source), "response_id", "pos", "container_id")
+    assert found == [(1, 0, "app_1.0"), (2, 1, "app_2.0"), (3, 1, "app_2.0")]
+
+
+@st.composite
+def json_texts(draw, depth: int = 5) -> str:
+    shape = draw(st.sampled_from(["array", "object", "scalar"])) if depth else "scalar"
+    if shape == "scalar":
+        return draw(st.sampled_from(["1", "-0", "2.5", "1e2", "9" * 19, "null", "true", '"x\\"]"', '""']))
+    values = draw(st.lists(json_texts(depth - 1), max_size=3))
+    if shape == "array":
+        return f"[{', '.join(values)}]"
+    keys = st.sampled_from(['"a"', '"b"', '"\\u0061"'])
+    return "{" + ", ".join(f"{draw(keys)}: {value}" for value in values) + "}"
+
+
+@settings(max_examples=1000, deadline=None, database=None)
+@given(
+    json_texts(),
+    st.sampled_from([[], ["a"], ["a", "b"]]),
+    st.none() | st.tuples(st.integers(0, 40), st.sampled_from(["", ",", "]", "}", "[", ":", '"', "0", "\n"])),
+)
+def test_the_splitter_agrees_with_a_recursive_parser(body, path, damage):
+    def fields(value: object, kind: type, keys: tuple = ()) -> list[tuple]:
+        if isinstance(value, dict) and len(keys) < 2:
+            return [field for key, inner in value.items() for field in fields(inner, kind, (*keys, key))]
+        if not keys or type(value) is not kind or (kind is int and abs(value) >= 2**63):
+            return []
+        return [(json.dumps(keys), value.encode() if kind is str else value)]
+
+    if damage:
+        body = body[: damage[0]] + damage[1] + body[damage[0] + 1 :]
+    try:
+        expected = json.loads(body)
+        for key in path:
+            expected = expected[key]
+    except (ValueError, KeyError, TypeError):
+        expected = None
+    found = elements_at(body, path)
+    assert (found is not None) == isinstance(expected, list)
+    for element, value in zip(found, expected, strict=True) if found is not None else ():
+        assert json.loads(element["json"]) == value
+        assert dict(element["integer"]) == dict(fields(value, int))
+        assert dict(element["string"]) == dict(fields(value, str))
+
+
 def test_a_mistyped_field_leaves_its_neighbours_intact(spark):
     body = json.dumps(
         [{"id": "7", "title": " aé ", "pages": 2}, {"id": 7.0, "title": 7, "url": "u"}, '{"id": 7}', None]
