@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.plans.logs import failover, failures, outages, records, requests, templates, triage
+from flowlens.plans.logs.following import LogFollower
 from flowlens.plans.logs.patterns import LogPatterns
 from flowlens.sources.files import read_log_files
 from flowlens.sources.history import Source, read_table, read_tables
+from flowlens.sources.tails import LIVE_NAME
 from flowlens.storage.scratch import materialize
 from flowlens.storage.tables import Store
 
@@ -22,16 +24,40 @@ Patterns = Mapping[str, str]
 
 
 def read_server_log(
-    spark: SparkSession, source: Source, output: str | None = None, log_folder: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, log_folder: str | None = None, follow: bool = False
 ) -> DataFrame:
     """Store the log lines, or the daily files in `log_folder`, as a table of records with their stack traces.
 
-    Loading a file again replaces its records and leaves those of other files alone.
+    Loading a file again replaces its records and leaves those of other files alone. With `follow`, the files may still
+    be growing and rotating, and a run reads only what they have gained since the last one.
     """
-    table = Store(spark, output).upsert_table("log_records", records.newest_loads)
+    store = Store(spark, output)
+    if follow:
+        return _followed_records(store, log_folder)
+    table = store.upsert_table("log_records", records.newest_loads)
     return table.upsert(records.assemble(_read_lines(spark, source, log_folder))).read()
 
 
+def follow_server_logs(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    levels: Sequence[str] = ("WARN", "ERROR", "FATAL"),
+    live_name: str = LIVE_NAME,
+    interval: str | None = None,
+) -> DataFrame:
+    """Follow a folder of growing and rotating log files, and keep a table of their warnings and errors.
+
+    Here the source holds `<server>/<live_name>` and the files that it was renamed to. Each run, or each batch of a
+    live one, reads only what is new. `position` counts a file's lines before the record.
+    """
+    follower = LogFollower(Store(spark, output), "log_problems", source, levels, live_name).catch_up()
+    if interval:
+        follower.start(interval).awaitTermination()
+    position = (F.col("line_no") - 1).alias("position")
+    return follower.read().select("file", position, "server_id", "ts", "level", "category", "message", "line_count")
+
+
 def search_log(
     spark: SparkSession,
     source: Source,
@@ -39,8 +65,15 @@ def search_log(
     text: str | None = "Exception",
     fields: Mapping[str, Mapping] = CALL_FIELDS,
     log_folder: str | None = None,
+    followed_in: str | None = None,
 ) -> DataFrame:
-    """Find log records by patterns over their category or text, and extract fields from them."""
+    """Find log records by patterns over their category or text, and extract fields from them.
+
+    `followed_in` is an output folder in which `read_server_log` follows the log folder. The search then brings those
+    records up to date and looks through them, instead of reading the files again.
+    """
+    if followed_in is not None:
+        return records.search_records(_followed_records(Store(spark, followed_in), log_folder), category, text, fields)
     return records.search(_read_lines(spark, source, log_folder), category, text, fields)
 
 
@@ -156,3 +189,9 @@ def log_templates(
 
 def _read_lines(spark: SparkSession, source: Source, log_folder: str | None) -> DataFrame:
     return read_table(spark, source, "log_line") if log_folder is None else read_log_files(spark, log_folder)
+
+
+def _followed_records(store: Store, log_folder: str | None) -> DataFrame:
+    if log_folder is None:
+        raise ValueError("only a log folder can be followed")
+    return LogFollower(store, "followed_records", log_folder).catch_up().read()

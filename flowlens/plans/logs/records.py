@@ -121,11 +121,32 @@ def search(lines: DataFrame, category: str | None, text: str | None, fields: Map
     not fit the type.
     """
     found = {name: extract(F.col("text"), field["pattern"], field.get("group", 1)) for name, field in fields.items()}
-    taken = sorted(set(fields) & {"file", "line_no", "line", "text", "is_header", "record_no", *HEADER_FIELDS})
-    if taken:
-        raise ValueError(f"the field names {taken} belong to the record itself")
+    _check_field_names(fields)
     in_text = F.lit(False) if text is None else F.col("text").rlike(text)
     in_category = F.lit(False) if category is None else F.col("category").rlike(category)
     records = scan_records(lines, {**found, "_matches": F.when(in_category | in_text, True)}).where("_matches")
     typed = [F.col(name).try_cast(field.get("type", "string")).alias(name) for name, field in fields.items()]
     return records.select("file", "line_no", "ts", "level", "category", *typed)
+
+
+def search_records(
+    records: DataFrame, category: str | None, text: str | None, fields: Mapping[str, Mapping]
+) -> DataFrame:
+    """What `search` finds, in records that are already assembled. It needs no shuffle."""
+    _check_field_names(fields)
+    lines = F.split("message", "\n")
+
+    def first_match(field: Mapping) -> Column:
+        matches = F.transform(lines, lambda line: extract(line, field["pattern"], field.get("group", 1)))
+        return F.get(F.array_compact(matches), 0).try_cast(field.get("type", "string"))
+
+    in_text = F.lit(False) if text is None else F.exists(lines, lambda line: line.rlike(text))
+    in_category = F.lit(False) if category is None else F.col("category").rlike(category)
+    found = records.where(F.col("level").isNotNull() & (in_category | in_text))
+    typed = [first_match(field).alias(name) for name, field in fields.items()]
+    return found.select("file", "line_no", "ts", "level", "category", *typed)
+
+
+def _check_field_names(fields: Mapping[str, Mapping]) -> None:
+    if taken := sorted(set(fields) & {"file", "line_no", "line", "text", "is_header", "record_no", *HEADER_FIELDS}):
+        raise ValueError(f"the field names {taken} belong to the record itself")

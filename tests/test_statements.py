@@ -46,6 +46,7 @@ def test_only_estimates_models_and_raw_lines_lack_a_statement():
         "approx_hot_keys",
         "approx_node_percentiles",
         "export_positional",
+        "follow_server_logs",
         "log_templates",
         "owner_recommendation",
         "saved_query_export",
