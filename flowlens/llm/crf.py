@@ -16,6 +16,9 @@ FEATURE_SLOTS = 2**18
 AFFIX_SIZES = (1, 2, 3)
 GRAM_SIZE = 3
 LEARNING_RATE = 0.25
+STEPS_PER_LABEL = 10
+# Messages set out this many words apart. That decides the speed, not the result.
+RELAY_WORDS = 128
 
 
 @dataclass(frozen=True)
@@ -67,37 +70,54 @@ class ChainModel:
 
 
 def forward_backward(emissions: np.ndarray, moves: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Label probabilities and expected transitions, from positive potentials. All chains advance in step."""
-    lengths = np.diff(bounds)
-    starts = bounds[:-1][np.argsort(-lengths, kind="stable")]
-    steps = [starts[: np.count_nonzero(lengths > step)] + step for step in range(lengths.max(initial=0))]
+    """Label probabilities and expected transitions of whole chains, from positive potentials."""
     ones = np.ones((len(moves), 1), dtype=emissions.dtype)
-
-    forward: list[np.ndarray] = []
-    for places in steps:
-        reached = emissions.take(places, axis=0) * (forward[-1][: len(places)] @ moves if forward else 1)
-        forward.append(reached / (reached @ ones))
-
-    marginals, expected = np.empty_like(emissions), np.zeros(moves.shape)
-    ahead = emissions[:0]
-    for places, reached in zip(reversed(steps), reversed(forward)):
-        going_on = slice(len(ahead))
-        backward = np.ones_like(reached)
-        backward[going_on] = ahead @ moves.T
-        reached = reached / ((reached * backward) @ ones)
-        marginals[places] = reached * backward
-        expected += reached[going_on].T @ ahead
-        ahead = backward * emissions.take(places, axis=0)
-        ahead /= ahead @ ones
-    return marginals, expected * moves
-
-
-def fit_chain_model(words: Words, labels: np.ndarray, n_labels: int, batches: Iterable[Chains]) -> ChainModel:
-    """Raise the conditional likelihood of the words' `labels` by one AdaGrad step for each batch of chains."""
+    arriving = _messages(emissions, moves, bounds)
+    ahead = _messages(emissions[::-1].copy(), moves.T.copy(), len(emissions) - bounds[::-1])[::-1] * emissions
+    ahead /= (arriving * ahead) @ ones
+    leaving = arriving * emissions
+    leaving /= leaving @ (moves @ ones)
+    leaving[bounds[1:] - 1] = 0
+    return arriving * ahead, (leaving[:-1].T @ ahead[1:]) * moves
+
+
+def _messages(emissions: np.ndarray, moves: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each word, what all words before it in its chain say about its label.
+
+    So that a long chain does not take a NumPy call for each word, a runner sets out with a guess from every
+    `RELAY_WORDS`-th word, and all advance in step. Each overwrites what the one ahead has left, and stops only when it
+    finds its own message there to within rounding, since the two would agree from then on.
+    """
+    ones, precision = np.ones((len(moves), 1), dtype=emissions.dtype), 16 * np.finfo(emissions.dtype).eps
+    n_runners = -(-np.diff(bounds) // RELAY_WORDS)
+    places = np.repeat(bounds[:-1], n_runners) + RELAY_WORDS * ranges(0, n_runners)
+    ends, arriving = np.repeat(bounds[1:], n_runners), np.empty_like(emissions)
+    carried, steps = np.full((len(places), len(moves)), 1 / len(moves), dtype=emissions.dtype), 0
+    while len(places):
+        arriving[places] = carried
+        carried = (carried * emissions.take(places, axis=0)) @ moves
+        carried /= carried @ ones
+        places, steps = places + 1, steps + 1
+        going_on = places < ends
+        if steps >= RELAY_WORDS:
+            going_on &= (abs(arriving.take(places, axis=0, mode="clip") - carried) > precision * carried).any(axis=1)
+        places, ends, carried = places[going_on], ends[going_on], carried.compress(going_on, axis=0)
+    return arriving
+
+
+def fit_chain_model(
+    words: Words, labels: np.ndarray, n_labels: int, batches: Iterable[Chains], tolerance: float
+) -> ChainModel:
+    """Raise the conditional likelihood of the words' `labels` by one AdaGrad step for each batch of chains.
+
+    The fit ends when a lap of `STEPS_PER_LABEL` steps for each label lowers the expected share of wrong labels by no
+    more than `tolerance`.
+    """
     weights, transitions = np.zeros((n_labels, FEATURE_SLOTS), dtype=np.float32), np.zeros((n_labels, n_labels))
     model = ChainModel(weights, transitions, np.zeros(n_labels))
     # Starting the squared gradients at 1 keeps the first steps of rare features small.
     learners = [(parameters, np.ones_like(parameters)) for parameters in (weights, transitions)]
+    errors, last_lap = [], np.inf
     for chains in batches:
         features, truth = WordFeatures(words, chains.members), np.eye(n_labels)[labels[chains.members]]
         marginals, expected = model.marginals(features, chains.bounds)
@@ -107,6 +127,11 @@ def fit_chain_model(words: Words, labels: np.ndarray, n_labels: int, batches: It
             gradient = gradient.astype(parameters.dtype)
             squares += gradient**2
             parameters += LEARNING_RATE * gradient / np.sqrt(squares)
+        errors.append(1 - np.vdot(truth, marginals) / len(truth))
+        if len(errors) == STEPS_PER_LABEL * n_labels:
+            if not last_lap - np.mean(errors) > tolerance:
+                break
+            errors, last_lap = [], np.mean(errors)
     return model
 
 

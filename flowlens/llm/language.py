@@ -15,19 +15,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.llm.arrays import ranges, run_bounds, to_lists, to_structs
+from flowlens.llm.arrays import bounds_of, ranges, run_bounds, to_lists, to_structs
 from flowlens.llm.blocks import BLOCK_BYTES, Columns, text_function, text_of
 from flowlens.llm.crf import ChainModel, Chains, WordFeatures, fit_chain_model
 from flowlens.llm.words import LETTERS, Words
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
-MAX_EXCERPTS = 4_000
-EXCERPT_CHARS = 1_000
-TRAINING_STEPS = 120
+MAX_TEXTS = 4_000
+SAMPLE_BYTES = 8 * 2**20
+TOLERANCE = 0.001
 RUNS_PER_STEP = 256
 MEAN_RUN_WORDS = 24
-CHAIN_WORDS = 128
+RUNS_PER_CHAIN = 8
 DRAWS = 2**40
 
 PREDICTION = """
@@ -43,12 +43,13 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, max_excerpts: int = MAX_EXCERPTS, excerpt_chars: int = EXCERPT_CHARS, steps: int = TRAINING_STEPS
+    docs: DataFrame, max_texts: int = MAX_TEXTS, sample_bytes: int = SAMPLE_BYTES, tolerance: float = TOLERANCE
 ) -> LanguageModel:
     """Learn the languages in `docs.lang` from `docs.text`.
 
-    The field is fitted to a sample of at most `max_excerpts` excerpts of `excerpt_chars` characters. A hash of the
-    text picks them, about equally many of each language. How common each language is comes from all rows.
+    The field is fitted to a sample of at most `max_texts` whole texts, to which none is added once it holds
+    `sample_bytes`. A hash of the text picks them, about equally many of each language. The fit runs until it gains no
+    more than `tolerance`. How common each language is comes from all rows.
 
     Rows without a language or without a letter are ignored, and so are other columns. Repeated rows enter the
     sample once. If no row is left, the model calls every text undetermined.
@@ -61,10 +62,10 @@ def train_language_model(
     if not counts:
         return LanguageModel((), None)
     languages = tuple(sorted(counts))
-    sample = _sample_excerpts(labelled, counts, max_excerpts, excerpt_chars)
+    sample = _sample_texts(labelled, counts, max_texts, sample_bytes)
     words = _words_of(sample["text"].combine_chunks())
     labels = pc.index_in(sample["lang"], pa.array(languages)).to_numpy()[words.owner]
-    field = fit_chain_model(words, labels, len(languages), _spliced_chains(words, steps))
+    field = fit_chain_model(words, labels, len(languages), _spliced_chains(words), tolerance)
     shares = np.array([counts[language] for language in languages]) / sum(counts.values())
     return LanguageModel(languages, replace(field, opening=np.log(shares)))
 
@@ -72,7 +73,7 @@ def train_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row for each row of `docs`: `doc_id`, `lang_pred`, `score`, `n_words` and `spans`.
 
-    Words are runs of ASCII letters and non-ASCII characters. All of them are labelled, in chains of up to 128.
+    Words are runs of letters, or single ones in scripts without spaces. A text is one chain, however long it is.
     `lang_pred` is the language with the greatest expected share of the words, and `score` is that share. Ties go to
     the first language in alphabetical order. `spans` lists the runs of words with the same likeliest language.
 
@@ -85,28 +86,29 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", predict("text").alias("prediction")).select("doc_id", "prediction.*")
 
 
-def _sample_excerpts(labelled: DataFrame, counts: dict[str, int], size: int, chars: int) -> pa.Table:
-    """A text's `rank` is about its place in a random order of its language, so few rows get past the scan."""
-    draw = F.pmod(F.xxhash64("text"), F.lit(DRAWS))
+def _sample_texts(labelled: DataFrame, counts: dict[str, int], max_texts: int, sample_bytes: int) -> pa.Table:
+    """A text's `rank` is about its place in a random order of its language. The sample is chosen by sizes alone."""
     in_language = F.create_map(*(F.lit(cell) for pair in counts.items() for cell in pair))[F.col("lang")]
-    start = F.pmod(draw, F.greatest(F.length("text") - chars + 1, F.lit(1))).cast("int") + 1
-    excerpt = F.substr("text", start, F.lit(chars)).alias("text")
-    ranked = labelled.select((draw / DRAWS * in_language).alias("rank"), "lang", excerpt)
-    return ranked.where(F.col("rank") < size).distinct().orderBy("rank", "lang", "text").limit(size).toArrow()
+    ranked = labelled.withColumn("rank", F.pmod(F.xxhash64("text"), F.lit(DRAWS)) / DRAWS * in_language)
+    sizes = ranked.select("rank", F.octet_length("text").alias("size")).where(F.col("rank") < max_texts)
+    first = sizes.distinct().orderBy("rank").limit(max_texts).toArrow()
+    chosen = first["rank"].to_numpy()[bounds_of(first["size"].to_numpy())[:-1] < sample_bytes]
+    sample = ranked.where(F.col("rank") <= float(chosen.max(initial=0))).distinct().toArrow()
+    return sample.sort_by([(column, "ascending") for column in ("rank", "lang", "text")])
 
 
 def _words_of(texts: pa.Array) -> Words:
-    return Words(pc.utf8_lower(texts), LETTERS)
+    return Words(pc.utf8_lower(texts), LETTERS, by_script=True)
 
 
-def _spliced_chains(words: Words, steps: int) -> Iterator[Chains]:
-    """Batches of code-switched chains: runs of words from random places of the sample, strung together."""
-    random = np.random.default_rng(0)
-    for _ in range(steps if len(words.start) else 0):
-        first = random.integers(len(words.start), size=RUNS_PER_STEP)
-        left_in_text = words.bounds[words.owner[first] + 1] - first
-        members = ranges(first, np.minimum(random.geometric(1 / MEAN_RUN_WORDS, RUNS_PER_STEP), left_in_text))
-        yield Chains(members, np.append(np.arange(0, len(members), CHAIN_WORDS), len(members)))
+def _spliced_chains(words: Words) -> Iterator[Chains]:
+    """Endless batches of code-switched chains: runs of words from anywhere in random texts, strung together."""
+    random, texts = np.random.default_rng(0), np.flatnonzero(words.counts)
+    while len(texts):
+        text = random.choice(texts, RUNS_PER_STEP)
+        first = random.integers(words.bounds[text], words.bounds[text + 1])
+        lengths = np.minimum(random.geometric(1 / MEAN_RUN_WORDS, RUNS_PER_STEP), words.bounds[text + 1] - first)
+        yield Chains(ranges(first, lengths), bounds_of(lengths)[::RUNS_PER_CHAIN])
 
 
 def _predict(model: LanguageModel, texts: pa.Array) -> Columns:
@@ -114,9 +116,7 @@ def _predict(model: LanguageModel, texts: pa.Array) -> Columns:
         blank = np.zeros(len(texts), dtype=np.int64)
         return {"lang_pred": [UNDETERMINED] * len(texts), "score": blank, "n_words": blank, "spans": [[]] * len(texts)}
     words = _words_of(pc.if_else(pc.match_substring_regex(texts, r"\pL"), texts, ""))
-    total, n_chains = len(words.start), -(-words.counts // CHAIN_WORDS)
-    chain_starts = np.repeat(words.bounds[:-1], n_chains) + CHAIN_WORDS * ranges(0, n_chains)
-    marginals, _ = model.field.marginals(WordFeatures(words, np.arange(total)), np.append(chain_starts, total))
+    marginals, _ = model.field.marginals(WordFeatures(words, np.arange(len(words.start))), np.unique(words.bounds))
     expected = np.column_stack([np.bincount(words.owner, column, len(texts)) for column in marginals.T])
     names = pa.array([*model.languages, UNDETERMINED])
     return {

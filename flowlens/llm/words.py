@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from flowlens.llm.arrays import bounds_of, count_per_list, from_binaries, in_long_run, mix, opens_run, owners, ranges
 
@@ -25,6 +26,10 @@ NOT_NEWLINE = byte_class(rb"[^\n]")
 LETTERS = byte_class(rb"[A-Za-z\x80-\xFF]")
 OPENS_CHARACTER = byte_class(rb"[^\x80-\xBF]")
 
+WORD_CHARACTER = r"[\pL\pM\pN]"
+# The scripts that are written without spaces between words.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+
 
 def in_class(data: np.ndarray, table: bytes) -> np.ndarray:
     return np.frombuffer(data.tobytes().translate(table), dtype=bool)
@@ -35,14 +40,19 @@ class Words:
 
     `data` and `byte_bounds` are the texts in UTF-8. `start`, `end`, `hashes` and `owner` have an entry for each
     word: its bytes, its hash and the number of its text. `bounds` says which words belong to each text.
+
+    With `by_script`, spaces, punctuation and symbols beyond ASCII part words too, and each character of a script that
+    is written without spaces is a word.
     """
 
-    def __init__(self, texts: pa.Array, word_bytes: bytes = NOT_SPACE):
+    def __init__(self, texts: pa.Array, word_bytes: bytes = NOT_SPACE, by_script: bool = False):
         self.data, self.byte_bounds = from_binaries(texts)
-        inside = in_class(self.data, word_bytes)
+        inside, breaks = in_class(self.data, word_bytes), []
+        if by_script:
+            inside, breaks = _split_by_script(self.data, inside)
         joined = np.zeros(len(inside) + 1, dtype=bool)
         joined[1:-1] = inside[:-1] & inside[1:]
-        joined[self.byte_bounds] = False
+        joined[self.byte_bounds] = joined[breaks] = False
         self.start = np.flatnonzero(inside & ~joined[:-1])
         self.end = np.flatnonzero(inside & ~joined[1:]) + 1
         self.bounds = np.searchsorted(self.start, self.byte_bounds)
@@ -79,6 +89,22 @@ class Words:
         return starts[order[in_long_run(opens) if with_first else ~opens]]
 
 
+def _split_by_script(data: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`inside` without the bytes of separators beyond ASCII, and the places before and after unspaced characters."""
+    starts = np.flatnonzero(data >= 0xC0)
+    sizes = 2 + (data[starts] >= 0xE0) + (data[starts] >= 0xF0)
+    spellings = data.take(starts[:, None] + np.arange(4), mode="clip") * (np.arange(4) < sizes[:, None])
+    distinct, kind = np.unique(spellings.view(np.uint32).ravel(), return_inverse=True)
+    characters = pa.array([spelling.decode(errors="replace") for spelling in distinct.view("S4")], pa.string())
+    in_word, unspaced = (
+        pc.match_substring_regex(characters, pattern).to_numpy(zero_copy_only=False)[kind]
+        for pattern in (WORD_CHARACTER, UNSPACED)
+    )
+    inside = inside.copy()
+    inside[ranges(starts[~in_word], sizes[~in_word])] = False
+    return inside, np.append(starts[unspaced], (starts + sizes)[unspaced])
+
+
 def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """The hash of `data[start:end]` for each range, taken eight bytes at a time."""
     padded = np.concatenate([data, np.zeros(8, dtype=np.uint8)])

@@ -1,13 +1,15 @@
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from flowlens.llm.crf import forward_backward
+from flowlens.llm.crf import FEATURE_SLOTS, ChainModel, WordFeatures, forward_backward
 from flowlens.llm.jobs import document_languages
-from flowlens.llm.language import identify_languages, train_language_model
+from flowlens.llm.language import LanguageModel, identify_languages, train_language_model
 from flowlens.llm.tables import is_held_out, read_corpus_table
+from flowlens.llm.words import LETTERS, Words
 from tests.llm.support import ODD_TEXTS, by_id, cluttered, documents, rows_as_documents, sample_rows, write_tables
 from tests.support import sample_folder, tuples
 
@@ -46,6 +48,49 @@ def test_forward_backward_equals_summing_over_all_labellings():
     assert np.allclose(found[0], marginals) and np.allclose(found[1], transitions)
 
 
+def plain_marginals(emissions: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Forward-backward over one chain, word by word."""
+    forward, backward = emissions.astype(float), np.ones(emissions.shape)
+    for place in range(1, len(emissions)):
+        forward[place] *= forward[place - 1] @ moves / forward[place - 1].sum()
+        backward[-place - 1] = moves @ (backward[-place] * emissions[-place]) / backward[-place].sum()
+    return forward * backward / (forward * backward).sum(axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("switching", [0.5, 1e-6])
+def test_long_chains_are_not_cut_even_where_labels_are_remembered_throughout(switching):
+    emissions, bounds = np.random.default_rng(0).uniform(0.95, 1, (1257, 3)), np.array([0, 1000, 1128, 1257])
+    moves = np.eye(3) + switching * np.arange(1, 10).reshape(3, 3)
+    expected = np.vstack([plain_marginals(chain, moves) for chain in np.split(emissions, bounds[1:-1])])
+    assert np.allclose(forward_backward(emissions, moves, bounds)[0], expected, rtol=1e-9)
+
+
+def test_scores_equal_a_plain_pass_over_each_whole_text(corpus, model):
+    docs = corpus.where("length(text) BETWEEN 2000 AND 9000")
+    found = by_id(identify_languages(docs, model))
+    for doc_id, text in docs.select("doc_id", "text").collect():
+        words = Words(pa.array([text.lower()]), LETTERS, by_script=True)
+        features = WordFeatures(words, np.arange(len(words.start)))
+        emissions = np.exp(features.scores(model.field.weights))[features.kind_of]
+        emissions[0] *= np.exp(model.field.opening)
+        shares = plain_marginals(emissions, np.exp(model.field.transitions)).mean(axis=0)
+        assert found[doc_id]["score"] == pytest.approx(shares.max(), abs=1e-4)
+
+
+def test_unspaced_scripts_count_by_character_and_the_ends_of_long_texts_are_learned(spark):
+    # The Han text is made up: consecutive characters, in runs that end in a full stop.
+    han = "。".join("".join(chr(0x4E00 + code) for code in range(start, start + 20)) for start in range(0, 1200, 20))
+    rows = [(han, "zh"), ("the quick fox " * 300 + "zebra " * 99, "en"), ("le renard vif " * 300 + "quoi " * 99, "fr")]
+    learned = train_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    found = identify_languages(documents(spark, [f"{han} the quick fox the fox", "zebra", "quoi"]), learned)
+    assert tuples(found, "doc_id", "lang_pred", "n_words") == [(0, "zh", 1205), (1, "en", 1), (2, "fr", 1)]
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    blank = LanguageModel(("aa", "bb"), ChainModel(np.zeros((2, FEATURE_SLOTS)), np.zeros((2, 2)), np.zeros(2)))
+    assert tuples(identify_languages(documents(spark, ["any words"]), blank), "lang_pred", "score") == [("aa", 0.5)]
+
+
 def test_held_out_documents_get_their_language(spark):
     predicted, rows = by_id(document_languages(spark, sample_folder("sf0.1"))), sample_rows("documents", "sf0.1")
     assert len(predicted) == len(rows) and all(0 <= row["score"] <= 1 for row in predicted.values())
@@ -92,7 +137,7 @@ def test_predictions_do_not_depend_on_held_out_languages(spark, tmp_path):
 def test_with_little_or_nothing_to_learn_from(spark):
     rows = [(1, "word", None), (2, None, "en"), (3, "mot", "fr")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    one_language, none = train_language_model(docs, steps=3), train_language_model(docs.where("doc_id < 3"))
+    one_language, none = train_language_model(docs), train_language_model(docs.where("doc_id < 3"))
     assert tuples(identify_languages(docs, one_language), "doc_id", "lang_pred") == [(1, "fr"), (2, "und"), (3, "fr")]
     assert tuples(identify_languages(docs, none), "lang_pred", "score") == [("und", 0.0)] * 3
     assert identify_languages(docs.limit(0), train_language_model(docs.limit(0))).collect() == []
