@@ -43,6 +43,7 @@ def format_reply_trees(messages: DataFrame, template: ChatTemplate = ChatTemplat
     The result has `conv_id`, `branch` (the rank, from 0), `score`, `n_turns`, the formatted `text` and `loss_spans`:
     where the escaped texts of the trained roles lie, in code points from 0. A null role or text counts as empty.
     Other columns are ignored, and an empty table gives an empty result. See `choose_paths` for the other odd rows.
+    Very long texts are formatted whole, as long as one path fits in a row.
     """
     paths = choose_paths(messages, branches)
     contents = messages.groupBy(*MESSAGE).agg(F.max(_content()).alias("content"))

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from flowlens.llm.archives import locate_records, read_records, summarize_captures, write_packages
 from flowlens.llm.blocks import text_of
-from flowlens.llm.chat import format_turns
+from flowlens.llm.chat import format_reply_trees, format_turns
 from flowlens.llm.compression import apply_quality_rules
 from flowlens.llm.decontamination import MIN_COVERAGE_PERCENT, MIN_TILE_WORDS, find_leaks, flag_contaminated
 from flowlens.llm.jaccard import similarity_classes
-from flowlens.llm.language import MAX_EXCERPTS, identify_languages, train_language_model
-from flowlens.llm.licenses import LICENSE_NAMES, count_words, find_license_spans
+from flowlens.llm.language import MAX_TEXTS, identify_languages, train_language_model
+from flowlens.llm.licenses import LICENSE_NAMES, count_words, find_license_spans, row_key
 from flowlens.llm.merkle import MerkleManifest, TreeShape, build_manifest
 from flowlens.llm.negatives import Mining, build_angle_index, mine_hard_negatives
 from flowlens.llm.overlaps import Similarity
@@ -38,7 +38,7 @@ def license_scan(spark: SparkSession, source: str) -> DataFrame:
     def listed(labels: str | Column) -> Column:
         return F.array_join(F.sort_array(F.collect_set(labels)), ",")
 
-    by_document = find_license_spans(docs).groupBy("doc_id")
+    by_document = find_license_spans(docs).groupBy("row_key")
     found = by_document.agg(
         F.count(of_names("label")).alias("n_base"),
         F.min(of_names("first_word")).alias("first_word"),
@@ -47,8 +47,9 @@ def license_scan(spark: SparkSession, source: str) -> DataFrame:
         listed("label").alias("labels"),
         F.max("score").alias("score"),
     )
-    counted = docs.select("doc_id", count_words("text").alias("n_words"))
-    return counted.join(found, "doc_id", "left").fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
+    counted = docs.select("doc_id", row_key(), count_words("text").alias("n_words"))
+    scanned = counted.join(found, "row_key", "left").drop("row_key")
+    return scanned.fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
 
 
 def repeated_passages(spark: SparkSession, source: str, min_words: int = 50) -> DataFrame:
@@ -65,9 +66,18 @@ def benchmark_leaks(
     return flag_contaminated(docs, find_leaks(docs, benchmark, min_tile, min_percent))
 
 
-def formatted_conversations(spark: SparkSession, source: str) -> DataFrame:
-    """Write every conversation in the chat template, with the spans of text that a model should learn."""
-    return format_turns(read_corpus_table(spark, source, "conversations"))
+def formatted_conversations(spark: SparkSession, source: str, branches: int = 1) -> DataFrame:
+    """Write every conversation in the chat template, with the spans of text that a model should learn.
+
+    If the table has a `parent_id`, which names a `message_id` or else a `turn`, each conversation is a tree, and its
+    best `branches` by `score` are written.
+    """
+    messages = read_corpus_table(spark, source, "conversations")
+    if "parent_id" not in messages.columns:
+        return format_turns(messages)
+    stand_ins = {"message_id": F.col("turn"), "score": F.lit(0.0)}
+    lacking = {name: column for name, column in stand_ins.items() if name not in messages.columns}
+    return format_reply_trees(messages.withColumns(lacking), branches=branches)
 
 
 def quality_rules(spark: SparkSession, source: str) -> DataFrame:
@@ -102,10 +112,10 @@ def quality_scores(spark: SparkSession, source: str, max_examples: int = MAX_EXA
     return scored.withColumn("predicted", (F.col("score") >= MIN_GOOD_SCORE).cast("int"))
 
 
-def document_languages(spark: SparkSession, source: str, max_excerpts: int = MAX_EXCERPTS) -> DataFrame:
+def document_languages(spark: SparkSession, source: str, max_texts: int = MAX_TEXTS) -> DataFrame:
     """Learn the languages from the documents that are not held out, and label every document and its passages."""
     docs = read_corpus_table(spark, source, "documents")
-    labelled = identify_languages(docs, train_language_model(docs.where(~is_held_out()), max_excerpts))
+    labelled = identify_languages(docs, train_language_model(docs.where(~is_held_out()), max_texts))
     return labelled.select("doc_id", is_held_out().alias("held_out"), *labelled.columns[1:])
 
 

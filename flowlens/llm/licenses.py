@@ -2,12 +2,14 @@
 
 Every run of a few words in a document is hashed and joined to the places where a template has the same run. Each
 hit votes for a diagonal: the document's word at which the template would begin. An inserted or dropped word moves
-the later votes to a neighbouring diagonal, so neighbours are merged into a band. A band with enough votes is then
-verified by aligning its words with the template's.
+the later votes to a neighbouring diagonal, so neighbours are merged into a band. Each well supported peak of a band
+is then verified by aligning its words with the template's.
 
 The templates are broadcast and each hit takes its surrounding words along, so no text is ever shuffled.
 """
 
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from difflib import SequenceMatcher
@@ -19,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlens.llm.arrays import bounds_of, to_binaries, to_lists
-from flowlens.llm.blocks import Columns, arrow_schema, corpus_of, map_blocks, text_function
+from flowlens.llm.blocks import Columns, arrow_schema, map_blocks, text_function, text_of
 from flowlens.llm.words import Words, byte_class, in_class
 
 WORD_BYTES = byte_class(rb"[0-9A-Za-z\x80-\xFF]")
@@ -27,7 +29,8 @@ GRAM_WORDS = 3
 CONTEXT_WORDS = 6
 MAX_TEMPLATE_WORDS = 1_000_000
 
-SPANS = "doc_id long, template int, label string, first_word long, n_words long, votes long, score double"
+CANDIDATE = ["doc_id", "row_key", "template", "drift", "min_votes"]
+SPANS = "doc_id long, row_key long, template int, label string, first_word long, n_words long, votes long, score double"
 
 
 @dataclass(frozen=True)
@@ -103,8 +106,10 @@ def find_license_spans(docs: DataFrame, templates: Sequence[Template] = TEMPLATE
     The columns are `doc_id`, `template` (its place in `templates`), `label`, `first_word` (from 0), `n_words`,
     `votes` and `score`: the aligned words as a share of the template or of the span, whichever is longer. Words are
     runs of digits, ASCII letters in either case and non-ASCII characters. Spans of different templates may overlap.
+    A word is aligned only if it lies within `CONTEXT_WORDS` of a run that the document shares with the template.
 
-    Null and empty texts, and rows without an id, have no spans. Repeated rows count once. Other columns are ignored.
+    A span also has the `row_key` of its row, which tells apart texts that share an id or have none. Null and empty
+    texts have no spans, and very long ones are scanned whole. Repeated rows count once. Other columns are ignored.
     """
     if not templates or not all(template.words and 0 < template.min_score <= 1 for template in templates):
         raise ValueError("give at least one template, each with a word and a minimum score above 0 and at most 1")
@@ -112,11 +117,16 @@ def find_license_spans(docs: DataFrame, templates: Sequence[Template] = TEMPLATE
         raise ValueError(f"templates of over {MAX_TEMPLATE_WORDS} words cannot be broadcast; scan in several calls")
     sizes = sorted({min(GRAM_WORDS, len(template.words)) for template in templates})
     wanted = F.broadcast(_template_grams(docs.sparkSession, templates, sizes))
-    hits = _document_grams(corpus_of(docs), sizes).join(wanted, "gram")
+    hits = _document_grams(docs, sizes).join(wanted, "gram")
     bands = _merge_neighbours(_vote(hits))
     return bands.mapInArrow(partial(_verify, tuple(templates), arrow_schema(SPANS)), SPANS)
 
 
+def row_key() -> Column:
+    """A hash of a document's id and text."""
+    return F.xxhash64(F.col("doc_id").cast("long"), text_of()).alias("row_key")
+
+
 def count_words(text: str | Column) -> Column:
     """The number of words by which spans are measured."""
     return text_function(lambda texts: {"count": Words(texts, WORD_BYTES).counts}, "count long")(text)["count"]
@@ -137,12 +147,13 @@ def _rolling_grams(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
     return grams.where(F.col("place") + F.col("size") <= F.size("words"))
 
 
-def _document_grams(corpus: DataFrame, sizes: Sequence[int]) -> DataFrame:
+def _document_grams(docs: DataFrame, sizes: Sequence[int]) -> DataFrame:
     def split(block: pa.RecordBatch) -> Columns:
-        return {"doc_id": block["doc_id"], "words": _word_lists(block["text"])}
+        return {"doc_id": block["doc_id"], "row_key": block["row_key"], "words": _word_lists(block["text"])}
 
-    words = map_blocks(corpus, split, "doc_id long, words array<string>")
-    return _rolling_grams(words, sizes).select("doc_id", "words", "place", "gram")
+    corpus = docs.select(F.col("doc_id").cast("long"), row_key(), text_of().alias("text"))
+    words = map_blocks(corpus, split, "doc_id long, row_key long, words array<string>")
+    return _rolling_grams(words, sizes).select("doc_id", "row_key", "words", "place", "gram")
 
 
 def _template_grams(spark: SparkSession, templates: Sequence[Template], sizes: Sequence[int]) -> DataFrame:
@@ -163,22 +174,22 @@ def _vote(hits: DataFrame) -> DataFrame:
     """Count the hits on each diagonal. A diagonal has at most one for each word of its template."""
     first = F.greatest(F.col("place") - CONTEXT_WORDS, F.lit(0))
     context = F.slice("words", first + 1, GRAM_WORDS + 2 * CONTEXT_WORDS)
-    hit = F.struct("place", first.alias("first"), context.alias("context"))
     diagonal = (F.col("place") - F.col("template_place")).alias("diagonal")
-    narrow = hits.select("doc_id", "template", "drift", "min_votes", diagonal, hit.alias("hit"))
-    by_diagonal = narrow.repartition("doc_id").groupBy("doc_id", "template", "drift", "min_votes", "diagonal")
+    hit = F.struct("place", diagonal, first.alias("first"), context.alias("context"))
+    narrow = hits.select(*CANDIDATE, diagonal, hit.alias("hit"))
+    by_diagonal = narrow.repartition("row_key").groupBy(*CANDIDATE, "diagonal")
     return by_diagonal.agg(F.collect_set("hit").alias("hits"))
 
 
 def _merge_neighbours(diagonals: DataFrame) -> DataFrame:
     """Join diagonals that lie no further apart than the template allows edits, and keep the well supported bands."""
-    along = Window.partitionBy("doc_id", "template").orderBy("diagonal")
+    along = Window.partitionBy("row_key", "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(along) > F.col("drift")
     banded = diagonals.withColumn("apart", apart).withColumn("band", F.count_if("apart").over(along))
-    bands = banded.groupBy("doc_id", "template", "min_votes", "band").agg(
+    bands = banded.groupBy(*CANDIDATE, "band").agg(
         F.sum(F.size("hits")).alias("votes"), F.flatten(F.collect_list("hits")).alias("hits")
     )
-    return bands.where(F.col("votes") >= F.col("min_votes")).select("doc_id", "template", "votes", "hits")
+    return bands.where(F.col("votes") >= F.col("min_votes")).select(*CANDIDATE, "hits")
 
 
 def _verify(
@@ -190,12 +201,29 @@ def _verify(
         for row in batch.to_struct_array():
             band = row.as_py()
             template = templates[band["template"]]
-            span = _align(matchers[band["template"]], band.pop("hits"))
-            if span["score"] >= template.min_score:
-                spans.append({**band, **span, "label": template.label})
+            found = _spans_in(band, matchers[band["template"]], template.min_score)
+            spans += [{**band, **span, "label": template.label} for span in found]
         yield pa.RecordBatch.from_pylist(spans, schema)
 
 
+def _spans_in(band: dict, matcher: SequenceMatcher, min_score: float) -> Iterator[dict]:
+    """Try each diagonal with its neighbours, the most voted first. A span takes its hits out of the band."""
+    by_diagonal, taken, drift = defaultdict(list), set(), band["drift"]
+    for hit in band["hits"]:
+        by_diagonal[hit["diagonal"]].append(hit)
+    diagonals = sorted(by_diagonal)
+    for peak in sorted(diagonals, key=lambda diagonal: -len(by_diagonal[diagonal])):
+        if all(hit["place"] in taken for hit in by_diagonal[peak]):
+            continue
+        near = diagonals[bisect_left(diagonals, peak - drift) : bisect_right(diagonals, peak + drift)]
+        hits = [hit for diagonal in near for hit in by_diagonal[diagonal] if hit["place"] not in taken]
+        if len(hits) >= band["min_votes"] and (span := _align(matcher, hits))["score"] >= min_score:
+            places = range(span["first_word"], span["first_word"] + span["n_words"])
+            if not taken.issuperset(places):
+                taken.update(places)
+                yield {**span, "votes": len(hits)}
+
+
 def _align(matcher: SequenceMatcher, hits: list[dict]) -> dict:
     """Align the words around a band's hits with the template that `matcher` holds."""
     known = {place: word for hit in hits for place, word in enumerate(hit["context"], hit["first"])}

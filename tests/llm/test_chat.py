@@ -9,7 +9,7 @@ import pytest
 from flowlens.llm.chat import audit_conversations, choose_paths, format_reply_trees, format_turns
 from flowlens.llm.jobs import formatted_conversations
 from flowlens.llm.templates import ChatTemplate
-from tests.llm.support import ODD_TEXTS, by_id, cluttered, sample_rows
+from tests.llm.support import ODD_TEXTS, by_id, cluttered, sample_rows, write_tables
 from tests.support import final_plan, sample_folder, tuples
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -129,3 +129,13 @@ def test_a_template_that_could_not_be_read_back_is_refused():
     for markers in [("<a>", "\n", "<b>"), ("<a>", "<b<c>", "<d>"), ("<a>", "<a>b", "<c>"), ("<a>", "<a>", "<b>")]:
         with pytest.raises(ValueError, match="control string"):
             ChatTemplate(*markers, reserved=())
+
+
+def test_the_job_writes_the_best_branch_of_a_tree_with_a_very_long_text(spark, tmp_path):
+    # These turns are made up for the test.
+    answer = "a good answer " * 100_000
+    turns = [(0, None, "user", "why?", None), (1, 0, "assistant", "poor", 0.1), (2, 0, "assistant", answer, 0.9)]
+    schema = "conv_id long, turn int, parent_id int, role string, text string, score double"
+    source = write_tables(tmp_path, conversations=spark.createDataFrame([(1, *turn) for turn in turns], schema))
+    (row,) = formatted_conversations(spark, source).collect()
+    assert row.n_turns == 2 and answer in row.text and "poor" not in row.text

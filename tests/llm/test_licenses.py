@@ -1,9 +1,10 @@
+import random
 import re
 
 import pytest
 
 from flowlens.llm.jobs import license_scan
-from flowlens.llm.licenses import TEMPLATES, Template, find_license_spans
+from flowlens.llm.licenses import CONTEXT_WORDS, TEMPLATES, Template, find_license_spans
 from tests.llm.support import (
     ODD_TEXTS,
     ascii_lower,
@@ -81,11 +82,44 @@ def test_a_notice_is_found_despite_inserted_dropped_and_changed_words(spark):
 
 def test_own_templates_repeated_rows_and_rows_without_an_id(spark):
     docs = rows_as_documents(spark, [(1, "Beerware, beerware"), (1, "Beerware, beerware"), (None, "beerware")])
-    assert tuples(find_license_spans(docs, [Template("beer", "BEERWARE")]), "doc_id", "first_word") == [(1, 0), (1, 1)]
+    spans = find_license_spans(docs, [Template("beer", "BEERWARE")])
+    assert tuples(spans, "doc_id", "first_word") == [(None, 0), (1, 0), (1, 1)]
     with pytest.raises(ValueError, match="each with a word"):
         find_license_spans(docs, [Template("none", "...")])
 
 
+def test_each_row_gets_only_its_own_hits(spark, tmp_path):
+    docs = rows_as_documents(spark, [(1, "hello"), (1, "under the MIT License"), (None, "MIT License"), (None, "")])
+    scanned = tuples(license_scan(spark, write_tables(tmp_path, documents=docs)), "doc_id", "n_words", "first_word")
+    assert scanned == [(None, 0, None), (None, 2, 0), (1, 1, None), (1, 4, 2)]
+
+
+def test_each_copy_of_a_long_license_that_repeats_its_phrases_is_a_span(spark):
+    terms = prose(1, 600, vocabulary=12)
+    spans = find_license_spans(documents(spark, [f"{terms} {terms} and {terms}"]), [Template("long", terms)])
+    assert tuples(spans, "first_word", "n_words", "score") == [(start, 600, 1.0) for start in (0, 600, 1201)]
+
+
+def test_randomly_edited_notices_score_what_is_left_of_them(spark):
+    def runs(words: list[str]) -> list[tuple]:
+        return list(zip(words, words[1:], words[2:]))
+
+    chance, notice, texts, expected = random.Random(0), [f"term{number}" for number in range(60)], [], []
+    for doc_id in range(300):
+        edited = list(notice)
+        for _ in range(chance.randrange(20)):
+            place = chance.randrange(3, len(edited) - 3)
+            edited[place : place + 1] = chance.choice([[], ["other"], ["other", edited[place]]])
+        texts.append(f"{prose(doc_id, 9)} {' '.join(edited)} {prose(-doc_id, 9)}")
+        shared = [place for place, run in enumerate(runs(edited)) if run in runs(notice)]
+        near = {word for place in shared for word in edited[max(place - CONTEXT_WORDS, 0) : place + 3 + CONTEXT_WORDS]}
+        if (score := len(near & set(notice)) / max(len(edited), len(notice))) >= 0.8:
+            expected.append((doc_id, 9, len(edited), score))
+    spans = find_license_spans(documents(spark, texts), [Template("edited", " ".join(notice))])
+    assert tuples(spans, "doc_id", "first_word", "n_words", "score") == expected
+    assert 100 < len(expected) < 280
+
+
 def test_an_empty_table_has_no_licenses(spark, tmp_path):
     assert license_scan(spark, write_tables(tmp_path, documents=documents(spark, []))).collect() == []
 
