@@ -1,6 +1,6 @@
 """Finding the documents that hold benchmark items, even with their passages reordered, by greedy string tiling.
 
-A *seed* is a run of `min_tile` words, and every tile consists of seeds that both sides share.
+A *seed* is a run of `min_tile` words, or all of a shorter item, and every tile consists of seeds that both sides share.
 
 1. One scan keeps of each document only the words in seeds that pass a Bloom filter of the benchmark's seeds. The
    filter has a bounded size and is all that is broadcast; no text is shuffled. Documents with equal *excerpts*,
@@ -10,7 +10,7 @@ A *seed* is a run of `min_tile` words, and every tile consists of seeds that bot
 3. Each pair is tiled, and it is a leak if the tiles cover enough of the item.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -35,7 +35,6 @@ MAX_FILTER_BITS = 2**28
 FILTER_SHIFTS = (0, 18, 36)
 
 WORD_BYTES = byte_class(rb"[0-9a-z\x80-\xFF]")
-NON_ASCII_SEPARATOR = r"[^\x00-\x7F\pL\pM\pN]"
 
 EXCERPTS = "doc_id long, seeds array<long>, places array<int>, words array<long>"
 TILINGS = """
@@ -50,26 +49,28 @@ def find_leaks(
     """The pairs of a document and an item `(item_id, text)` in which tiles cover `min_percent` of the item's words.
 
     The columns are `doc_id`, `item_id`, `item_words`, `tiled_words`, the `tiles` and `coverage`. Words are runs of
-    letters and digits, compared without regard to case, so changed punctuation and spacing hide nothing.
+    letters and digits, compared without regard to case, so changed punctuation and spacing hide nothing. In scripts
+    without spaces, each character is a word. An item that is shorter than a tile matches only as a whole.
 
-    Null texts, and texts shorter than a tile, match nothing. Documents without an id are not searched, and an item
-    without an id is reported with a null one. Repeated rows count once on either side. Different texts with one
-    `doc_id` are all searched, and the one that covers most of an item holds. Other columns are ignored, and if either
-    table is empty, so is the result.
+    Null texts and texts without words match nothing, and very long ones are searched whole. Documents without an id
+    are not searched, and an item without an id is reported with a null one. Repeated rows count once on either side.
+    Different texts with one `doc_id` are all searched, and the one that covers most of an item holds. Other columns
+    are ignored, and if either table is empty, so is the result.
     """
     if min_tile < 1 or not 0 < min_percent <= 100:
         raise ValueError("a tile needs a word, and the coverage must be above 0 and at most 100 percent")
     with Workspace() as work:
         items = work.store(_tokenized_items(benchmark, min_tile, min_percent))
         sieve = docs.sparkSession.sparkContext.broadcast(_build_filter(items))
-        scanned = map_blocks(corpus_of(docs), partial(_excerpts, sieve, min_tile), EXCERPTS)
+        sizes = items.agg(F.collect_set("min_tile")).first()[0] or [min_tile]
+        scanned = map_blocks(corpus_of(docs), partial(_excerpts, sieve, sizes), EXCERPTS)
         suspects = work.store(scanned.withColumn("excerpt", F.xxhash64("places", "words")))
         excerpts = work.store(suspects.drop("doc_id").dropDuplicates(["excerpt"]))
 
         seeds = excerpts.select("excerpt", F.explode(F.array_distinct("seeds")).alias("seed"))
-        pairs = skew_join(seeds, _telling_seeds(items, seeds, min_tile), "seed").select("excerpt", "item").distinct()
+        pairs = skew_join(seeds, _telling_seeds(items, seeds), "seed").select("excerpt", "item").distinct()
         with_words = skew_join(skew_join(pairs, excerpts.drop("seeds"), "excerpt"), items.drop("seeds"), "item")
-        leaks = _best_tilings(suspects, _tile(with_words, min_tile))
+        leaks = _best_tilings(suspects, _tile(with_words))
         return work.keep(work.store(leaks.withColumn("coverage", F.col("tiled_words") / F.col("item_words"))))
 
 
@@ -95,13 +96,26 @@ def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 
 def _words_of(texts: pa.Array) -> Words:
-    return Words(pc.replace_substring_regex(pc.utf8_lower(texts), NON_ASCII_SEPARATOR, " "), WORD_BYTES)
+    return Words(pc.utf8_lower(texts), WORD_BYTES, by_script=True)
+
+
+def _seeds(words: Words, sizes: Iterable[int], choose: Callable[..., np.ndarray]) -> list[np.ndarray]:
+    """The first words, sizes and hashes of the runs that `choose` picks from those of each size, in their order."""
+    found = []
+    for size in sizes:
+        starts, seeds = words.windows(size)
+        chosen = choose(starts, size, seeds)
+        found.append((starts[chosen], np.full_like(starts[chosen], size), seeds[chosen]))
+    columns = [np.concatenate(column) for column in zip(*found)]
+    order = np.argsort(columns[0], kind="stable")
+    return [column[order] for column in columns]
 
 
 def _tokenized_items(benchmark: DataFrame, min_tile: int, min_percent: int) -> DataFrame:
     def tokenize(texts: pa.Array) -> Columns:
         words = _words_of(texts)
-        starts, seeds = words.windows(min_tile)
+        own_size = np.minimum(words.counts, min_tile)[words.owner]
+        starts, _, seeds = _seeds(words, range(1, min_tile + 1), lambda starts, size, _: own_size[starts] == size)
         return {
             "tokens": to_lists(words.hashes.view(np.int64), words.bounds),
             "seeds": to_lists(seeds.view(np.int64), np.searchsorted(starts, words.bounds)),
@@ -111,7 +125,8 @@ def _tokenized_items(benchmark: DataFrame, min_tile: int, min_percent: int) -> D
     words = text_function(tokenize, "tokens array<long>, seeds array<long>")("text").alias("words")
     tokenized = items.select(F.xxhash64("item_id", "text").alias("item"), "item_id", words)
     needed = F.ceil(F.size("words.tokens").cast("long") * min_percent / 100).alias("needed")
-    return tokenized.select("item", "item_id", "words.*", needed)
+    own_tile = F.least(F.size("words.tokens"), F.lit(min_tile)).alias("min_tile")
+    return tokenized.select("item", "item_id", "words.*", needed, own_tile).where(F.col("min_tile") > 0)
 
 
 def _build_filter(items: DataFrame) -> np.ndarray:
@@ -127,14 +142,19 @@ def _build_filter(items: DataFrame) -> np.ndarray:
     return cells
 
 
-def _excerpts(sieve: Broadcast, min_tile: int, block: pa.RecordBatch) -> Columns:
+def _excerpts(sieve: Broadcast, sizes: list[int], block: pa.RecordBatch) -> Columns:
     words, cells = _words_of(block["text"]), sieve.value
-    starts, seeds = words.windows(min_tile)
-    for shift in FILTER_SHIFTS:
-        bit = (seeds >> np.uint64(shift)).view(np.int64) & (64 * len(cells) - 1)
-        passed = np.flatnonzero(cells[bit >> 6] >> (bit & 63) & 1)
-        starts, seeds = starts[passed], seeds[passed]
-    kept = np.flatnonzero(covered(starts, starts + min_tile, len(words.start)))
+
+    def in_filter(starts: np.ndarray, size: int, seeds: np.ndarray) -> np.ndarray:
+        chosen = np.arange(len(seeds))
+        for shift in FILTER_SHIFTS:
+            bit = (seeds >> np.uint64(shift)).view(np.int64) & (64 * len(cells) - 1)
+            passed = np.flatnonzero(cells[bit >> 6] >> (bit & 63) & 1)
+            chosen, seeds = chosen[passed], seeds[passed]
+        return chosen
+
+    starts, lengths, seeds = _seeds(words, sizes, in_filter)
+    kept = np.flatnonzero(covered(starts, starts + lengths, len(words.start)))
     holders = np.unique(words.owner[starts])
     edges = np.append(words.bounds[holders], len(words.start))
     return {
@@ -145,11 +165,12 @@ def _excerpts(sieve: Broadcast, min_tile: int, block: pa.RecordBatch) -> Columns
     }
 
 
-def _telling_seeds(items: DataFrame, document_seeds: DataFrame, min_tile: int) -> DataFrame:
+def _telling_seeds(items: DataFrame, document_seeds: DataFrame) -> DataFrame:
     """`(item, seed)` for the seeds of which a document must share at least one to cover enough of the item."""
     holders = document_seeds.groupBy("seed").agg(F.count("*").alias("holders"))
-    seeds = skew_join(items.select("item", "needed", F.posexplode("seeds").alias("start", "seed")), holders, "seed")
-    words = seeds.withColumn("word", F.explode(F.sequence("start", F.col("start") + min_tile - 1)))
+    placed = items.select("item", "needed", "min_tile", F.posexplode("seeds").alias("start", "seed"))
+    seeds = skew_join(placed, holders, "seed")
+    words = seeds.withColumn("word", F.explode(F.sequence("start", F.col("start") + F.col("min_tile") - 1)))
     commonest = words.groupBy("item", "needed", "word").agg(F.max("holders").alias("limit"))
     # Seeds with more holders than this word's commonest one cover fewer words than are needed.
     rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("limit")))
@@ -165,17 +186,17 @@ def _best_tilings(suspects: DataFrame, tilings: DataFrame) -> DataFrame:
     return best.select("doc_id", "item_id", "item_words", "best.*")
 
 
-def _tile(pairs: DataFrame, min_tile: int) -> DataFrame:
-    return pairs.mapInArrow(partial(_tile_pairs, min_tile, arrow_schema(TILINGS)), TILINGS)
+def _tile(pairs: DataFrame) -> DataFrame:
+    return pairs.mapInArrow(partial(_tile_pairs, arrow_schema(TILINGS)), TILINGS)
 
 
-def _tile_pairs(min_tile: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tile_pairs(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        tiled = (_tile_pair(row.as_py(), min_tile) for row in batch.to_struct_array())
+        tiled = (_tile_pair(row.as_py()) for row in batch.to_struct_array())
         yield pa.RecordBatch.from_pylist([leak for leak in tiled if leak], schema)
 
 
-def _tile_pair(pair: dict, min_tile: int) -> dict | None:
+def _tile_pair(pair: dict) -> dict | None:
     places, text = [], []
     for place, word in zip(pair["places"], pair["words"]):
         if places and place != places[-1] + 1:
@@ -183,7 +204,7 @@ def _tile_pair(pair: dict, min_tile: int) -> dict | None:
             text.append(None)
         places.append(place)
         text.append(word)
-    tiles = sorted(greedy_tiles(pair["tokens"], text, min_tile))
+    tiles = sorted(greedy_tiles(pair["tokens"], text, pair["min_tile"]))
     tiled_words = sum(tile.length for tile in tiles)
     if tiled_words < pair["needed"]:
         return None

@@ -1,14 +1,15 @@
 """Greedy string tiling of one pair of token sequences, by running Karp-Rabin matching (Wise, 1993)."""
 
 import heapq
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import groupby
 from typing import NamedTuple
 
 FIRST_SEARCH_LENGTH = 16
 MODULUS = 2**61 - 1
 BASE = 1_000_003
+UNMARKED_RUN = re.compile(b"\0+")
 
 Tokens = Sequence[int | None]
 
@@ -26,6 +27,7 @@ def greedy_tiles(pattern: Tokens, text: Tokens, min_length: int) -> list[Tile]:
     They overlap on neither side, and their order on the two sides may differ. `None` matches nothing.
     """
     pattern, text, tiles = list(pattern), list(text), []
+    pattern_marks, text_marks = bytearray(len(pattern)), bytearray(len(text))
     search = max(FIRST_SEARCH_LENGTH, min_length)
     while True:
         queue = [(-length, p, t) for p, t, length in _maximal_matches(pattern, text, search)]
@@ -33,9 +35,10 @@ def greedy_tiles(pattern: Tokens, text: Tokens, min_length: int) -> list[Tile]:
         while queue:
             negated, p, t = heapq.heappop(queue)
             match = Tile(p, t, -negated)
-            for part in list(_unmarked_parts(pattern, text, match)):
+            for part in _unmarked_parts(pattern_marks, text_marks, match):
                 if part == match:
                     pattern[p : p + match.length] = text[t : t + match.length] = [None] * match.length
+                    pattern_marks[p : p + match.length] = text_marks[t : t + match.length] = b"\1" * match.length
                     tiles.append(match)
                 elif part.length >= search:
                     heapq.heappush(queue, (-part.length, part.pattern_start, part.text_start))
@@ -59,28 +62,37 @@ def _window_hashes(tokens: Tokens, size: int) -> Iterator[tuple[int, int]]:
 
 
 def _maximal_matches(pattern: Tokens, text: Tokens, size: int) -> Iterator[Tile]:
-    """All common runs of at least `size` unmarked tokens that cannot be extended."""
+    """All common runs of at least `size` unmarked tokens that cannot be extended.
 
-    def agree(p: int, t: int) -> bool:
-        return 0 <= p < len(pattern) and 0 <= t < len(text) and pattern[p] is not None and pattern[p] == text[t]
-
-    starts = defaultdict(list)
+    Equal windows are filed by the token before them. Those that only continue a match are thus passed over together,
+    and repetitive text costs a step for each match instead of for each pair of windows.
+    """
+    unlike_any = object()
+    own = [unlike_any if token is None else token for token in pattern]
+    starts = defaultdict(lambda: defaultdict(list))
     for p, key in _window_hashes(pattern, size):
-        starts[key].append(p)
+        starts[key][own[p - 1] if p else unlike_any].append(p)
     for t, key in _window_hashes(text, size) if starts else ():
-        for p in starts.get(key, ()):
-            if not agree(p - 1, t - 1):
-                length = 0
-                while agree(p + length, t + length):
-                    length += 1
-                if length >= size:
+        for before, places in starts.get(key, {}).items():
+            for p in () if t and before == text[t - 1] else places:
+                if (length := _common_length(own, p, text, t)) >= size:
                     yield Tile(p, t, length)
 
 
-def _unmarked_parts(pattern: Tokens, text: Tokens, match: Tile) -> Iterator[Tile]:
+def _common_length(pattern: Sequence, p: int, text: Sequence, t: int) -> int:
+    """How far two lists agree from the given places on, by comparing slices that double and then halve."""
+    length, stride, limit = 0, FIRST_SEARCH_LENGTH, min(len(pattern) - p, len(text) - t)
+    while stride := min(stride, limit - length):
+        if pattern[p + length : p + length + stride] == text[t + length : t + length + stride]:
+            length, stride = length + stride, stride * 2
+        else:
+            limit, stride = length + stride - 1, stride // 2
+    return length
+
+
+def _unmarked_parts(pattern_marks: bytearray, text_marks: bytearray, match: Tile) -> list[Tile]:
     """What the tiles laid so far have left of a match."""
     p, t, length = match
-    for free, run in groupby(range(length), lambda step: pattern[p + step] is not None and text[t + step] is not None):
-        if free:
-            steps = list(run)
-            yield Tile(p + steps[0], t + steps[0], len(steps))
+    either = int.from_bytes(pattern_marks[p : p + length]) | int.from_bytes(text_marks[t : t + length])
+    runs = UNMARKED_RUN.finditer(either.to_bytes(length))
+    return [Tile(p + run.start(), t + run.start(), len(run[0])) for run in runs]

@@ -59,7 +59,7 @@ def test_no_pair_is_lost_even_if_the_filter_lets_everything_through(spark, monke
         (doc_id, item_id, sorted(tiles))
         for doc_id, text in enumerate(texts)
         for item_id, question in enumerate(questions)
-        if (tiles := plain_tiles(question.split(), text.split(), 3))
+        if (tiles := plain_tiles(question.split(), text.split(), min(3, len(question.split()) or 1)))
         and 100 * sum(length for _, _, length in tiles) >= 60 * len(question.split())
     ]
     assert 50 < len(expected) < 1000
@@ -90,11 +90,22 @@ def test_null_ids_repeated_rows_and_empty_tables(spark):
     question = prose(1, 10)
     docs = rows_as_documents(spark, [(1, question), (1, question), (None, question), (2, "one two")])
     benchmark = items(spark, [(None, question), (5, question), (5, question), (6, None), (7, "one two")])
-    assert tuples(find_leaks(docs, benchmark), "doc_id", "item_id") == [(1, None), (1, 5)]
+    assert tuples(find_leaks(docs, benchmark), "doc_id", "item_id") == [(1, None), (1, 5), (2, 7)]
     assert find_leaks(docs, benchmark.limit(0)).collect() == []
     assert find_leaks(docs.limit(0), benchmark).collect() == []
 
 
+def test_short_items_and_unspaced_scripts_are_caught(spark):
+    question = "中国的首都是哪里？答案是北京。"
+    texts = [f"今天的练习：{question}请回答", "Please name THREE primes.", "name three", "three primes name", "中国很大"]
+    leaks = find_leaks(documents(spark, texts), items(spark, [(1, question), (2, "Name three primes")]))
+    assert tuples(leaks, "doc_id", "item_id", "tiled_words", "coverage") == [(0, 1, 13, 1.0), (1, 2, 3, 1.0)]
+
+
+def test_repetitive_text_is_tiled_match_by_match():
+    assert greedy_tiles([7] * 400, [7] * 20_000, 4) == [(0, 0, 400)]
+
+
 def test_every_text_under_a_shared_id_is_searched(spark):
     first, second = prose(1, 10), prose(2, 10)
     most_of_first = " ".join(first.split()[:7])
