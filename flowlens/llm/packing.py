@@ -1,21 +1,28 @@
 """Packing pieces of documents into as few training sequences as possible, without cutting them further.
 
 Pieces are dealt by hash into shards of bounded size, so each shard has the mix of lengths of the whole corpus and
-packs about as well. Only the lengths go to the task that packs a shard.
+packs about as well. The emptiest sequences of all shards are then dealt into fewer shards and searched together, and so
+on until they meet in one. Only the lengths go to the task that packs a shard.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.llm.arrays import bounds_of, owners
-from flowlens.llm.bins import pack
+from flowlens.llm.arrays import bounds_of, owners, run_bounds
+from flowlens.llm.bins import improve, pack
 from flowlens.llm.tokens import SEQUENCE_TOKENS
-from flowlens.storage.scratch import materialize
+from flowlens.storage.scratch import Workspace, materialize
 
 SHARD_PIECES = 50_000
 SEQUENCE_IDS_PER_SHARD = 2**32
+# A shard passes on at most one in this many of the pieces that it may hold.
+SHARDS_MERGED = 8
+
+PLACE = "sequence_id long, offset long, is_loose boolean"
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces: int = SHARD_PIECES) -> DataFrame:
@@ -34,8 +41,17 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces
         raise ValueError(f"{total - fitting} pieces have no length between 1 and {capacity}")
     shards = max(1, -(-total // shard_pieces))
     shard = F.pmod(F.xxhash64(F.coalesce("doc_id", "key"), "piece"), F.lit(shards))
-    by_shard = lengths.withColumn("shard", shard).groupBy("shard")
-    places = by_shard.applyInArrow(lambda rows: _pack_shard(rows, capacity), "key long, sequence_id long, offset long")
+    with Workspace() as work:
+        settled, first_shard = [], 0
+        placed = _pack_shards(lengths.withColumn("shard", shard), capacity, shard_pieces)
+        while shards > 1:
+            placed = work.store(placed)
+            settled.append(placed.where(~F.col("is_loose")))
+            first_shard, shards = first_shard + shards, -(-shards // SHARDS_MERGED)
+            shard = first_shard + F.pmod(F.xxhash64("sequence_id"), F.lit(shards))
+            placed = _pack_shards(placed.where("is_loose").withColumn("shard", shard), capacity, shard_pieces)
+        places = reduce(DataFrame.union, settled, placed).select("key", "sequence_id", "offset")
+        places = work.keep(work.store(places))
     return stored.join(places.hint("shuffle_hash"), "key").select("row.*", "sequence_id", "offset")
 
 
@@ -49,16 +65,32 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _pack_shard(rows: pa.Table, capacity: int) -> pa.Table:
-    rows = rows.sort_by([(column, "ascending") for column in ("length", "doc_id", "piece", "key")])
-    bins = pack(rows["length"].to_pylist(), capacity)
+def _pack_shards(lengths: DataFrame, capacity: int, shard_pieces: int) -> DataFrame:
+    piece = ["key", "doc_id", "piece", "length"]
+
+    def place(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(column, "ascending") for column in ("length", "doc_id", "piece", "key")])
+        return pa.table({**{name: rows[name] for name in piece}, **_places(rows, capacity, shard_pieces)})
+
+    return lengths.groupBy("shard").applyInArrow(place, f"{lengths.select(piece).schema.toDDL()}, {PLACE}")
+
+
+def _places(rows: pa.Table, capacity: int, shard_pieces: int) -> dict[str, np.ndarray]:
+    """Pack one shard's pieces, which ascend by length. Any sequences that they have are a second start."""
+    lengths = rows["length"].to_numpy()
+    bins = pack(lengths.tolist(), capacity)
+    if "sequence_id" in rows.column_names:
+        earlier = rows["sequence_id"].to_numpy()
+        order = np.argsort(earlier, kind="stable")
+        as_they_were = [items.tolist() for items in np.split(lengths[order], run_bounds(earlier[order])[1:-1])]
+        bins = min(bins, improve(as_they_were, capacity), key=len)
+    bins = sorted(bins, key=sum)
     slots, bounds = np.concatenate(bins), bounds_of(np.array([len(items) for items in bins]))
     sequence, before = owners(bounds), bounds_of(slots)
+    is_loose = (np.diff(before[bounds]) < capacity) & (bounds[1:] <= shard_pieces // SHARDS_MERGED)
     by_length = np.argsort(slots, kind="stable")
-    return pa.table(
-        {
-            "key": rows["key"],
-            "sequence_id": rows["shard"][0].as_py() * SEQUENCE_IDS_PER_SHARD + sequence[by_length],
-            "offset": (before[:-1] - before[bounds[sequence]])[by_length],
-        }
-    )
+    return {
+        "sequence_id": rows["shard"][0].as_py() * SEQUENCE_IDS_PER_SHARD + sequence[by_length],
+        "offset": (before[:-1] - before[bounds[sequence]])[by_length],
+        "is_loose": is_loose[sequence[by_length]],
+    }

@@ -107,6 +107,19 @@ def test_shards_pack_alike_however_the_input_is_partitioned(spark):
     assert len(sequence_lengths(one.collect(), 100)) < 1.03 * 1010
 
 
+def test_underfull_sequences_of_different_shards_are_packed_together(spark):
+    pieces = spark.range(2000).selectExpr("id AS doc_id", "0 AS piece", "1 + id * 37 % 60 AS length")
+    packed = pack_pieces(pieces, 100, shard_pieces=100).collect()
+    assert len(packed) == 2000
+    assert len(sequence_lengths(packed, 100)) <= lower_bound([row.length for row in packed], 100) + 1
+
+
+def test_swaps_save_a_sequence_that_best_fit_needs(spark):
+    sizes = [5, 4, 3, 3, 3, 2]
+    pieces = spark.createDataFrame([(*pair, 0) for pair in enumerate(sizes)], "doc_id long, length long, piece int")
+    assert len(sequence_lengths(pack_pieces(pieces, 10).collect(), 10)) == 2 < len(best_fit(sizes, 10))
+
+
 def test_sequences_are_assembled_from_repeated_rows_and_rows_without_an_id(spark):
     docs = rows_as_documents(spark, [(1, "a b c"), (1, "a b c"), (None, "d e f g h i j k"), (2, None)])
     packed = pack_pieces(tokenize_into_pieces(docs, capacity=5), capacity=5)
