@@ -42,6 +42,7 @@ from flowlens.llm.warc import (
 from flowlens.llm.zips import STORED, Member, inflate, list_members, read_member
 from flowlens.operators.joins import skew_join
 from flowlens.session import shuffle_partitions
+from flowlens.storage.direct import direct_access
 from flowlens.storage.files import Folder
 from flowlens.storage.scratch import Workspace, materialize
 
@@ -71,20 +72,23 @@ def write_packages(
 
     Of the pages with equal payloads, the one with the highest id is a response and the others revisit it. A null
     html is an empty payload, a null url is replaced by the page's id, and a null id counts as the lowest. Repeated
-    rows give repeated records. Other columns are ignored, and an empty table gives no package.
+    rows give repeated records. Other columns are ignored, and an empty table gives no package. Pages with one id and
+    payload go by their url, so a page can revisit its own id. A very long html is one record.
 
     Every attempt of a task writes files of its own, and the result lists only those of the attempts that counted.
     So read the listed packages and not the whole folder, in which a lost executor may have left others.
+    Tasks write through PyArrow, so a folder without `direct_access` is refused before any work.
     """
     target = Folder(pages.sparkSession, folder)
     target.create()
+    direct_access(pages.sparkSession, folder)
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), text_of("html").alias("html"))
     hashed, page = rows.withColumn("content", F.unhex(F.sha2("html", 256))), F.struct("page_id", "url")
     latest = hashed.groupBy("content").agg(F.max(page).alias("latest"), F.count("*").alias("pages"))
     marked = skew_join(hashed, latest.where(F.col("pages") > 1).hint("shuffle_hash"), "content", "left")
     original = F.when(page != F.col("latest"), F.col("latest")).alias("original")
     records = marked.select("page_id", "url", F.col("html").cast("binary").alias("payload"), original)
-    write = partial(_write_task, target.uri(), date, package_bytes, arrow_schema(PACKAGES))
+    write = partial(_write_task, target.target_uri(), date, package_bytes, arrow_schema(PACKAGES))
     with Workspace() as work:
         return work.keep(work.store(records.mapInArrow(write, PACKAGES)))
 

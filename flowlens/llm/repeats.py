@@ -85,7 +85,8 @@ def cut_repeats(docs: DataFrame, sampling: SuffixSampling = SuffixSampling()) ->
 
     The columns are `doc_id`, `n_words` (before the cut), `removed_words`, the removed `spans`, the remaining `text`,
     and `original`, a struct of the whole input row. Words are runs of anything but ASCII white space and are
-    compared exactly. A span is cut from its first word's start to its last word's end, and all other bytes stay.
+    compared as written, by 32-bit hashes. A span is cut from its first word's start to its last word's end, and all
+    other bytes stay. Very long texts are searched whole.
 
     A null text has no words and stays null. Rows without an id are neither compared nor changed. Repeated rows are
     one document, and each gets its result. Of different texts with one id, only the longest is compared and cut. An
