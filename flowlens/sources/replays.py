@@ -7,7 +7,7 @@ a copy: its rows are a filter on the source. It stays the same if the source gro
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,30 +63,26 @@ class Backlog:
     def __iter__(self) -> Iterator[DataFrame]:
         """Each delivery's rows. One is ticked off when the caller asks for the next."""
         while pending := self._state["pending"]:
-            yield self._rows_of(pending[0])
+            yield self._rows_of(pending[:1])
             self._save(pending=pending[1:])
 
     def rows(self) -> DataFrame:
         """The rows of all deliveries at once. Call `finish` when they are loaded."""
-        return reduce(DataFrame.union, map(self._rows_of, self._state["pending"]), self._rows.limit(0))
+        return self._with_tickets().drop("ticket")
 
     def stream(self) -> DataFrame:
         """A stream with one delivery in each batch. Call `finish` when its query has caught up.
 
-        What Spark follows and checkpoints is a ticket for each delivery, to which that delivery's rows are joined.
+        What Spark follows and checkpoints is a ticket for each delivery. A batch scans the backlog's rows and keeps
+        those of its ticket, without a shuffle.
         """
-        id_column, parts = self._key[-1], []
-        reader = self._rows.sparkSession.readStream.options(maxFilesPerTrigger=1, maxFileAge="36500d")
         for delivery in self._state["pending"]:
             if not self._tickets.has(name := f"{delivery['number']:010d}"):
                 self._tickets.write_new_text(name, str(delivery["number"]))
+        reader = self._rows.sparkSession.readStream.options(maxFilesPerTrigger=1, maxFileAge="36500d")
         tickets = reader.text(self._tickets.path).select(F.col("value").cast("long").alias("ticket"))
-        for delivery in self._state["pending"] or [{"number": 0, "solid": [], "ragged": []}]:
-            number = delivery["number"]
-            rows = self._rows_of(delivery).withColumn("ticket", F.when(F.col(id_column).isNotNull(), number))
-            # A batch has one ticket.
-            parts.append(F.broadcast(tickets.where(F.col("ticket") == number)).join(rows, "ticket"))
-        return reduce(DataFrame.union, parts).drop("ticket")
+        # A batch has one ticket.
+        return F.broadcast(tickets).join(self._with_tickets(), "ticket").drop("ticket")
 
     def finish(self) -> None:
         self._save(pending=[])
@@ -125,12 +121,30 @@ class Backlog:
         """Ids that count within a file never are, since another file can bring them again."""
         return span.is_solid and len(self._key) == 1
 
-    def _rows_of(self, delivery: dict) -> DataFrame:
-        rows = self._rows.where(id_sets.within(self._key[-1], delivery["solid"]))
-        if ragged := delivery["ragged"]:
-            masks = self._masks.read().where(F.col("load").between(*delivery["loads"]) & id_sets.touching(ragged))
+    def _with_tickets(self) -> DataFrame:
+        """The rows of all deliveries, each with its delivery's number as `ticket`."""
+        rows = self._rows.limit(0).withColumn("ticket", F.col(self._key[-1]))
+        for _, group in groupby(self._state["pending"], lambda delivery: delivery["loads"]):
+            deliveries = list(group)
+            tickets = (
+                F.when(id_sets.within(self._key[-1], [*delivery["solid"], *delivery["ragged"]]), delivery["number"])
+                for delivery in deliveries
+            )
+            rows = rows.union(self._rows_of(deliveries).withColumn("ticket", F.coalesce(*tickets)))
+        return rows
+
+    def _rows_of(self, deliveries: list[dict]) -> DataFrame:
+        """The rows of deliveries that were planned together. Only `ragged` intervals need their masks."""
+        solid, ragged = (
+            id_sets.merged(interval for delivery in deliveries for interval in delivery[kind])
+            for kind in ("solid", "ragged")
+        )
+        rows = self._rows.where(id_sets.within(self._key[-1], solid))
+        if ragged:
+            masks = self._masks.read().where(F.col("load").between(*deliveries[0]["loads"]) & id_sets.touching(ragged))
+            masks = sized_by_count(masks, sum(delivery["masks"] for delivery in deliveries))
             nearby = self._rows.where(id_sets.within(self._key[-1], ragged))
-            rows = rows.union(id_sets.members(nearby, self._key, sized_by_count(masks, delivery["masks"])))
+            rows = rows.union(id_sets.members(nearby, self._key, masks))
         return rows
 
     def _save(self, **changes: object) -> None:
