@@ -11,6 +11,7 @@ Either way a set has *entries* in *lists*, whose members are candidates for each
 one class. Every filter here is an upper bound on a pair's overlap, so none loses a link.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,8 @@ BOUNDARIES_PER_DOUBLING = 4
 SKETCH_CELLS = 16
 LANES = 8
 SETS_PER_SALT = 256
+# A list's entries are dealt into this many shares, one for each bit of a number.
+SHARES = 64
 
 
 @dataclass(frozen=True)
@@ -75,8 +78,8 @@ def unsettled(entries: DataFrame, similarity: Similarity) -> DataFrame:
     Boilerplate comes late in every prefix, so its long lists seldom hold a set that reaches far enough.
     """
     is_open = (F.min("class") < F.max("class")) & F.bool_or("scans") & F.bool_or(_can_be_smaller(similarity))
-    lists = entries.groupBy("list").agg(is_open.alias("is_open")).where("is_open")
-    return skew_join(entries, lists.select("list"), "list", "left_semi")
+    lists = entries.groupBy("list").agg(is_open.alias("is_open"), _shares_in_use()).where("is_open")
+    return _join_lists(entries, lists.drop("is_open"), how="left_semi")
 
 
 def crowding(entries: DataFrame) -> int:
@@ -108,9 +111,10 @@ def pairs_with_centres(entries: DataFrame, similarity: Similarity, seed: int | N
     lane = F.lit(0) if seed is None else F.pmod("list", F.lit(LANES))
     merit = F.col("centrality") if seed is None else F.xxhash64("set_id", lane, F.lit(seed))
     ranked = entries.withColumns({"lane": lane, "merit": F.struct(merit.alias("value"), "set_id")})
-    centres = ranked.where("scans").groupBy("list").agg(F.max_by(_as_other(ranked), "merit").alias("other"))
+    centre = F.max_by(_as_other(ranked), F.when(F.col("scans"), F.col("merit"))).alias("other")
+    centres = ranked.groupBy("list").agg(centre, _shares_in_use()).where(F.col("other").isNotNull())
     promising = (F.col("class") != F.col("other.class")) & _may_link(entries, similarity)
-    by_set = skew_join(ranked.drop("merit"), centres, "list").where(promising).groupBy("set_id", "lane")
+    by_set = _join_lists(ranked.drop("merit"), centres).where(promising).groupBy("set_id", "lane")
     return by_set.agg(F.max("other.merit")["set_id"]).drop("lane").toDF("one", "other").distinct()
 
 
@@ -122,21 +126,24 @@ def pairs_across_classes(entries: DataFrame, similarity: Similarity) -> DataFram
     itself. A large side is salted, and the filters run inside the join, so a hopeless pair never becomes a row.
     """
     size, side = F.col("size"), ["list", "side"]
-    largest = entries.groupBy("list", "class").count().groupBy("list").agg(F.max(F.struct("count", "class")))
-    marked = skew_join(entries, largest.toDF("list", "largest"), "list")
+    classes = entries.groupBy("list", "class").agg(F.count("*").alias("count"), _shares_in_use())
+    all_shares = F.bit_or("shares").alias("shares")
+    largest = classes.groupBy("list").agg(F.max(F.struct("count", "class")).alias("largest"), all_shares)
+    marked = _join_lists(entries, largest)
     in_largest = F.col("class") == F.col("largest.class")
     smaller = marked.where(_can_be_smaller(similarity)).withColumn("side", in_largest)
     summaries = smaller.groupBy(side).agg(
         F.max("reach").alias("best_reach"),
         F.min("size").alias("least_size"),
         F.ceil(F.count("*") / SETS_PER_SALT).alias("salts"),
+        all_shares,
     )
     least_size = F.col("least_size")
     has_chance = (least_size <= size) & similarity.links(F.least("reach", "best_reach"), size, least_size)
-    larger = skew_join(marked, summaries, "list").where(~(F.col("side") & in_largest) & has_chance)
+    larger = _join_lists(marked, summaries).where(~(F.col("side") & in_largest) & has_chance)
     copies = larger.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
     salt = F.pmod(F.xxhash64("set_id"), F.col("salts")).alias("salt")
-    salted = skew_join(smaller, summaries, side).select(*side, salt, _as_other(entries).alias("other"))
+    salted = _join_lists(smaller, summaries, side).select(*side, salt, _as_other(entries).alias("other"))
 
     is_larger = (size > F.col("other.size")) | (size == F.col("other.size")) & (F.col("set_id") > F.col("other.set_id"))
     met = skew_join(copies, salted, [*side, "salt"])
@@ -146,6 +153,24 @@ def pairs_across_classes(entries: DataFrame, similarity: Similarity) -> DataFram
     return promising.groupBy(*ends).agg((F.sum("width") >= needed).alias("enough")).where("enough").drop("enough")
 
 
+def _share() -> Column:
+    return F.pmod(F.xxhash64("set_id"), F.lit(SHARES)).cast("int")
+
+
+def _shares_in_use() -> Column:
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _share())).alias("shares")
+
+
+def _join_lists(entries: DataFrame, lists: DataFrame, on: Sequence[str] = ("list",), how: str = "inner") -> DataFrame:
+    """Join what was aggregated per list back to its entries, which are never shuffled on the bare list.
+
+    A list's row is copied only to the `shares` that hold entries, so a short list costs no more than its length.
+    """
+    every_share = lists.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    copies = every_share.where(F.getbit("shares", "share") == 1)
+    return skew_join(entries.drop("shares").withColumn("share", _share()), copies, [*on, "share"], how).drop("share")
+
+
 def _subsets(sets: DataFrame, width: int) -> DataFrame:
     """The subsets of `width` shingles of each prefix, each naming a list.
 
