@@ -2,12 +2,13 @@
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder of tables. All
 but the last return the documents' own columns, including any extra ones. An empty table passes through as empty.
+Every stage works on whole texts, however long they are.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm.blocks import without
+from flowlens.llm.blocks import corpus_of, without
 from flowlens.llm.decontamination import find_leaks
 from flowlens.llm.jaccard import keep_one_per_class, similarity_classes
 from flowlens.llm.packing import pack_pieces
@@ -16,7 +17,9 @@ from flowlens.llm.repeats import cut_repeats
 from flowlens.llm.tables import is_held_out, read_corpus_table
 from flowlens.llm.tokens import tokenize_into_pieces
 from flowlens.session import apply_defaults
-from flowlens.storage.scratch import Workspace
+from flowlens.storage.scratch import Workspace, materialize
+
+MIN_REMAINS_PERCENT = 10
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +59,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, with their repeats. Null texts and rows without an id stay."""
-    return without(docs, find_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark")))
+    """Drop the documents that hold a benchmark item, with their repeats. Null texts and rows without an id stay.
+
+    Cutting a repeated passage can leave too little of an item to count as a leak. So a document also goes if it held
+    the item in the source's `documents` and still holds a part of it.
+    """
+    benchmark = read_corpus_table(spark, sf_dir, "benchmark")
+    leaks = find_leaks(docs, benchmark).select("doc_id")
+    before_cuts = find_leaks(read_corpus_table(spark, sf_dir, "documents"), benchmark).select("doc_id", "item_id")
+    hidden = materialize(without(before_cuts, leaks))
+    suspects = corpus_of(docs).join(hidden, "doc_id", "left_semi")
+    remains = find_leaks(suspects, benchmark, min_percent=MIN_REMAINS_PERCENT)
+    return without(docs, leaks.union(remains.select(hidden.columns).intersect(hidden).select("doc_id")))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
