@@ -45,7 +45,7 @@ def test_planted_cases_go_and_odd_rows_survive(spark, tmp_path):
         (6, passage),
         (7, f"{prose(7, 100)} {question}"),
         (None, "no id"),
-        *enumerate(ODD_TEXTS[:4], start=100),
+        *enumerate([*ODD_TEXTS[:4], prose(8, 100_000)], start=100),
     ]
     docs = rows_as_documents(spark, rows).withColumns({"lang": F.lit(None).cast("string"), "n_chars": F.lit(-1)})
     labels, benchmark = spark.createDataFrame([], LABELS), spark.createDataFrame([(0, question)], BENCHMARK)
@@ -53,11 +53,34 @@ def test_planted_cases_go_and_odd_rows_survive(spark, tmp_path):
     *_, clean, packed = stage_results(spark, source, tmp_path)
     rest = f" {prose(5, 100)}"
     expected = [(None, "no id", -1), (1, original, -1), (*rows[4], -1), (5, rest, len(rest))]
-    assert tuples(clean, "doc_id", "text", "n_chars") == expected + [(*row, -1) for row in rows[-4:]]
+    assert tuples(clean, "doc_id", "text", "n_chars") == expected + [(*row, -1) for row in rows[-5:]]
     assert tuples(clean.select("original", "row").distinct()) == [("extra", "extra")]
     assert tuples(packed, "doc_id") == tuples(clean, "doc_id")
 
 
+def test_a_cut_does_not_hide_a_leak(spark, tmp_path):
+    question = prose(1, 100)
+    start = " ".join(question.split()[:55])
+    texts = [f"{prose(2, 200)} {start}", f"{prose(3, 200)} {question}", f"{prose(4, 200)} {question}"]
+    docs, benchmark = rows_as_documents(spark, enumerate(texts)), spark.createDataFrame([(0, question)], BENCHMARK)
+    source = write_tables(tmp_path, documents=docs, benchmark=benchmark)
+    corpus_pipeline.cut_repeated_passages(spark, docs, source).write.parquet(str(tmp_path / "cut"))
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, spark.read.parquet(str(tmp_path / "cut")), source)
+    assert tuples(clean) == [(0, texts[0]), (2, f"{prose(4, 200)} ")]
+
+
+def test_a_trained_quality_stage_judges_odd_rows(spark):
+    source = sample_folder("sf0.001")
+    good = next(row["doc_id"] for row in sample_rows("labels", "sf0.001") if row["quality"])
+    sample = read_corpus_table(spark, source, "documents").select("doc_id", "text")
+    twice = sample.where(F.col("doc_id") == good).selectExpr("explode(array(NULL, -1L, -1L))", "text")
+    odd = rows_as_documents(spark, enumerate([*ODD_TEXTS, "very long " * 300_000], start=10**6))
+    docs = cluttered(sample.union(twice).union(odd))
+    kept = corpus_pipeline.drop_low_quality(spark, docs, source)
+    assert kept.dtypes == docs.dtypes
+    assert tuples(kept, "doc_id")[:3] == [(None,), (-1,), (-1,)]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     sample = sample_folder("sf0.001")
     tables = {name: read_corpus_table(spark, sample, name) for name in ("documents", "labels", "benchmark")}
