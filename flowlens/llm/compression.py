@@ -71,6 +71,7 @@ def apply_quality_rules(docs: DataFrame, bands: CompressionBands = CompressionBa
 
     A null text counts as empty: its counts are 0, its ratio is null and it is too short. Repeated rows and rows
     without an id are judged like any other. Other columns are ignored, and an empty table gives an empty result.
+    A very long text is measured whole, in a block of its own.
     """
     measure = text_function(partial(_measure, bands), MEASURES)
     measured = docs.select("doc_id", measure("text").alias("measures")).select("doc_id", "measures.*")

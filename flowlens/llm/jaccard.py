@@ -37,6 +37,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     shingle is one shingle. A null text, or one without words, has an empty set and links to nothing. Rows without
     an id are left out, and repeated rows count once. Of different texts with one id, all but the longest count as
     having none. Other columns are ignored, and an empty table gives an empty result.
+    A very long text is compared by all its shingles.
     """
     with Workspace() as work:
         members, sets, entries = _prepare(docs, similarity, work)

@@ -63,7 +63,10 @@ def train_quality_model(
 
 
 def quality_score(model: AdditiveModel, text: str | Column = "text") -> Column:
-    """How likely a whole text is to be good, from 0 to 1. A null text scores as the empty one does."""
+    """How likely a whole text is to be good, from 0 to 1. A null text scores as the empty one does.
+
+    A very long text is scored whole, in a block of its own.
+    """
 
     def score(texts: pa.Array) -> dict[str, np.ndarray]:
         measures = measure_texts(texts)

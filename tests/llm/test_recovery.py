@@ -14,6 +14,9 @@ from tests.support import assert_same_table, sample_folder
         jobs.packing_plan,
         jobs.archived_pages,
         jobs.formatted_conversations,
+        jobs.shard_plan,
+        jobs.corpus_manifest,
+        jobs.hard_negatives,
     ],
 )
 def test_lost_shuffle_output_changes_no_result(spark, request, job):
