@@ -45,13 +45,14 @@ def follow_server_logs(
     levels: Sequence[str] = ("WARN", "ERROR", "FATAL"),
     live_name: str = LIVE_NAME,
     interval: str | None = None,
+    log_folder: str | None = None,
 ) -> DataFrame:
     """Follow a folder of growing and rotating log files, and keep a table of their warnings and errors.
 
-    Here the source holds `<server>/<live_name>` and the files that it was renamed to. Each run, or each batch of a
-    live one, reads only what is new. `position` counts a file's lines before the record.
+    The folder, by default the source itself, holds `<server>/<live_name>` and the files that it was renamed to. Each
+    run, or each batch of a live one, reads only what is new. `position` counts a file's lines before the record.
     """
-    follower = LogFollower(Store(spark, output), "log_problems", source, levels, live_name).catch_up()
+    follower = LogFollower(Store(spark, output), "log_problems", log_folder or source, levels, live_name).catch_up()
     if interval:
         follower.start(interval).awaitTermination()
     position = (F.col("line_no") - 1).alias("position")
