@@ -33,7 +33,9 @@ def direct_access(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
     address = urlsplit(target)
     try:
         if address.scheme in ("s3", "s3a", "s3n"):
-            filesystem, name = _s3(spark, address.netloc), address.netloc + unquote(address.path)
+            options = s3_options(spark)
+            filesystem = fs.S3FileSystem(**options.get(address.netloc, options[None]))
+            name = address.netloc + unquote(address.path)
         else:
             filesystem, name = fs.FileSystem.from_uri(target)
         if filesystem.get_file_info(name).type == fs.FileType.NotFound:
@@ -50,10 +52,18 @@ def path_below(spark: SparkSession, root: str, uri: Column) -> Column:
     return F.substring(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), len(root_path) + 1, 2**30)
 
 
-def _s3(spark: SparkSession, bucket: str) -> fs.FileSystem:
+def s3_options(spark: SparkSession) -> dict[str | None, dict[str, str]]:
+    """PyArrow's options for each bucket with settings of its own in the session, and under `None` for all others."""
     hadoop = spark._jsparkSession.sessionState().newHadoopConf()
-    options = {
-        option: hadoop.get(f"fs.s3a.bucket.{bucket}.{setting}") or hadoop.get(f"fs.s3a.{setting}") or None
-        for option, setting in S3_SETTINGS.items()
+
+    def options_at(prefix: str) -> dict[str, str]:
+        return {option: value for option, setting in S3_SETTINGS.items() if (value := hadoop.get(prefix + setting))}
+
+    buckets = {
+        key.removesuffix(f".{setting}")
+        for key in hadoop.getPropsWithPrefix("fs.s3a.bucket.")
+        for setting in S3_SETTINGS.values()
+        if key.endswith(f".{setting}")
     }
-    return fs.S3FileSystem(**options)
+    common = options_at("fs.s3a.")
+    return {None: common} | {bucket: common | options_at(f"fs.s3a.bucket.{bucket}.") for bucket in buckets}
