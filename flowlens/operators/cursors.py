@@ -3,24 +3,31 @@
 A cursor holds that row's sort values. The next page is the top of the rows that do not sort before them, so it costs
 the same however deep it lies, its condition reaches the scan, and rows that are added before it do not shift it.
 Repeated rows tie in all sort values, so a cursor also counts how many of them have been served.
+
+A deep page that is asked for by its number is found by the same conditions. A sample names two rows that enclose it,
+one scan counts the rows before the first, and only those between the two are kept and sorted (Floyd and Rivest, 1975).
 """
 
 import base64
 import hashlib
 import json
+import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowlens.operators import paging
 from flowlens.operators.paging import DEFAULT_PAGE_SIZE, SortKey
+from flowlens.storage.scratch import materialize
 
 CURSOR = "cursor"
 START = ""
+# The enclosing rows lie this many standard deviations of a sampled rank away from the page.
+MARGIN = 4
 
 
 def page_after(
@@ -30,14 +37,13 @@ def page_after(
 
     Rows that tie in all `keys` must be equal. A cursor that was made for another order raises `ValueError`.
     """
-    kinds = [column.dataType for column in rows.select([key.column for key in keys]).schema]
+    kinds = _kinds(rows, keys)
     signature = hashlib.sha256(repr([tuple(key) for key in keys] + kinds).encode()).hexdigest()[:12]
     is_tied, served, skipped = F.lit(False), 0, 0
     if cursor != START:
         texts, served = _decode(cursor, signature)
         values = [_from_text(text, kind) for text, kind in zip(texts, kinds)]
-        is_tied = reduce(operator.and_, (F.col(key.column).eqNullSafe(value) for key, value in zip(keys, values)))
-        is_later = _sorts_after(keys, values)
+        is_tied, is_later = _ties_with(keys, values), _sorts_after(keys, values)
         if served + page_size <= paging.MAX_TOP_K:
             rows, skipped = rows.where(is_tied | is_later), served
         else:
@@ -55,6 +61,61 @@ def page_after(
     return page.withColumn(CURSOR, url_safe).orderBy("position")
 
 
+def page_by_number(
+    rows: DataFrame, keys: Sequence[SortKey], page: int = 0, page_size: int = DEFAULT_PAGE_SIZE
+) -> DataFrame:
+    """One page of the sorted rows, in order, each with its `position` on the page.
+
+    A deep page costs two scans, and then work on about a twelfth of the rows that lie before it. Whatever the sample
+    is, the page is exact: should it not be enclosed, or should a key be a list or struct, all rows are sorted.
+    """
+    paging.check_page(page, page_size)
+    offset = page * page_size
+    is_seekable = all(isinstance(kind, T.AtomicType) for kind in _kinds(rows, keys))
+    while is_seekable and offset + page_size > paging.MAX_TOP_K:
+        rows, passed = _around(rows, keys, offset, offset + page_size)
+        offset -= passed
+        if passed <= offset:
+            break
+    return paging.rows_from(rows, [key.order() for key in keys], offset, page_size)
+
+
+def _around(rows: DataFrame, keys: Sequence[SortKey], start: int, stop: int) -> tuple[DataFrame, int]:
+    """A stretch of the sorted rows that holds those from `start` to `stop`, and the number of rows before it."""
+    share = paging.MAX_TOP_K / stop
+    margin = MARGIN * math.sqrt(paging.MAX_TOP_K)
+    first, last = math.floor(start * share - margin), math.ceil(stop * share + margin)
+    low, high = _values_at(rows.sample(share, seed=0), keys, first, last)
+    is_early = F.lit(False) if low is None else ~(_ties_with(keys, low) | _sorts_after(keys, low))
+    is_late = F.lit(False) if high is None else _sorts_after(keys, high)
+    seen = Observation()
+    counted = rows.where(~is_late).observe(seen, F.count_if(is_early).alias("early"), F.count("*").alias("reached"))
+    stretch = materialize(counted.where(~is_early))
+    # Spark reports nothing for rows that it knows to be empty.
+    early, reached = seen.get.get("early", 0), seen.get.get("reached", 0)
+    return (stretch, early) if early <= start and (high is None or reached >= stop) else (rows, 0)
+
+
+def _values_at(rows: DataFrame, keys: Sequence[SortKey], first: int, last: int) -> list[list[Column] | None]:
+    """The sort values of the last row up to the rank `first`, and those at the rank `last`. Ranks count from 0."""
+    order, kinds = [key.order() for key in keys], _kinds(rows, keys)
+    texts = F.array([_to_text(F.col(key.column), kind) for key, kind in zip(keys, kinds)])
+    rank = F.row_number().over(Window.orderBy(*order)) - 1
+    ranked = rows.orderBy(*order).limit(last + 1).select(texts.alias("texts"), rank.alias("rank"))
+    found = ranked.select(
+        [F.max_by("texts", F.expr(f"if(rank {wanted}, rank, NULL)")) for wanted in (f"<= {first}", f"= {last}")]
+    )
+    return [texts and [_from_text(text, kind) for text, kind in zip(texts, kinds)] for texts in found.first()]
+
+
+def _kinds(rows: DataFrame, keys: Sequence[SortKey]) -> list[T.DataType]:
+    return [column.dataType for column in rows.select([key.column for key in keys]).schema]
+
+
+def _ties_with(keys: Sequence[SortKey], values: Sequence[Column]) -> Column:
+    return reduce(operator.and_, (F.col(key.column).eqNullSafe(value) for key, value in zip(keys, values)))
+
+
 def _sorts_after(keys: Sequence[SortKey], values: Sequence[Column]) -> Column:
     """Whether a row comes after the given sort values. Nulls are last in both directions."""
     later = F.lit(False)

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowlens.functions.times import EPOCH, as_utc, instant
-from flowlens.operators.cursors import page_after
-from flowlens.operators.paging import DEFAULT_PAGE_SIZE, SortKey, paginate, sort_keys
+from flowlens.operators.cursors import page_after, page_by_number
+from flowlens.operators.paging import DEFAULT_PAGE_SIZE, SortKey, sort_keys
 from flowlens.operators.projection import resolve_column
 
 Spec = str | Mapping
@@ -139,7 +139,7 @@ def filtered_query(
     """
     parsed, found = Request.parse(spec), filter_rows(rows, spec)
     if after is None:
-        return paginate(found, parsed.order(rows.schema, tiebreak), page, page_size)
+        return page_by_number(found, parsed.keys(rows.schema, tiebreak), page, page_size)
     if page:
         raise ValueError("a page has either a number or a cursor")
     return page_after(found, parsed.keys(rows.schema, tiebreak), after, page_size)

@@ -76,7 +76,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str = "row_no")
 
 def page_and_position(row_no: Column, page_size: int) -> list[Column]:
     """The columns `page` and `position` of a row number. All three count from 0."""
-    _check_page(0, page_size)
+    check_page(0, page_size)
     size = F.lit(page_size)
     return [F.call_function("div", row_no, size).alias("page"), F.pmod(row_no, size).cast("int").alias("position")]
 
@@ -88,13 +88,13 @@ def all_pages(rows: DataFrame, order: Sequence[Column], page_size: int = DEFAULT
 
 def paginate(rows: DataFrame, order: Sequence[Column], page: int = 0, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """One page of the sorted rows, in order, each with its `position` on the page."""
-    _check_page(page, page_size)
+    check_page(page, page_size)
     return rows_from(rows, order, page * page_size, page_size)
 
 
 def rows_from(rows: DataFrame, order: Sequence[Column], offset: int, page_size: int) -> DataFrame:
     """The page of the sorted rows that begins after the first `offset` of them."""
-    _check_page(0, page_size)
+    check_page(0, page_size)
     if offset + page_size > MAX_TOP_K:
         position = F.col("_row_no") - offset
         on_page = number_rows(rows, order, "_row_no").where(position.between(0, page_size - 1))
@@ -103,6 +103,6 @@ def rows_from(rows: DataFrame, order: Sequence[Column], offset: int, page_size:
     return on_page.select((F.row_number().over(Window.orderBy(*order)) - 1).alias("position"), "*")
 
 
-def _check_page(page: int, page_size: int) -> None:
+def check_page(page: int, page_size: int) -> None:
     if page < 0 or page_size < 1:
         raise ValueError(f"pages count from 0 and hold at least one row, not page {page} of size {page_size}")

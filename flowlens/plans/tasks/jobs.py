@@ -4,7 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlens.operators.paging import DEFAULT_PAGE_SIZE, all_pages, paginate, sort_order
+from flowlens.operators.cursors import page_by_number
+from flowlens.operators.paging import DEFAULT_PAGE_SIZE, all_pages, sort_keys
 from flowlens.operators.projection import resolve_column
 from flowlens.plans import periods
 from flowlens.plans.tasks import access, conflicts, report, workload
@@ -54,10 +55,10 @@ def active_task_pages(
     """Export all active tasks, sorted and cut into stable pages. Given a `page`, return only that one."""
     tables = read_tables(spark, source, "task", "audit_task", "task_variable", "variable_log", "potential_owner")
     tasks = report.work_list(*tables)
-    order = sort_order(resolve_column(tasks.columns, order_by), ascending, ["task_id"])
+    keys = sort_keys(resolve_column(tasks.columns, order_by), ascending, ["task_id"])
     if page is not None:
-        return paginate(tasks, order, page, page_size).selectExpr(f"{int(page)}L AS page", "*")
-    return Store(spark, output).save("active_task_pages", all_pages(tasks, order, page_size))
+        return page_by_number(tasks, keys, page, page_size).selectExpr(f"{int(page)}L AS page", "*")
+    return Store(spark, output).save("active_task_pages", all_pages(tasks, [key.order() for key in keys], page_size))
 
 
 def user_inbox(spark: SparkSession, source: Source, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:

@@ -8,8 +8,8 @@ from itertools import product
 import pytest
 from pyspark.sql import DataFrame
 
-from flowlens.operators import paging
-from flowlens.operators.cursors import START, page_after
+from flowlens.operators import cursors, paging
+from flowlens.operators.cursors import START, page_after, page_by_number
 from flowlens.operators.paging import SortKey
 from flowlens.plans.search.jobs import paginate
 from tests.support import final_plan, sample_folder, tuples
@@ -52,3 +52,38 @@ def test_the_next_page_is_a_top_k_that_filters_in_the_scan(spark, configure):
     for unfit in (cursor, "no cursor"):
         with pytest.raises(ValueError, match="no cursor of this sort order"):
             paginate(spark, source, **order, ascending=True, after=unfit)
+
+
+@pytest.mark.parametrize(
+    ("page", "margin"),
+    [(2_000, 4), (6_000, 4), (8_571, 4), (9_000, 4), (90_000, 4), (2_000, -1)],
+    ids=["plain", "within a hot tie", "last", "past the end", "far past the end", "missed by the sample"],
+)
+def test_a_deep_page_equals_its_slice_of_the_sorted_table(spark, monkeypatch, page, margin):
+    monkeypatch.setattr(cursors, "MARGIN", margin)
+    rows = spark.range(60_000).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN 5 WHEN id % 50 > 0 THEN id * 7919 % 9001 END AS `the.size`",
+        "if(id % 3 = 0, NULL, string(id % 4)) AS name",
+    )
+    table = sorted(zip(*rows.toArrow().to_pydict().values()), key=lambda row: _descending_then_ascending(*row))
+    found = page_by_number(rows, [SortKey("`the.size`", ascending=False), SortKey("name")], page, 7)
+    assert [(row.position, row[1:]) for row in found.collect()] == list(enumerate(table[7 * page : 7 * page + 7]))
+
+
+def _descending_then_ascending(size: int | None, name: str | None) -> tuple:
+    return size is None, -(size or 0), name is None, name or ""
+
+
+def test_a_deep_page_writes_few_rows_and_shuffles_none(spark, monkeypatch):
+    written, materialize = [], cursors.materialize
+
+    def counting(rows: DataFrame) -> DataFrame:
+        written.append((stored := materialize(rows)).count())
+        return stored
+
+    monkeypatch.setattr(cursors, "materialize", counting)
+    rows = spark.range(1_000_000).selectExpr("id * 7919 % 1000000 AS id")
+    page = page_by_number(rows, [SortKey("id")], 50_000)
+    assert tuples(page) == list(enumerate(range(500_000, 500_010)))
+    assert 0 < sum(written) < 60_000 and "Exchange" not in final_plan(page)
+    assert page_by_number(rows.limit(0), [SortKey("id")], 50_000).collect() == []
