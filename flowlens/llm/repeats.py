@@ -85,7 +85,7 @@ def cut_repeats(docs: DataFrame, sampling: SuffixSampling = SuffixSampling()) ->
 
     The columns are `doc_id`, `n_words` (before the cut), `removed_words`, the removed `spans`, the remaining `text`,
     and `original`, a struct of the whole input row. Words are runs of anything but ASCII white space and are
-    compared as written, by 32-bit hashes. A span is cut from its first word's start to its last word's end, and all
+    compared as written, by 64-bit hashes. A span is cut from its first word's start to its last word's end, and all
     other bytes stay. Very long texts are searched whole.
 
     A null text has no words and stays null. Rows without an id are neither compared nor changed. Repeated rows are
@@ -181,8 +181,8 @@ def _shared_suffixes(sampling: SuffixSampling, block: pa.RecordBatch) -> pa.Reco
     known, entry = np.unique(shared.field("head").to_numpy(), return_index=True)
     wanted = np.isin(minimisers.heads, known)
     places, heads = minimisers.places[wanted], minimisers.heads[wanted]
-    # Words travel as 32-bit tokens, of which 0 is kept free to mean "no word".
-    tokens = np.maximum(words.hashes >> np.uint64(32), 1).astype(np.uint32)
+    # Words travel as their hashes, of which 0 is kept free to mean "no word".
+    tokens = np.maximum(words.hashes, np.uint64(1))
     n_before, n_after = places - minimisers.first[wanted], minimisers.last[wanted] + sampling.min_words - places
     return pa.record_batch(
         {
@@ -276,9 +276,9 @@ def _merge_ranges(doc_id: np.ndarray, start: np.ndarray, end: np.ndarray) -> tup
 
 def _token_matrix(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Lists of tokens as the rows of a matrix that is padded with 0, and their lengths."""
-    tokens, bounds = from_binaries(column, np.uint32)
+    tokens, bounds = from_binaries(column, np.uint64)
     lengths = np.diff(bounds)
-    matrix = np.zeros((len(column), width), dtype=np.uint32)
+    matrix = np.zeros((len(column), width), dtype=np.uint64)
     matrix[np.arange(width) < lengths[:, None]] = tokens
     return matrix, lengths
 

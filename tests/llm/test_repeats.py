@@ -1,10 +1,12 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from flowlens.llm.jobs import repeated_passages
 from flowlens.llm.repeats import SuffixSampling, cut_repeats
+from flowlens.llm.words import Words
 from tests.llm.support import (
     ODD_TEXTS,
     by_id,
@@ -90,3 +92,10 @@ def test_a_text_is_not_cut_for_the_repeats_of_another_with_its_id(spark):
     counts = tuples(cut, "doc_id", "n_words", "removed_words")
     assert counts == [(1, 80, 0), (2, 0, 0), (2, 60, 0), (2, 80, 80), (2, 80, 80)]
     assert cut.where("n_words = 60").first().text == clean
+
+
+def test_words_whose_hashes_agree_in_their_upper_half_are_told_apart(spark):
+    twins = ["k30991", "k269246"]
+    assert len(set(Words(pa.array(twins)).hashes >> 32)) == 1
+    texts = [text for twin in twins for text in (f"{prose(1, 49)} {twin}", f"{twin} {prose(2, 49)}")]
+    assert tuples(cut_repeats(documents(spark, texts)), "doc_id", "text") == list(enumerate(texts))
