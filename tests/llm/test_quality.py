@@ -1,6 +1,8 @@
+import math
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from flowlens.llm.additive import Boosting, fit_additive_model
@@ -86,3 +88,47 @@ def test_without_labels_nothing_is_rejected(spark, tmp_path):
     assert tuples(docs.select(quality_score(model))) == [(0.5,), (0.5,)]
     assert keep_good_documents(docs, model).count() == 2
     assert quality_scores(spark, write_tables(tmp_path, documents=docs.limit(0), labels=labels)).collect() == []
+
+
+def leaves_by_search(members: list[int], bins: list[tuple], gain, depth: int) -> list[list[int]]:
+    """The rows in each leaf of a tree, found by trying every cut on the rows. A pair's first cut looks one ahead."""
+
+    def cuts(groups: list[list[int]], axis: int) -> list[list[list[int]]]:
+        return [
+            [[row for row in group if (bins[row][axis] <= at) == side] for group in groups for side in (True, False)]
+            for at in sorted({bins[row][axis] for row in members})
+        ]
+
+    options = []
+    for axis in range(len(bins[0]) if depth else 0):
+        for halves in cuts([members], axis)[:-1]:
+            outlooks = cuts(halves, 1 - axis) if len(bins[0]) == 2 and depth > 1 else [halves]
+            options.append((max(sum(map(gain, parts)) for parts in outlooks), halves))
+    best_gain, halves = max(options, default=(0, None))
+    if best_gain <= gain(members):
+        return [members]
+    return [leaf for half in halves for leaf in leaves_by_search(half, bins, gain, depth - 1)]
+
+
+def test_the_tables_equal_boosting_row_by_row_with_every_cut_tried():
+    chance, settings = np.random.default_rng(4), Boosting(bins=12, cycles=4, pairs=1, pair_bins=6, pair_cycles=3)
+    rows = chance.uniform(-1, 1, (300, 3))
+    labels = (rows[:, 0] + 3 * rows[:, 1] * rows[:, 2] + chance.normal(0, 0.3, 300) > 0).astype(int)
+    model = fit_additive_model(rows, labels, settings)
+    log_odds = [math.log((labels.sum() + 1) / (300 - labels.sum() + 1))] * 300
+
+    def newton(members: list[int]) -> tuple[float, float]:
+        odds = {row: 1 / (1 + math.exp(-log_odds[row])) for row in members}
+        return sum(labels[row] - p for row, p in odds.items()), sum(p - p * p for p in odds.values()) + settings.penalty
+
+    def gain(members: list[int]) -> float:
+        slope, curvature = newton(members)
+        return slope**2 / curvature
+
+    for term in model.terms[:3] * settings.cycles + model.terms[3:] * settings.pair_cycles:
+        bins = [tuple(sum(edges < row[feature]) for feature, edges in zip(term.features, term.edges)) for row in rows]
+        for leaf in leaves_by_search(list(range(300)), bins, gain, settings.depth):
+            slope, curvature = newton(leaf)
+            for row in leaf:
+                log_odds[row] += settings.learning_rate * slope / curvature
+    assert model.probability(rows) == pytest.approx([1 / (1 + math.exp(-value)) for value in log_odds])
