@@ -5,7 +5,8 @@ nothing. It finds the members through the ZIP directory, turns the index lines i
 spreads these over the cluster, and reads just those ranges. A large package is read by many tasks. A WARC file that
 no index names is streamed once to find its ranges.
 
-Executors open the packages through PyArrow, so they may lie on a shared mount, in HDFS or in an object store.
+Executors open the packages through PyArrow, so they may lie on a shared mount, in HDFS or in an object store. The
+session's S3 settings go with the tasks.
 """
 
 import gzip
@@ -16,15 +17,17 @@ import re
 import uuid
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 from itertools import chain, islice
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, S3FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +45,7 @@ from flowlens.llm.warc import (
 from flowlens.llm.zips import STORED, Member, inflate, list_members, read_member
 from flowlens.operators.joins import skew_join
 from flowlens.session import shuffle_partitions
-from flowlens.storage.direct import direct_access
+from flowlens.storage.direct import direct_access, s3_options
 from flowlens.storage.files import Folder
 from flowlens.storage.scratch import Workspace, materialize
 
@@ -52,6 +55,9 @@ STRIPE_BYTES = 2**20
 INDEX_BATCH_ROWS = 10_000
 UNKNOWN_DATE = datetime(1970, 1, 1)
 GZIP_LEVEL = 4
+# Up to this size, the table of repeated payloads goes to the pages, and no html is shuffled.
+MAX_BROADCAST_BYTES = 2**24
+BYTES_BESIDE_URL = 96
 
 WARC_NAME = "data.warc.gz"
 WARC_MEMBER = re.compile(r"(.*/)?[^./][^/]*\.warc(\.gz)?")
@@ -85,18 +91,23 @@ def write_packages(
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), text_of("html").alias("html"))
     hashed, page = rows.withColumn("content", F.unhex(F.sha2("html", 256))), F.struct("page_id", "url")
     latest = hashed.groupBy("content").agg(F.max(page).alias("latest"), F.count("*").alias("pages"))
-    marked = skew_join(hashed, latest.where(F.col("pages") > 1).hint("shuffle_hash"), "content", "left")
     original = F.when(page != F.col("latest"), F.col("latest")).alias("original")
-    records = marked.select("page_id", "url", F.col("html").cast("binary").alias("payload"), original)
-    write = partial(_write_task, target.target_uri(), date, package_bytes, arrow_schema(PACKAGES))
+    write = partial(_write_task, _storage_of(pages), target.target_uri(), date, package_bytes, arrow_schema(PACKAGES))
     with Workspace() as work:
+        repeated = work.store(latest.where(F.col("pages") > 1).drop("pages"))
+        marked = skew_join(hashed, _sized(repeated), "content", "left")
+        records = marked.select("page_id", "url", F.col("html").cast("binary").alias("payload"), original)
         return work.keep(work.store(records.mapInArrow(write, PACKAGES)))
 
 
 def find_packages(spark: SparkSession, folder: str) -> DataFrame:
-    """The `path` of every `.wacz` and `.zip` file below a folder, for packages that came without a list."""
+    """The `path` of every `.wacz` and `.zip` file below a folder, for packages that came without a list.
+
+    A mount is resolved to the folder behind it, and a folder without `direct_access` is refused.
+    """
+    direct_access(spark, folder)
     files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{wacz,zip}")
-    return files.load(folder).select(F.col("_metadata.file_path").alias("path"))
+    return files.load(unquote(Folder(spark, folder).target_uri())).select(F.col("_metadata.file_path").alias("path"))
 
 
 def locate_records(packages: DataFrame) -> DataFrame:
@@ -108,7 +119,7 @@ def locate_records(packages: DataFrame) -> DataFrame:
     compressed as a whole, so that its records have no ranges.
     """
     paths = packages.select("path").dropna().repartition(shuffle_partitions(packages.sparkSession), "path").distinct()
-    return paths.mapInArrow(partial(_locate_task, arrow_schema(LOCATIONS)), LOCATIONS)
+    return paths.mapInArrow(partial(_locate_task, _storage_of(packages), arrow_schema(LOCATIONS)), LOCATIONS)
 
 
 def read_records(locations: DataFrame) -> DataFrame:
@@ -119,7 +130,8 @@ def read_records(locations: DataFrame) -> DataFrame:
     striped = locations.select("path", "offset", "length", "gzipped", F.expr(f"offset div {STRIPE_BYTES} AS stripe"))
     # Locations are tiny beside the bytes that they stand for, so Spark must not merge these partitions.
     dealt = striped.repartition(shuffle_partitions(locations.sparkSession), "path", "stripe")
-    return dealt.sortWithinPartitions("path", "offset").mapInArrow(partial(_read_task, arrow_schema(RECORDS)), RECORDS)
+    read = partial(_read_task, _storage_of(locations), arrow_schema(RECORDS))
+    return dealt.sortWithinPartitions("path", "offset").mapInArrow(read, RECORDS)
 
 
 def summarize_captures(records: DataFrame) -> DataFrame:
@@ -141,29 +153,53 @@ def summarize_captures(records: DataFrame) -> DataFrame:
     return responses.unionByName(resolved, allowMissingColumns=True).drop("record_id", "refers_to_record")
 
 
-def _resolve(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+def _sized(repeated: DataFrame) -> DataFrame:
+    """The repeated payloads, to be broadcast if they are few. Urls pack too well to go by the size of their files."""
+    size = repeated.agg(F.sum(F.octet_length(text_of("latest.url")) + BYTES_BESIDE_URL)).first()[0] or 0
+    return repeated.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "shuffle_hash")
+
+
+@dataclass(frozen=True)
+class _Storage:
+    """How tasks reach packages by their URIs, given the session's `s3_options`."""
+
+    s3: Mapping[str | None, Mapping[str, str]]
+
+    def resolve(self, uri: str) -> tuple[FileSystem, str]:
+        uri = re.sub(r"^s3[an]:", "s3:", uri)
+        address = urlsplit(uri)
+        if address.scheme == "s3" and (options := self.s3.get(address.netloc, self.s3[None])):
+            return S3FileSystem(**options), address.netloc + unquote(address.path)
+        return FileSystem.from_uri(uri)
+
+    @contextmanager
+    def opened(self, path: str) -> Iterator[pa.NativeFile]:
+        """A package for range reads. Whatever is wrong with its content is reported with its path."""
+        filesystem, name = self.resolve(path)
+        with filesystem.open_input_file(name) as file:
+            try:
+                yield file
+            except (ValueError, KeyError, zlib.error) as error:
+                raise ValueError(f"cannot read {path}: {error}") from error
 
 
-@contextmanager
-def _opened(path: str) -> Iterator[pa.NativeFile]:
-    """A package for range reads. Whatever is wrong with its content is reported with its path."""
-    filesystem, name = _resolve(path)
-    with filesystem.open_input_file(name) as file:
-        try:
-            yield file
-        except (ValueError, KeyError, zlib.error) as error:
-            raise ValueError(f"cannot read {path}: {error}") from error
+def _storage_of(rows: DataFrame) -> _Storage:
+    return _Storage(s3_options(rows.sparkSession))
 
 
 def _write_task(
-    folder: str, date: datetime, package_bytes: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    storage: _Storage,
+    folder: str,
+    date: datetime,
+    package_bytes: int,
+    schema: pa.Schema,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     blocks = (batch[block] for batch in batches for block in block_slices(batch["payload"]))
     pages = chain.from_iterable(block.to_pylist() for block in blocks)
     for first in pages:
         path = f"{folder}/{uuid.uuid4().hex}.wacz"
-        filesystem, name = _resolve(path)
+        filesystem, name = storage.resolve(path)
         with filesystem.open_output_stream(name) as stream, zipfile.ZipFile(stream, "w") as package:
             n_records = _fill_package(package, chain([first], pages), date, package_bytes)
         yield pa.record_batch([[path], [n_records]], schema)
@@ -201,9 +237,9 @@ def _add_member(package: zipfile.ZipFile, name: str, pieces: Iterable[bytes]) ->
     return {"name": posixpath.basename(name), "path": name, "hash": f"sha256:{digest.hexdigest()}", "bytes": size}
 
 
-def _locate_task(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _locate_task(storage: _Storage, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-        with _opened(path) as file:
+        with storage.opened(path) as file:
             locations = _record_ranges(file)
             while some := list(islice(locations, INDEX_BATCH_ROWS)):
                 yield pa.record_batch([[path] * len(some), *map(list, zip(*some))], schema)
@@ -250,16 +286,16 @@ def _index_lines(file: pa.NativeFile, index: Member) -> Iterator[bytes]:
     yield unfinished
 
 
-def _read_task(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_task(storage: _Storage, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         stripes = run_bounds(pc.dictionary_encode(batch["path"]).indices.to_numpy(), batch["stripe"].to_numpy())
         for first, stop in zip(stripes, stripes[1:]):
-            yield pa.RecordBatch.from_pylist(_read_stripe(batch[first:stop].to_pylist()), schema)
+            yield pa.RecordBatch.from_pylist(_read_stripe(storage, batch[first:stop].to_pylist()), schema)
 
 
-def _read_stripe(locations: list[dict]) -> list[dict]:
+def _read_stripe(storage: _Storage, locations: list[dict]) -> list[dict]:
     start, end = locations[0]["offset"], max(location["offset"] + location["length"] for location in locations)
-    with _opened(locations[0]["path"]) as file:
+    with storage.opened(locations[0]["path"]) as file:
         stripe, records = file.read_at(end - start, start), []
         for location in locations:
             at = location["offset"] - start

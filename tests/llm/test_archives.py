@@ -13,11 +13,14 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
+from flowlens.llm import archives
 from flowlens.llm.archives import find_packages, locate_records, read_records, summarize_captures, write_packages
 from flowlens.llm.jobs import archived_pages
 from flowlens.llm.warc import parse_record
 from flowlens.llm.zips import list_members, read_member
 from flowlens.plans.statements import statement_for
+from flowlens.storage.direct import NoDirectAccess
+from flowlens.storage.scratch import Workspace
 from tests.llm.support import ODD_TEXTS, cluttered, prose, run_corpus_sql, sample_rows, write_tables
 from tests.support import assert_same_table, tuples
 
@@ -147,3 +150,54 @@ def test_a_damaged_record_is_refused():
         parse_record(signed.replace(b"hello", b"jello"))
     with pytest.raises(ValueError, match="no whole WARC record"):
         parse_record(RECORD[:-7])
+
+
+@pytest.mark.parametrize("is_broadcast", [True, False], ids=["few repeated payloads", "many"])
+def test_captures_equal_a_comparison_of_all_pages(spark, tmp_path, monkeypatch, is_broadcast):
+    plans, store = [], Workspace.store
+
+    def recording(work: Workspace, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(work, rows)
+
+    monkeypatch.setattr(Workspace, "store", recording)
+    monkeypatch.setattr(archives, "MAX_BROADCAST_BYTES", 10**6 if is_broadcast else 100)
+    chance, htmls = random.Random(5), [*ODD_TEXTS, *(prose(seed, 30) for seed in range(80)), *["<p>hot</p>"] * 40]
+    rows = [(page_id, f"http://example.org/{page_id}", chance.choice(htmls)) for page_id in range(-50, 150)]
+    expected = []
+    for page_id, _, html in rows:
+        payload, last = (html or "").encode(), max(other for other, _, same in rows if (same or "") == (html or ""))
+        capture = ("response", None) if page_id == last else ("revisit", last)
+        expected.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *capture))
+
+    assert tuples(archived_pages(spark, write_tables(tmp_path, pages=spark.createDataFrame(rows, PAGES)))) == expected
+    (writing,) = (plan for plan in plans if "MapInArrow" in plan)
+    assert ("Exchange hashpartitioning" not in writing) == is_broadcast
+
+
+def test_packages_are_written_and_found_through_a_mount(spark, tmp_path, configure):
+    configure({"fs.viewfs.mounttable.crawls.link./packages": tmp_path.as_uri()})
+    folder = "viewfs://crawls/packages/new"
+    written = write_packages(spark.createDataFrame([(1, "u", "a"), (2, "v", "b")], PAGES), folder)
+    for packages in (written, find_packages(spark, folder)):
+        assert tuples(read_records(locate_records(packages)), "page_id", "payload") == [(1, b"a"), (2, b"b")]
+
+
+def test_a_folder_that_tasks_cannot_open_is_refused_before_any_page_is_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("flowlens.storage.files.Folder.target_uri", lambda folder: "unknown://host/packages")
+    pages = spark.range(1).selectExpr("id AS page_id", "'u' AS url", "string(raise_error('read')) AS html")
+    with pytest.raises(NoDirectAccess):
+        write_packages(pages, str(tmp_path))
+
+
+def test_tasks_get_the_settings_of_each_bucket(spark, configure):
+    # The keys and buckets are made up for the test.
+    settings = {"access.key": "a", "secret.key": "b", "endpoint.region": "eu-west-1"}
+    configure({f"fs.s3a.{key}": value for key, value in settings.items()})
+    configure({"fs.s3a.bucket.far.away.endpoint.region": "ap-south-1"})
+    storage = archives._storage_of(spark.range(1))
+    resolved = [storage.resolve(uri) for uri in ("s3a://near/a%20b.wacz", "s3://far.away/c.wacz")]
+    assert [(filesystem.region, name) for filesystem, name in resolved] == [
+        ("eu-west-1", "near/a b.wacz"),
+        ("ap-south-1", "far.away/c.wacz"),
+    ]
