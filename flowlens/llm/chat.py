@@ -3,14 +3,20 @@
 Self-joins double each message's path towards its root, so a tree of depth d takes log2(d) passes over ids and
 scores. The leaves then know their whole path's score and are ranked. The chosen paths are unfolded again through the
 same passes, and only then do they meet the texts. No tree is gathered in one task; only its chosen paths are.
+
+A path leaves the passes once it has reached its root, and joins the unfolding at the first pass that it needs. So the
+extra passes of one deep conversation write and shuffle only that conversation.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.llm.blocks import text_of
 from flowlens.llm.templates import ChatTemplate
-from flowlens.operators.joins import skew_join
+from flowlens.operators.joins import MAX_BROADCAST_KEYS, skew_join
 from flowlens.operators.paging import top_per_key
 from flowlens.storage.scratch import Workspace
 
@@ -61,13 +67,11 @@ def choose_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     with Workspace() as work:
         passes = _double_paths(_links(messages), work)
         parents = passes[0].select("conv_id", F.col("above").alias("message_id")).distinct()
-        leaves = passes[-1].where(F.col("above").isNull()).join(parents.hint(NO_BROADCAST), MESSAGE, "left_anti")
+        leaves = _finished(passes).join(parents.hint(NO_BROADCAST), MESSAGE, "left_anti")
         scored = leaves.withColumn("score", F.col("total") / F.col("length"))
         best = top_per_key(scored, ["conv_id"], [F.desc("score"), F.desc("length"), F.asc("message_id")], branches)
-        steps = best.selectExpr("conv_id", "position AS branch", "score", "length - 1 AS place", "message_id")
-        for number in reversed(range(len(passes) - 1)):
-            steps = _add_ancestors(steps, passes[number], 2**number)
-        return work.keep(work.store(steps))
+        ends = best.selectExpr("conv_id", "position AS branch", "score", "length - 1 AS place", "message_id")
+        return work.keep(work.store(_unfold(work.store(ends), passes)))
 
 
 def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -141,30 +145,51 @@ def _links(messages: DataFrame) -> DataFrame:
     return links.select(*MESSAGE, "link.above", "link.total", F.lit(1).cast("long").alias("length"))
 
 
+def _open(paths: DataFrame) -> DataFrame:
+    return paths.where(F.col("above").isNotNull())
+
+
+def _finished(passes: Sequence[DataFrame]) -> DataFrame:
+    """The paths that have reached a root. Each lies in the one pass that finished it."""
+    return reduce(DataFrame.union, passes).where(F.col("above").isNull())
+
+
 def _double_paths(links: DataFrame, work: Workspace) -> list[DataFrame]:
-    """In pass `n`, each message's path is `2**n` long, unless it has reached a root."""
+    """Pass `n` holds the paths that were open before it. Each is now `2**n` long, unless it has reached a root."""
     passes, open_before = [work.store(links)], None
     while True:
-        paths = passes[-1]
-        unfinished = paths.where(F.col("above").isNotNull())
+        unfinished = _open(passes[-1])
         still_open = unfinished.count()
         # While any open path leads to a root, each pass finishes some. The others run in cycles.
         if still_open in (0, open_before):
             return passes
-        upper = paths.toDF("conv_id", "above", "upper_above", "upper_total", "upper_length").hint(NO_BROADCAST)
-        extended = skew_join(unfinished, upper, ["conv_id", "above"], "left").select(
+        finished = _finished(passes)
+        if still_open <= MAX_BROADCAST_KEYS:
+            finished = finished.join(F.broadcast(unfinished.select("conv_id")), "conv_id", "left_semi")
+        upper = unfinished.union(finished).toDF("conv_id", "above", "upper_above", "upper_total", "upper_length")
+        extended = skew_join(unfinished, upper.hint(NO_BROADCAST), ["conv_id", "above"], "left").select(
             *MESSAGE,
             "upper_above",
             F.col("total") + F.coalesce("upper_total", F.lit(0.0)),
             F.col("length") + F.coalesce("upper_length", F.lit(0)),
         )
-        passes.append(work.store(paths.where(F.col("above").isNull()).union(extended)))
+        passes.append(work.store(extended.toDF(*links.columns)))
         open_before = still_open
 
 
+def _unfold(ends: DataFrame, passes: Sequence[DataFrame]) -> DataFrame:
+    """All steps of the chosen paths, from the last step of each."""
+    steps = ends.limit(0)
+    for number in reversed(range(len(passes) - 1)):
+        distance = 2**number
+        joining = ends.where(F.col("place").between(distance, 2 * distance - 1))
+        steps = _add_ancestors(steps.union(joining), _open(passes[number]), distance)
+    return steps.union(ends.where(F.col("place") == 0))
+
+
 def _add_ancestors(steps: DataFrame, paths: DataFrame, distance: int) -> DataFrame:
-    """Add to each step of a chosen path the one `distance` above it, which `paths` names."""
-    joined = skew_join(steps, paths.select(*MESSAGE, "above").hint(NO_BROADCAST), MESSAGE)
+    """Add to each step of a chosen path the one `distance` above it, which `paths` names if there is one."""
+    joined = skew_join(steps, paths.select(*MESSAGE, "above").hint(NO_BROADCAST), MESSAGE, "left")
     own = F.struct("place", "message_id")
     ancestor = F.struct((F.col("place") - distance).alias("place"), F.col("above").alias("message_id"))
     return joined.select(*BRANCH, "score", F.inline(F.array(own, ancestor))).where(F.col("place") >= 0)

@@ -9,6 +9,7 @@ import pytest
 from flowlens.llm.chat import audit_conversations, choose_paths, format_reply_trees, format_turns
 from flowlens.llm.jobs import formatted_conversations
 from flowlens.llm.templates import ChatTemplate
+from flowlens.storage.scratch import Workspace
 from tests.llm.support import ODD_TEXTS, by_id, cluttered, sample_rows, write_tables
 from tests.support import final_plan, sample_folder, tuples
 
@@ -139,3 +140,20 @@ def test_the_job_writes_the_best_branch_of_a_tree_with_a_very_long_text(spark, t
     source = write_tables(tmp_path, conversations=spark.createDataFrame([(1, *turn) for turn in turns], schema))
     (row,) = formatted_conversations(spark, source).collect()
     assert row.n_turns == 2 and answer in row.text and "poor" not in row.text
+
+
+@pytest.mark.parametrize("max_broadcast_keys", [0, 1000])
+def test_a_deep_conversation_adds_no_pass_over_the_others(spark, monkeypatch, max_broadcast_keys):
+    written, store = [], Workspace.store
+
+    def counting(work: Workspace, rows):
+        written.append((stored := store(work, rows)).count())
+        return stored
+
+    monkeypatch.setattr(Workspace, "store", counting)
+    monkeypatch.setattr("flowlens.llm.chat.MAX_BROADCAST_KEYS", max_broadcast_keys)
+    turns = [(conv_id, turn) for conv_id, length in enumerate([17, *[2] * 200, 1]) for turn in range(length)]
+    rows = [(conv_id, turn, turn - 1 if turn else None, "user", "", 0.0) for conv_id, turn in turns]
+    chosen = choose_paths(spark.createDataFrame(rows, MESSAGES))
+    assert tuples(chosen, "conv_id", "place", "message_id") == [(conv_id, turn, turn) for conv_id, turn in turns]
+    assert written[:6] == [418, 216, 15, 13, 9, 1]
