@@ -10,7 +10,7 @@ from flowlens.llm.compression import apply_quality_rules
 from flowlens.llm.decontamination import MIN_COVERAGE_PERCENT, MIN_TILE_WORDS, find_leaks, flag_contaminated
 from flowlens.llm.jaccard import similarity_classes
 from flowlens.llm.language import MAX_TEXTS, identify_languages, train_language_model
-from flowlens.llm.licenses import LICENSE_NAMES, count_words, find_license_spans, row_key
+from flowlens.llm.licenses import LICENSE_NAMES, TEMPLATES, count_words, find_license_spans, read_templates, row_key
 from flowlens.llm.merkle import MerkleManifest, TreeShape, build_manifest
 from flowlens.llm.negatives import Mining, build_angle_index, mine_hard_negatives
 from flowlens.llm.overlaps import Similarity
@@ -24,13 +24,15 @@ from flowlens.storage.scratch import materialize, scratch_folder
 from flowlens.storage.tables import Store
 
 
-def license_scan(spark: SparkSession, source: str) -> DataFrame:
+def license_scan(spark: SparkSession, source: str, license_texts: str | None = None) -> DataFrame:
     """Say which licenses each document names or quotes, and where.
 
     `n_base`, `first_word`, `last_word` and `base_labels` describe the word-for-word mentions of the four commonest
-    licenses. `labels` and `score` (the best span's, or 0) cover all templates.
+    licenses. `labels` and `score` (the best span's, or 0) cover all templates: the built-in names and notices, and the
+    whole licenses in the folder `license_texts`.
     """
     docs = read_corpus_table(spark, source, "documents")
+    templates = TEMPLATES + (read_templates(spark, license_texts) if license_texts else ())
 
     def of_names(column: str) -> Column:
         return F.when(F.col("template") < len(LICENSE_NAMES), F.col(column))
@@ -38,7 +40,7 @@ def license_scan(spark: SparkSession, source: str) -> DataFrame:
     def listed(labels: str | Column) -> Column:
         return F.array_join(F.sort_array(F.collect_set(labels)), ",")
 
-    by_document = find_license_spans(docs).groupBy("row_key")
+    by_document = find_license_spans(docs, templates).groupBy("row_key")
     found = by_document.agg(
         F.count(of_names("label")).alias("n_base"),
         F.min(of_names("first_word")).alias("first_word"),

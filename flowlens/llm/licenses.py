@@ -14,6 +14,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from difflib import SequenceMatcher
 from functools import partial
+from posixpath import basename
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,6 +29,7 @@ WORD_BYTES = byte_class(rb"[0-9A-Za-z\x80-\xFF]")
 GRAM_WORDS = 3
 CONTEXT_WORDS = 6
 MAX_TEMPLATE_WORDS = 1_000_000
+MAX_TEMPLATE_BYTES = 2**24
 
 CANDIDATE = ["doc_id", "row_key", "template", "drift", "min_votes"]
 SPANS = "doc_id long, row_key long, template int, label string, first_word long, n_words long, votes long, score double"
@@ -100,6 +102,21 @@ LICENSE_NOTICES = (
 TEMPLATES = LICENSE_NAMES + LICENSE_NOTICES
 
 
+def read_templates(spark: SparkSession, folder: str) -> tuple[Template, ...]:
+    """A template for each whole license text in a folder, labelled with its file's name in lower case, less `.txt`.
+
+    Files without a word are passed over. A folder of over `MAX_TEMPLATE_BYTES` is refused before any file is read.
+    """
+    files = spark.read.format("binaryFile").load(folder)
+    if (files.agg(F.sum("length")).first()[0] or 0) > MAX_TEMPLATE_BYTES:
+        raise ValueError(f"{folder} holds over {MAX_TEMPLATE_BYTES} bytes of license texts; scan in several calls")
+    templates = (
+        Template(basename(path).lower().removesuffix(".txt"), content.decode(errors="replace"))
+        for path, content in sorted(files.select("path", "content").collect())
+    )
+    return tuple(template for template in templates if template.words)
+
+
 def find_license_spans(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
     """One row for each place where a template matches a document.
 

@@ -129,3 +129,18 @@ def test_only_hits_are_shuffled(spark, tmp_path):
     plan = final_plan(find_license_spans(spark.read.parquet(f"{source}/documents.parquet")))
     assert plan.count("Exchange hashpartitioning") == 1
     assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+
+
+def test_whole_licenses_are_read_from_a_folder(spark, tmp_path, monkeypatch):
+    # The license is made up for the test.
+    terms, folder = prose(1, 900), tmp_path / "licenses"
+    folder.mkdir()
+    (folder / "House-1.0.txt").write_text(terms)
+    (folder / "blank.txt").write_text("---\n")
+    texts = [f"MIT License. {terms}", terms[len(terms) // 10 :], terms[len(terms) // 2 :], None]
+    source = write_tables(tmp_path, documents=documents(spark, texts))
+    scanned = tuples(license_scan(spark, source, str(folder)), "doc_id", "base_labels", "labels")
+    assert scanned == [(0, "mit", "house-1.0,mit"), (1, "", "house-1.0"), (2, "", ""), (3, "", "")]
+    monkeypatch.setattr("flowlens.llm.licenses.MAX_TEMPLATE_BYTES", 100)
+    with pytest.raises(ValueError, match="scan in several calls"):
+        license_scan(spark, source, str(folder))
