@@ -74,7 +74,7 @@ def _descending_then_ascending(size: int | None, name: str | None) -> tuple:
     return size is None, -(size or 0), name is None, name or ""
 
 
-def test_a_deep_page_writes_few_rows_and_shuffles_none(spark, monkeypatch):
+def test_a_deep_page_writes_few_rows_and_ends_in_a_top_k(spark, monkeypatch):
     written, materialize = [], cursors.materialize
 
     def counting(rows: DataFrame) -> DataFrame:
