@@ -4,12 +4,15 @@ A *bookmark* is a file's `file_id`, its present name `file`, the `offset` and th
 `mark`: a checksum of its first bytes and of those before the offset. A server writes to a file with a fixed name and
 renames it when it is full, perhaps more than once. So a bookmark goes to whichever of the server's files bears its
 mark. Only a renamed file whose name, size and time are still its bookmark's is not opened at all.
+
+A file may also be compressed as it is rotated. Its bookmark is then found among its unpacked bytes, and the rest is
+read in one go. From there on the bookmark describes the packed bytes, so further renames unpack nothing.
 """
 
 import hashlib
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -28,14 +31,15 @@ from flowlens.storage.scratch import Workspace
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LIVE_NAME = "server.log"
-COMPRESSED = r"\.(gz|bz2|xz|zst|zip)\z"
+PACKED_SUFFIXES = (".gz", ".bz2", ".zst")
+UNREADABLE = r"\.(xz|zip)\z"
 MARK_BYTES = 1024
 BLOCK_BYTES = 16 * 2**20
 READ_AHEAD_BYTES = 2**16
 
 TEXT, LONG = pa.string(), pa.int64()
 BOOKMARK = dict(file_id=TEXT, file=TEXT, is_live=pa.bool_(), modified=LONG, offset=LONG, lines=LONG, mark=TEXT)
-PLACED = pa.schema({**BOOKMARK, "size": LONG, "end_mark": TEXT})
+PLACED = pa.schema({**BOOKMARK, "size": LONG, "end_mark": TEXT, "unpack": pa.bool_()})
 LINES = pa.schema({"file_id": TEXT, "block": LONG, "index": LONG, "line": TEXT, "offset": LONG, "mark": TEXT})
 
 
@@ -45,22 +49,24 @@ def read_appended(
     """The new lines `(file_id, line_no, line)` of `<folder>/<server>/<live_name>*`, and the bookmarks that moved.
 
     Lines count from 1 and end at a line feed. A live file's unfinished last line waits for the next call. Many tasks
-    read a long stretch in blocks. A file that is renamed while it is being read is left for the next call, and
-    compressed files are ignored. The results last as long as the workspace.
+    read a long stretch in blocks, while one task streams a gzip, bzip2 or Zstandard file. Such a file waits for a later
+    call if it is incomplete or its plain twin still exists, and so does any file that is renamed while it is read.
+    A damaged one raises an error, and xz and ZIP files are ignored. The results last as long as the workspace.
     """
     files = LogFiles(*direct_access(spark, folder), live_name, BLOCK_BYTES, uuid.uuid4().hex)
     listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter=f"{live_name}*")
     name = F.substring(path_below(spark, folder, F.col("_metadata.file_path")), 2, 2**30)
     facts = F.col("length").alias("size"), F.unix_millis("modificationTime").alias("modified")
-    listed = listing.select(name.alias("file"), *facts).where(~F.col("file").rlike(COMPRESSED))
+    listed = listing.select(name.alias("file"), *facts).where(~F.col("file").rlike(UNREADABLE))
     if bookmarks is None:
         bookmarks = spark.createDataFrame(pa.schema(BOOKMARK).empty_table())
     both = listed.unionByName(bookmarks.select(*BOOKMARK), allowMissingColumns=True)
     by_server = both.withColumn("server", F.regexp_replace("file", r"[^/]*\z", "")).groupBy("server")
     placed = work.store(by_server.applyInArrow(lambda cases: files.place(cases), from_arrow_schema(PLACED)))
 
-    starts = F.explode(F.sequence("offset", F.col("size") - 1, F.lit(BLOCK_BYTES)))
-    blocks = placed.where(F.col("size") > F.col("offset")).withColumn("block", starts)
+    last_start = F.when(F.col("unpack"), F.col("offset")).otherwise(F.col("size") - 1)
+    starts = F.explode(F.sequence("offset", last_start, F.lit(BLOCK_BYTES)))
+    blocks = placed.where(last_start >= F.col("offset")).withColumn("block", starts)
     dealt = blocks.repartition(shuffle_partitions(spark), "file_id", "block")
     read = work.store(dealt.mapInArrow(files.read_blocks, from_arrow_schema(LINES)))
 
@@ -69,12 +75,14 @@ def read_appended(
     )
     of_file = Window.partitionBy("file_id")
     so_far = F.sum("added").over(of_file.orderBy("block")).alias("so_far")
-    summed = totals.select("*", so_far, (F.min("added").over(of_file) > 0).alias("is_whole")).where("is_whole")
+    is_whole = F.bool_and(F.col("end.mark").isNotNull()).over(of_file).alias("is_whole")
+    summed = totals.select("*", so_far, is_whole).where("is_whole")
     ends = summed.join(placed.select("file_id", "lines"), "file_id")
     ends = work.store(ends.select("file_id", "block", "added", "end", (F.col("lines") + F.col("so_far")).alias("last")))
 
     line_no = F.col("last") - F.col("added") + F.col("index") + 1
-    lines = skew_join(read, ends, ["file_id", "block"]).select("file_id", line_no.alias("line_no"), "line")
+    numbered = skew_join(read.dropna(subset="line"), ends, ["file_id", "block"])
+    lines = numbered.select("file_id", line_no.alias("line_no"), "line")
     reached = ends.groupBy("file_id").agg(F.max("end").alias("end"), F.max("last").alias("last"))
     updates = {"offset": "end.offset", "mark": "end.mark", "lines": "last"}
     advanced = {name: F.coalesce(update, name) for name, update in updates.items()}
@@ -103,35 +111,52 @@ class LogFiles:
         settled = {facts for facts in files.keys() & bookmarks.keys() if not bookmarks[facts]["is_live"]}
         seeking = sorted((bookmarks[facts] for facts in bookmarks.keys() - settled), key=lambda old: -old["offset"])
         changed, placed = [files[facts] for facts in sorted(files.keys() - settled)], []
-        for file in sorted(changed, key=self._is_live):
-            if own := next((old for old in seeking if self._bears(file, old)), None):
-                seeking.remove(own)
-            else:
+        names = {name for name, _, _ in files}
+        claimed = [(file, self._claim(file, seeking)) for file in sorted(changed, key=self._is_live)]
+        for file, own in claimed:
+            if unpack := not own and file["file"].endswith(PACKED_SUFFIXES):
+                if file["file"].rpartition(".")[0] in names:
+                    continue
+                own = self._claim_unpacked(file, seeking)
+            if not own:
                 file_id = hashlib.sha256(f"{self.call} {file['file']}".encode()).hexdigest()[:32]
                 own = {"file_id": file_id, "offset": 0, "lines": 0}
             if not self._is_live(file) or own.get("file") != file["file"] or file["size"] > own["offset"]:
                 facts = {name: file[name] for name in ("file", "size", "modified")}
                 end_mark = self._mark_of(file["file"], file["size"])
-                placed.append({**own, **facts, "is_live": self._is_live(file), "end_mark": end_mark})
+                placed.append({**own, **facts, "is_live": self._is_live(file), "end_mark": end_mark, "unpack": unpack})
         taken = {file["file"] for file in changed}
         lost = (old for old in seeking if self._is_live(old) or old["file"] in taken)
         placed += [{**old, "file": f"{old['file']}~{old['file_id']}", "size": 0} for old in lost]
         return pa.Table.from_pylist(placed, PLACED)
 
     def read_blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The lines that begin in each block. One null line says that the name now belongs to another file."""
+        """The lines that begin in each block. A row without a mark says that the file must wait for a later call."""
         for block in (row for batch in batches for row in batch.to_pylist()):
             try:
                 with self.filesystem.open_input_file(f"{self.root}/{block['file']}") as file:
                     if _mark(file, block["size"]) != (block["end_mark"] or ""):
                         raise FileNotFoundError(block["file"])
-                    lines, offset = self._lines_in(file, block)
-                    mark = _mark(file, offset)
-            except FileNotFoundError:
-                lines, offset, mark = [None], None, None
-            shared = {"file_id": block["file_id"], "block": block["block"], "offset": offset, "mark": mark}
-            columns = {name: [value] * len(lines) for name, value in shared.items()}
-            yield pa.RecordBatch.from_pydict({**columns, "index": range(len(lines)), "line": lines}, LINES)
+                    if block["unpack"]:
+                        for number, lines in enumerate(self._unpacked_lines(file, block)):
+                            yield _rows(block["file_id"], number, lines, block["size"], block["end_mark"])
+                    else:
+                        lines, offset = self._lines_in(file, block)
+                        yield _rows(block["file_id"], block["block"], lines, offset, _mark(file, offset))
+            except (FileNotFoundError, EOFError):
+                yield _rows(block["file_id"], -1, [None], None, None)
+
+    def _unpacked_lines(self, file: pa.NativeFile, block: dict) -> Iterator[list[str | None]]:
+        """The lines past the bookmark, a block at a time. If none is left for the last block, it holds a null."""
+        to_skip, pending = block["offset"], bytearray()
+        for data in _unpacked(file, block["file"], self.block_bytes):
+            searched = len(pending)
+            pending += data[to_skip:]
+            to_skip = max(to_skip - len(data), 0)
+            if end := pending.rfind(b"\n", searched) + 1:
+                yield _split_lines(pending[:end])
+                del pending[:end]
+        yield _split_lines(pending) or [None]
 
     def _lines_in(self, file: pa.NativeFile, block: dict) -> tuple[list[str], int]:
         """A block's lines, and the offset after the last. The byte before a block tells whether a line begins there."""
@@ -148,12 +173,28 @@ class LogFiles:
                 raise FileNotFoundError(block["file"])
             data += more
         end = end or (data.rfind(b"\n") + 1 if block["is_live"] else len(data))
-        text = data[begin:end].decode(errors="replace")
-        return text.removesuffix("\n").split("\n") if text else [], start + end
+        return _split_lines(data[begin:end]), start + end
 
     def _is_live(self, row: dict) -> bool:
         return row["file"].rpartition("/")[2] == self.live_name
 
+    def _claim(self, file: dict, seeking: list[dict]) -> dict | None:
+        """Take the first bookmark whose mark the file bears out of `seeking`."""
+        return next((seeking.pop(place) for place, old in enumerate(seeking) if self._bears(file, old)), None)
+
+    def _claim_unpacked(self, file: dict, seeking: list[dict]) -> dict | None:
+        """Like `_claim`, for the bytes that a compressed file holds. One pass over them serves all bookmarks."""
+        if not seeking:
+            return None
+        try:
+            with self.filesystem.open_input_file(f"{self.root}/{file['file']}") as packed:
+                chunks = _unpacked(packed, file["file"], self.block_bytes)
+                marks = _marks_in(chunks, {old["offset"] for old in seeking})
+        except (FileNotFoundError, EOFError):
+            return None
+        places = (place for place, old in enumerate(seeking) if marks.get(old["offset"]) == old["mark"])
+        return next(map(seeking.pop, places), None)
+
     def _bears(self, file: dict, bookmark: dict) -> bool:
         is_possible = bookmark["is_live"] or not self._is_live(file)
         return is_possible and self._mark_of(file["file"], bookmark["offset"]) == bookmark["mark"]
@@ -170,4 +211,44 @@ def _mark(file: pa.NativeFile, offset: int) -> str | None:
     if file.size() < offset:
         return None
     length = min(offset, MARK_BYTES)
-    return hashlib.sha256(file.read_at(length, 0) + file.read_at(length, offset - length)).hexdigest()[:32]
+    return _checksum(file.read_at(length, 0), file.read_at(length, offset - length))
+
+
+def _marks_in(chunks: Iterable[bytes], offsets: set[int]) -> dict[int, str]:
+    """The mark at each offset that a stream reaches. It is read no further than the last of them."""
+    marks, head, tail, reached = {}, b"", b"", 0
+    for data in chunks:
+        head, tail = (head + data[:MARK_BYTES])[:MARK_BYTES], tail[-MARK_BYTES:] + data
+        reached += len(data)
+        for offset in offsets - marks.keys():
+            if offset <= reached:
+                length, end = min(offset, MARK_BYTES), len(tail) - (reached - offset)
+                marks[offset] = _checksum(head[:length], tail[end - length : end])
+        if len(marks) == len(offsets):
+            break
+    return marks
+
+
+def _checksum(first_bytes: bytes, last_bytes: bytes) -> str:
+    return hashlib.sha256(first_bytes + last_bytes).hexdigest()[:32]
+
+
+def _unpacked(file: pa.NativeFile, name: str, chunk_bytes: int) -> Iterator[bytes]:
+    """What a compressed file holds. One that ends too early raises `EOFError`, and a damaged one `OSError`."""
+    file.seek(0)
+    try:
+        with pa.CompressedInputStream(file, pa.Codec.detect(name).name) as stream:
+            while data := stream.read(chunk_bytes):
+                yield data
+    except OSError as error:
+        raise (EOFError if "Truncated" in str(error) else OSError)(f"cannot unpack {name}: {error}") from error
+
+
+def _split_lines(data: bytearray) -> list[str]:
+    return data.decode(errors="replace").removesuffix("\n").split("\n") if data else []
+
+
+def _rows(file_id: str, block: int, lines: list[str | None], offset: int | None, mark: str | None) -> pa.RecordBatch:
+    shared = {"file_id": file_id, "block": block, "offset": offset, "mark": mark}
+    columns = {name: [value] * len(lines) for name, value in shared.items()}
+    return pa.RecordBatch.from_pydict({**columns, "index": range(len(lines)), "line": lines}, LINES)

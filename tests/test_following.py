@@ -72,6 +72,34 @@ def test_old_bytes_are_not_read_again_and_a_stop_doubles_nothing(spark, store, s
         follow_server_logs(spark, str(server.parent), store.folder, ["INFO"])
 
 
+def compress(plain, name: str) -> bytes:
+    """Rotate a file to a name that says how it is compressed, and return its new bytes."""
+    data = plain.read_bytes()
+    with pa.CompressedOutputStream(str(plain), pa.Codec.detect(name).name) as stream:
+        stream.write(data)
+    return plain.replace(plain.with_name(name)).read_bytes()
+
+
+def test_files_that_are_compressed_as_they_rotate_lose_and_double_nothing(spark, store, server, monkeypatch):
+    monkeypatch.setattr(tails, "BLOCK_BYTES", 70)
+    follower = LogFollower(store, "all", str(server.parent))
+    append(server, header("INFO", "oldest"))
+    compress(server / "server.log", "server.log.2.gz")
+    (server / "server.log.1").write_text(header("INFO", "older"))
+    append(server, header("INFO", "chatter") * 40 + header("ERROR", "cut") + "\tat fr")
+    follower.catch_up()
+
+    append(server, "ame\n" + header("WARN", "unseen") * 3 + "no line end")
+    (server / "server.log.2.gz").rename(server / "server.log.3.gz")
+    compress(server / "server.log.1", "server.log.2.gz")
+    compress(server / "server.log", "server.log.1.gz")
+    append(server, header("INFO", "newest"))
+    whole = read_server_log(spark, "", log_folder=str(server.parent))
+    assert tuples(follower.catch_up().read(), *whole.columns) == tuples(whole)
+    sizes = sorted((f"a+é/{path.name}", path.stat().st_size) for path in server.iterdir())
+    assert tuples(follower.bookmarks.read(), "file", "offset") == sizes
+
+
 def test_a_live_query_starts_on_an_empty_folder(store, server):
     follower = LogFollower(store, "live", str(server.parent)).catch_up()
     assert tuples(follower.read()) == []
@@ -94,7 +122,8 @@ def placed_in(server, bookmarks: list[dict], block_bytes: int = 100) -> tuple[Lo
 
 
 def lines_in(files: LogFiles, file: dict) -> list[str | None]:
-    blocks = [{**file, "block": start} for start in range(file["offset"], file["size"], files.block_bytes)]
+    starts = [file["offset"]] if file["unpack"] else range(file["offset"], file["size"], files.block_bytes)
+    blocks = [{**file, "block": start} for start in starts]
     return pa.Table.from_batches(files.read_blocks([pa.RecordBatch.from_pylist(blocks)]))["line"].to_pylist()
 
 
@@ -109,6 +138,41 @@ def test_blocks_of_any_size_give_every_finished_line_once(server):
     assert set(lines_in(files, file)) == {None}
 
 
+@pytest.mark.parametrize("suffix", tails.PACKED_SUFFIXES)
+@pytest.mark.parametrize(("n_read", "block_bytes"), [(1, 1), (3, 7), (150, 50), (150, 10**6), (200, 1000)])
+def test_a_compressed_file_goes_on_from_its_plain_bookmark(server, suffix, n_read, block_bytes):
+    lines = [f"{number} {'é' * (number % 20)}" if number % 7 else "" for number in range(200)]
+    append(server, "".join(f"{line}\n" for line in lines[:n_read]))
+    _, (plain,) = placed_in(server, [])
+    append(server, "".join(f"{line}\n" for line in lines[n_read:]))
+    compress(server / "server.log", f"server.log.1{suffix}")
+    bookmark = {**plain, "offset": plain["size"], "mark": plain["end_mark"], "size": None}
+    files, (packed,) = placed_in(server, [bookmark], block_bytes)
+    assert packed["file_id"] == plain["file_id"]
+    assert lines_in(files, packed) == [*lines[n_read:], None]
+
+
+@pytest.mark.parametrize("suffix", tails.PACKED_SUFFIXES)
+def test_a_file_that_is_still_being_compressed_waits_and_a_damaged_one_is_named(server, suffix):
+    def last_mark() -> str | None:
+        files, (file,) = placed_in(server, [])
+        *_, last = files.read_blocks([pa.RecordBatch.from_pylist([{**file, "block": 0}])])
+        return last["mark"][0].as_py()
+
+    packed = server / f"server.log.1{suffix}"
+    append(server, "".join(f"line {number}\n" for number in range(5000)))
+    data = compress(server / "server.log", packed.name)
+    assert last_mark() is not None
+    packed.write_bytes(data[: len(data) // 2])
+    assert last_mark() is None
+    # The damage is made up for the test.
+    packed.write_bytes(b"not compressed at all" + data)
+    with pytest.raises(OSError, match=packed.name):
+        last_mark()
+    (server / "server.log.1").write_text("its plain twin\n")
+    assert [file["file"] for file in placed_in(server, [])[1]] == ["server.log.1"]
+
+
 def test_bookmarks_follow_numbered_rotations_and_give_up_the_name_of_a_lost_file(server):
     for name in ("server.log", "server.log.1", "server.log.2"):
         (server / name).write_text(f"once {name}\n")
