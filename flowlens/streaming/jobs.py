@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowlens.session import in_parallel
 from flowlens.sources.feeds import Feed, open_feed
+from flowlens.sources.fingerprints import fingerprint
 from flowlens.sources.history import Source, read_table
 from flowlens.sources.replays import Backlog, Replay
 from flowlens.storage.tables import Store
@@ -119,7 +120,8 @@ def stream_overdue_alerts(
     """Raise an alert when a task passes its due date unclosed, and withdraw it if a late event clears the task."""
     store = Store(spark, output)
     alerts = OverdueAlerts(store)
-    start = partial(alerts.start, audit_task=partial(read_table, spark, source, "audit_task"))
+    version = partial(fingerprint, spark, source, ["audit_task"])
+    start = partial(alerts.start, audit_task=partial(read_table, spark, source, "audit_task"), version=version)
     _run(store, "overdue_alerts", start, [open_feed(store, source, "task_event", feeds)], interval)
     return alerts.read()
 

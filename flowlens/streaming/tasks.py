@@ -3,6 +3,7 @@
 Both queries keep one small row of state per task and have no watermark, so no event is ever too late.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -70,8 +71,28 @@ class OverdueAlerts:
         self._watch = store.upsert_table("overdue_watch", merge)
         self._alerts = store.upsert_table("overdue_alerts", merge)
 
-    def start(self, events: DataFrame, audit_task: Lookup, interval: str | None = None) -> StreamingQuery:
-        """A task's due date is looked up with each of its events, and those of all tasks at each start."""
+    def start(
+        self,
+        events: DataFrame,
+        audit_task: Lookup,
+        interval: str | None = None,
+        version: Callable[[], str | None] = lambda: None,
+    ) -> StreamingQuery:
+        """A task's due date is looked up with each of its events, and those of all tasks at each start.
+
+        A live query also looks them all up before a batch, unless the `version` of `audit_task` is known and unchanged.
+        """
+        followed = version() if interval else None
+
+        def handle_batch(changed: DataFrame, tag: str) -> None:
+            nonlocal followed
+            if interval:
+                current = version()
+                if self._watch.exists() and (current is None or current != followed):
+                    self._follow_due_dates(due_dates())
+                followed = current
+            self._advance(due_dates, changed)
+
         due_dates = runner.static_side(lambda: audit_dates(audit_task()).select("task_id", "due_date"), interval)
         if self._watch.exists():
             self._follow_due_dates(due_dates())
@@ -79,12 +100,12 @@ class OverdueAlerts:
             F.min(F.when(F.col("type").isin(CLOSING_EVENTS), F.col("log_time"))).alias("closed_at"),
             F.max("log_time").alias("last_seen"),
         )
-        return runner.start(tasks, self._store, "overdue_alerts", partial(self._advance, due_dates), interval)
+        return runner.start(tasks, self._store, "overdue_alerts", handle_batch, interval)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
 
-    def _advance(self, due_dates: Lookup, changed: DataFrame, tag: str) -> None:
+    def _advance(self, due_dates: Lookup, changed: DataFrame) -> None:
         with runner.computed(changed):
             clock = changed.agg(F.greatest(F.max("last_seen"), _time(self._clock())).cast("string")).first()[0]
             self._take_in(changed.drop("last_seen").join(due_dates(), "task_id", "left"), clock)

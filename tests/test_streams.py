@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from flowlens.plans.statements import statement_for
 from flowlens.registry import jobs_in
@@ -14,6 +15,7 @@ from flowlens.sources.feeds import open_feed
 from flowlens.streaming import jobs, runner
 from flowlens.streaming.fleet import LogLevels
 from flowlens.streaming.requests import Pairing, VariableEvents
+from flowlens.streaming.tasks import OverdueAlerts
 from flowlens.streaming.variables import LatestVariables
 from tests.support import assert_same_table, at, deliver, records, run_sql, sample_folder, tuples, write_source
 
@@ -162,6 +164,27 @@ def test_alerts_are_raised_by_the_clock_and_withdrawn_by_late_events(feed, tmp_p
     assert alerts((3, 1, "COMPLETED", at(days=1)), (4, 2, "ABORTED", at(days=3))) == [(2, "closed_late")]
 
 
+def test_live_alerts_follow_moved_due_dates_without_a_restart(spark, store, tmp_path, monkeypatch):
+    def set_due_dates(*rows: tuple) -> str:
+        return write_source(tmp_path / "source", audit_task=records("task_id due_date", *rows))
+
+    def run_live(query: StreamingQuery) -> None:
+        try:
+            query.processAllAvailable()
+            assert tuples(OverdueAlerts(store).read(), "task_id") == [(1,)]
+            set_due_dates((1, at(days=9)), (2, at(days=2)))
+            deliver(feeds, "task_event", events((3, 3, "UPDATED", at(days=6))))
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+    source, feeds = set_due_dates((1, at(days=1))), tmp_path / "feeds"
+    deliver(feeds, "task_event", events((1, 1, "ACTIVATED", at()), (2, 2, "ACTIVATED", at(days=5))))
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", run_live)
+    alerts = jobs.stream_overdue_alerts(spark, source, store.folder, str(feeds), "1 second")
+    assert tuples(alerts, "task_id", "due_date") == [(2, at(days=2))]
+
+
 def test_events_behind_the_allowed_delay_are_dropped(feed, tmp_path):
     source = write_source(
         tmp_path / "source", task_variable=records("id task_id name value", (1, 1, "requestId", "R1"))
