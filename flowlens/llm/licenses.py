@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from flowlens.llm.arrays import bounds_of, to_binaries, to_lists
 from flowlens.llm.blocks import Columns, arrow_schema, map_blocks, text_function, text_of
+from flowlens.llm.license_texts import BSD_3_CLAUSE, ISC, MIT, ZLIB
 from flowlens.llm.words import Words, byte_class, in_class
 
 WORD_BYTES = byte_class(rb"[0-9A-Za-z\x80-\xFF]")
@@ -99,7 +100,10 @@ LICENSE_NOTICES = (
     Template("unlicense", "This is free and unencumbered software released into the public domain."),
 )
 
-TEMPLATES = LICENSE_NAMES + LICENSE_NOTICES
+# A whole text marks all of a quoted license, and finds it even if its telling sentence was reworded.
+WHOLE_LICENSES = (Template("mit", MIT), Template("bsd", BSD_3_CLAUSE), Template("isc", ISC), Template("zlib", ZLIB))
+
+TEMPLATES = LICENSE_NAMES + LICENSE_NOTICES + WHOLE_LICENSES
 
 
 def read_templates(spark: SparkSession, folder: str) -> tuple[Template, ...]:

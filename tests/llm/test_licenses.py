@@ -4,7 +4,7 @@ import re
 import pytest
 
 from flowlens.llm.jobs import license_scan
-from flowlens.llm.licenses import CONTEXT_WORDS, TEMPLATES, Template, find_license_spans
+from flowlens.llm.licenses import CONTEXT_WORDS, TEMPLATES, WHOLE_LICENSES, Template, find_license_spans
 from tests.llm.support import (
     ODD_TEXTS,
     ascii_lower,
@@ -80,6 +80,14 @@ def test_a_notice_is_found_despite_inserted_dropped_and_changed_words(spark):
     ]
 
 
+def test_a_whole_license_is_found_without_its_telling_sentence(spark, tmp_path):
+    texts = [f"{prose(1, 40)} {' '.join(whole.words[15:])} {prose(2, 40)}" for whole in WHOLE_LICENSES]
+    scanned = license_scan(spark, write_tables(tmp_path, documents=documents(spark, texts)))
+    assert tuples(scanned, "doc_id", "labels", "score") == [
+        (doc_id, whole.label, (len(whole.words) - 15) / len(whole.words)) for doc_id, whole in enumerate(WHOLE_LICENSES)
+    ]
+
+
 def test_own_templates_repeated_rows_and_rows_without_an_id(spark):
     docs = rows_as_documents(spark, [(1, "Beerware, beerware"), (1, "Beerware, beerware"), (None, "beerware")])
     spans = find_license_spans(docs, [Template("beer", "BEERWARE")])
