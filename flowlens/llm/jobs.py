@@ -1,5 +1,7 @@
 """Corpus preparation."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +14,15 @@ from flowlens.llm.jaccard import similarity_classes
 from flowlens.llm.language import MAX_TEXTS, identify_languages, train_language_model
 from flowlens.llm.licenses import LICENSE_NAMES, TEMPLATES, count_words, find_license_spans, read_templates, row_key
 from flowlens.llm.merkle import MerkleManifest, TreeShape, build_manifest
-from flowlens.llm.negatives import Mining, build_angle_index, mine_hard_negatives
+from flowlens.llm.negatives import Mining, build_angle_index, mine_hard_negatives, stored_angle_index
 from flowlens.llm.overlaps import Similarity
 from flowlens.llm.packing import pack_pieces
 from flowlens.llm.quality import MAX_EXAMPLES, MIN_GOOD_SCORE, quality_score, train_quality_model
 from flowlens.llm.repeats import SuffixSampling, cut_repeats
-from flowlens.llm.sharding import assign_shards, even_layout, place_of
+from flowlens.llm.sharding import Shard, assign_shards, even_layout, moves_between, place_of, write_shards
 from flowlens.llm.tables import is_held_out, read_corpus_table
 from flowlens.llm.tokens import SEQUENCE_TOKENS, tokenize_into_pieces
+from flowlens.sources.fingerprints import fingerprint
 from flowlens.storage.scratch import materialize, scratch_folder
 from flowlens.storage.tables import Store
 
@@ -135,6 +138,37 @@ def shard_plan(spark: SparkSession, source: str, n_shards: int = 16) -> DataFram
     return assigned.select("document.*", F.lit("key").alias("law"), "shard", "slot", grown, "region", "rack")
 
 
+def sharded_corpus(
+    spark: SparkSession,
+    source: str,
+    folder: str | None = None,
+    layout: Sequence[Mapping] | int = 16,
+    key: str = "doc_id",
+) -> DataFrame:
+    """Write all documents to a new folder of shards, and count the documents in each shard that got any.
+
+    A layout is a number of equal shards, or a list of shards, each with its `region`, `rack` and `number`, and perhaps
+    a `weight` or `vacant`.
+    """
+    assigned = assign_shards(read_corpus_table(spark, source, "documents"), _shards_of(layout), key)
+    folder = folder or f"{scratch_folder(spark)}/shards"
+    write_shards(assigned, folder)
+    written = spark.read.schema(assigned.schema).parquet(folder)
+    return written.groupBy("region", "rack", "shard").agg(F.count("*").alias("n_documents"))
+
+
+def shard_moves(
+    spark: SparkSession,
+    source: str,
+    layout: Sequence[Mapping] | int = 16,
+    new_layout: Sequence[Mapping] | int = 17,
+    key: str = "doc_id",
+) -> DataFrame:
+    """List the documents that must move when shards are opened, closed or given other weights, and how far."""
+    docs = read_corpus_table(spark, source, "documents")
+    return moves_between(docs, _shards_of(layout), _shards_of(new_layout), key)
+
+
 def corpus_manifest(
     spark: SparkSession, source: str, output: str | None = None, arity: int = 3, stride: int = 4
 ) -> DataFrame:
@@ -143,16 +177,53 @@ def corpus_manifest(
     return build_manifest(docs, Store(spark, output), TreeShape(arity, stride)).proofs()
 
 
-def manifest_violations(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """List the documents that were changed, removed or added since the manifest in the output folder was stored."""
-    checked = MerkleManifest(Store(spark, output)).verify(read_corpus_table(spark, source, "documents"))
+def document_proofs(spark: SparkSession, source: str, output: str, root: str | None = None) -> DataFrame:
+    """Extract the proofs of the source's documents, which may be few, from the manifest in the output folder.
+
+    An id that the manifest lacks gets no row. Given a published `root`, a manifest with another one is refused.
+    """
+    return _trusted_manifest(spark, output, root).proofs(read_corpus_table(spark, source, "documents"))
+
+
+def manifest_violations(spark: SparkSession, source: str, output: str, root: str | None = None) -> DataFrame:
+    """List the documents that were changed, removed or added since the manifest in the output folder was stored.
+
+    Given a published `root`, a manifest with another one is refused, so building it again hides no change.
+    """
+    checked = _trusted_manifest(spark, output, root).verify(read_corpus_table(spark, source, "documents"))
     fault = F.when(F.col("leaf").isNull(), "added").when(F.col("folded_root").isNull(), "removed").otherwise("changed")
     return checked.where(~F.col("verified")).select("doc_id", fault.alias("fault"))
 
 
 def hard_negatives(
-    spark: SparkSession, source: str, anchor_step: int = 50, positives: int = 5, negatives: int = 3
+    spark: SparkSession,
+    source: str,
+    anchor_step: int = 50,
+    positives: int = Mining.positives,
+    negatives: int = Mining.negatives,
+    min_percent: int = Mining.min_percent,
+    max_percent: int = Mining.max_percent,
+    index_folder: str | None = None,
 ) -> DataFrame:
-    """Pair each embedding whose id is a multiple of `anchor_step` with its best positives and their hard negatives."""
-    index = build_angle_index(read_corpus_table(spark, source, "embeddings"))
-    return mine_hard_negatives(index, F.col("vec_id") % anchor_step == 0, Mining(positives, negatives))
+    """Pair each embedding whose id is a multiple of `anchor_step` with its best positives and their hard negatives.
+
+    An index that is kept in `index_folder` serves later runs for as long as the embeddings' files stay the same.
+    """
+    mining = Mining(positives, negatives, min_percent, max_percent)
+    embeddings = read_corpus_table(spark, source, "embeddings")
+    if index_folder:
+        index = stored_angle_index(embeddings, Store(spark, index_folder), fingerprint(spark, source, ["embeddings"]))
+    else:
+        index = build_angle_index(embeddings)
+    return mine_hard_negatives(index, F.col("vec_id") % anchor_step == 0, mining)
+
+
+def _shards_of(layout: Sequence[Mapping] | int) -> list[Shard]:
+    return even_layout(layout) if isinstance(layout, int) else [Shard(**shard) for shard in layout]
+
+
+def _trusted_manifest(spark: SparkSession, output: str, root: str | None) -> MerkleManifest:
+    manifest = MerkleManifest(Store(spark, output))
+    if root is not None and root.lower() != manifest.root:
+        raise ValueError(f"the manifest in {output} has the root {manifest.root}, not {root}")
+    return manifest

@@ -25,7 +25,9 @@ from flowlens.llm.blocks import Columns, arrow_schema, release_memory, to_batch
 from flowlens.operators.paging import top_per_key
 from flowlens.session import shuffle_partitions
 from flowlens.storage.scratch import Workspace
+from flowlens.storage.tables import Store
 
+INDEX_TABLE = "angle_index"
 SCALE = 256
 # The inner product of two shorter vectors fits in 63 bits.
 MAX_NORM = 2**31
@@ -86,6 +88,16 @@ def build_angle_index(
         return AngleIndex(work.keep(work.store(vectors.mapInArrow(describe, INDEX))), size, dimensions)
 
 
+def stored_angle_index(embeddings: DataFrame, store: Store, version: str, scale: int = SCALE) -> AngleIndex:
+    """The store's index, which is built anew unless it was made from this `version` of the embeddings at this scale."""
+    table, origin = store.table(INDEX_TABLE), {"version": version, "scale": scale}
+    if table.manifest().notes.get("origin") != origin:
+        built = build_angle_index(embeddings, scale)
+        table.replace(built.rows, notes={"origin": origin, "size": built.size, "dimensions": built.dimensions})
+    stored = table.manifest()
+    return AngleIndex(table.read(stored.version), stored.notes["size"], stored.notes["dimensions"])
+
+
 def mine_hard_negatives(index: AngleIndex, is_anchor: Column, mining: Mining = Mining()) -> DataFrame:
     """`anchor_id`, `positive_id`, `rank` from 1, `negative_id`, `positive_score` and `negative_score`.
 

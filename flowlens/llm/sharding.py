@@ -99,6 +99,19 @@ def write_shards(assigned: DataFrame, folder: str) -> None:
     assigned.sortWithinPartitions(*levels, "slot").write.partitionBy(levels).parquet(folder)
 
 
+def moves_between(docs: DataFrame, old: Sequence[Shard], new: Sequence[Shard], key: str = "doc_id") -> DataFrame:
+    """The `doc_id` of each row whose place differs under two layouts, with its `old` and its `new` place.
+
+    `crosses` names the highest level at which the two differ: `region`, `rack` or `shard`. Nothing is shuffled, and
+    only the id and the key are read. Odd rows are placed as in `assign_shards`, and repeated rows move together.
+    """
+    places = F.struct(place_of(F.col(key), old).alias("old"), place_of(F.col(key), new).alias("new"))
+    # A generator keeps the filter below from being pushed down, which would repeat the descents.
+    placed = docs.select("doc_id", F.inline(F.array(places)))
+    crossings = (F.when(F.col("old")[level] != F.col("new")[level], level) for level in ("region", "rack", "shard"))
+    return placed.withColumn("crosses", F.coalesce(*crossings)).where(F.col("crosses").isNotNull())
+
+
 def _check_layout(layout: Sequence[Shard]) -> None:
     if len({shard.number for shard in layout}) < len(layout):
         raise ValueError("two shards have the same number")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.llm.jobs import corpus_manifest, manifest_violations
+from flowlens.llm.jobs import corpus_manifest, document_proofs, manifest_violations
 from flowlens.llm.merkle import DOCUMENT_FIELDS, MerkleManifest, TreeShape, build_manifest
 from tests.llm.support import ODD_TEXTS, sample_rows, write_tables
 from tests.support import sample_folder, tuples
@@ -113,6 +113,17 @@ def test_changed_removed_and_added_documents_are_found(spark, store, tmp_path):
     assert tuples(manifest_violations(spark, source, store.folder)) == sorted(faults)
 
 
+def test_an_excerpt_is_proved_only_under_the_published_root(spark, store, tmp_path):
+    rows = sources_of(5, 2)
+    root = build_manifest(corpus(spark, rows), store).root
+    excerpt = write_tables(tmp_path, documents=corpus(spark, [rows[3], {"doc_id": 9999}]))
+    expected = [proof for proof in expected_proofs(rows) if proof[0] == rows[3]["doc_id"]]
+    assert found_proofs(document_proofs(spark, excerpt, store.folder, root.upper())) == expected
+    for job in (document_proofs, manifest_violations):
+        with pytest.raises(ValueError, match=root):
+            job(spark, excerpt, store.folder, digest("another corpus"))
+
+
 def test_an_empty_manifest_vouches_for_nothing(spark, store):
     manifest = build_manifest(corpus(spark, []), store)
     assert manifest.root is None

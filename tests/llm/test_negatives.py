@@ -12,7 +12,7 @@ from flowlens.llm import negatives
 from flowlens.llm.angles import angles_and_norms, bound_factors, reference_directions, score_bounds
 from flowlens.llm.jobs import hard_negatives
 from flowlens.llm.negatives import Mining, WindowSearch, build_angle_index, mine_hard_negatives
-from tests.llm.support import sample_rows
+from tests.llm.support import sample_rows, write_tables
 from tests.support import sample_folder, tuples
 
 SCHEMA = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()})
@@ -56,6 +56,21 @@ def test_ties_and_a_common_vector_equal_all_pairs_over_many_blocks_and_stripes(s
     assert mined(embeddings(spark, rows), 20, mining, max_references=2) == all_pairs(rows, 20, mining) != []
 
 
+def test_a_stored_index_serves_until_the_embeddings_change(spark, store, tmp_path):
+    def index_version_after_mining(step: int) -> int:
+        found = hard_negatives(spark, str(tmp_path), step, min_percent=10, index_folder=store.folder)
+        assert tuples(found) == all_pairs(rows, step, Mining(min_percent=10)) != []
+        return store.table(negatives.INDEX_TABLE).manifest().version
+
+    rows = [(key, vector, key % 3) for key, vector in enumerate(np.random.default_rng(0).normal(size=(60, 4)).tolist())]
+    write_tables(tmp_path, embeddings=embeddings(spark, rows))
+    first = index_version_after_mining(20)
+    assert index_version_after_mining(25) == first
+    del rows[30:]
+    write_tables(tmp_path, embeddings=embeddings(spark, rows))
+    assert index_version_after_mining(25) > first
+
+
 def test_odd_rows(spark):
     usable = [
         (0, [1.0, 0.0], 1),

@@ -4,15 +4,16 @@ import json
 import math
 import zlib
 from collections import Counter
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from flowlens.llm.jobs import shard_plan
+from flowlens.llm.__main__ import main
+from flowlens.llm.jobs import shard_moves, shard_plan, sharded_corpus
 from flowlens.llm.sharding import Shard, assign_shards, even_layout, place_of, write_shards
-from tests.llm.support import ODD_TEXTS, by_id, documents, rows_as_documents, sample_texts
+from tests.llm.support import ODD_TEXTS, by_id, documents, rows_as_documents, sample_texts, write_tables
 from tests.support import final_plan, sample_folder, tuples
 
 N_KEYS = 30_000
@@ -124,6 +125,33 @@ def test_written_shards_keep_copies_together_and_read_back(spark, tmp_path):
     assert len(set(tuples(stored, "document.text", "shard"))) == 20
 
 
+def test_the_listed_moves_turn_one_written_layout_into_the_other(spark, tmp_path):
+    def places_under(layout: list[dict], name: str) -> list[tuple]:
+        folder = str(tmp_path / name)
+        main(["sharded_corpus", "--source", source, "--folder", folder, "--layout", json.dumps(layout), "--show", "0"])
+        return tuples(spark.read.parquet(folder), "document.doc_id", "region", "rack", "shard")
+
+    rows = [*enumerate(ODD_TEXTS * 20), (None, None), (7, "again"), (7, "again")]
+    source = write_tables(tmp_path, documents=rows_as_documents(spark, rows).withColumn("old", F.lit("extra")))
+    old = [asdict(shard) for shard in UNEVEN]
+    new = [{**old[0], "weight": 6}, *old[1:]]
+    expected = [
+        (*was, *now[1:], next(level for level, a, b in zip(("region", "rack", "shard"), was[1:], now[1:]) if a != b))
+        for was, now in zip(places_under(old, "old"), places_under(new, "new"), strict=True)
+        if was != now
+    ]
+    moves = shard_moves(spark, source, old, new)
+    assert Counter((row.doc_id, *row.old, *row.new, row.crosses) for row in moves.collect()) == Counter(expected)
+    assert {move[-1] for move in expected} == {"region", "rack", "shard"}
+    assert "Exchange" not in final_plan(moves)
+
+
+@pytest.mark.parametrize("texts", [[], ODD_TEXTS])
+def test_written_shards_are_counted(spark, tmp_path, texts):
+    counts = sharded_corpus(spark, write_tables(tmp_path, documents=documents(spark, texts)), layout=1)
+    assert tuples(counts) == [("region-0", "rack-0", 0, len(texts))][: len(texts)]
+
+
 @pytest.mark.parametrize("layout", [[], UNEVEN * 2, [Shard("a", "a", 0, 0)], [Shard("a", "a", 0, vacant=True)]])
 def test_unusable_layouts_are_refused(spark, layout):
     with pytest.raises(ValueError):
