@@ -15,12 +15,10 @@ from flowlens.storage.tables import Store
 from flowlens.streaming.commands import CommandAnswers
 from flowlens.streaming.events import NewestUserEvents
 from flowlens.streaming.fleet import Inventory, LogLevels
-from flowlens.streaming.requests import DEFAULT_SPREAD, Pairing, RequestActivity, VariableEvents
+from flowlens.streaming.requests import DEFAULT_SPREAD, NEVER_LATE, Pairing, RequestActivity, VariableEvents
 from flowlens.streaming.tasks import OpenTasks, OverdueAlerts
 from flowlens.streaming.variables import LatestVariables
 
-# A delay that no row can exceed.
-NEVER_LATE = "10000 years"
 DEFAULT_LIFETIME = "366 days"
 
 

@@ -1,8 +1,9 @@
 """Task events and their request ids, paired whichever of the two arrives first."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,8 +12,12 @@ from flowlens.plans.vocabulary import REQUEST_ID, TRACKED_EVENTS
 from flowlens.storage.scratch import Workspace
 from flowlens.storage.tables import REMOVED, WRITTEN_IN, Store
 from flowlens.streaming import runner
+from flowlens.streaming.arrivals import Arrivals, narrowed_to
 
+# A delay that no row can exceed.
+NEVER_LATE = "10000 years"
 DEFAULT_SPREAD = 4
+PAIR = ["task_id", "id", "log_time", "type", "value", "user_id"]
 REQUEST_USER = ["request_id", "user_id"]
 
 
@@ -26,6 +31,10 @@ class Pairing:
     each of which holds a copy of its writes, so raise that if one task has a large share of the events.
 
     With `fixed_writes`, all writes come in the first batch of a run, so only the events move the clock on.
+
+    With the delay `NEVER_LATE` nothing expires, so the state is the whole history. A state store reads and writes row
+    by row, which is too slow for that. The state is then kept in two tables that each batch joins in bulk, and it is
+    adaptive execution that spreads a hot task.
     """
 
     delay: str
@@ -33,21 +42,51 @@ class Pairing:
     spread: int = DEFAULT_SPREAD
     fixed_writes: bool = False
 
+    def start(
+        self,
+        events: DataFrame,
+        task_variables: DataFrame,
+        store: Store,
+        name: str,
+        handle_pairs: Callable[[DataFrame, str], object],
+        interval: str | None = None,
+    ) -> StreamingQuery:
+        """Call `handle_pairs` with the new pairs and the tag of every batch. A repeated batch has the same pairs."""
+        if self.delay != NEVER_LATE:
+            pairs = self.pairs(events, task_variables)
+            return runner.start(pairs, store, name, handle_pairs, interval, "append", self.settings())
+
+        tracked = _tracked(events).select("id", "task_id", "log_time", "type", "user_id")
+        writes = _request_writes(task_variables).select("id", "task_id", "value", "modification_date")
+        all_events, all_writes = (Arrivals(store.table(f"state/{name}/{side}")) for side in ("events", "writes"))
+
+        def pair(batch: DataFrame, tag: str) -> None:
+            with Workspace() as work:
+                arrived = work.store(batch)
+                all_events.add(arrived.where("is_event").select(tracked.columns), tag)
+                all_writes.add(arrived.where("NOT is_event").select(writes.columns), tag)
+            new_events, new_writes = all_events.of(tag), all_writes.of(tag)
+            of_new_events = self._joined(new_events, narrowed_to(all_writes.read(), new_events, "task_id"))
+            of_earlier_events = self._joined(narrowed_to(all_events.before(tag), new_writes, "task_id"), new_writes)
+            handle_pairs(of_new_events.union(of_earlier_events), tag)
+
+        both = tracked.withColumn("is_event", F.lit(True)).unionByName(
+            writes.withColumn("is_event", F.lit(False)), allowMissingColumns=True
+        )
+        return runner.start(both, store, name, pair, interval, "append")
+
     def pairs(self, events: DataFrame, task_variables: DataFrame) -> DataFrame:
         """Each tracked event once with the `value` of each write of its task's request id."""
-        tracked = self._once(events.where(F.col("type").isin(TRACKED_EVENTS)), "log_time")
-        writes = self._once(task_variables.where(F.col("name") == REQUEST_ID), "modification_date")
+        tracked = self._once(_tracked(events), "log_time")
+        writes = self._once(_request_writes(task_variables), "modification_date")
         copies = writes.select(
             F.col("task_id").alias("written_for"),
             F.col("event_time").alias("write_time"),
             "value",
             F.explode(F.sequence(F.lit(0), F.lit(self.spread - 1))).alias("share"),
         )
-        is_pair = (F.col("task_id") == F.col("written_for")) & (F.pmod(F.hash("id"), self.spread) == F.col("share"))
-        if self.lifetime:
-            reach, written = F.expr(f"INTERVAL '{self.lifetime}'"), F.col("write_time")
-            is_pair &= F.col("event_time").between(written - reach, written + reach)
-        return tracked.join(copies, is_pair).select("task_id", "id", "log_time", "type", "value", "user_id")
+        is_pair = self._is_pair(F.col("event_time")) & (F.pmod(F.hash("id"), self.spread) == F.col("share"))
+        return tracked.join(copies, is_pair).select(PAIR)
 
     def settings(self) -> dict[str, str]:
         return {"spark.sql.streaming.multipleWatermarkPolicy": "max"} if self.fixed_writes else {}
@@ -56,6 +95,19 @@ class Pairing:
         timed = rows.withColumn("event_time", runner.event_time(time)).withWatermark("event_time", self.delay)
         return timed.dropDuplicatesWithinWatermark(["id"])
 
+    def _joined(self, events: DataFrame, writes: DataFrame) -> DataFrame:
+        written = writes.select(
+            F.col("task_id").alias("written_for"), runner.event_time("modification_date").alias("write_time"), "value"
+        )
+        return events.join(written, self._is_pair(runner.event_time("log_time"))).select(PAIR)
+
+    def _is_pair(self, event_time: Column) -> Column:
+        is_pair = F.col("task_id") == F.col("written_for")
+        if self.lifetime:
+            reach, written = F.expr(f"INTERVAL '{self.lifetime}'"), F.col("write_time")
+            is_pair &= event_time.between(written - reach, written + reach)
+        return is_pair
+
 
 class VariableEvents:
     """The table `variable_events`: each tracked event once, paired with every write of its task's request id."""
@@ -66,8 +118,7 @@ class VariableEvents:
         self._table = store.table("variable_events")
 
     def start(self, events: DataFrame, task_variables: DataFrame, interval: str | None = None) -> StreamingQuery:
-        pairs, settings = self._pairing.pairs(events, task_variables), self._pairing.settings()
-        return runner.start(pairs, self._store, "variable_events", self._append, interval, "append", settings)
+        return self._pairing.start(events, task_variables, self._store, "variable_events", self._append, interval)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -91,9 +142,8 @@ class RequestActivity:
         self._counted = store.table("request_events")
 
     def start(self, events: DataFrame, task_variables: DataFrame, interval: str | None = None) -> StreamingQuery:
-        pairs = self._pairing.pairs(events, task_variables.dropna(subset="value"))
-        named, settings = pairs.withColumnRenamed("value", "request_id"), self._pairing.settings()
-        return runner.start(named, self._store, "request_activity", self._count, interval, "append", settings)
+        writes = task_variables.dropna(subset="value")
+        return self._pairing.start(events, writes, self._store, "request_activity", self._count, interval)
 
     def read(self) -> DataFrame:
         last = ("last.id AS last_event_id", "last.type AS last_type", "last.log_time AS last_time")
@@ -101,16 +151,17 @@ class RequestActivity:
 
     def _count(self, pairs: DataFrame, tag: str) -> None:
         """The counts are stored first, so a retry that still has to store them finds the same events to be new."""
-        event = [*REQUEST_USER, "task_id", "id"]
+        # These aggregates sort their rows, which is fastest if the first key tells most rows apart.
+        event, named = ["id", "task_id", *REQUEST_USER], pairs.withColumnRenamed("value", "request_id")
         with Workspace() as work:
-            arrived = work.store(pairs.select(*event, F.struct("log_time", "id", "type").alias("last")))
+            arrived = work.store(named.select(*event, F.struct("log_time", "id", "type").alias("last")))
             both = arrived.withColumn("is_new", F.lit(True))
             if self._counted.exists():
                 earlier = self._counted_for(arrived).withColumn("is_new", F.lit(False))
                 both = both.unionByName(earlier, allowMissingColumns=True)
             news = F.bool_and("is_new").alias("is_new"), F.max("last").alias("last")
             events = work.store(both.groupBy(event).agg(*news))
-            tasks = events.groupBy(*REQUEST_USER, "task_id").agg(F.count_if("is_new").alias("events"), *news)
+            tasks = events.groupBy("task_id", *REQUEST_USER).agg(F.count_if("is_new").alias("events"), *news)
             added = tasks.groupBy(REQUEST_USER).agg(
                 F.sum("events").alias("events"), F.count_if("is_new").alias("tasks"), F.max("last").alias("last")
             )
@@ -124,6 +175,14 @@ class RequestActivity:
         return skew_join(recent, arrived.select("task_id").distinct(), "task_id", "left_semi")
 
 
+def _tracked(events: DataFrame) -> DataFrame:
+    return events.where(F.col("type").isin(TRACKED_EVENTS))
+
+
+def _request_writes(task_variables: DataFrame) -> DataFrame:
+    return task_variables.where(F.col("name") == REQUEST_ID)
+
+
 def _summed(additions: DataFrame) -> DataFrame:
     return additions.groupBy(*REQUEST_USER, REMOVED).agg(
         *(F.sum(name).alias(name) for name in ("events", "tasks")),

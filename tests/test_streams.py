@@ -14,7 +14,7 @@ from flowlens.registry import jobs_in
 from flowlens.sources.feeds import open_feed
 from flowlens.streaming import jobs, runner
 from flowlens.streaming.fleet import LogLevels
-from flowlens.streaming.requests import Pairing, VariableEvents
+from flowlens.streaming.requests import Pairing, RequestActivity, VariableEvents
 from flowlens.streaming.tasks import OverdueAlerts
 from flowlens.streaming.variables import LatestVariables
 from tests.support import assert_same_table, at, deliver, records, run_sql, sample_folder, tuples, write_source
@@ -118,6 +118,34 @@ def test_a_request_counts_an_event_once_however_often_its_id_is_written(feed):
     assert second == [("", "ann", 1, 1, 6), ("R", None, 1, 1, 1), ("R", "ann", 3, 2, 5)]
 
 
+@pytest.mark.parametrize("stream, column", [(RequestActivity, "request_id"), (VariableEvents, "value")])
+def test_a_history_that_never_expires_is_paired_in_bulk_and_each_pair_once(store, tmp_path, stream, column):
+    def arrive(**tables: list[dict]) -> list[tuple]:
+        for table, rows in tables.items():
+            deliver(tmp_path, table, rows)
+        query.processAllAvailable()
+        query.processAllAvailable()
+        return tuples(paired.read(), column)
+
+    def writes(*rows: tuple) -> list[dict]:
+        return [{"name": "requestId", **row} for row in records("id task_id value modification_date", *rows)]
+
+    started, written = (1, 7, "STARTED", at()), (1, 7, "R7", at())
+    deliver(tmp_path, "task_event", events(started, started, (2, 8, "STARTED", at())))
+    deliver(tmp_path, "task_variable", writes(written, (2, 9, "R9", at())))
+    streams = [open_feed(store, "", table, str(tmp_path)).stream() for table in ("task_event", "task_variable")]
+    paired = stream(store, Pairing(jobs.NEVER_LATE, lifetime="10 days"))
+    query = paired.start(*streams, "100 milliseconds")
+    try:
+        assert arrive() == [("R7",)]
+        late = writes(written, (3, 8, "R8", at(days=10)), (4, 8, "too far apart", at(days=11)))
+        assert arrive(task_variable=late) == [("R7",), ("R8",)]
+        assert arrive(task_event=events(started, (0, 9, "STARTED", at()))) == [("R7",), ("R8",), ("R9",)]
+        assert query.lastProgress.stateOperators == []
+    finally:
+        query.stop()
+
+
 def test_a_live_query_needs_feeds(spark):
     with pytest.raises(ValueError, match="needs a feed of task_variable and variable_log"):
         jobs.stream_latest_variables(spark, "", interval="1 minute")
