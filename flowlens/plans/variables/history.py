@@ -8,6 +8,7 @@ from flowlens.functions.times import MICROS_PER_SECOND, elapsed_micros
 from flowlens.operators.sequences import collapse_runs, exact_median
 from flowlens.operators.timelines import Timeline, previous, row_number, total
 from flowlens.plans.variables.values import PROCESS_VARIABLE_KEY
+from flowlens.sources import id_sets
 from flowlens.storage.scratch import materialize
 
 
@@ -67,20 +68,31 @@ def stay_durations(variable_log: DataFrame, name: str) -> DataFrame:
 
 
 def profile(writes: DataFrame) -> DataFrame:
-    """What each variable of `all_writes` holds, over all its writes. One scan counts both values and holders."""
+    """What each variable of `all_writes` holds, over all its writes.
+
+    Finding the top value sorts the distinct values. The holders, which are far more, are counted apart from that sort,
+    as exact bit masks of 64 neighbouring ids.
+    """
     keys = ["scope", "name"]
-    value, count, of_holder = F.col("value"), F.col("count"), F.col("holder_id").isNotNull()
-    return (
-        writes.groupingSets([[*keys, "value"], [*keys, "holder_id"]], *keys, "value", "holder_id")
+    value, count = F.col("value"), F.col("count")
+    of_values = (
+        writes.groupBy(*keys, "value")
         .count()
         .groupBy(keys)
         .agg(
-            F.sum(F.when(of_holder, count)).alias("writes"),
-            F.count("holder_id").alias("holders"),
-            F.sum(F.when(value.isNull() & ~of_holder, count).otherwise(0)).alias("null_writes"),
+            F.sum(count).alias("writes"),
+            F.sum(F.when(value.isNull(), count).otherwise(0)).alias("null_writes"),
             F.sum(F.when(is_number(value), count).otherwise(0)).alias("numeric_writes"),
             F.count(value).alias("distinct_values"),
             F.max(F.length(value)).alias("max_length"),
             F.min(F.when(value.isNotNull(), F.struct(-count, value)))["value"].alias("top_value"),
         )
     )
+    masks = id_sets.new_masks(writes, [*keys, "holder_id"], known=None)
+    of_holders = masks.groupBy(keys).agg(F.sum(F.bit_count("bits")).alias("holders"))
+    variable = F.struct(*keys).alias("variable")
+    return (
+        of_values.select("*", variable)
+        .join(of_holders.select(variable, "holders"), "variable")
+        .select(*keys, "writes", "holders", *of_values.drop(*keys, "writes").columns)
+    )

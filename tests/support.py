@@ -8,8 +8,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import StreamingQuery
 
 from flowlens.sources.schemas import SCHEMAS
 
@@ -106,6 +108,24 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(rows: DataFrame | StreamingQuery) -> int:
+    """How many rows are shuffled to compute a DataFrame, or were to compute a query's last batch."""
+    if isinstance(rows, StreamingQuery):
+        return _shuffled_in(rows._jsq.streamingQuery().lastExecution().executedPlan())
+    rows.collect()
+    return _shuffled_in(rows._jdf.queryExecution().executedPlan())
+
+
+def _shuffled_in(plan: JavaObject) -> int:
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return _shuffled_in(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return _shuffled_in(plan.plan())
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(_shuffled_in(children.apply(index)) for index in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
 def _columns(table: pa.Table) -> list[tuple]:
     return [(field.name, _shape(field.type)) for field in table.schema]
 

@@ -10,9 +10,10 @@ from flowlens.operators.paging import top_per_key
 from flowlens.operators.slicing import HOT_KEY_ROWS_SETTING
 from flowlens.plans.logs.records import assemble
 from flowlens.plans.tasks.report import REPORT_INPUTS, task_report
+from flowlens.plans.variables.history import profile
 from flowlens.registry import JOBS
 from flowlens.sources.history import read_tables
-from tests.support import final_plan, sample_folder, tuples
+from tests.support import final_plan, sample_folder, shuffled_rows, tuples
 
 # With these, Spark plans small tables as it would plan huge ones.
 AS_IF_HUGE = {
@@ -93,6 +94,14 @@ def test_a_long_first_page_of_a_hot_key_is_cut_in_shares(spark):
     assert tuples(top, "position", "id") == [(position, 8999 - position) for position in range(1500)]
 
 
+def test_a_profile_counts_holders_exactly_without_a_row_for_each(spark):
+    scattered = spark.createDataFrame([(-(2**63),), (2**63 - 1,), (2**40,), (63,)], "id long")
+    holders = spark.range(-10_000, 10_000).union(scattered)
+    writes = holders.selectExpr("'task' scope", "id holder_id", "explode(array('a', NULL)) name", "'7' value")
+    assert tuples(profile(writes)) == [("task", name, 20_004, 20_003, 0, 20_004, 1, 1, "7") for name in (None, "a")]
+    assert shuffled_rows(profile(writes)) < 2_000
+
+
 def test_log_text_is_shuffled_once_even_with_a_flooded_file(spark, sliced):
     plan = final_plan(assemble(*read_tables(spark, sample_folder("sf0.001"), "log_line")))
     assert plan.count("Exchange") == 1
