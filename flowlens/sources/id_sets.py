@@ -68,10 +68,12 @@ def new_masks(rows: DataFrame, key: Sequence[str], known: DataFrame | None) -> D
 
 def members(rows: DataFrame, key: Sequence[str], masks: DataFrame) -> DataFrame:
     """The rows whose ids the masks hold."""
-    *scope, id_column = key
-    same_scope = [F.col(f"row.{name}") == F.col(f"mask.{name}") for name in scope]
-    has_bit = [_word(id_column) == F.col("word"), _bit(id_column).bitwiseAND(F.col("bits")) != 0]
-    return rows.alias("row").join(masks.alias("mask"), [*same_scope, *has_bit], "left_semi")
+    return _with_masks(rows, key, masks, "left_semi")
+
+
+def members_or(exempt: Column, rows: DataFrame, key: Sequence[str], masks: DataFrame) -> DataFrame:
+    """The `exempt` rows and those whose ids the disjoint masks hold, in one pass over the rows."""
+    return _with_masks(rows, key, masks, "left").where(exempt | F.col("word").isNotNull()).select("row.*")
 
 
 def spans(masks: DataFrame, breaks: Iterable[int] = ()) -> list[Span]:
@@ -91,6 +93,13 @@ def spans(masks: DataFrame, breaks: Iterable[int] = ()) -> list[Span]:
     return sorted(Span(low, high, ids == high - low + 1, count) for _, low, high, ids, count in outline.collect())
 
 
+def _with_masks(rows: DataFrame, key: Sequence[str], masks: DataFrame, how: str) -> DataFrame:
+    *scope, id_column = key
+    same_scope = [F.col(f"row.{name}") == F.col(f"mask.{name}") for name in scope]
+    has_bit = [_word(id_column) == F.col("word"), _bit(id_column).bitwiseAND(F.col("bits")) != 0]
+    return rows.alias("row").join(masks.alias("mask"), [*same_scope, *has_bit], how)
+
+
 def _word(id_column: str) -> Column:
     return F.shiftright(id_column, WORD_SHIFT)
 

@@ -7,6 +7,7 @@ a copy: its rows are a filter on the source. It stays the same if the source gro
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from flowlens.operators.joins import sized_by_count
 from flowlens.sources import id_sets
-from flowlens.sources.history import Source, read_table
+from flowlens.sources.history import Source, is_database, read_table
 from flowlens.sources.id_sets import Span
 from flowlens.sources.schemas import ROW_KEYS
 from flowlens.storage.files import Folder, VersionedDocument
@@ -23,6 +24,7 @@ from flowlens.storage.tables import StoredTable, VersionedTable
 DELIVERIES = 3
 # Only the longest intervals are kept. The ids of the others are scanned again, and their masks rule them out.
 MAX_INTERVALS = 64
+KINDS = "solid", "ragged"
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,8 @@ class Replay:
     def backlog(self, reader: str) -> "Backlog":
         """What is new to a reader, which is named by a folder for its state."""
         rows = read_table(self.spark, self.source, self.table)
-        return Backlog(rows, ROW_KEYS[self.table], f"{reader}/{self.table}", self.deliveries)
+        is_snapshot = not is_database(self.source)
+        return Backlog(rows, ROW_KEYS[self.table], f"{reader}/{self.table}", self.deliveries, is_snapshot)
 
     def unread(self, target: VersionedTable) -> Iterator[DataFrame]:
         """The deliveries that have not yet been loaded into `target`. After a stop the last one may come again."""
@@ -47,10 +50,11 @@ class Replay:
 class Backlog:
     """The deliveries that a reader has yet to finish: those that a stopped run left, and those of all new rows.
 
-    An empty table gives one empty delivery, so that jobs still have output.
+    An empty table gives one empty delivery, so that jobs still have output. `is_snapshot` says that every scan of
+    `rows` finds the same ones, as it does in files that were listed once.
     """
 
-    def __init__(self, rows: DataFrame, key: list[str], folder: str, deliveries: int):
+    def __init__(self, rows: DataFrame, key: list[str], folder: str, deliveries: int, is_snapshot: bool = False):
         spark = rows.sparkSession
         self._rows, self._key = rows, key
         self._masks = StoredTable(spark, f"{folder}/ids")
@@ -58,6 +62,8 @@ class Backlog:
         self._document = VersionedDocument(spark, f"{folder}/progress")
         self._version = self._document.latest_version()
         self._state = self._document.read(self._version) or {"loaded": [], "pending": [], "issued": 0, "load": 0}
+        # In a first run over a snapshot, the masks hold the id of every row and so rule out none.
+        self._takes_all = is_snapshot and len(key) == 1 and not self._masks.exists()
         self._plan(deliveries)
 
     def __iter__(self) -> Iterator[DataFrame]:
@@ -68,21 +74,19 @@ class Backlog:
 
     def rows(self) -> DataFrame:
         """The rows of all deliveries at once. Call `finish` when they are loaded."""
-        return self._with_tickets().drop("ticket")
+        return reduce(DataFrame.union, map(self._rows_of, self._plans()), self._rows.limit(0))
 
     def stream(self) -> DataFrame:
         """A stream with one delivery in each batch. Call `finish` when its query has caught up.
 
         What Spark follows and checkpoints is a ticket for each delivery. A batch scans the backlog's rows and keeps
-        those of its ticket, without a shuffle.
+        those of its ticket. Only these are shuffled, and only if the masks are too many to broadcast.
         """
         for delivery in self._state["pending"]:
             if not self._tickets.has(name := f"{delivery['number']:010d}"):
                 self._tickets.write_new_text(name, str(delivery["number"]))
         reader = self._rows.sparkSession.readStream.options(maxFilesPerTrigger=1, maxFileAge="36500d")
-        tickets = reader.text(self._tickets.path).select(F.col("value").cast("long").alias("ticket"))
-        # A batch has one ticket.
-        return F.broadcast(tickets).join(self._with_tickets(), "ticket").drop("ticket")
+        return self._rows_for(reader.text(self._tickets.path).select(F.col("value").cast("long").alias("ticket")))
 
     def finish(self) -> None:
         self._save(pending=[])
@@ -121,37 +125,56 @@ class Backlog:
         """Ids that count within a file never are, since another file can bring them again."""
         return span.is_solid and len(self._key) == 1
 
-    def _with_tickets(self) -> DataFrame:
-        """The rows of all deliveries, each with its delivery's number as `ticket`."""
-        rows = self._rows.limit(0).withColumn("ticket", F.col(self._key[-1]))
-        for _, group in groupby(self._state["pending"], lambda delivery: delivery["loads"]):
-            deliveries = list(group)
-            tickets = (
-                F.when(id_sets.within(self._key[-1], [*delivery["solid"], *delivery["ragged"]]), delivery["number"])
-                for delivery in deliveries
+    def _plans(self) -> list[list[dict]]:
+        """The pending deliveries, in groups that were planned together."""
+        return [list(group) for _, group in groupby(self._state["pending"], lambda delivery: delivery["loads"])]
+
+    def _rows_for(self, tickets: DataFrame) -> DataFrame:
+        """The rows of the tickets' deliveries. Their intervals pick them first, so no others are joined to masks.
+
+        `tickets` must appear once in the plan, since a checkpoint counts each mention of a stream as a source.
+        """
+        id_column, n_masks, masks = self._key[-1], 0, []
+        rows = self._rows.limit(0).withColumns({"ticket": F.col(id_column), "ragged_in": F.col(id_column)})
+        for number, plan in enumerate(self._plans()):
+            ticket = F.coalesce(
+                *(F.when(id_sets.within(id_column, _intervals([one], *KINDS)), one["number"]) for one in plan)
             )
-            rows = rows.union(self._rows_of(deliveries).withColumn("ticket", F.coalesce(*tickets)))
-        return rows
+            ragged_in = F.when(id_sets.within(id_column, ragged := _intervals(plan, "ragged")), number)
+            nearby = self._rows.where(id_sets.within(id_column, _intervals(plan, *KINDS)))
+            rows = rows.union(nearby.withColumns({"ticket": ticket, "ragged_in": ragged_in}))
+            if ragged and not self._takes_all:
+                masks.append(self._masks_of(plan).withColumn("ragged_in", F.lit(number)))
+                n_masks += sum(delivery["masks"] for delivery in plan)
+        # A batch has one ticket.
+        rows = F.broadcast(tickets).join(rows, "ticket")
+        if masks:
+            all_masks = sized_by_count(reduce(DataFrame.union, masks), n_masks)
+            rows = id_sets.members_or(F.col("row.ragged_in").isNull(), rows, ["ragged_in", *self._key], all_masks)
+        return rows.drop("ticket", "ragged_in")
 
     def _rows_of(self, deliveries: list[dict]) -> DataFrame:
         """The rows of deliveries that were planned together. Only `ragged` intervals need their masks."""
-        solid, ragged = (
-            id_sets.merged(interval for delivery in deliveries for interval in delivery[kind])
-            for kind in ("solid", "ragged")
-        )
-        rows = self._rows.where(id_sets.within(self._key[-1], solid))
-        if ragged:
-            masks = self._masks.read().where(F.col("load").between(*deliveries[0]["loads"]) & id_sets.touching(ragged))
-            masks = sized_by_count(masks, sum(delivery["masks"] for delivery in deliveries))
+        rows = self._rows.where(id_sets.within(self._key[-1], _intervals(deliveries, "solid")))
+        if ragged := _intervals(deliveries, "ragged"):
+            masks = sized_by_count(self._masks_of(deliveries), sum(delivery["masks"] for delivery in deliveries))
             nearby = self._rows.where(id_sets.within(self._key[-1], ragged))
             rows = rows.union(id_sets.members(nearby, self._key, masks))
         return rows
 
+    def _masks_of(self, deliveries: list[dict]) -> DataFrame:
+        ragged = id_sets.touching(_intervals(deliveries, "ragged"))
+        return self._masks.read().where(F.col("load").between(*deliveries[0]["loads"]) & ragged)
+
     def _save(self, **changes: object) -> None:
         self._version, self._state = self._version + 1, {**self._state, **changes}
         self._document.write(self._version, self._state)
 
 
+def _intervals(deliveries: list[dict], *kinds: str) -> list[tuple[int, int]]:
+    return id_sets.merged(interval for delivery in deliveries for kind in kinds for interval in delivery[kind])
+
+
 def _shares(spans: list[Span], count: int) -> list[list[Span]]:
     """The spans in up to `count` runs of about equal length. If they are too few, each is cut up first."""
     if len(spans) < count:

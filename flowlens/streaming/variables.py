@@ -3,14 +3,20 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flowlens.operators.joins import MAX_BROADCAST_KEYS
 from flowlens.operators.latest import latest_rows
 from flowlens.plans.variables.values import all_writes
-from flowlens.storage.tables import Store
+from flowlens.storage.tables import WRITTEN_IN, Store
 from flowlens.streaming import runner
 
-latest_writes = partial(latest_rows, keys=["scope", "holder_id", "name"])
+# Rows are sorted by these keys, which is fastest if the first column tells most of them apart.
+HOLDER_KEY = ["holder_id", "scope"]
+VARIABLE_KEY = [*HOLDER_KEY, "name"]
+
+latest_writes = partial(latest_rows, keys=VARIABLE_KEY)
 
 
 class LatestVariables:
@@ -21,7 +27,7 @@ class LatestVariables:
 
     def __init__(self, store: Store):
         self._store = store
-        self._table = store.upsert_table("latest_variables", latest_writes)
+        self._table = store.upsert_table("latest_variables", _merged)
 
     def start(
         self, task_variables: DataFrame, process_variables: DataFrame, interval: str | None = None
@@ -35,3 +41,16 @@ class LatestVariables:
 
     def _upsert(self, writes: DataFrame, tag: str) -> None:
         self._table.upsert(latest_writes(writes), tag)
+
+
+def _merged(stored: DataFrame) -> DataFrame:
+    """Only a holder with rows of several upserts can have superseded ones. The other holders' rows need no shuffle.
+
+    Such holders are looked up by a hash with few enough values to broadcast. One that shares it is merged needlessly.
+    """
+    holder_hash = F.pmod(F.hash(*HOLDER_KEY), MAX_BROADCAST_KEYS)
+    holders = stored.groupBy(HOLDER_KEY).agg((F.min(WRITTEN_IN) < F.max(WRITTEN_IN)).alias("is_rewritten"))
+    hashes = F.broadcast(holders.where("is_rewritten").select(holder_hash.alias("hash")).distinct())
+    settled, rivals = (stored.join(hashes, holder_hash == F.col("hash"), how) for how in ("left_anti", "left_semi"))
+    # Each of the table's few folders holds a variable once, so reducing before the shuffle would only add a sort.
+    return settled.unionByName(latest_writes(rivals.repartition(*VARIABLE_KEY)))

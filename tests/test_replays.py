@@ -6,9 +6,11 @@ from collections.abc import Callable, Iterable
 
 import pytest
 
+from flowlens.operators import joins
 from flowlens.sources import id_sets, replays
 from flowlens.sources.replays import Backlog, Replay
-from tests.support import final_plan, records, tuples, write_source
+from flowlens.streaming import runner
+from tests.support import final_plan, records, shuffled_rows, tuples, write_source
 
 
 @pytest.fixture
@@ -61,6 +63,28 @@ def test_a_stopped_delivery_comes_again_unchanged_although_the_source_grew(backl
     assert sorted(sum(resumed, done)) == list(range(600))
 
 
+@pytest.mark.parametrize("is_resumed", [False, True])
+def test_a_batch_shuffles_at_most_its_own_rows_for_many_masks(backlog, configure, store, monkeypatch, is_resumed):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    configure({"spark.sql.adaptive.enabled": "false"})
+    ids, batches = range(0, 18_000, 2), []
+    if is_resumed:
+        backlog(ids)
+    query = runner.start(backlog(ids).stream(), store, "replay", lambda rows, _: batches.append(ids_in([rows])))
+    query.awaitTermination()
+    assert sorted(sum(batches, [])) == list(ids)
+    assert shuffled_rows(query) < len(ids) / 2
+    assert (shuffled_rows(query) > 0) == is_resumed
+
+
+def test_a_stream_brings_each_row_once_from_plans_whose_intervals_overlap(backlog, store):
+    backlog([*range(3000), *range(3000, 6000, 2)])
+    stream, batches = backlog(range(9000)).stream(), []
+    runner.start(stream, store, "replay", lambda rows, _: batches.append(ids_in([rows]))).awaitTermination()
+    assert len(batches) == 2 * replays.DELIVERIES
+    assert sorted(sum(batches, [])) == list(range(9000))
+
+
 def test_a_stop_while_planning_loses_no_row(backlog, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(TypeError):
         patch.setattr(id_sets, "spans", None)

@@ -17,7 +17,17 @@ from flowlens.streaming.fleet import LogLevels
 from flowlens.streaming.requests import Pairing, RequestActivity, VariableEvents
 from flowlens.streaming.tasks import OverdueAlerts
 from flowlens.streaming.variables import LatestVariables
-from tests.support import assert_same_table, at, deliver, records, run_sql, sample_folder, tuples, write_source
+from tests.support import (
+    assert_same_table,
+    at,
+    deliver,
+    records,
+    run_sql,
+    sample_folder,
+    shuffled_rows,
+    tuples,
+    write_source,
+)
 
 
 @pytest.fixture
@@ -75,6 +85,16 @@ def test_a_running_query_keeps_its_table_readable_between_batches(store, tmp_pat
         query.stop()
 
 
+def test_reading_the_latest_variables_shuffles_only_those_of_rewritten_holders(feed):
+    first = [(number, number // 20, f"name {number % 20}", "first") for number in range(2000)]
+    feed(jobs.stream_latest_variables, task_variable=records("id task_id name value", *first), variable_log=[])
+    changes = records("id task_id name value", (2000, 0, "name 0", None), (-1, 1, "name 0", "late"), first[-1])
+    latest = feed(jobs.stream_latest_variables, task_variable=changes)
+    kept = [("task", task_id, name, number, value) for number, task_id, name, value in first[1:]]
+    assert shuffled_rows(latest) < len(first) / 2
+    assert tuples(latest) == [("task", 0, "name 0", 2000, None), *sorted(kept)]
+
+
 def test_a_live_query_pairs_whichever_comes_first_and_forgets_what_has_expired(store, tmp_path):
     def arrive(**tables: list[dict]) -> list[tuple]:
         for table, rows in tables.items():
